@@ -1,0 +1,214 @@
+"""Result tables that change atomically, on plain files.
+
+Every change writes a new folder and then a small commit file that lists the folders now in
+force. A job that dies half-way therefore changes nothing, a table can be rewritten from its own
+rows, and a stream can tell whether a batch has been applied. A table has one writer at a time.
+"""
+
+import json
+import time
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ridemeter.sources.files import Location, OwnFolder
+
+# Readers may still be using a replaced folder for this long.
+READER_GRACE_SECONDS = 6 * 3_600
+
+UNDATED = "undated"
+_DAY = "table_day"
+
+
+class BatchId(NamedTuple):
+    """One micro-batch of one streaming query."""
+
+    stream: str
+    number: int
+
+
+@dataclass
+class _Commit:
+    schema: dict | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
+class Table:
+    """A table at ``path``.
+
+    ``day`` is a date expression over the rows. It partitions the files, so that an update
+    rewrites only the days it touches; ``sort_by`` orders the rows inside those files. With a
+    ``schema``, the table reads as empty before its first commit. A change that names a ``batch``
+    is skipped if that batch has been applied already.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        schema: str | None = None,
+        day: Column | None = None,
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, object] | None = None,
+    ):
+        self.spark = spark
+        self._root = Location(spark, path)
+        self._empty_schema = schema
+        self._day = day
+        self._sort_by = sort_by
+        self._format = file_format
+        self._options = dict(options or {})
+        self._version = (self._root / "_commits").entry_count()
+        self._commit = self._load(self._version) if self._version else _Commit()
+        self._replaced_at: dict[OwnFolder, float | None] = {}
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        self._current()
+        return self._version
+
+    def days(self) -> list[str]:
+        """The ISO dates that have files, and ``UNDATED`` for rows without a day."""
+        return sorted(self._current().folders)
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days in which ``rows`` would be stored."""
+        if self._day is None:
+            return [UNDATED]
+        return [row[0] for row in rows.select(self._day_text()).distinct().collect()]
+
+    def folders(self, days: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold the current rows, of all days or some."""
+        by_day = self._current().folders
+        return self._paths(by_day, by_day if days is None else days)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that replaced or failed writes left behind, for a retention policy to clear."""
+        unused = {name for name in self._root.names() if name.startswith("rows-")} - self._names_in_force()
+        return [f"{self._root.path}/{name}" for name in sorted(unused)]
+
+    def has_applied(self, batch: BatchId | None) -> bool:
+        return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all days or some. Later commits don't affect the result."""
+        stored = self._current().schema
+        if stored is None and self._empty_schema is None:
+            raise FileNotFoundError(f"no table at {self._root.path}")
+        return self._scan(self.folders(days), StructType.fromJson(stored) if stored else self._empty_schema)
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Add ``rows``."""
+        if not self.has_applied(batch):
+            self._publish(rows.schema, batch, self._current().folders, self._write(rows))
+
+    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Make ``rows`` the whole content."""
+        if not self.has_applied(batch):
+            self._current()
+            self._publish(rows.schema, batch, self._write(rows))
+
+    def replace_days(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Make ``rows`` the whole content of the days that occur in them."""
+        if not self.has_applied(batch):
+            stored, written = self._current().folders, self._write(rows)
+            self._publish(rows.schema, batch, _without(stored, written), written)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], batch: BatchId | None = None, delete: DataFrame | None = None
+    ) -> None:
+        """Add ``rows`` in place of the stored rows whose ``keys`` occur in ``rows`` or in ``delete``.
+
+        The keys must not be null, and they must determine the day.
+        """
+        if self.has_applied(batch):
+            return
+        stored, written = self._current().folders, self._write(rows)
+        replaced = self._scan(self._paths(written, written), rows.schema).select(*keys)
+        touched = set(written)
+        if delete is not None and stored:
+            replaced = replaced.unionByName(delete.select(*keys))
+            touched.update(self.days_of(delete))
+        kept = {}
+        if affected := self._paths(stored, touched):
+            kept = self._write(self._scan(affected, rows.schema).join(replaced, list(keys), "left_anti"))
+        self._publish(rows.schema, batch, _without(stored, touched), kept, written)
+
+    def _current(self) -> _Commit:
+        while self._commit_file(self._version + 1).exists():
+            self._version += 1
+            self._commit = self._load(self._version)
+        return self._commit
+
+    def _commit_file(self, version: int) -> Location:
+        return self._root / f"_commits/{version:012d}.json"
+
+    def _load(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._commit_file(version).read_text()))
+
+    def _paths(self, by_day: Mapping[str, list[str]], days: Iterable[str]) -> list[str]:
+        return [f"{self._root.path}/{folder}" for day in sorted(days) for folder in by_day.get(day, ())]
+
+    def _scan(self, paths: list[str], schema: StructType | str) -> DataFrame:
+        rows = self.spark.read.format(self._format).options(**self._options).schema(schema).load(paths)
+        return rows if paths else rows.limit(0)
+
+    def _day_text(self) -> Column:
+        return F.coalesce(self._day.cast("string"), F.lit(UNDATED))
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write ``rows`` to a new folder, and tell where each day went."""
+        folder = OwnFolder(self._root, "rows")
+        self._replaced_at[folder] = None
+        if self._day is None:
+            rows.write.save(folder.path, self._format, "append", **self._options)
+            return {UNDATED: [folder.name]}
+        # Rebalancing gathers small days into one file and splits large ones among tasks.
+        dated = rows.withColumn(_DAY, self._day_text()).hint("rebalance", _DAY)
+        dated.sortWithinPartitions(_DAY, *self._sort_by).write.save(
+            folder.path, self._format, "append", _DAY, **self._options
+        )
+        prefix = f"{_DAY}="
+        return {n.removeprefix(prefix): [f"{folder.name}/{n}"] for n in folder.names() if n.startswith(prefix)}
+
+    def _publish(self, schema: StructType, batch: BatchId | None, *parts: Mapping[str, list[str]]) -> None:
+        """Commit ``parts`` as the next version. Fails if another writer has taken that version."""
+        commit = _Commit(schema.jsonValue(), {}, dict(self._commit.batches))
+        for part in parts:
+            for day, folders in part.items():
+                commit.folders.setdefault(day, []).extend(folders)
+        if batch is not None:
+            commit.batches[batch.stream] = batch.number
+        draft = self._root / f"_drafts/{uuid.uuid4().hex}.json"
+        draft.write_text(json.dumps(asdict(commit)))
+        draft.move_to(self._commit_file(self._version + 1))
+        self._version, self._commit = self._version + 1, commit
+        self._tidy()
+
+    def _names_in_force(self) -> set[str]:
+        return {folder.partition("/")[0] for folders in self._current().folders.values() for folder in folders}
+
+    def _tidy(self) -> None:
+        """Remove the folders that this very object wrote and replaced long enough ago."""
+        now, in_force = time.monotonic(), self._names_in_force()
+        for folder, replaced_at in list(self._replaced_at.items()):
+            if folder.name in in_force:
+                continue
+            if replaced_at is None:
+                self._replaced_at[folder] = now
+            elif now - replaced_at > READER_GRACE_SECONDS:
+                folder.remove()
+                del self._replaced_at[folder]
+
+
+def _without(by_day: Mapping[str, list[str]], days: Iterable[str]) -> dict[str, list[str]]:
+    return {day: folders for day, folders in by_day.items() if day not in days}
