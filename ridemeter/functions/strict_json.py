@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 _TAG = "|"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # An unclosed string is consumed to the end in one step, which keeps cut-off input linear.
-_STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\(?s:.))*+)"?|({_NUMBER})'
+# A number in the place of a key stays bare, so that the parser refuses it.
+_STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\(?s:.))*+)"?|({_NUMBER})(?!\s*+:)'
 _END_KEY = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

@@ -9,7 +9,9 @@ from ridemeter.functions.times import HOUR, floor_time
 from ridemeter.functions.trips import ARRIVAL_ORDER, MAX_REGION, MEASURES, TRIP_FIELDS, region_key
 from ridemeter.ingest.messages import HEALTH_PING, OK, parse_messages
 from ridemeter.operators.evaluation import overall
+from ridemeter.operators.ordering import first_per_key
 from ridemeter.operators.percentiles import exact_percentiles
+from ridemeter.sources.scratch import materialize
 
 LATENCY_TARGET_MS = 3_000
 
@@ -56,14 +58,16 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
     # Few ids repeat, so counting hashes first spares nearly all rows the wide aggregation.
     # A hash collision only lets a single row through, and the last filter removes it.
     repeated = identified.groupBy("id_hash").count().where("count > 1")
-    fare = F.coalesce(finite(F.col("fare")), F.lit(0.0))
+    copies = materialize(identified.join(repeated, "id_hash", "left_semi").select(*ARRIVAL_ORDER, *TRIP_FIELDS))
+    originals = first_per_key(copies.select("trip_id", *ARRIVAL_ORDER), ["trip_id"], ARRIVAL_ORDER)
     variants = (
-        identified.join(repeated, "id_hash", "left_semi")
+        copies.join(originals.select(*LOG_POSITION, F.lit(True).alias("original")), list(LOG_POSITION), "left")
         .groupBy(*TRIP_FIELDS)
         .agg(
             F.count("*").alias("copies"),
-            F.min(F.struct(*ARRIVAL_ORDER, fare.alias("fare"))).alias("original"),
-            F.max("logged_at").alias("last_logged_at"),
+            F.min("logged_at").alias("first"),
+            F.max("logged_at").alias("last"),
+            F.sum(F.when(F.col("original").isNull(), finite(F.col("fare")))).alias("surplus"),
         )
     )
     return (
@@ -71,9 +75,9 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),
-            F.min("original.logged_at").alias("first_logged_at"),
-            F.max("last_logged_at").alias("last_logged_at"),
-            (F.sum(fare * F.col("copies")) - F.min("original")["fare"]).alias("surplus_fare"),
+            F.min("first").alias("first_logged_at"),
+            F.max("last").alias("last_logged_at"),
+            sum_or_zero("surplus").alias("surplus_fare"),
         )
         .where("copies > 1")
     )

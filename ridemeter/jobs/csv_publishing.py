@@ -33,6 +33,9 @@ class PublishReport:
     events_per_second: float
     messages: DataFrame = field(repr=False)
 
+    def figures(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "messages"}
+
 
 def replay_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int | None = None) -> PublishReport:
     """Publish the valid lines of each file in time order.

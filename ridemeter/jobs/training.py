@@ -25,6 +25,9 @@ class Evaluation:
     baseline_error: float | None
     predictions: DataFrame = field(repr=False)
 
+    def figures(self) -> dict:
+        return {"model_error": self.model_error, "baseline_error": self.baseline_error}
+
 
 def day_before_newest(trips: DataFrame) -> Column:
     """The time 24 hours before the newest trip, as a constant; null without trips."""

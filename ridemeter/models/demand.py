@@ -32,8 +32,8 @@ def forecast_day(counts: DataFrame, first_hour: int) -> DataFrame:
     day = F.floor((first_hour - 1 - F.col("hour")) / HORIZON_HOURS)
     recent = history.withColumn("day", day).where(F.col("day") < HISTORY_DAYS)
     # Days that the feed barely covers would drag every median down.
-    volumes = dict(recent.groupBy("day").agg(F.sum("trips")).collect())
-    days = [number for number, volume in volumes.items() if 2 * volume >= max(volumes.values())] or [0]
+    covered = dict(recent.groupBy("day").agg(F.count_distinct("hour")).collect())
+    days = [number for number, hours in covered.items() if 2 * hours > max(covered.values())] or [0]
 
     same_hours = (
         recent.groupBy("region_id", (first_hour + F.pmod(F.col("hour") - first_hour, HORIZON_HOURS)).alias("hour"))

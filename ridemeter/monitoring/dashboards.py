@@ -86,7 +86,8 @@ def points_in_ranges(samples: DataFrame, ranges: DataFrame) -> DataFrame:
     A sample that reaches two of the ranges is used twice, which readings don't mind.
     """
     needed = _with_ranges_reached(samples).join(ranges, list(RANGE_KEY), "left_semi").drop("range_start")
-    return panel_points(needed).join(ranges, list(RANGE_KEY), "left_semi")
+    points = panel_points(needed)
+    return points.join(ranges, list(RANGE_KEY), "left_semi").select(*points.columns)
 
 
 def _with_ranges_reached(samples: DataFrame) -> DataFrame:

@@ -145,7 +145,8 @@ def _openings(spans: DataFrame, routing: Routing, page_size: int) -> DataFrame:
     storm = [*GROUP, "storm"]
     start, quiet_from = F.col("start"), F.col("quiet_from")
     gaps = _along_starts(spans, quiet_from=(F.max, F.col("end"))).where(quiet_from.isNull() | (quiet_from < start))
-    sure = F.when(quiet_from.isNull() | (start - quiet_from >= max(routing.group_wait, routing.group_interval)), start)
+    longest_wait = max(routing.group_wait, routing.group_interval) * MICROS_PER_SECOND
+    sure = F.when(quiet_from.isNull() | (start - quiet_from >= longest_wait), start)
     pages = materialize(
         _along_starts(gaps, storm=(F.max, sure), gaps_before=(F.sum, F.lit(1)))
         .withColumn("storm", F.coalesce(sure, "storm"))

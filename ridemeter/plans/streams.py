@@ -9,8 +9,7 @@ from ridemeter.ingest.dead_letters import unwrap
 from ridemeter.ingest.validation import valid_trips
 from ridemeter.jobs import end_to_end, training
 from ridemeter.metrics.windows import METRICS
-from ridemeter.sources.feeds import feed_path, load
-from ridemeter.sources.files import stream_parquet
+from ridemeter.sources.feeds import feed_path, load, stream_feed
 from ridemeter.sources.scratch import scratch_folder
 from ridemeter.sources.topics import open_topic
 from ridemeter.streaming import live_views, watchers
@@ -94,8 +93,7 @@ def stream_region_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average fare per region in five-minute windows that advance each minute."""
     job = live_views.SlidingTrendsJob(spark, *_folders(spark, "trends"))
-    schema = load(spark, data_dir, "trip_events").schema
-    await_all(job.start(stream_parquet(spark, feed_path(data_dir, "trip_events"), schema)))
+    await_all(job.start(stream_feed(spark, "trip_events", feed_path(data_dir, "trip_events"))))
     return job.result()
 
 
@@ -127,7 +125,7 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = training.day_before_newest(valid_trips(trips))
     training.train_window_patterns(trips.where(F.col("event_time") <= cut), model)
     job = AnomalyScoringJob(spark, *_folders(spark, "scores"), model)
-    await_all(job.start(stream_parquet(spark, feed_path(data_dir, "trip_events"), trips.schema)))
+    await_all(job.start(stream_feed(spark, "trip_events", feed_path(data_dir, "trip_events"))))
     return job.result()
 
 

@@ -124,11 +124,11 @@ class MetricsStore:
 
     def __init__(self, spark: SparkSession, path: str):
         day = F.when(is_window_key(), utc_date(_key_start()))
-        self._table = Table(spark, path, schema=SCHEMAS["store_writes"], day=day, sort_by=["store_key"])
+        self.table = Table(spark, path, schema=SCHEMAS["store_writes"], day=day, sort_by=["store_key"])
 
     def read(self) -> DataFrame:
         """The current write of every key."""
-        return self._table.read()
+        return self.table.read()
 
     def read_windows(self) -> DataFrame:
         """``store_key`` and the typed content of every readable value."""
@@ -141,12 +141,12 @@ class MetricsStore:
 
     def replace(self, current: DataFrame) -> None:
         """Make the store hold just these writes, one per key."""
-        self._table.replace(current.select(*self._COLUMNS))
+        self.table.replace(current.select(*self._COLUMNS))
 
     def upsert(self, metrics: DataFrame, batch: BatchId | None = None) -> None:
         """Write each window under its key, replacing any stored value whole."""
-        stamps = {"write_id": F.lit(self._table.version + 1).cast("long"), "written_at": F.current_timestamp()}
-        self._table.upsert(encode_windows(metrics).withColumns(stamps).select(*self._COLUMNS), ["store_key"], batch)
+        stamps = {"write_id": F.lit(self.table.version + 1).cast("long"), "written_at": F.current_timestamp()}
+        self.table.upsert(encode_windows(metrics).withColumns(stamps).select(*self._COLUMNS), ["store_key"], batch)
 
 
 def window_table(spark: SparkSession, path: str, schema: str | None = None) -> Table:

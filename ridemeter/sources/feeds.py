@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.functions.trips import TRIP_SCHEMA
+from ridemeter.sources.files import stream_parquet
+from ridemeter.sources.tables import Table
 
 LOG_SCHEMA = "log_partition bigint, log_offset bigint, logged_at timestamp"
 _LOCATION = "struct<lat double, lon double>"
@@ -36,8 +38,14 @@ def feed_path(data_dir: str, feed: str) -> str:
 
 
 def read_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """Read Parquet at ``path`` with the feed's schema, which saves inferring it."""
-    return spark.read.schema(SCHEMAS[feed]).parquet(path)
+    """Read a result table or plain Parquet with the feed's schema, which saves inferring it."""
+    table = Table(spark, path)
+    return table.read() if table.version else spark.read.schema(SCHEMAS[feed]).parquet(path)
+
+
+def stream_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
+    """Stream the Parquet files at ``path`` with the feed's schema."""
+    return stream_parquet(spark, path, SCHEMAS[feed])
 
 
 def load(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -20,8 +20,7 @@ class FirstCopiesJob(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, target: str, state: str):
-        super().__init__(state)
-        self._firsts = Table(spark, target, schema=f"{LOG_SCHEMA}, {TRIP_SCHEMA}")
+        super().__init__(Table(spark, target, schema=f"{LOG_SCHEMA}, {TRIP_SCHEMA}"), state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         identified = stream.where("trip_id is not null")
@@ -36,7 +35,4 @@ class FirstCopiesJob(StreamJob):
             .where("is_new")
             .select("trip_id", "first.*")
         )
-        self._firsts.append(firsts.select(*LOG_POSITION, "logged_at", *TRIP_FIELDS), batch)
-
-    def result(self) -> DataFrame:
-        return self._firsts.read()
+        self.output.append(firsts.select(*LOG_POSITION, "logged_at", *TRIP_FIELDS), batch)

@@ -24,10 +24,9 @@ class DropLateJob(StreamJob):
     def __init__(
         self, spark: SparkSession, target: str, state: str, log_partitions: int, allowance: int = ALLOWED_LATENESS
     ):
-        super().__init__(state)
         self._log_partitions = log_partitions
         self._allowance = allowance
-        self._windows = window_table(spark, target, windows.WINDOW_SCHEMA)
+        super().__init__(window_table(spark, target, windows.WINDOW_SCHEMA), state)
         self._open = Table(spark, f"{state}/open_windows", schema=windows.PARTIALS_SCHEMA)
         self._progress = Table(spark, f"{state}/progress", schema=_PROGRESS_SCHEMA)
 
@@ -60,17 +59,14 @@ class DropLateJob(StreamJob):
                 closed = F.unix_micros(add_seconds("window_start", MINUTE + self._allowance)) <= slowest
             partials = self._open.read().unionByName(windows.to_partials(judged.where("not dropped")))
             finished = windows.metrics_of_partials(windows.merge_partials(partials.where(closed)))
-            self._windows.upsert(finished, windows.WINDOW_KEY, batch)
+            self.output.upsert(finished, windows.WINDOW_KEY, batch)
             self._open.replace(windows.merge_partials(partials.where(~closed)), batch)
             self._progress.replace(after, batch)
 
     def flush(self) -> None:
         """Store the open windows as they stand, as at the end of the input. The job may still go on."""
-        self._windows.upsert(windows.metrics_of_partials(self._open.read()), windows.WINDOW_KEY)
+        self.output.upsert(windows.metrics_of_partials(self._open.read()), windows.WINDOW_KEY)
 
     def progress(self) -> DataFrame:
         """Per log partition: its newest event time, and how many trips were read and dropped."""
         return self._progress.read()
-
-    def result(self) -> DataFrame:
-        return self._windows.read()

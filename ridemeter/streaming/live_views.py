@@ -22,8 +22,7 @@ class SlidingTrendsJob(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, target: str, state: str):
-        super().__init__(state)
-        self._trends = window_table(spark, target, self._SCHEMA)
+        super().__init__(window_table(spark, target, self._SCHEMA), state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -41,10 +40,7 @@ class SlidingTrendsJob(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self._trends.upsert(rows, windows.WINDOW_KEY, batch)
-
-    def result(self) -> DataFrame:
-        return self._trends.read()
+        self.output.upsert(rows, windows.WINDOW_KEY, batch)
 
 
 class UploadTotalsJob(StreamJob):
@@ -58,9 +54,8 @@ class UploadTotalsJob(StreamJob):
     _KEY = ("region_id", "hour_start")
 
     def __init__(self, spark: SparkSession, target: str, state: str):
-        super().__init__(state)
         schema = f"region_id bigint, hour_start timestamp, upload_count bigint, {windows.METRICS_SCHEMA}"
-        self._hours = Table(spark, target, schema=schema, day=utc_date("hour_start"), sort_by=self._KEY)
+        super().__init__(Table(spark, target, schema=schema, day=utc_date("hour_start"), sort_by=self._KEY), state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         def keyed(trip: Column) -> Column:
@@ -77,18 +72,14 @@ class UploadTotalsJob(StreamJob):
         return windows.summarize(hours, F.count_if("counts_upload").alias("upload_count"))
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self._hours.upsert(rows, self._KEY, batch)
-
-    def result(self) -> DataFrame:
-        return self._hours.read()
+        self.output.upsert(rows, self._KEY, batch)
 
 
 class RegionLatestJob(StreamJob):
     """One row per region for its newest minute, closed or not. Only that minute's partials are kept."""
 
     def __init__(self, spark: SparkSession, target: str, state: str):
-        super().__init__(state)
-        self._latest = Table(spark, target, schema=windows.WINDOW_SCHEMA)
+        super().__init__(Table(spark, target, schema=windows.WINDOW_SCHEMA), state)
         self._partials = Table(spark, f"{state}/newest_partials", schema=windows.PARTIALS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -99,7 +90,4 @@ class RegionLatestJob(StreamJob):
         # There are at most 101 region keys, which bounds the broadcast.
         newest = F.broadcast(known.groupBy("region_id").agg(F.max("window_start").alias("window_start")))
         self._partials.replace(windows.merge_partials(known.join(newest, list(windows.WINDOW_KEY))), batch)
-        self._latest.replace(windows.metrics_of_partials(self._partials.read()), batch)
-
-    def result(self) -> DataFrame:
-        return self._latest.read()
+        self.output.replace(windows.metrics_of_partials(self._partials.read()), batch)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ridemeter.sources.tables import BatchId
+from ridemeter.sources.tables import BatchId, Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State lives on disk, so it may outgrow memory, and a batch saves only what it changed.
@@ -27,7 +27,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, state: str):
+    def __init__(self, output: Table, state: str):
+        self.output = output
         self.state = state
 
     @abstractmethod
@@ -38,16 +39,19 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         """Store one micro-batch of what :meth:`prepare` gives."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
+        return self.output.read()
 
     def start(self, stream: DataFrame, every: int | None = None) -> StreamingQuery:
         """Process what is waiting and stop; or keep going, with a batch ``every`` so many seconds."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(rows, BatchId(stream_id, number))
+            batch = BatchId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            if self.output.has_applied(batch):
+                # The output will skip these rows, but Spark's own state advances only if they are computed.
+                rows.write.format("noop").mode("append").save()
+            self.apply(rows, batch)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return start_query(stream.sparkSession, writer, self.state, every)

@@ -23,15 +23,11 @@ class AnomalyScoringJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, target: str, state: str, model: str):
-        super().__init__(state)
         self._model = Table(spark, model)
-        self._scores = window_table(spark, target, _SCHEMA)
+        super().__init__(window_table(spark, target, _SCHEMA), state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return summarize_windows(valid_trips(stream).withWatermark("event_time", f"{ALLOWED_LATENESS} seconds"))
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self._scores.upsert(score_windows(rows, self._model.read()), WINDOW_KEY, batch)
-
-    def result(self) -> DataFrame:
-        return self._scores.read()
+        self.output.upsert(score_windows(rows, self._model.read()), WINDOW_KEY, batch)

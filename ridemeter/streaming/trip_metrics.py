@@ -22,7 +22,7 @@ class WindowMetricsJob(StreamJob):
     """
 
     def __init__(self, store: MetricsStore, state: str, allowance: int = ALLOWED_LATENESS):
-        super().__init__(state)
+        super().__init__(store.table, state)
         self._store = store
         self._allowance = allowance
 

@@ -7,7 +7,7 @@ on. The output is committed before the carried rows, so a replayed batch finishe
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.logic import any_of
@@ -24,11 +24,9 @@ class SilenceJob(StreamJob):
     """Records each stretch of more than ``seconds`` without messages, for the topic and for each key."""
 
     def __init__(self, spark: SparkSession, target: str, state: str, seconds: int = 5 * MINUTE):
-        super().__init__(state)
         self._seconds = seconds
-        self._silences = Table(
-            spark, target, schema="scope string, silent_from timestamp, silent_until timestamp, silent_seconds double"
-        )
+        schema = "scope string, silent_from timestamp, silent_until timestamp, silent_seconds double"
+        super().__init__(Table(spark, target, schema=schema), state)
         self._last_heard = Table(spark, f"{state}/last_heard", schema="scope string, last timestamp")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -53,12 +51,9 @@ class SilenceJob(StreamJob):
                 .select("scope", "silent_from", F.col("first").alias("silent_until"))
                 .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
             )
-            self._silences.append(silences, batch)
+            self.output.append(silences, batch)
             self._last_heard.replace(spans.groupBy("scope").agg(F.max("last").alias("last")), batch)
 
-    def result(self) -> DataFrame:
-        return self._silences.read()
-
 
 class TargetDownJob(StreamJob):
     """Raises an alert when a target's zero samples span its rule's hold time, and resolves it later.
@@ -78,9 +73,8 @@ class TargetDownJob(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, target: str, state: str, rules: Sequence[AlertRule] = TARGET_DOWN_RULES):
-        super().__init__(state)
         self._rules = rules
-        self._alerts = Table(spark, target, schema=self._SCHEMA, day=utc_date("down_at"))
+        super().__init__(Table(spark, target, schema=self._SCHEMA, day=utc_date("down_at")), state)
         self._carried = Table(spark, f"{state}/targets", schema=self._CARRIED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -96,12 +90,9 @@ class TargetDownJob(StreamJob):
         fresh = rows.join(carried, list(TARGET), "left").where("newest_at is null or sampled_at >= newest_at")
         samples = series.readings(fresh.unionByName(recalled, allowMissingColumns=True), TARGET)
         with cached(self._stretches(samples)) as stretches:
-            self._alerts.upsert(self._as_alerts(stretches), self._KEY, batch, delete=self._as_alerts(carried))
+            self.output.upsert(self._as_alerts(stretches), self._KEY, batch, delete=self._as_alerts(carried))
             self._carried.replace(last_per_key(stretches, TARGET, ["newest_at"]), batch)
 
-    def result(self) -> DataFrame:
-        return self._alerts.read()
-
     def _stretches(self, samples: DataFrame) -> DataFrame:
         """One row per outage, including the sample that ends it, and one for a target's other samples."""
         time, is_down, was_down = F.col("sampled_at"), F.col("value") == 0, F.col("previous_value").eqNullSafe(0.0)
@@ -142,10 +133,9 @@ class MessageTotalsJob(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, target: str, state: str, counter: series.Selector = catalog.TRIP_MESSAGES_IN):
-        super().__init__(state)
         self._counter = counter
         schema = "cluster_name string, minute_start timestamp, event_count double"
-        self._minutes = Table(spark, target, schema=schema, day=utc_date("minute_start"))
+        super().__init__(Table(spark, target, schema=schema, day=utc_date("minute_start")), state)
         self._carried = Table(spark, f"{state}/last_readings", schema=self._CARRIED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -167,16 +157,16 @@ class MessageTotalsJob(StreamJob):
         )
         with cached(current):
             changes = self._rises(current, 1).unionByName(self._rises(carried, -1))
-            stored = self._minutes.read(self._minutes.days_of(changes))
+            stored = self.output.read(self.output.days_of(changes))
             totals = stored.unionByName(changes).groupBy(*self._KEY).agg(F.sum("event_count").alias("event_count"))
-            self._minutes.replace_days(totals, batch)
+            self.output.replace_days(totals, batch)
             self._carried.replace(last_per_key(current, SERIES, ["sampled_at"]), batch)
 
     def result(self) -> DataFrame:
         """The stored minutes, each with its cluster's ``running_total``."""
         count = F.col("event_count")
         day = interval_index("minute_start", DAY)
-        earlier = with_preceding(self._minutes.read(), ["cluster_name"], ["minute_start"], day, {"before": (F.sum, count)})
+        earlier = with_preceding(self.output.read(), ["cluster_name"], ["minute_start"], day, {"before": (F.sum, count)})
         return earlier.select(*self._KEY, count, (F.coalesce("before", F.lit(0.0)) + count).alias("running_total"))
 
     @staticmethod

@@ -28,6 +28,12 @@ def trip(**changes) -> dict:
     return usual | changes
 
 
+def sample(metric: str, second: float, value: float, **changes) -> dict:
+    """A monitoring sample of the API, with any fields changed."""
+    target = {"cluster_name": "site", "job": "trip-api", "instance": "api.invalid:8000", "labels": {}}
+    return {"metric_name": metric, **target, "sampled_at": at(second), "sample_value": value} | changes
+
+
 def in_log(rows: Iterable[Mapping]) -> list[dict]:
     """Rows with log columns in their order, unless they bring their own."""
     return [{"log_partition": 0, "log_offset": n, "logged_at": at(n), **row} for n, row in enumerate(rows)]
@@ -67,6 +73,19 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def flood_fill(cells: set[tuple[int, int]]) -> dict:
+    """For each cell, the least cell that it is connected with."""
+    roots = {}
+    for root in sorted(cells):
+        pending = [root]
+        while pending:
+            cell = pending.pop()
+            if cell in cells and cell not in roots:
+                roots[cell] = root
+                pending += [(cell[0] + down, cell[1] + right) for down in (-1, 0, 1) for right in (-1, 0, 1)]
+    return roots
+
+
 def assert_same(actual: DataFrame | list, expected: DataFrame | pa.Table | list) -> None:
     """The same rows in any order, allowing for rounding in floating-point numbers."""
     left, right = _as_tuples(actual), _as_tuples(expected)
