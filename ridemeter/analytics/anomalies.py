@@ -90,7 +90,8 @@ def fare_limits(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
             F.min("fare").alias("least"),
             F.max("fare").alias("greatest"),
         )
-        passes.append(materialize(bins.groupBy("region_id").applyInPandas(_clipper(sigmas, TOLERANCE), _CLIPPING_SCHEMA)))
+        clipped = bins.groupBy("region_id").applyInPandas(_clipper(sigmas, TOLERANCE), _CLIPPING_SCHEMA)
+        passes.append(materialize(clipped))
         unsettled = passes[-1].where("not settled")
         if unsettled.isEmpty():
             break

@@ -7,6 +7,7 @@ from ridemeter.functions.times import HOUR
 from ridemeter.ingest.validation import valid_trips
 from ridemeter.operators.evaluation import overall
 from ridemeter.operators.grid import connected_cells
+from ridemeter.operators.joins import join_lookup
 from ridemeter.sources.scratch import materialize
 
 FLOW_CELLS_PER_DEGREE = 20
@@ -18,7 +19,7 @@ def flows(trips: DataFrame, cells_per_degree: int = FLOW_CELLS_PER_DEGREE) -> Da
     return (
         valid_trips(trips)
         .where(_on_earth("pickup_location") & _on_earth("dropoff_location"))
-        .groupBy(*_cell("pickup_location", "from", cells_per_degree), *_cell("dropoff_location", "to", cells_per_degree))
+        .groupBy(_cell("pickup_location", "from", cells_per_degree) + _cell("dropoff_location", "to", cells_per_degree))
         .agg(
             F.count("*").alias("trip_count"),
             F.avg("distance").alias("avg_distance"),
@@ -37,8 +38,11 @@ def pickup_hotspots(trips: DataFrame) -> DataFrame:
     busy = materialize(cells.where(F.col("pickups") > overall(cells, F.avg("pickups"))))
     hotspot = ["hotspot_row", "hotspot_col"]
     members = connected_cells(busy).toDF(*busy.columns, *hotspot)
-    totals = members.groupBy(*hotspot).agg(F.count("*").alias("hotspot_cells"), F.sum("pickups").alias("hotspot_pickups"))
-    return members.join(totals, hotspot).select(*members.columns, "hotspot_cells", "hotspot_pickups")
+    totals = members.groupBy(*hotspot).agg(
+        F.count("*").alias("hotspot_cells"), F.sum("pickups").alias("hotspot_pickups")
+    )
+    joined = join_lookup(members, totals, hotspot, "hotspot_cells", ["cell_row", "cell_col"])
+    return joined.select(*members.columns, "hotspot_cells", "hotspot_pickups")
 
 
 def _on_earth(location: str) -> Column:

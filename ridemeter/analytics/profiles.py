@@ -49,5 +49,6 @@ def measure_histograms(trips: DataFrame) -> DataFrame:
         .select("region_id", F.inline(F.array(*bins)))
         .groupBy("region_id", "measure", "bin_start")
         .agg(F.count("*").alias("trip_count"))
-        .withColumns({"share": F.col("trip_count") / total, "cumulative_share": F.sum("trip_count").over(upward) / total})
+        .withColumn("share", F.col("trip_count") / total)
+        .withColumn("cumulative_share", F.sum("trip_count").over(upward) / total)
     )

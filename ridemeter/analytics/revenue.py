@@ -13,7 +13,13 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
     """Revenue per UTC date: in total, and by region, vehicle type and payment method. Retries count once."""
     categories = ("vehicle_type", "payment_method")
     sales = valid_trips(trips).select(
-        "trip_id", *ARRIVAL_ORDER, utc_date("event_time").alias("event_date"), "region_id", *categories, "fare", "distance"
+        "trip_id",
+        *ARRIVAL_ORDER,
+        utc_date("event_time").alias("event_date"),
+        "region_id",
+        *categories,
+        "fare",
+        "distance",
     )
     cells = (
         first_per_key(sales, ["trip_id"], ARRIVAL_ORDER)

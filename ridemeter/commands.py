@@ -105,7 +105,9 @@ def stream_drop_late(
 
 
 @command
-def stream_scores(spark: SparkSession, events: str, model: str, target: str, state: str, every: int | None = None) -> None:
+def stream_scores(
+    spark: SparkSession, events: str, model: str, target: str, state: str, every: int | None = None
+) -> None:
     """Score live windows with a model saved by train-patterns."""
     job = scoring.AnomalyScoringJob(spark, target, state, model)
     await_all(job.start(stream_feed(spark, "trip_events", events), every))
@@ -155,7 +157,9 @@ def expire_store(spark: SparkSession, store: str, ttl: int = TIME_TO_LIVE, as_of
 
 
 @command
-def lookup(spark: SparkSession, store: str, region: int | None = None, window: str = lookups.STORED_WINDOW) -> DataFrame:
+def lookup(
+    spark: SparkSession, store: str, region: int | None = None, window: str = lookups.STORED_WINDOW
+) -> DataFrame:
     """Print the newest metrics of one region, or of all."""
     return lookups.newest_metrics(read_feed(spark, "store_writes", store), region, window)
 

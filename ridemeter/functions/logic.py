@@ -1,10 +1,11 @@
-"""Combining any number of conditions."""
+"""Combining conditions, and sharing a value inside one expression."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -15,3 +16,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once. Spark interprets this, so it suits rarely taken branches."""
+    return F.get(F.transform(F.array(value), use), 0)

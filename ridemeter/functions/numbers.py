@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions.text import matches_whole
 
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # Thresholds are compared at this many decimals, so that summation order cannot flip a verdict.
 COMPARISON_DECIMALS = 9
@@ -26,7 +26,7 @@ def finite(number: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The double that ``text`` spells in decimal notation; infinite if it is too large."""
-    return F.when(matches_whole(text, _DECIMAL), text.cast("double"))
+    return F.when(matches_whole(text, DECIMAL), text.cast("double"))
 
 
 def truncate_to_int(number: Column) -> Column:

@@ -1,84 +1,122 @@
 """Strict reading of JSON objects, keeping the type and spelling of each value.
 
-On its own, ``from_json`` reads ``5`` and ``"5"`` alike and ignores text after the object. So
-every string and number is tagged before parsing, and an untagged end marker is appended that no
-payload can imitate. Each field then comes back as a *token*:
+On its own, ``from_json`` reads ``5`` and ``"5"`` alike and ignores text after the object. The
+reader here refuses anything but one strict object, and gives each field as a *token*:
 
-=================  ==========================
+=================  ==============================
 JSON               token
-=================  ==========================
-``"abc"``          ``|abc``
-``1.50``           ``1.50|``
+=================  ==============================
+a string           a quote, then its decoded text
+a number           the number as it was spelled
 true, false, null  that word
-object or list     its text, tagged inside
-absent             SQL null
-=================  ==========================
+an object or list  text that starts with { or [
+absent             empty text
+=================  ==============================
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridemeter.functions.logic import let
+
+PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_SEPARATOR = "\x1f"
 _TAG = "|"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # An unclosed string is consumed to the end in one step, which keeps cut-off input linear.
 # A number in the place of a key stays bare, so that the parser refuses it.
 _STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\(?s:.))*+)"?|({_NUMBER})(?!\s*+:)'
 _END_KEY = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Field names with their usual types: ``str``, a number type, or the layout of a flat object.
+Layout = Mapping[str, type | Mapping[str, type]]
 
-def with_json_fields(
-    rows: DataFrame, source: str, target: str, usual: Mapping[str, type], optional: Sequence[str] = ()
-) -> DataFrame:
-    """Add the struct ``target`` with a token for each field of the JSON object in ``source``.
 
-    The struct is null unless the text is exactly one strict JSON object. Its ``has_other_keys``
-    tells whether there are keys besides those asked for. The last of repeated keys wins.
+class JsonReader:
+    """Reads the given fields of JSON objects into the working column ``column``.
 
-    ``usual`` gives the fields in the order and with the types (``str`` or a number type) that
-    senders normally use. Text in just that layout is cut up by a single pattern, several times
-    faster than by the parser and with the same result.
+    ``usual`` and ``optional`` list the fields in the order and with the types that senders normally
+    use. Text in just that layout is cut up by a single pattern, several times faster than by the
+    parser that takes all other text. The tokens are the same either way.
     """
-    text = F.col(source)
-    pattern, template = _usual_layout(usual)
-    cut, members = F.col("_cut"), F.col("_members")
-    staged = (
-        rows.withColumn("_cut", F.regexp_replace(text, pattern, template))
-        .withColumns(
-            {
-                "_tokens": F.when(cut != text, F.split(cut, '"')),
-                "_objects": _parse_tagged(F.when((cut == text) & text.contains("}"), text)),
-            }
-        )
-        .withColumn("_members", _sole_object(F.col("_objects")))
-        .withColumns({"_keys": F.reverse(F.map_keys(members)), "_values": F.reverse(F.map_values(members))})
-    )
-    tokens, keys = F.col("_tokens"), F.col("_keys")
-    known = F.array(*[F.lit(_TAG + name) for name in (*usual, *optional)])
-    fields = F.struct(
-        *[F.coalesce(F.get(tokens, place), _last_value(name)).alias(name) for place, name in enumerate(usual)],
-        *[_last_value(name).alias(name) for name in optional],
-        (keys.isNotNull() & (F.size(F.array_except(keys, known)) > 0)).alias("has_other_keys"),
-    )
-    return staged.select(*rows.columns, F.when(tokens.isNotNull() | keys.isNotNull(), fields).alias(target))
+
+    def __init__(self, column: str, usual: Layout, optional: Layout | None = None):
+        self.column = column
+        self._layout = {**usual, **(optional or {})}
+        self._nested = {name: kind for name, kind in self._layout.items() if isinstance(kind, Mapping)}
+        self._paths = [*self._layout, *[f"{name}.{inner}" for name, kind in self._nested.items() for inner in kind]]
+
+        further = "".join(f"(?:, ?+{_members_pattern({name: kind})})?" for name, kind in (optional or {}).items())
+        self._pattern = rf"^\{{{_members_pattern(usual)}{further}\}}\z"
+        groups = [path for name in self._layout for path in self._paths if path.partition(".")[0] == name]
+        self._template = "".join(f"${groups.index(path) + 1}{_SEPARATOR}" for path in self._paths)
+
+    def read(self, rows: DataFrame, source: str) -> DataFrame:
+        """Add the working column, from the text in ``source``. The last of repeated keys wins."""
+        text, cut = F.col(source), F.col(self.column)
+        tokens = F.when(cut != text, F.split(cut, _SEPARATOR)).when(text.contains("}"), self._parse(text))
+        replaced = rows.withColumn(self.column, F.regexp_replace(text, self._pattern, self._template))
+        return replaced.withColumn(self.column, tokens)
+
+    def is_object(self) -> Column:
+        """Whether the text was exactly one strict JSON object. If not, every token is null."""
+        return F.col(self.column).isNotNull()
+
+    def has_other_keys(self) -> Column:
+        """Whether the object has keys besides the reader's fields."""
+        return F.get(self.column, len(self._paths)) != ""
+
+    def token(self, path: str) -> Column:
+        """The token of a field, or of ``field.inner``."""
+        return F.get(self.column, self._paths.index(path))
+
+    def _parse(self, text: Column) -> Column:
+        """Tag strings as ``"|abc"`` and numbers as ``"1.50|"``, which the parser leaves as they are.
+
+        The text goes into a list, before an untagged end marker that no payload can imitate.
+        """
+
+        def all_tokens(members: Column, own: Column) -> Column:
+            inner = [
+                let(_as_map(F.get(own, self._paths.index(name))), lambda nested: _tokens(nested, kind))
+                for name, kind in self._nested.items()
+            ]
+            other_keys = F.array_except(F.map_keys(members), _tagged(self._layout))
+            return F.concat(own, *inner, F.array(F.array_join(other_keys, "")))
+
+        def of_sole_object(objects: Column) -> Column:
+            members = F.get(objects, 0)
+            tokens = let(_tokens(members, self._layout), lambda own: all_tokens(members, own))
+            return F.when(F.get(objects, 1)[_END_KEY].isNotNull(), tokens)
+
+        tagged = F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_TAG}$1"')
+        listed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":true}}]'))
+        return let(F.from_json(listed, "array<map<string, string>>", _STRICT), of_sole_object)
+
+
+def is_absent(token: Column) -> Column:
+    """Whether the object lacks the field."""
+    return token == ""
 
 
 def is_null(token: Column) -> Column:
     """Whether the field is absent or JSON null."""
-    return token.isNull() | (token == "null")
+    return is_absent(token) | (token == "null")
 
 
 def is_string(token: Column) -> Column:
     """Whether the field is a JSON string."""
-    return token.startswith(_TAG)
+    return token.startswith('"')
 
 
-def is_nested(token: Column) -> Column:
-    """Whether the field is an object or a list."""
-    return token.startswith("{") | token.startswith("[")
+def is_number(token: Column) -> Column:
+    """Whether the field is an unquoted number: only those start with a minus or a digit."""
+    return token.between("-", ":")
 
 
 def string_value(token: Column) -> Column:
@@ -86,48 +124,44 @@ def string_value(token: Column) -> Column:
     return F.when(is_string(token), F.substr(token, F.lit(2)))
 
 
-def number_text(token: Column) -> Column:
-    """An unquoted number as it was spelled; null for any other type."""
-    return F.when(token.endswith(_TAG) & ~is_string(token), F.substring_index(token, _TAG, 1))
-
-
 def number_value(token: Column) -> Column:
     """An unquoted number as a double; null for any other type."""
-    return number_text(token).cast("double")
+    return F.when(is_number(token), token.cast("double"))
 
 
 def scalar_text(token: Column) -> Column:
     """A string, number or boolean as text; null for any other type."""
-    return F.coalesce(string_value(token), number_text(token), F.when(token.isin("true", "false"), token))
+    return string_value(token).when(is_number(token) | token.isin("true", "false"), token)
+
+
+def _members_pattern(layout: Layout) -> str:
+    def value(kind: type | Mapping) -> str:
+        if isinstance(kind, Mapping):
+            return rf"(\{{){_members_pattern(kind)}\}}"
+        return f'("{PLAIN_TEXT})"' if kind is str else f"({_NUMBER})"
+
+    return ", ?+".join(f'"{re.escape(name)}": ?+{value(kind)}' for name, kind in layout.items())
 
 
-def nested_fields(token: Column, names: Sequence[str]) -> Column:
-    """A struct with the tokens of a nested object's fields; null for any other type."""
-    tagged = ", ".join(f"`{_TAG}{name}` string" for name in names)
-    plain = ", ".join(f"{name}: string" for name in names)
-    return F.from_json(F.when(token.startswith("{"), token), tagged).cast(f"struct<{plain}>")
+def _tokens(members: Column, names: Iterable[str]) -> Column:
+    """The tokens of ``names`` in a map of tagged members."""
 
+    def last_value(name: Column) -> Column:
+        def keep_latest(found: Column, member: Column) -> Column:
+            return F.when(member["key"] == name, F.coalesce(member["value"], F.lit("null"))).otherwise(found)
 
-def _usual_layout(usual: Mapping[str, type]) -> tuple[str, str]:
-    """A pattern for the usual layout, and the replacement that lists its tokens between quotes."""
-    members, tokens = [], []
-    for group, (name, kind) in enumerate(usual.items(), start=1):
-        value = r'"([^"\\\x00-\x1f]*+)"' if kind is str else f"({_NUMBER})"
-        members.append(f'"{re.escape(name)}": ?+{value}')
-        tokens.append(f"{_TAG}${group}" if kind is str else f"${group}{_TAG}")
-    return r"^\{" + ", ?+".join(members) + r"\}\z", '"'.join(tokens)
+        return F.aggregate(F.map_entries(members), F.lit(""), keep_latest, untag)
 
+    def untag(tagged: Column) -> Column:
+        as_string = F.concat(F.lit('"'), F.substr(tagged, F.lit(2)))
+        return F.when(tagged.startswith(_TAG), as_string).otherwise(F.rtrim(tagged, F.lit(_TAG)))
 
-def _parse_tagged(text: Column) -> Column:
-    tagged = F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_TAG}$1"')
-    listed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":null}}]'))
-    return F.from_json(listed, "array<map<string, string>>", _STRICT)
+    return F.transform(_tagged(names), last_value)
 
 
-def _sole_object(objects: Column) -> Column:
-    return F.when(F.map_contains_key(F.get(objects, 1), _END_KEY), F.get(objects, 0))
+def _tagged(names: Iterable[str]) -> Column:
+    return F.lit([_TAG + name for name in names])
 
 
-def _last_value(name: str) -> Column:
-    place = F.array_position("_keys", _TAG + name).cast("int")
-    return F.when(place > 0, F.coalesce(F.get("_values", place - 1), F.lit("null")))
+def _as_map(tagged: Column) -> Column:
+    return F.from_json(F.when(tagged.startswith("{"), tagged), "map<string, string>")

@@ -20,9 +20,9 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def has_content(text: Column | str) -> Column:
-    """Whether ``text`` holds anything but Unicode white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+def has_content(text: Column) -> Column:
+    """Whether ``text`` holds anything but Unicode white space. Usually its first byte settles that."""
+    return text.between("!", "~") | (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -31,19 +31,18 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 
 def csv_cells(line: Column) -> Column:
-    """The cells of one CSV line, still in their quotes; null if the quoting is broken.
+    """The cells of one CSV line; null if its quoting is broken.
 
     ``from_csv`` would repair broken quotes and hide the number of cells, and both matter here.
     """
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_CELL}),"))
-    well_formed = matches_whole(line, f"{_CSV_CELL}(?:,{_CSV_CELL})*+")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_cells)
 
+    def unquote(cell: Column) -> Column:
+        inner = F.substring(cell, 2, F.length(cell) - 2)
+        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-def unquote(cell: Column) -> Column:
-    """The text of one cell from :func:`csv_cells`."""
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_CELL}),"))
+    well_formed = matches_whole(line, f"{_CSV_CELL}(?:,{_CSV_CELL})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(quoted_cells, unquote))
 
 
 def failed_names(checks: Mapping[str, Column]) -> Column:

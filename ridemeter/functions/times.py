@@ -12,6 +12,11 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _FRACTION = r"(?:\.\d+)?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_UTC = r"(?:\+00:00)?Z?"
+_DAY_OF_EVERY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+
+# Times that :func:`parse_lenient_time` accepts and that need no calendar to tell.
+SURELY_LENIENT_TIME = rf"(?!0000)\d{{4}}-(?:{_DAY_OF_EVERY_YEAR})T{_CLOCK}{_FRACTION}{_UTC}"
 
 
 def interval_index(time: Column | str, seconds: int) -> Column:
@@ -59,8 +64,7 @@ def iso_text(time: Column | str) -> Column:
 
 def parse_lenient_time(text: Column) -> Column:
     """ISO time with ``T`` that ends in ``Z``, ``+00:00``, ``+00:00Z`` or nothing, all meaning UTC."""
-    pattern = rf"{_DATE}T{_CLOCK}{_FRACTION}(?:\+00:00)?Z?"
-    return _parse(text, pattern, _ending_in_z(F.substring_index(text, "+", 1)))
+    return _parse(text, f"{_DATE}T{_CLOCK}{_FRACTION}{_UTC}", _ending_in_z(F.substring_index(text, "+", 1)))
 
 
 def parse_strict_time(text: Column) -> Column:

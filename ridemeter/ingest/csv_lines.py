@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridemeter.functions.logic import all_of
 from ridemeter.functions.numbers import finite, parse_decimal, truncate_to_int
-from ridemeter.functions.text import csv_cells, failed_names, strip, unquote
+from ridemeter.functions.text import csv_cells, failed_names, matches_whole, strip
 from ridemeter.functions.times import parse_iso_time
-from ridemeter.functions.trips import TRIP_FIELDS, violations
+from ridemeter.functions.trips import RANGES, TRIP_FIELDS, violations
 from ridemeter.operators.evaluation import with_column_once
+from ridemeter.operators.joins import join_lookup
 
 SENT = "sent"
 UNREADABLE = "unreadable"
@@ -22,7 +24,6 @@ _READERS = {
     "duration": truncate_to_int,
     "distance": finite,
 }
-_NUMERIC = ("region_id", "fare", "duration", "distance")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -31,53 +32,52 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a first line: its ``cell_count``, each field's cell in ``places``, and what it lacks."""
-    names = F.coalesce(F.transform(csv_cells(F.col("line_text")), unquote), F.array())
+    """Per file: whether it is ``accepted``, its ``missing_columns`` and ``data_lines``, and its layout.
+
+    The layout is the header's ``cell_count`` and, in ``places``, the cell of each trip field.
+    """
+    sizes = lines.groupBy("file_name").agg(F.count_if(F.expr(_IS_DATA_LINE)).alias("data_lines"))
+    first_lines = lines.where("line_no = 1").select("file_name", csv_cells(F.col("line_text")).alias("names"))
     places = {field: F.array_position("names", field).cast("int") - 1 for field in TRIP_FIELDS}
-    return with_column_once(lines.where("line_no = 1"), "names", names).select(
+    missing = failed_names({field: place >= 0 for field, place in places.items()})
+    return sizes.join(first_lines, "file_name", "left").select(
         "file_name",
-        F.size("names").alias("cell_count"),
+        (missing == "").alias("accepted"),
+        missing.alias("missing_columns"),
+        "data_lines",
+        F.array_size("names").alias("cell_count"),
         F.struct(*[place.alias(field) for field, place in places.items()]).alias("places"),
-        failed_names({field: place >= 0 for field, place in places.items()}).alias("missing_columns"),
-    )
-
-
-def check_headers(lines: DataFrame) -> DataFrame:
-    """Per file: whether its header has all trip fields, which are missing, and its data lines."""
-    sizes = lines.groupBy("file_name").agg(F.count_if(F.expr(_IS_DATA_LINE)).alias("data_lines"))
-    missing = F.coalesce("missing_columns", F.lit(",".join(TRIP_FIELDS)))
-    return sizes.join(file_headers(lines), "file_name", "left").select(
-        "file_name", (missing == "").alias("accepted"), missing.alias("missing_columns"), "data_lines"
     )
 
 
 def check_lines(data: DataFrame, headers: DataFrame) -> DataFrame:
-    """Type and validate the data lines of the files whose header is complete.
+    """Type and validate the data lines of the accepted files.
 
     A field is null if its cell is empty or unreadable, and is then named in ``failed_fields``.
     ``violations`` also names the fields that break a rule. ``outcome`` sums the two up.
+    If ``headers`` is stored and small, the lines are not shuffled.
     """
     cells = F.col("cells")
     fitting = F.size(cells) == F.col("cell_count")
-    texts = {field: F.when(fitting, unquote(F.get(cells, f"places.{field}"))) for field in TRIP_FIELDS}
+    # Lines of visible ASCII characters, which is nearly all of them, have nothing to trim.
+    trimmed = F.when(matches_whole(F.col("line_text"), "[!-~]*+"), cells).otherwise(F.transform(cells, strip))
     typed = (
-        data.join(headers.where("missing_columns = ''"), "file_name")
+        join_lookup(data, headers.where("accepted"), ["file_name"], "data_lines", ["line_no"])
         .withColumn("cells", csv_cells(F.col("line_text")))
-        .withColumns(texts)
-        .withColumns({"raw_trip_id": F.col("trip_id"), **{field: strip(field) for field in TRIP_FIELDS}})
-        .withColumns({field: parse_decimal(F.col(field)) for field in _NUMERIC})
+        .withColumn("raw_trip_id", F.when(fitting, F.get(cells, "places.trip_id")))
+        .withColumn("cells", F.when(fitting, trimmed))
+        .withColumns({field: F.get(cells, f"places.{field}") for field in TRIP_FIELDS})
+        .withColumns({field: parse_decimal(F.col(field)) for field in RANGES})
         .withColumns({field: read(F.col(field)) for field, read in _READERS.items()})
     )
-    verdict = F.struct(
+    readable = {field: F.col(field).isNotNull() for field in sorted(TRIP_FIELDS)}
+    outcome = F.when(F.col("violations") == "", SENT).when(all_of(readable.values()), INVALID).otherwise(UNREADABLE)
+    return with_column_once(typed, "violations", violations(_before_trimming)).select(
+        *data.columns,
         *TRIP_FIELDS,
-        failed_names({field: F.col(field).isNotNull() for field in sorted(TRIP_FIELDS)}).alias("failed_fields"),
-        violations(_before_trimming).alias("violations"),
-    )
-    outcome = F.when(F.col("failed_fields") != "", UNREADABLE).when(F.col("violations") != "", INVALID).otherwise(SENT)
-    return (
-        with_column_once(typed, "verdict", verdict)
-        .select("file_name", "line_no", "line_text", "verdict.*")
-        .withColumn("outcome", outcome)
+        failed_names(readable).alias("failed_fields"),
+        "violations",
+        outcome.alias("outcome"),
     )
 
 

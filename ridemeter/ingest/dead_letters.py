@@ -19,6 +19,7 @@ BROKEN_ENVELOPE = "broken_envelope"
 PREVIEW_LENGTH = 100
 
 _ENVELOPE_KEYS = ("originalMessage", "errorType", "timestamp", "processingComponent", "errorReason")
+_READER = strict_json.JsonReader("_envelope", dict.fromkeys(_ENVELOPE_KEYS, str))
 
 
 def wrap_rejects(rejects: DataFrame, failed_at: Column | None = None) -> DataFrame:
@@ -62,12 +63,12 @@ def previews(letters: DataFrame) -> DataFrame:
 
 def diagnose(letters: DataFrame, *, allow_unknown_fields: bool = False) -> DataFrame:
     """Parse each letter's message again; adds ``original_message``, ``cause`` and the trip fields."""
-    message = F.col("_envelope.originalMessage")
-    intact = F.col("_envelope").isNotNull() & (strict_json.is_null(message) | strict_json.is_string(message))
+    message = _READER.token("originalMessage")
+    intact = _READER.is_object() & (strict_json.is_null(message) | strict_json.is_string(message))
     opened = (
-        strict_json.with_json_fields(letters, "envelope", "_envelope", dict.fromkeys(_ENVELOPE_KEYS, str))
+        _READER.read(letters, "envelope")
         .withColumns({"_intact": intact, "original_message": strict_json.string_value(message)})
-        .drop("_envelope")
+        .drop(_READER.column)
     )
     return (
         parse_messages(opened, "original_message", allow_unknown_fields=allow_unknown_fields)

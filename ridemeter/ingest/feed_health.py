@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ridemeter.functions.logic import any_of
 from ridemeter.functions.numbers import finite, sum_or_zero
 from ridemeter.functions.times import HOUR, floor_time
-from ridemeter.functions.trips import ARRIVAL_ORDER, MAX_REGION, MEASURES, TRIP_FIELDS, region_key
+from ridemeter.functions.trips import ARRIVAL_ORDER, LOG_POSITION, MAX_REGION, MEASURES, TRIP_FIELDS, region_key
 from ridemeter.ingest.messages import HEALTH_PING, OK, parse_messages
 from ridemeter.operators.evaluation import overall
-from ridemeter.operators.ordering import first_per_key
+from ridemeter.operators.joins import join_lookup
 from ridemeter.operators.percentiles import exact_percentiles
 from ridemeter.sources.scratch import materialize
 
@@ -54,32 +54,27 @@ def region_key_audit(trips: DataFrame) -> DataFrame:
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """The trip ids delivered more than once: their copies, variants and wrongly added fares."""
-    identified = trips.where("trip_id is not null").withColumn("id_hash", F.xxhash64("trip_id"))
-    # Few ids repeat, so counting hashes first spares nearly all rows the wide aggregation.
-    # A hash collision only lets a single row through, and the last filter removes it.
-    repeated = identified.groupBy("id_hash").count().where("count > 1")
-    copies = materialize(identified.join(repeated, "id_hash", "left_semi").select(*ARRIVAL_ORDER, *TRIP_FIELDS))
-    originals = first_per_key(copies.select("trip_id", *ARRIVAL_ORDER), ["trip_id"], ARRIVAL_ORDER)
-    variants = (
-        copies.join(originals.select(*LOG_POSITION, F.lit(True).alias("original")), list(LOG_POSITION), "left")
-        .groupBy(*TRIP_FIELDS)
+    identified = trips.where("trip_id is not null")
+    repeated = materialize(
+        identified.groupBy("trip_id")
         .agg(
             F.count("*").alias("copies"),
-            F.min("logged_at").alias("first"),
-            F.max("logged_at").alias("last"),
-            F.sum(F.when(F.col("original").isNull(), finite(F.col("fare")))).alias("surplus"),
+            F.min(F.struct(*ARRIVAL_ORDER)).alias("original"),
+            F.max("logged_at").alias("last_logged_at"),
         )
+        .where("copies > 1")
     )
+    # Few ids repeat, so only few rows get as far as the comparison of all their fields.
+    is_surplus = F.struct(*ARRIVAL_ORDER) != F.col("original")
+    summary = ["trip_id", "copies", "first_logged_at", "last_logged_at"]
     return (
-        variants.groupBy("trip_id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("variants"),
-            F.min("first").alias("first_logged_at"),
-            F.max("last").alias("last_logged_at"),
-            sum_or_zero("surplus").alias("surplus_fare"),
-        )
-        .where("copies > 1")
+        join_lookup(identified.select(*ARRIVAL_ORDER, *TRIP_FIELDS), repeated, ["trip_id"], "copies", LOG_POSITION)
+        .withColumn("first_logged_at", F.col("original.logged_at"))
+        .groupBy(*summary, *TRIP_FIELDS[1:])
+        .agg(F.sum(F.when(is_surplus, finite(F.col("fare")))).alias("surplus"))
+        .groupBy(*summary)
+        .agg(F.count("*").alias("variants"), sum_or_zero("surplus").alias("surplus_fare"))
+        .select("trip_id", "copies", "variants", "first_logged_at", "last_logged_at", "surplus_fare")
     )
 
 

@@ -4,25 +4,25 @@ The stream is lenient about ranges and time zones but refuses unknown fields. Th
 is the other way round. Both judge the same tokens, so a payload is only ever parsed once.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions import strict_json
 from ridemeter.functions.logic import any_of
-from ridemeter.functions.numbers import finite, is_whole, parse_decimal, truncate_to_int
+from ridemeter.functions.numbers import DECIMAL, finite, is_whole, truncate_to_int
+from ridemeter.functions.strict_json import PLAIN_TEXT, JsonReader, is_null, is_number, scalar_text, string_value
 from ridemeter.functions.text import matches_whole, strip
-from ridemeter.functions.times import iso_text, parse_lenient_time, parse_strict_time
+from ridemeter.functions.times import SURELY_LENIENT_TIME, iso_text, parse_lenient_time, parse_strict_time
 from ridemeter.functions.trips import RANGES, TRIP_FIELDS, is_valid_trip
 from ridemeter.operators.evaluation import with_column_once
 
 OK = "ok"
 HEALTH_PING = "health_check_ping"
-TOKENS = "_json"
 
-_LAYOUT = {"trip_id": str, "region_id": int, "event_time": str, "fare": float, "duration": int, "distance": float}
+TRIP_LAYOUT = {"trip_id": str, "region_id": int, "event_time": str, "fare": float, "duration": int, "distance": float}
+
+_READER = JsonReader("_tokens", TRIP_LAYOUT)
 _ASCII_WHITE_SPACE = "\t\n\v\f\r "
+_INTEGER = r"[+-]?\d+"
 
 
 def encode_trips(trips: DataFrame) -> DataFrame:
@@ -32,69 +32,6 @@ def encode_trips(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"message_key": F.col("region_id").cast("string"), "payload": payload})
 
 
-def with_trip_tokens(rows: DataFrame, payload: str = "payload", optional: Sequence[str] = ()) -> DataFrame:
-    """Add the struct ``TOKENS`` with the payload's trip fields and any ``optional`` ones."""
-    return strict_json.with_json_fields(rows, payload, TOKENS, _LAYOUT, optional)
-
-
-def with_stream_verdict(
-    tokenized: DataFrame, payload: str, has_unknown_field: Column, fallback_time: Column | None = None
-) -> DataFrame:
-    """Add the struct ``stream``: the stream's ``status`` for the payload and the fields it read."""
-    token = F.col(TOKENS).getField
-    value = F.col("_values").getField
-    time = parse_lenient_time(strict_json.string_value(token("event_time")))
-    numbers = {
-        "_region_id": _integer_or_its_text(token("region_id")),
-        "_fare": _number_or_its_text(token("fare")),
-        "_duration": _integer_or_its_text(token("duration")),
-        "_distance": _number_or_its_text(token("distance")),
-    }
-    values = F.struct(
-        strict_json.scalar_text(token("trip_id")).alias("trip_id"),
-        truncate_to_int(F.col("_region_id")).cast("long").alias("region_id"),
-        (time if fallback_time is None else F.coalesce(time, fallback_time)).alias("event_time"),
-        finite(F.col("_fare")).alias("fare"),
-        truncate_to_int(F.col("_duration")).alias("duration"),
-        finite(F.col("_distance")).alias("distance"),
-    )
-    unreadable = [value(name).isNull() & ~strict_json.is_null(token(name)) for name in ("trip_id", *RANGES)]
-    blank = F.coalesce(F.ltrim(payload, F.lit(_ASCII_WHITE_SPACE)), F.lit("")) == ""
-    status = (
-        F.when(F.col(TOKENS).isNull(), F.when(blank, "blank").otherwise("malformed"))
-        .when(has_unknown_field, "unknown_field")
-        .when(any_of(unreadable), "bad_type")
-        .when(value("trip_id").isNull() | value("region_id").isNull(), "missing_key")
-        .when(value("event_time").isNull(), "bad_time")
-        .otherwise(OK)
-    )
-    typed = with_column_once(tokenized.withColumns(numbers), "_values", values)
-    judged = with_column_once(typed, "stream", F.struct(status.alias("status"), F.col("_values").alias("trip")))
-    return judged.drop("_values", *numbers)
-
-
-def with_model_verdict(tokenized: DataFrame) -> DataFrame:
-    """Add the struct ``model``: the validated trip, or null if the producer's model refuses it."""
-    token = F.col(TOKENS).getField
-    value = F.col("_values").getField
-    values = F.struct(
-        strict_json.string_value(token("trip_id")).alias("trip_id"),
-        parse_strict_time(strict_json.string_value(token("event_time"))).alias("event_time"),
-        *[_number_or_its_text(token(name)).alias(name) for name in RANGES],
-    )
-    trip = F.struct(
-        strip(value("trip_id")).alias("trip_id"),
-        value("region_id").cast("long").alias("region_id"),
-        value("event_time").alias("event_time"),
-        value("fare").alias("fare"),
-        value("duration").cast("int").alias("duration"),
-        value("distance").alias("distance"),
-    )
-    accepted = is_valid_trip(value) & is_whole(value("region_id")) & is_whole(value("duration"))
-    typed = with_column_once(tokenized, "_values", values)
-    return with_column_once(typed, "model", F.when(accepted, trip)).drop("_values")
-
-
 def parse_messages(
     messages: DataFrame,
     payload: str = "payload",
@@ -108,34 +45,107 @@ def parse_messages(
     ``bad_type``, ``missing_key`` and ``bad_time``. With a ``fallback_time``, such as the time of
     arrival, a trip without a good time takes that one instead of being rejected.
     """
-    unknown = F.lit(False) if allow_unknown_fields else F.col(f"{TOKENS}.has_other_keys")
-    judged = with_stream_verdict(with_trip_tokens(messages, payload), payload, unknown, fallback_time)
-    accepted = F.col("stream.status") == OK
-    fields = [F.when(accepted, F.col(f"stream.trip.{name}")).alias(name) for name in TRIP_FIELDS]
-    return judged.select(*messages.columns, "stream.status", *fields)
+    unknown = F.lit(False) if allow_unknown_fields else _READER.has_other_keys()
+    judged = with_stream_status(_READER.read(messages, payload), _READER, payload, unknown, fallback_time)
+    fields = [F.when(F.col("status") == OK, _value(name)).alias(name) for name in TRIP_FIELDS]
+    return judged.select(*messages.columns, "status", *fields)
+
 
+def accepted_trips(messages: DataFrame) -> DataFrame:
+    """The messages that the stream accepts, with their trip fields."""
+    return parse_messages(messages).where(F.col("status") == OK).drop("status")
 
-def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed messages as trips and rejects. Every message is in exactly one of the two."""
-    accepted = F.col("status") == OK
-    return parsed.where(accepted).drop("status"), parsed.where(~accepted).drop(*TRIP_FIELDS)
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """All other messages, with their ``status``. Plainly good ones are ruled out without parsing them."""
+    small = r"-?(?:0|[1-9]\d{0,8}+)"
+    spellings = {str: f'"{PLAIN_TEXT}"', int: small, float: rf"{small}(?:\.\d++)?+"}
+    values = {name: spellings[kind] for name, kind in TRIP_LAYOUT.items()} | {"event_time": f'"{SURELY_LENIENT_TIME}"'}
+    members = ", ?+".join(f'"{name}": ?+{value}' for name, value in values.items())
+    suspects = messages.where(~matches_whole(F.col("payload"), rf"\{{{members}\}}").eqNullSafe(True))
+    return parse_messages(suspects).where(F.col("status") != OK).drop(*TRIP_FIELDS)
 
 
 def decode_strictly(messages: DataFrame) -> DataFrame:
     """Add ``is_valid``, ``event_time_text`` and the six trip fields, which are null unless valid."""
-    return with_model_verdict(with_trip_tokens(messages)).select(
+    typed = {name: _value(name) for name in TRIP_FIELDS} | {
+        "trip_id": strip(_value("trip_id")),
+        "region_id": _value("region_id").cast("long"),
+        "duration": _value("duration").cast("int"),
+    }
+    return with_model_verdict(_READER.read(messages, "payload"), _READER).select(
         *messages.columns,
-        F.col("model").isNotNull().alias("is_valid"),
-        strict_json.string_value(F.col(f"{TOKENS}.event_time")).alias("event_time_text"),
-        "model.*",
+        F.col("model_ok").alias("is_valid"),
+        string_value(_READER.token("event_time")).alias("event_time_text"),
+        *[F.when(F.col("model_ok"), value).alias(name) for name, value in typed.items()],
+    )
+
+
+def with_stream_status(
+    rows: DataFrame, reader: JsonReader, payload: str, has_unknown_field: Column, fallback_time: Column | None = None
+) -> DataFrame:
+    """Add the stream's ``status`` for what ``reader`` has read, and working columns with the values."""
+    time = parse_lenient_time(_value("event_time"))
+    typed = (
+        _with_tokens(rows, reader)
+        .withColumns(
+            {
+                "_trip_id": scalar_text(_token("trip_id")),
+                "_event_time": string_value(_token("event_time")),
+                **{f"_{n}": _number(_token(n), _INTEGER if TRIP_LAYOUT[n] is int else DECIMAL) for n in RANGES},
+            }
+        )
+        .withColumns(
+            {
+                "_region_id": truncate_to_int(_value("region_id")).cast("long"),
+                "_event_time": time if fallback_time is None else F.coalesce(time, fallback_time),
+                "_fare": finite(_value("fare")),
+                "_duration": truncate_to_int(_value("duration")),
+                "_distance": finite(_value("distance")),
+            }
+        )
+    )
+    blank = F.coalesce(F.ltrim(payload, F.lit(_ASCII_WHITE_SPACE)), F.lit("")) == ""
+    status = (
+        F.when(~reader.is_object(), F.when(blank, "blank").otherwise("malformed"))
+        .when(has_unknown_field, "unknown_field")
+        .when(any_of(_value(name).isNull() & ~is_null(_token(name)) for name in ("trip_id", *RANGES)), "bad_type")
+        .when(_value("trip_id").isNull() | _value("region_id").isNull(), "missing_key")
+        .when(_value("event_time").isNull(), "bad_time")
+        .otherwise(OK)
+    )
+    return with_column_once(typed, "status", status)
+
+
+def with_model_verdict(rows: DataFrame, reader: JsonReader) -> DataFrame:
+    """Add the producer's ``model_ok`` for what ``reader`` has read, and working columns with the values."""
+    typed = (
+        _with_tokens(rows, reader)
+        .withColumns(
+            {
+                **{f"_{name}": string_value(_token(name)) for name in ("trip_id", "event_time")},
+                **{f"_{name}": _number(_token(name), DECIMAL) for name in RANGES},
+            }
+        )
+        .withColumn("_event_time", parse_strict_time(_value("event_time")))
     )
+    accepted = is_valid_trip(_value) & is_whole(_value("region_id")) & is_whole(_value("duration"))
+    return with_column_once(typed, "model_ok", F.coalesce(accepted, F.lit(False)))
+
+
+def _with_tokens(rows: DataFrame, reader: JsonReader) -> DataFrame:
+    return rows.withColumns({f"_{name}_token": reader.token(name) for name in TRIP_FIELDS})
+
+
+def _token(name: str) -> Column:
+    return F.col(f"_{name}_token")
 
 
-def _number_or_its_text(token: Column) -> Column:
-    return F.coalesce(strict_json.number_value(token), parse_decimal(strict_json.string_value(token)))
+def _value(name: str) -> Column:
+    return F.col(f"_{name}")
 
 
-def _integer_or_its_text(token: Column) -> Column:
-    """Any unquoted number, but a quoted one only if it is spelled as an integer."""
-    text = strict_json.string_value(token)
-    return F.coalesce(strict_json.number_value(token), F.when(matches_whole(text, r"[+-]?\d+"), text.cast("double")))
+def _number(token: Column, quoted_spelling: str) -> Column:
+    """Any unquoted number, or a quoted one of the given spelling."""
+    quoted = matches_whole(token, f'"{quoted_spelling}')
+    return F.when(is_number(token), token).when(quoted, string_value(token)).cast("double")

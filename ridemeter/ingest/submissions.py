@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemeter.functions.logic import any_of
-from ridemeter.functions.strict_json import nested_fields, number_text, number_value, string_value
+from ridemeter.functions.logic import any_of, let
+from ridemeter.functions.strict_json import JsonReader, is_absent, number_value, string_value
 from ridemeter.functions.text import failed_names, matches_whole
 from ridemeter.functions.times import is_rfc3339
-from ridemeter.ingest.messages import OK, TOKENS, with_model_verdict, with_stream_verdict, with_trip_tokens
-from ridemeter.operators.evaluation import with_column_once
+from ridemeter.ingest.messages import OK, TRIP_LAYOUT, with_model_verdict, with_stream_status
 
 # The extended schema. Numbers are given as (least, greatest, most decimal places).
-OPTIONAL_FIELDS = ("pickup_location", "dropoff_location", "driver_id", "vehicle_type", "payment_method")
+OPTIONAL_FIELDS = {
+    "pickup_location": {"lat": float, "lon": float},
+    "dropoff_location": {"lat": float, "lon": float},
+    "driver_id": str,
+    "vehicle_type": str,
+    "payment_method": str,
+}
 TRIP_ID_PATTERN = "trip_[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 DRIVER_ID_PATTERN = "driver_[0-9]+"
 NUMBER_RULES = {
@@ -23,26 +28,27 @@ NUMBER_RULES = {
 VEHICLE_TYPES = ("economy", "premium", "luxury", "shared")
 PAYMENT_METHODS = ("cash", "credit_card", "digital_wallet", "corporate")
 
+_READER = JsonReader("_tokens", TRIP_LAYOUT, OPTIONAL_FIELDS)
+
 
 def check_submissions(submissions: DataFrame) -> DataFrame:
     """Add the names of all schema ``violations`` of each ``payload``, and ``is_valid``."""
-    judged = _with_violations(with_trip_tokens(submissions, optional=OPTIONAL_FIELDS))
+    judged = _with_violations(_READER.read(submissions, "payload"))
     return judged.select(*submissions.columns, "violations", (F.col("violations") == "").alias("is_valid"))
 
 
 def profile_agreement(submissions: DataFrame) -> DataFrame:
     """Count submissions by which of the stream, the producer's model and the schema accept them."""
-    token = F.col(TOKENS).getField
-    unknown_to_stream = any_of([token("has_other_keys"), *[token(name).isNotNull() for name in OPTIONAL_FIELDS]])
+    unknown_to_stream = _READER.has_other_keys() | any_of(~is_absent(_READER.token(name)) for name in OPTIONAL_FIELDS)
     judged = (
-        with_trip_tokens(submissions, optional=OPTIONAL_FIELDS)
-        .transform(with_stream_verdict, "payload", unknown_to_stream)
-        .transform(with_model_verdict)
+        _READER.read(submissions, "payload")
+        .transform(with_stream_status, _READER, "payload", unknown_to_stream)
+        .transform(with_model_verdict, _READER)
         .transform(_with_violations)
     )
     combinations = judged.groupBy(
-        (F.col("stream.status") == OK).alias("stream_ok"),
-        F.col("model").isNotNull().alias("model_ok"),
+        (F.col("status") == OK).alias("stream_ok"),
+        "model_ok",
         (F.col("violations") == "").alias("schema_ok"),
     ).agg(F.count("*").alias("submission_count"), F.min("submission_id").alias("first_submission_id"))
     # The window sees the eight combinations at most.
@@ -52,40 +58,43 @@ def profile_agreement(submissions: DataFrame) -> DataFrame:
     )
 
 
-def _with_violations(tokenized: DataFrame) -> DataFrame:
-    token = F.col(TOKENS).getField
+def _with_violations(rows: DataFrame) -> DataFrame:
+    token = _READER.token
     optional = {
-        "pickup_location": _is_location(F.col("_pickup")),
-        "dropoff_location": _is_location(F.col("_dropoff")),
-        "driver_id": matches_whole(string_value(token("driver_id")), DRIVER_ID_PATTERN),
-        "vehicle_type": string_value(token("vehicle_type")).isin(*VEHICLE_TYPES),
-        "payment_method": string_value(token("payment_method")).isin(*PAYMENT_METHODS),
+        "pickup_location": _is_location("pickup_location"),
+        "dropoff_location": _is_location("dropoff_location"),
+        "driver_id": _is_text("driver_id", DRIVER_ID_PATTERN),
+        "vehicle_type": _is_text("vehicle_type", "|".join(VEHICLE_TYPES)),
+        "payment_method": _is_text("payment_method", "|".join(PAYMENT_METHODS)),
     }
     checks = {
-        "extra_key": ~token("has_other_keys"),
-        "trip_id": matches_whole(string_value(token("trip_id")), TRIP_ID_PATTERN),
+        "extra_key": ~_READER.has_other_keys(),
+        "trip_id": _is_text("trip_id", TRIP_ID_PATTERN),
         "event_time": is_rfc3339(string_value(token("event_time"))),
-        **{name: _is_number(F.col(f"_{name}"), *rule) for name, rule in NUMBER_RULES.items()},
-        **{name: token(name).isNull() | check for name, check in optional.items()},
+        **{name: _is_number(token(name), *rule) for name, rule in NUMBER_RULES.items()},
+        **{name: is_absent(token(name)) | check for name, check in optional.items()},
     }
-    parts = {
-        "_pickup": nested_fields(token("pickup_location"), ("lat", "lon")),
-        "_dropoff": nested_fields(token("dropoff_location"), ("lat", "lon")),
-        **{f"_{name}": number_text(token(name)) for name in NUMBER_RULES},
-    }
-    failed = F.when(F.col(TOKENS).isNull(), "json").otherwise(failed_names(dict(sorted(checks.items()))))
-    return with_column_once(tokenized.withColumns(parts), "violations", failed).drop(*parts)
+    failed = failed_names(dict(sorted(checks.items())))
+    return rows.withColumn("violations", F.when(_READER.is_object(), failed).otherwise("json"))
+
 
+def _is_text(name: str, pattern: str) -> Column:
+    return matches_whole(string_value(_READER.token(name)), pattern)
 
-def _is_location(point: Column) -> Column:
-    return number_value(point["lat"]).between(-90, 90) & number_value(point["lon"]).between(-180, 180)
 
+def _is_location(name: str) -> Column:
+    lat, lon = (number_value(_READER.token(f"{name}.{axis}")) for axis in ("lat", "lon"))
+    return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
 
-def _is_number(text: Column, least: float, greatest: float, places: int) -> Column:
+
+def _is_number(token: Column, least: float, greatest: float, places: int) -> Column:
     """Decimal places are counted in the spelling, since a double can't tell 0.1 from its neighbours."""
-    mantissa = F.substring_index(F.lower(text), "e", 1)
-    exponent = F.coalesce(F.regexp_extract(text, "[eE](.+)", 1).try_cast("double"), F.lit(0.0))
-    significant = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("-0"))
-    used_places = F.length(significant) - F.length(F.substring_index(mantissa, ".", 1)) - exponent
-    plain = matches_whole(text, rf"\d++\.?\d{{0,{places}}}")
-    return text.cast("double").between(least, greatest) & (plain | (significant == "") | (used_places <= places))
+
+    def has_few_places(spelling: Column) -> Column:
+        mantissa = F.substring_index(spelling, "e", 1)
+        exponent = F.when(spelling != mantissa, F.substring_index(spelling, "e", -1).cast("double")).otherwise(0)
+        digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("-0"))
+        return (digits == "") | (F.length(digits) - F.length(F.substring_index(mantissa, ".", 1)) - exponent <= places)
+
+    plain = matches_whole(token, rf"\d++\.?\d{{0,{places}}}")
+    return F.when(number_value(token).between(least, greatest), plain | let(F.lower(token), has_few_places))

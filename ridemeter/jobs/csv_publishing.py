@@ -44,39 +44,41 @@ def replay_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int | Non
     ``report_dir`` receives the tables ``files`` and ``rejected_lines``.
     """
     started = time.monotonic()
-    checked = _check(csv_lines.data_lines(lines), lines)
+    headers = materialize(csv_lines.file_headers(lines))
+    checked = _check(csv_lines.data_lines(lines), headers)
     if limit is not None:
         timed = checked.withColumn("untimed", F.col("event_time").isNull())
         earliest = first_rows(timed, ["file_name"], ["untimed", *SEND_ORDER[1:]], limit, "place")
         checked = materialize(earliest.select(*checked.columns))
-    return _publish(lines, checked, topic, report_dir, started)
+    return _publish(headers, checked, topic, report_dir, started)
 
 
 def bulk_publish_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int | None = None) -> PublishReport:
     """Like :func:`replay_csv`, but a ``limit`` takes each file's first lines and never parses the rest."""
     started = time.monotonic()
+    headers = materialize(csv_lines.file_headers(lines))
     taken = csv_lines.data_lines(lines)
     if limit is not None:
         taken = first_rows(taken, ["file_name"], ["line_no"], limit, "place").drop("place")
-    return _publish(lines, _check(taken, lines), topic, report_dir, started)
+    return _publish(headers, _check(taken, headers), topic, report_dir, started)
 
 
 def coerce_csv(lines: DataFrame, rejects: str) -> DataFrame:
     """Type every data line, and keep those with unreadable cells in the table ``rejects``."""
-    checked = _check(csv_lines.data_lines(lines), lines)
+    checked = _check(csv_lines.data_lines(lines), materialize(csv_lines.file_headers(lines)))
     unreadable = checked.where(F.col("outcome") == csv_lines.UNREADABLE)
     Table(lines.sparkSession, rejects).replace(unreadable.select("file_name", "line_no", "failed_fields", "line_text"))
     return checked.select("file_name", "line_no", *TRIP_FIELDS, "failed_fields")
 
 
-def _check(data: DataFrame, lines: DataFrame) -> DataFrame:
+def _check(data: DataFrame, headers: DataFrame) -> DataFrame:
     """Check all lines once, before anything is published. Only failed lines keep their raw text."""
-    checked = csv_lines.check_lines(data, csv_lines.file_headers(lines))
+    checked = csv_lines.check_lines(data, headers)
     return materialize(checked.withColumn("line_text", F.when(F.col("outcome") != csv_lines.SENT, F.col("line_text"))))
 
 
-def _publish(lines: DataFrame, checked: DataFrame, topic: Topic, report_dir: str, started: float) -> PublishReport:
-    spark = lines.sparkSession
+def _publish(headers: DataFrame, checked: DataFrame, topic: Topic, report_dir: str, started: float) -> PublishReport:
+    spark = checked.sparkSession
     is_sent = F.col("outcome") == csv_lines.SENT
     trips = checked.where(is_sent).select("file_name", "line_no", *TRIP_FIELDS)
     published = topic.publish(encode_trips(sort_into_slices(trips, SEND_ORDER)), SEND_ORDER)
@@ -85,7 +87,7 @@ def _publish(lines: DataFrame, checked: DataFrame, topic: Topic, report_dir: str
     rejected = checked.where(~is_sent).select("file_name", "line_no", "outcome", "violations", "line_text")
     Table(spark, f"{report_dir}/rejected_lines").replace(rejected)
     totals = Observation()
-    files = csv_lines.count_outcomes(checked, csv_lines.check_headers(lines)).observe(
+    files = csv_lines.count_outcomes(checked, headers.select("file_name", "accepted", "missing_columns")).observe(
         totals,
         F.count_if(~F.col("accepted")).alias("refused_files"),
         *[sum_or_zero(name).alias(name) for name in ("total_events", "sent_events", "failed_events")],

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import utc_date
+from ridemeter.functions.times import HOUR, interval_index, utc_date
 from ridemeter.monitoring import dashboards, notifications, rules, series
 from ridemeter.sources.scratch import materialize
 from ridemeter.sources.tables import Table
@@ -16,7 +16,7 @@ def record_alerts(
 
     ``thresholds`` and ``holds`` override those of the named rules.
     """
-    history = Table(samples.sparkSession, target, day=utc_date("pending_at"), sort_by=rules.ALERT_KEY)
+    history = Table(samples.sparkSession, target, period=utc_date("pending_at"), sort_by=rules.ALERT_KEY)
     history.replace(rules.alert_history(samples, rules.tuned_rules(thresholds or {}, holds or {})))
     return history.read()
 
@@ -25,7 +25,7 @@ def log_notifications(
     posts: DataFrame, target: str, routing: notifications.Routing = notifications.STANDARD_ROUTING
 ) -> DataFrame:
     """Store the log of the notifications that ``posts`` call for, and return it. Nothing is sent."""
-    log = Table(posts.sparkSession, target, day=utc_date("notified_at"), sort_by=["notified_at"])
+    log = Table(posts.sparkSession, target, period=utc_date("notified_at"), sort_by=["notified_at"])
     log.replace(notifications.notifications(posts, routing))
     return log.read()
 
@@ -36,7 +36,7 @@ def archive_samples(samples: DataFrame, target: str) -> DataFrame:
     A summary replaces the stored one, so ``samples`` should hold whole intervals.
     """
     key = ("metric_name", *series.TARGET, "label_text", "interval_start")
-    history = Table(samples.sparkSession, target, day=utc_date("interval_start"), sort_by=key[:2])
+    history = Table(samples.sparkSession, target, period=utc_date("interval_start"), sort_by=key[:2])
     history.upsert(series.downsample(samples), key)
     return history.read()
 
@@ -56,12 +56,13 @@ def refresh_dashboards(samples: DataFrame, new_samples: DataFrame, target: str)
     """
     points = _panel_table(samples.sparkSession, target)
     ranges = materialize(dashboards.touched_ranges(new_samples))
-    first, last = ranges.agg(*[F.coalesce(F.unix_seconds(edge("range_start")), F.lit(0)) for edge in (F.min, F.max)]).first()
-    span = [F.timestamp_seconds(F.lit(edge)) for edge in (first - series.LOOKBACK_SECONDS, last + dashboards.RANGE_SECONDS)]
+    start = F.unix_seconds("range_start")
+    edges = ranges.agg(F.min(start) - series.LOOKBACK_SECONDS, F.max(start) + dashboards.RANGE_SECONDS).first()
+    span = [F.timestamp_seconds(F.lit(edge or 0)) for edge in edges]
     refreshed = dashboards.points_in_ranges(samples.where(F.col("sampled_at").between(*span)), ranges)
     points.upsert(refreshed, dashboards.RANGE_KEY, delete=ranges)
     return points.read()
 
 
 def _panel_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, day=utc_date("range_start"), sort_by=["dashboard", "panel"])
+    return Table(spark, path, period=interval_index("range_start", HOUR), sort_by=["cluster_name", "panel"])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.functions.times import utc_date
-from ridemeter.functions.trips import LOG_POSITION, MEASURES
-from ridemeter.ingest.messages import OK, parse_messages, split_rejects
+from ridemeter.functions.trips import LOG_POSITION
+from ridemeter.ingest.messages import accepted_trips, rejected_messages
 from ridemeter.metrics.windows import WINDOW_COLUMNS, window_metrics
 from ridemeter.serving import store
 from ridemeter.serving.store import MetricsStore, window_table
@@ -41,12 +41,10 @@ def rebuild_history(messages: DataFrame, target: str, rejects: str) -> DataFrame
     messages are set aside in the table ``rejects``.
     """
     spark = messages.sparkSession
-    rejected = F.when(F.col("status") != OK, F.struct(*LOG_POSITION, "logged_at", "payload")).alias("message")
-    parsed = materialize(parse_messages(messages).select("status", "region_id", "event_time", *MEASURES, rejected))
-    trips, failures = split_rejects(parsed)
-    Table(spark, rejects).replace(failures.select("message.*", "status"))
+    Table(spark, rejects).replace(rejected_messages(messages).select(*LOG_POSITION, "logged_at", "payload", "status"))
+    metrics = window_metrics(accepted_trips(messages))
     history = window_table(spark, target)
-    history.replace_days(window_metrics(trips).select(utc_date("window_start").alias("event_date"), *WINDOW_COLUMNS))
+    history.replace_periods(metrics.select(utc_date("window_start").alias("event_date"), *WINDOW_COLUMNS))
     return history.read()
 
 

@@ -65,8 +65,8 @@ def backtest_demand(trips: DataFrame, target: str) -> Evaluation:
 
 def store_id_sketches(trips: DataFrame, target: str) -> DataFrame:
     """Store the daily id sketches of the dates in ``trips``, and return the sketches of all dates."""
-    sketches = Table(trips.sparkSession, target, day=F.col("event_date"))
-    sketches.replace_days(daily_id_sketches(trips))
+    sketches = Table(trips.sparkSession, target, period=F.col("event_date"))
+    sketches.replace_periods(daily_id_sketches(trips))
     return sketches.read()
 
 

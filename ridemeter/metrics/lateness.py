@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemeter.functions.numbers import sum_or_zero
-from ridemeter.functions.times import DAY, MINUTE, add_seconds, floor_time, interval_index, seconds_between, utc_date, utc_text
+from ridemeter.functions.times import (
+    DAY,
+    MINUTE,
+    add_seconds,
+    floor_time,
+    interval_index,
+    seconds_between,
+    utc_date,
+    utc_text,
+)
 from ridemeter.functions.trips import LOG_POSITION
 from ridemeter.metrics.windows import keyed_trips
 from ridemeter.operators.ordering import with_preceding

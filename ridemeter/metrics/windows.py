@@ -78,7 +78,8 @@ def window_rollups(trips: DataFrame, sizes: Sequence[str] = ("5m", "1h", "1d"))
         for size in sizes
     ]
     spread = keyed_trips(trips).select("*", F.inline(F.array(*windows)))
-    rollups = summarize(spread.groupBy(*WINDOW_KEY, "seconds", "window_size"), percents={**PERCENTILES, "p99_duration": 99})
+    grouped = spread.groupBy(*WINDOW_KEY, "seconds", "window_size")
+    rollups = summarize(grouped, percents={**PERCENTILES, "p99_duration": 99})
     return rollups.withColumn("window_end", add_seconds("window_start", F.col("seconds"))).select(
         "window_size", *WINDOW_COLUMNS, "p99_duration"
     )

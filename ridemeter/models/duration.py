@@ -56,7 +56,9 @@ def predict_durations(trips: DataFrame, model: DataFrame) -> DataFrame:
         scored = scored.join(F.broadcast(factors), term, "left")
         predicted *= F.coalesce(f"{term}_factor", F.lit(1.0))
     return scored.where("pace is not null").select(
-        *trips.columns, _plausible(baseline).alias("baseline_duration"), _plausible(predicted).alias("predicted_duration")
+        *trips.columns,
+        _plausible(baseline).alias("baseline_duration"),
+        _plausible(predicted).alias("predicted_duration"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridemeter.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, interval_index
 from ridemeter.functions.trips import LOG_POSITION
 from ridemeter.ingest.validation import valid_trips
+from ridemeter.operators.joins import join_lookup
 from ridemeter.operators.ordering import with_trailing_sums
 from ridemeter.sources.scratch import materialize
 
@@ -34,8 +35,8 @@ def recent_activity(trips: DataFrame, minutes: int = 15, crowded_minute: int = C
         recent = _look_back(arrivals, per_minute, minutes)
     else:
         instant = ["region_id", "minute", "micros"]
-        answers = _look_back(arrivals.groupBy(*instant).agg(*sums), per_minute, minutes)
-        recent = arrivals.drop(*_TOTALS).join(materialize(answers), instant)
+        answers = _look_back(arrivals.groupBy(*instant).agg(*sums, F.count("*").alias("sharing")), per_minute, minutes)
+        recent = join_lookup(arrivals.drop(*_TOTALS), answers, instant, "sharing", LOG_POSITION)
 
     def if_any(value: Column) -> Column:
         return F.when(F.col("trips") > 0, F.greatest(value, F.lit(0.0)))

@@ -39,7 +39,8 @@ def latency_quantiles(buckets: DataFrame) -> DataFrame:
         wanted = F.col("total") * fraction
         first_to_reach = (through >= wanted - TOLERANCE) & ((lower == 0) | (below < wanted - TOLERANCE))
         position = F.coalesce(F.try_divide(wanted - below, through - below), F.lit(0.0))
-        return F.max(F.when(first_to_reach, F.when(upper == math.inf, lower).otherwise(lower + (upper - lower) * position)))
+        inside = F.when(upper == math.inf, lower).otherwise(lower + (upper - lower) * position)
+        return F.max(F.when(first_to_reach, inside))
 
     complete = F.bool_or((upper == math.inf) & (lower > 0) & (F.col("total") > 0))
     return (

@@ -65,7 +65,7 @@ def panel_points(samples: DataFrame, charts: Sequence[Chart] = CHARTS) -> DataFr
     def of_chart(attribute: str) -> Column:
         return F.get(F.lit([getattr(chart, attribute) for chart in charts]), "signal_no").alias(attribute)
 
-    legends = [F.when(F.col("signal_no") == number, _legend(chart.by)) for number, chart in enumerate(charts) if chart.by]
+    legends = [F.when(F.col("signal_no") == no, _legend(chart.by)) for no, chart in enumerate(charts) if chart.by]
     return (
         evaluate(samples, [chart.signal for chart in charts])
         .groupBy("signal_no", F.coalesce(*legends, F.lit("")).alias("legend"), "cluster_name", "tick")

@@ -1,4 +1,4 @@
-"""Control over how often expressions are evaluated."""
+"""Control over how often, and in how many tasks, expressions are evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,16 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Spread a scan that would leave half of the cores idle, ahead of costly work on every row.
+
+    Larger inputs are left as they are. A stream is judged by the batch scan ``like``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 0 < splits <= cores // 2 else rows
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all ``rows``, usable as a constant in any other query."""
     return rows.agg(aggregate).scalar()

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemeter.functions.trips import LOG_POSITION, TRIP_FIELDS
 from ridemeter.ingest import csv_lines, messages, replay, submissions, validation
 from ridemeter.jobs import csv_publishing, trips
+from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.sources.csv_files import read_trips_csv
-from ridemeter.sources.feeds import load
-from ridemeter.sources.scratch import scratch_folder
+from ridemeter.sources.feeds import load, load_for_parsing
+from ridemeter.sources.scratch import materialize, scratch_folder
 from ridemeter.sources.tables import Table
 from ridemeter.sources.topics import open_topic
 
@@ -21,7 +22,7 @@ _RECEIPT = ("file_name", "line_no", "send_order", "message_key", "payload")
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which CSV files have all six trip columns, and how many data lines each holds."""
-    return csv_lines.check_headers(load(spark, data_dir, "trip_csv_lines"))
+    return csv_lines.file_headers(load(spark, data_dir, "trip_csv_lines")).drop("cell_count", "places")
 
 
 def csv_coerce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def csv_coerce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent, unreadable and invalid lines of each accepted CSV file."""
     lines = load(spark, data_dir, "trip_csv_lines")
-    headers = csv_lines.file_headers(lines)
-    accepted = headers.where("missing_columns = ''").select("file_name")
+    headers = materialize(csv_lines.file_headers(lines))
+    accepted = headers.where("accepted").select("file_name")
     return csv_lines.count_outcomes(csv_lines.check_lines(csv_lines.data_lines(lines), headers), accepted)
 
 
@@ -73,13 +74,13 @@ def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_trip_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission's violations of the extended schema."""
-    checked = submissions.check_submissions(load(spark, data_dir, "trip_submissions"))
+    checked = submissions.check_submissions(load_for_parsing(spark, data_dir, "trip_submissions"))
     return checked.select("submission_id", "violations", "is_valid")
 
 
 def validation_profile_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the stream, the producer's model and the extended schema agree about a payload."""
-    return submissions.profile_agreement(load(spark, data_dir, "trip_submissions"))
+    return submissions.profile_agreement(load_for_parsing(spark, data_dir, "trip_submissions"))
 
 
 def batch_region_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +95,14 @@ def batch_unpack_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as the stream decodes it, or the reason why it can't."""
-    parsed = messages.parse_messages(load(spark, data_dir, "trip_messages"))
+    parsed = messages.parse_messages(load_for_parsing(spark, data_dir, "trip_messages"))
     return parsed.select(*LOG_POSITION, "status", *TRIP_FIELDS)
 
 
 def decode_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that pass the producer's strict rules, as typed trips."""
     target = scratch_folder(spark, "decoded-trips")
-    trips.store_decoded_messages(load(spark, data_dir, "trip_messages"), target)
+    trips.store_decoded_messages(load_for_parsing(spark, data_dir, "trip_messages"), target)
     return Table(spark, target).read()
 
 
@@ -109,7 +110,7 @@ def publish_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips as published messages, beside what decoding those gives back."""
     topic = open_topic(spark, scratch_folder(spark, "topic"))
     published = trips.publish_trips(load(spark, data_dir, "trip_events"), topic)
-    return messages.decode_strictly(published).select(*published.columns, "event_time_text", *TRIP_FIELDS)
+    return messages.decode_strictly(on_all_cores(published)).select(*published.columns, "event_time_text", *TRIP_FIELDS)
 
 
 def replay_earliest_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ SELECT alert_name, cluster_name, instance, min(tick) AS pending_at, min(tick) +
     max(tick) + INTERVAL 15 SECOND AS resolved_at,
     CASE WHEN alert_name LIKE '%Down' THEN 'critical' ELSE 'warning' END AS severity
 FROM (
-    SELECT *, epoch(tick) - 15 * row_number() OVER (PARTITION BY alert_name, cluster_name, instance ORDER BY tick) AS run
+    SELECT *,
+        epoch(tick) - 15 * row_number() OVER (PARTITION BY alert_name, cluster_name, instance ORDER BY tick) AS run
     FROM holding)
 GROUP BY alert_name, hold, cluster_name, instance, run HAVING max(tick) >= min(tick) + to_seconds(hold)"""
 

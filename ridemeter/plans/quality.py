@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.ingest import dead_letters, feed_health
 from ridemeter.jobs.redrive import redrive_letters
-from ridemeter.sources.feeds import load
+from ridemeter.sources.feeds import load, load_for_parsing
 from ridemeter.sources.scratch import scratch_folder
 from ridemeter.sources.topics import open_topic
 
 
 def parse_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsing success rate and the flaws of accepted trips, hour by hour."""
-    return feed_health.parse_quality_by_hour(load(spark, data_dir, "trip_messages"))
+    return feed_health.parse_quality_by_hour(load_for_parsing(spark, data_dir, "trip_messages"))
 
 
 def region_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,5 @@ def dead_letter_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips recovered from dead letters by ignoring unknown fields, each published once."""
     work = scratch_folder(spark, "redrive")
-    return redrive_letters(load(spark, data_dir, "dead_letters"), open_topic(spark, f"{work}/topic"), f"{work}/state")
+    letters = load_for_parsing(spark, data_dir, "dead_letters")
+    return redrive_letters(letters, open_topic(spark, f"{work}/topic"), f"{work}/state")

@@ -51,7 +51,8 @@ SELECT totals.*, top_key, top_count / message_count AS top_key_share,
     message_count / avg(message_count) OVER () AS load_ratio
 FROM totals LEFT JOIN leaders USING (log_partition)"""
 
-LETTER_PREVIEWS = "SELECT log_partition, log_offset, 'DLQ: ' || left(envelope, 100) || '...' AS preview FROM dead_letters"
+LETTER_PREVIEWS = """
+SELECT log_partition, log_offset, 'DLQ: ' || left(envelope, 100) || '...' AS preview FROM dead_letters"""
 
 _LETTERS = in_utc("dead_letters", "logged_at")
 _OPENED_LETTERS = f"""(

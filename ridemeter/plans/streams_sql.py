@@ -56,7 +56,9 @@ WINDOW own AS (PARTITION BY region_id) QUALIFY window_start = max(window_start)
 WINDOWS_WITHOUT_DROPPED_TRIPS = minute_metrics(f"(SELECT * FROM {MARKED_EVENTS} WHERE NOT dropped)")
 
 _UPLOADED_TRIPS = in_utc(
-    "(SELECT upload, unnest(events, recursive := true) FROM (SELECT *, row_number() OVER () AS upload FROM trip_batches))",
+    """(
+    SELECT upload, unnest(events, recursive := true)
+    FROM (SELECT *, row_number() OVER () AS upload FROM trip_batches))""",
     "event_time",
 )
 

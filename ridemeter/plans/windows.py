@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.jobs.store_upkeep import rebuild_history
 from ridemeter.metrics import lateness, windows
-from ridemeter.sources.feeds import load
+from ridemeter.sources.feeds import load, load_for_parsing
 from ridemeter.sources.scratch import scratch_folder
 
 
@@ -26,7 +26,7 @@ def window_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_metrics_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics history, rewritten from the whole message log with late trips included."""
     work = scratch_folder(spark, "rebuild")
-    return rebuild_history(load(spark, data_dir, "trip_messages"), f"{work}/history", f"{work}/rejects")
+    return rebuild_history(load_for_parsing(spark, data_dir, "trip_messages"), f"{work}/history", f"{work}/rejects")
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:

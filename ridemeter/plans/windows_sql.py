@@ -64,7 +64,8 @@ WITH minutes AS (
 marks AS (
     SELECT tick, heard >= tick - INTERVAL 10 SECOND AS active,
         max(newest) OVER (PARTITION BY log_partition ORDER BY tick) - INTERVAL 5 MINUTE AS mark
-    FROM (SELECT DISTINCT tick, unnest((SELECT list(DISTINCT log_partition) FROM minutes)) AS log_partition FROM minutes)
+    FROM (
+        SELECT DISTINCT tick, unnest((SELECT list(DISTINCT log_partition) FROM minutes)) AS log_partition FROM minutes)
     LEFT JOIN minutes USING (tick, log_partition))
 SELECT *, {seconds_between("watermark", "tick")} AS lag_seconds
 FROM (

@@ -49,7 +49,8 @@ def top_regions(entries: DataFrame, metrics: Sequence[str] = RANKED_METRICS, lim
     newest = last_per_key(entries.select("region_id", "window_start", *metrics), ["region_id"], ["window_start"])
     values = newest.unpivot(["region_id", "window_start"], list(metrics), "metric", "metric_value")
     value = F.col("metric_value").cast("double")
-    ranked = first_rows(values.withColumn("descending", -value), ["metric"], ["descending", "region_id"], limit, "place")
+    negated = values.withColumn("descending", -value)
+    ranked = first_rows(negated, ["metric"], ["descending", "region_id"], limit, "place")
     return ranked.select("metric", F.col("place").cast("int").alias("region_rank"), "region_id", "window_start", value)
 
 

@@ -35,6 +35,7 @@ VALUE_FIELDS = {
     "p95_duration": "p95Duration",
 }
 
+_READER = strict_json.JsonReader("_tokens", dict.fromkeys(VALUE_FIELDS.values(), float))
 _TIMES = ("window_start", "window_end")
 _KEY_NUMBER = r"(?:0|[1-9]\d{0,9})"
 
@@ -63,7 +64,9 @@ def last_writes(writes: DataFrame) -> DataFrame:
 
 def encode_windows(metrics: DataFrame) -> DataFrame:
     """Window metrics as ``store_key`` and ``store_value``, with times in epoch seconds."""
-    fields = [(F.unix_seconds(name) if name in _TIMES else F.col(name)).alias(key) for name, key in VALUE_FIELDS.items()]
+    fields = [
+        (F.unix_seconds(name) if name in _TIMES else F.col(name)).alias(key) for name, key in VALUE_FIELDS.items()
+    ]
     return metrics.select(window_key().alias("store_key"), F.to_json(F.struct(*fields)).alias("store_value"))
 
 
@@ -73,18 +76,18 @@ def with_decoded_value(writes: DataFrame) -> DataFrame:
     A readable value is a JSON object with a whole trip count and a number in every other field,
     except that the percentiles may be missing.
     """
-    numbers = F.struct(*[strict_json.number_value(F.col(f"_json.{key}")).alias(n) for n, key in VALUE_FIELDS.items()])
-    number = F.col("_numbers").getField
-    typed = {name: number(name) for name in VALUE_FIELDS}
-    typed.update({name: number(name).try_cast("long") for name in ("region_id", "trip_count")})
-    typed.update({name: F.timestamp_micros(F.rint(number(name) * MICROS_PER_SECOND).try_cast("long")) for name in _TIMES})
-    complete = all_of(number(name).isNotNull() for name in VALUE_FIELDS if name not in PERCENTILES)
-    readable = complete & is_whole(number("trip_count")) & typed["trip_count"].isNotNull()
-
-    layout = dict.fromkeys(VALUE_FIELDS.values(), float)
-    parsed = with_column_once(strict_json.with_json_fields(writes, "store_value", "_json", layout), "_numbers", numbers)
-    value = F.when(readable, F.struct(*[column.alias(name) for name, column in typed.items()]))
-    return with_column_once(parsed, "value", value).select(*writes.columns, "value")
+    numbers = {f"_{name}": strict_json.number_value(_READER.token(key)) for name, key in VALUE_FIELDS.items()}
+    number = {name: F.col(f"_{name}") for name in VALUE_FIELDS}
+    typed = (
+        number
+        | {name: number[name].try_cast("long") for name in ("region_id", "trip_count")}
+        | {name: F.timestamp_micros(F.rint(number[name] * MICROS_PER_SECOND).try_cast("long")) for name in _TIMES}
+    )
+    complete = all_of(number[name].isNotNull() for name in VALUE_FIELDS if name not in PERCENTILES)
+    readable = complete & is_whole(number["trip_count"]) & typed["trip_count"].isNotNull()
+    judged = with_column_once(_READER.read(writes, "store_value").withColumns(numbers), "_readable", readable)
+    value = F.struct(*[column.alias(name) for name, column in typed.items()])
+    return judged.select(*writes.columns, F.when(F.col("_readable"), value).alias("value"))
 
 
 def decoded_last_writes(writes: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ class MetricsStore:
 
     def __init__(self, spark: SparkSession, path: str):
         day = F.when(is_window_key(), utc_date(_key_start()))
-        self.table = Table(spark, path, schema=SCHEMAS["store_writes"], day=day, sort_by=["store_key"])
+        self.table = Table(spark, path, schema=SCHEMAS["store_writes"], period=day, sort_by=["store_key"])
 
     def read(self) -> DataFrame:
         """The current write of every key."""
@@ -151,7 +154,7 @@ class MetricsStore:
 
 def window_table(spark: SparkSession, path: str, schema: str | None = None) -> Table:
     """A typed table of windows, laid out for lookups by time and region."""
-    return Table(spark, path, schema=schema, day=utc_date("window_start"), sort_by=WINDOW_KEY)
+    return Table(spark, path, schema=schema, period=utc_date("window_start"), sort_by=WINDOW_KEY)
 
 
 def _key_part(place: int) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.functions.trips import TRIP_SCHEMA
+from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.sources.files import stream_parquet
 from ridemeter.sources.tables import Table
 
@@ -51,3 +52,8 @@ def stream_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read one feed from a folder of feeds."""
     return read_feed(spark, feed, feed_path(data_dir, feed))
+
+
+def load_for_parsing(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Like :func:`load`, but a small feed is spread so that all cores share the parsing of its text."""
+    return on_all_cores(load(spark, data_dir, feed))

@@ -22,7 +22,8 @@ from ridemeter.sources.files import Location, OwnFolder
 READER_GRACE_SECONDS = 6 * 3_600
 
 UNDATED = "undated"
-_DAY = "table_day"
+_PERIOD = "table_period"
+_SHARES_PER_PERIOD = 16
 
 
 class BatchId(NamedTuple):
@@ -42,8 +43,8 @@ class _Commit:
 class Table:
     """A table at ``path``.
 
-    ``day`` is a date expression over the rows. It partitions the files, so that an update
-    rewrites only the days it touches; ``sort_by`` orders the rows inside those files. With a
+    ``period`` is a date or a whole number computed from each row. It partitions the files, so that
+    an update rewrites only the periods it touches; ``sort_by`` orders the rows in the files. With a
     ``schema``, the table reads as empty before its first commit. A change that names a ``batch``
     is skipped if that batch has been applied already.
     """
@@ -54,7 +55,7 @@ class Table:
         path: str,
         *,
         schema: str | None = None,
-        day: Column | None = None,
+        period: Column | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, object] | None = None,
@@ -62,7 +63,7 @@ class Table:
         self.spark = spark
         self._root = Location(spark, path)
         self._empty_schema = schema
-        self._day = day
+        self._period = period
         self._sort_by = sort_by
         self._format = file_format
         self._options = dict(options or {})
@@ -76,20 +77,16 @@ class Table:
         self._current()
         return self._version
 
-    def days(self) -> list[str]:
-        """The ISO dates that have files, and ``UNDATED`` for rows without a day."""
-        return sorted(self._current().folders)
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days in which ``rows`` would be stored."""
-        if self._day is None:
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods in which ``rows`` would be stored."""
+        if self._period is None:
             return [UNDATED]
-        return [row[0] for row in rows.select(self._day_text()).distinct().collect()]
+        return [row[0] for row in rows.select(self._period_text()).distinct().collect()]
 
-    def folders(self, days: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the current rows, of all days or some."""
-        by_day = self._current().folders
-        return self._paths(by_day, by_day if days is None else days)
+    def folders(self, periods: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold the current rows, of all periods or some."""
+        by_period = self._current().folders
+        return self._paths(by_period, by_period if periods is None else periods)
 
     def unused_folders(self) -> list[str]:
         """Folders that replaced or failed writes left behind, for a retention policy to clear."""
@@ -99,12 +96,12 @@ class Table:
     def has_applied(self, batch: BatchId | None) -> bool:
         return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
 
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all days or some. Later commits don't affect the result."""
+    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all periods or some. Later commits don't affect the result."""
         stored = self._current().schema
         if stored is None and self._empty_schema is None:
             raise FileNotFoundError(f"no table at {self._root.path}")
-        return self._scan(self.folders(days), StructType.fromJson(stored) if stored else self._empty_schema)
+        return self._scan(self.folders(periods), StructType.fromJson(stored) if stored else self._empty_schema)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add ``rows``."""
@@ -117,8 +114,8 @@ class Table:
             self._current()
             self._publish(rows.schema, batch, self._write(rows))
 
-    def replace_days(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Make ``rows`` the whole content of the days that occur in them."""
+    def replace_periods(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Make ``rows`` the whole content of the periods that occur in them."""
         if not self.has_applied(batch):
             stored, written = self._current().folders, self._write(rows)
             self._publish(rows.schema, batch, _without(stored, written), written)
@@ -128,7 +125,7 @@ class Table:
     ) -> None:
         """Add ``rows`` in place of the stored rows whose ``keys`` occur in ``rows`` or in ``delete``.
 
-        The keys must not be null, and they must determine the day.
+        The keys must not be null, and they must determine the period.
         """
         if self.has_applied(batch):
             return
@@ -137,7 +134,7 @@ class Table:
         touched = set(written)
         if delete is not None and stored:
             replaced = replaced.unionByName(delete.select(*keys))
-            touched.update(self.days_of(delete))
+            touched.update(self.periods_of(delete))
         kept = {}
         if affected := self._paths(stored, touched):
             kept = self._write(self._scan(affected, rows.schema).join(replaced, list(keys), "left_anti"))
@@ -155,37 +152,37 @@ class Table:
     def _load(self, version: int) -> _Commit:
         return _Commit(**json.loads(self._commit_file(version).read_text()))
 
-    def _paths(self, by_day: Mapping[str, list[str]], days: Iterable[str]) -> list[str]:
-        return [f"{self._root.path}/{folder}" for day in sorted(days) for folder in by_day.get(day, ())]
+    def _paths(self, by_period: Mapping[str, list[str]], periods: Iterable[str]) -> list[str]:
+        return [f"{self._root.path}/{folder}" for period in sorted(periods) for folder in by_period.get(period, ())]
 
     def _scan(self, paths: list[str], schema: StructType | str) -> DataFrame:
         rows = self.spark.read.format(self._format).options(**self._options).schema(schema).load(paths)
         return rows if paths else rows.limit(0)
 
-    def _day_text(self) -> Column:
-        return F.coalesce(self._day.cast("string"), F.lit(UNDATED))
+    def _period_text(self) -> Column:
+        return F.coalesce(self._period.cast("string"), F.lit(UNDATED))
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write ``rows`` to a new folder, and tell where each day went."""
+        """Write ``rows`` to a new folder, and tell where each period went."""
         folder = OwnFolder(self._root, "rows")
         self._replaced_at[folder] = None
-        if self._day is None:
+        if self._period is None:
             rows.write.save(folder.path, self._format, "append", **self._options)
             return {UNDATED: [folder.name]}
-        # Rebalancing gathers small days into one file and splits large ones among tasks.
-        dated = rows.withColumn(_DAY, self._day_text()).hint("rebalance", _DAY)
-        dated.sortWithinPartitions(_DAY, *self._sort_by).write.save(
-            folder.path, self._format, "append", _DAY, **self._options
-        )
-        prefix = f"{_DAY}="
+        # Rebalancing gathers a small period into one file, and splits large shares among still more tasks.
+        share = F.pmod(F.hash(F.lit(0), *self._sort_by), _SHARES_PER_PERIOD)
+        dated = rows.withColumns({_PERIOD: self._period_text(), "_share": share}).hint("rebalance", _PERIOD, "_share")
+        ordered = dated.drop("_share").sortWithinPartitions(_PERIOD, *self._sort_by)
+        ordered.write.save(folder.path, self._format, "append", _PERIOD, **self._options)
+        prefix = f"{_PERIOD}="
         return {n.removeprefix(prefix): [f"{folder.name}/{n}"] for n in folder.names() if n.startswith(prefix)}
 
     def _publish(self, schema: StructType, batch: BatchId | None, *parts: Mapping[str, list[str]]) -> None:
         """Commit ``parts`` as the next version. Fails if another writer has taken that version."""
         commit = _Commit(schema.jsonValue(), {}, dict(self._commit.batches))
         for part in parts:
-            for day, folders in part.items():
-                commit.folders.setdefault(day, []).extend(folders)
+            for period, folders in part.items():
+                commit.folders.setdefault(period, []).extend(folders)
         if batch is not None:
             commit.batches[batch.stream] = batch.number
         draft = self._root / f"_drafts/{uuid.uuid4().hex}.json"
@@ -210,5 +207,5 @@ class Table:
                 del self._replaced_at[folder]
 
 
-def _without(by_day: Mapping[str, list[str]], days: Iterable[str]) -> dict[str, list[str]]:
-    return {day: folders for day, folders in by_day.items() if day not in days}
+def _without(by_period: Mapping[str, list[str]], periods: Iterable[str]) -> dict[str, list[str]]:
+    return {period: folders for period, folders in by_period.items() if period not in periods}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.sources.feeds import LOG_SCHEMA
 from ridemeter.sources.files import Location, stream_parquet
 from ridemeter.sources.scratch import materialize
@@ -37,7 +38,8 @@ class FolderTopic:
 
     def read_stream(self) -> DataFrame:
         """All messages as a stream, from the earliest."""
-        return self._with_log_columns(stream_parquet(self.spark, self._location.path, self._schema))
+        stream = self._with_log_columns(stream_parquet(self.spark, self._location.path, self._schema))
+        return on_all_cores(stream, like=self.read())
 
     def publish(self, messages: DataFrame, order: Sequence[str] = (), delivery: str | None = None) -> DataFrame:
         """Add all of ``messages`` at once, and return them as stored, further columns included.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.operators.evaluation import overall
 from ridemeter.sources.files import Location, stream_parquet
-from ridemeter.sources.scratch import scratch_folder
+from ridemeter.sources.scratch import materialize, scratch_folder
 from ridemeter.streaming.runtime import StreamJob, await_all
 
 DELIVERY = "delivery"
@@ -21,8 +21,9 @@ def cut_by_time(rows: DataFrame, time: str, count: int = DELIVERIES) -> DataFram
 def cut_by_offset(rows: DataFrame, count: int = DELIVERIES) -> DataFrame:
     """Add ``DELIVERY``: which of ``count`` equal spans of its log partition's offsets a row lies in."""
     place = F.col("log_offset")
-    spans = rows.groupBy("log_partition").agg(_span(place).alias("span"))
-    return rows.join(spans, "log_partition").withColumn(DELIVERY, _part_of_span(place, F.col("span"), count)).drop("span")
+    spans = materialize(rows.groupBy("log_partition").agg(_span(place).alias("span")))
+    delivery = _part_of_span(place, F.col("span"), count)
+    return rows.join(spans, "log_partition").withColumn(DELIVERY, delivery).drop("span")
 
 
 def cut_by_content(rows: DataFrame, count: int = DELIVERIES) -> DataFrame:

@@ -55,12 +55,13 @@ class UploadTotalsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, state: str):
         schema = f"region_id bigint, hour_start timestamp, upload_count bigint, {windows.METRICS_SCHEMA}"
-        super().__init__(Table(spark, target, schema=schema, day=utc_date("hour_start"), sort_by=self._KEY), state)
+        super().__init__(Table(spark, target, schema=schema, period=utc_date("hour_start"), sort_by=self._KEY), state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         def keyed(trip: Column) -> Column:
             key = F.struct(region_key(trip["region_id"]), floor_time(trip["event_time"], HOUR))
-            return F.struct(key.alias("key"), *[trip[name].alias(name) for name in ("region_id", "event_time", *MEASURES)])
+            fields = [trip[name].alias(name) for name in ("region_id", "event_time", *MEASURES)]
+            return F.struct(key.alias("key"), *fields)
 
         # Sorted by key, an upload counts for each trip whose key differs from the one before it.
         def marked(trip: Column, place: Column) -> Column:

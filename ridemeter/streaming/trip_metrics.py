@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemeter.ingest.dead_letters import wrap_rejects
-from ridemeter.ingest.messages import parse_messages, split_rejects
+from ridemeter.ingest.messages import accepted_trips, rejected_messages
 from ridemeter.metrics.lateness import ALLOWED_LATENESS
 from ridemeter.metrics.windows import WINDOW_COLUMNS, keyed_trips, summarize
 from ridemeter.serving.store import MetricsStore
@@ -27,8 +27,7 @@ class WindowMetricsJob(StreamJob):
         self._allowance = allowance
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        trips, _ = split_rejects(parse_messages(stream))
-        watermarked = keyed_trips(trips).withWatermark("event_time", f"{self._allowance} seconds")
+        watermarked = keyed_trips(accepted_trips(stream)).withWatermark("event_time", f"{self._allowance} seconds")
         return (
             summarize(watermarked.groupBy("region_id", F.window("event_time", "1 minute")))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -44,8 +43,8 @@ class WindowMetricsJob(StreamJob):
 
 def start_dead_letters(messages: DataFrame, target: Topic, state: str, every: int | None = None) -> StreamingQuery:
     """Send every rejected message of a stream to ``target``, in its envelope."""
-    _, rejects = split_rejects(parse_messages(messages))
-    return start_query(messages.sparkSession, target.stream_writer(wrap_rejects(rejects)), state, every)
+    letters = wrap_rejects(rejected_messages(messages))
+    return start_query(messages.sparkSession, target.stream_writer(letters), state, every)
 
 
 def run_trip_metrics(

@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.logic import any_of
-from ridemeter.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, interval_index, seconds_between, utc_date
+from ridemeter.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    add_seconds,
+    floor_time,
+    interval_index,
+    seconds_between,
+    utc_date,
+)
 from ridemeter.monitoring import catalog, series
 from ridemeter.monitoring.rules import TARGET_DOWN_RULES, AlertRule
 from ridemeter.monitoring.series import SERIES, TARGET
@@ -74,7 +83,7 @@ class TargetDownJob(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, state: str, rules: Sequence[AlertRule] = TARGET_DOWN_RULES):
         self._rules = rules
-        super().__init__(Table(spark, target, schema=self._SCHEMA, day=utc_date("down_at")), state)
+        super().__init__(Table(spark, target, schema=self._SCHEMA, period=utc_date("down_at")), state)
         self._carried = Table(spark, f"{state}/targets", schema=self._CARRIED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -132,10 +141,12 @@ class MessageTotalsJob(StreamJob):
         "label_set array<struct<key string, value string>>, sampled_at timestamp, value double, previous_value double"
     )
 
-    def __init__(self, spark: SparkSession, target: str, state: str, counter: series.Selector = catalog.TRIP_MESSAGES_IN):
+    def __init__(
+        self, spark: SparkSession, target: str, state: str, counter: series.Selector = catalog.TRIP_MESSAGES_IN
+    ):
         self._counter = counter
         schema = "cluster_name string, minute_start timestamp, event_count double"
-        super().__init__(Table(spark, target, schema=schema, day=utc_date("minute_start")), state)
+        super().__init__(Table(spark, target, schema=schema, period=utc_date("minute_start")), state)
         self._carried = Table(spark, f"{state}/last_readings", schema=self._CARRIED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -157,16 +168,17 @@ class MessageTotalsJob(StreamJob):
         )
         with cached(current):
             changes = self._rises(current, 1).unionByName(self._rises(carried, -1))
-            stored = self.output.read(self.output.days_of(changes))
+            stored = self.output.read(self.output.periods_of(changes))
             totals = stored.unionByName(changes).groupBy(*self._KEY).agg(F.sum("event_count").alias("event_count"))
-            self.output.replace_days(totals, batch)
+            self.output.replace_periods(totals, batch)
             self._carried.replace(last_per_key(current, SERIES, ["sampled_at"]), batch)
 
     def result(self) -> DataFrame:
         """The stored minutes, each with its cluster's ``running_total``."""
         count = F.col("event_count")
         day = interval_index("minute_start", DAY)
-        earlier = with_preceding(self.output.read(), ["cluster_name"], ["minute_start"], day, {"before": (F.sum, count)})
+        minutes = self.output.read()
+        earlier = with_preceding(minutes, ["cluster_name"], ["minute_start"], day, {"before": (F.sum, count)})
         return earlier.select(*self._KEY, count, (F.coalesce("before", F.lit(0.0)) + count).alias("running_total"))
 
     @staticmethod

@@ -68,12 +68,13 @@ def periods(spark, data_dir):
 
 
 def test_duration_estimates_are_within_half_a_percent_of_rank(spark, data_dir, periods):
-    exact = {key: sorted(row["duration"] for row in rows if row["duration"] is not None) for key, rows in periods.items()}
+    exact = {key: sorted(t["duration"] for t in trips if t["duration"] is not None) for key, trips in periods.items()}
     estimates = values(analytics.approx_duration_percentiles(spark, data_dir))
     assert {row[:2]: row[2] for row in estimates} == {key: len(each) for key, each in exact.items() if each}
     for region_id, period, count, *found in estimates:
         for fraction, estimate in zip((0.5, 0.95, 0.99), found, strict=True):
-            low, high = max(math.floor((fraction - 0.005) * count), 1), min(math.ceil((fraction + 0.005) * count), count)
+            low = max(math.floor((fraction - 0.005) * count), 1)
+            high = min(math.ceil((fraction + 0.005) * count), count)
             assert exact[region_id, period][low - 1] <= estimate <= exact[region_id, period][high - 1]
 
 

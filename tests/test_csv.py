@@ -38,7 +38,7 @@ def test_headers_must_have_the_exact_names(spark):
         broken=['"' + HEADER],
         headless=[None, "x"],
     )
-    assert values(csv_lines.check_headers(lines)) == [
+    assert values(csv_lines.file_headers(lines).drop("cell_count", "places")) == [
         ("broken", False, HEADER, 0),
         ("cased", False, "trip_id,region_id", 1),
         ("headless", False, HEADER, 1),
@@ -112,7 +112,8 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
 
 
 def test_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
-    ids = ['a,"b"', '"', "back\\slash\\", '\\"', "two\nlines", "a\rb", "a\r\nb", "#é車🚕", "null", "trip_id", "same", "same"]
+    ids = ['a,"b"', '"', "back\\slash\\", '\\"', "two\nlines", "a\rb", "a\r\nb"]
+    ids += ["#é車🚕", "null", "trip_id", "same", "same"]
     trips = [trip(trip_id=name, event_time=at(0.000001), fare=0.1 + 0.2) for name in ids]
     export_trips(frame(spark, TRIP_SCHEMA, [trip(trip_id="earlier")]), str(tmp_path))
     exported = export_trips(frame(spark, TRIP_SCHEMA, [*trips, trip(fare=math.nan)]), str(tmp_path))

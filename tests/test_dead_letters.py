@@ -24,7 +24,8 @@ def letters_of(spark, messages, broken=()):
 
 def test_an_envelope_gives_back_any_payload(spark):
     payloads = [None, "", 'a"b\\\n\x00\N{LINE SEPARATOR}🚧', "junk " * 20_000]
-    letters = dead_letters.wrap_rejects(frame(spark, "trip_messages", in_log({"payload": p} for p in payloads)), F.lit(START))
+    rejects = frame(spark, "trip_messages", in_log({"payload": text} for text in payloads))
+    letters = dead_letters.wrap_rejects(rejects, F.lit(START))
     opened = records(dead_letters.unwrap(letters), "log_offset")
     assert [(row["original_message"], row["failed_at"]) for row in opened] == [(text, START) for text in payloads]
     assert [json.loads(row["envelope"]) for row in opened] == [

@@ -1,12 +1,13 @@
 """The three ways of judging a payload. All broken payloads here are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
 from ridemeter.functions.trips import TRIP_FIELDS, TRIP_SCHEMA
-from ridemeter.ingest.messages import decode_strictly, encode_trips, parse_messages, split_rejects
+from ridemeter.ingest.messages import accepted_trips, decode_strictly, encode_trips, parse_messages, rejected_messages
 from ridemeter.ingest.submissions import check_submissions
 from tests.support import START, at, frame, records, trip, values
 
@@ -85,9 +86,20 @@ def test_stream_repairs_values(spark):
 
 def test_fallback_time_saves_only_trips_with_a_bad_time(spark):
     rows = frame(spark, "payload string", [(payload(event_time='"soon"'),), (payload(),), ("junk",)])
-    trips, rejects = split_rejects(parse_messages(rows, fallback_time=F.lit(at(99))))
-    assert values(trips, "event_time") == [(START,), (at(99),)]
-    assert values(rejects) == [("junk", "malformed")]
+    parsed = parse_messages(rows, fallback_time=F.lit(at(99)))
+    assert values(parsed, "status", "event_time") == [("malformed", None), ("ok", START), ("ok", at(99))]
+
+
+def test_every_message_is_either_a_trip_or_a_reject(spark):
+    rng = random.Random(10)
+    good = payload()
+    payloads = {None, payload(region_id="2147483648"), payload(fare="9" * 400)}
+    payloads |= {payload(event_time=f'"2026-{m:02d}-{d:02d}T08:00:00"') for m in range(14) for d in range(33)}
+    for place in range(len(good)):
+        payloads |= {good[:place] + rng.choice('0169"\\-.e ,:') + good[place + rng.randint(0, 1) :] for _ in range(20)}
+    rows = frame(spark, "payload string", [(text,) for text in payloads])
+    sides = accepted_trips(rows).select("payload").union(rejected_messages(rows).select("payload"))
+    assert values(sides) == values(rows)
 
 
 def test_producer_model_is_strict_about_times_and_ranges(spark):

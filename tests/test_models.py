@@ -26,7 +26,8 @@ def test_tariffs_equal_least_squares(spark, data_dir, events):
     trips = records(valid_trips(events))
     expected = []
     for region_id, count in Counter(row["region_id"] for row in trips).items():
-        own = np.array([(1, r["distance"], r["duration"] / 60, r["fare"]) for r in trips if r["region_id"] == region_id])
+        rows = [row for row in trips if row["region_id"] == region_id]
+        own = np.array([(1, row["distance"], row["duration"] / 60, row["fare"]) for row in rows])
         if count >= 30:
             solution, squared_error, *_ = np.linalg.lstsq(own[:, :3], own[:, 3])
             expected.append((region_id, count, *solution, np.sqrt(squared_error[0] / count)))
@@ -34,7 +35,7 @@ def test_tariffs_equal_least_squares(spark, data_dir, events):
 
 
 def test_only_regions_with_independent_inputs_get_a_tariff(spark):
-    trips = [trip(region_id=1, distance=1.0 + n, duration=60 * (1 + n % 7), fare=6.0 + 2 * n + n % 7) for n in range(30)]
+    trips = [trip(distance=1.0 + n, duration=60 * (1 + n % 7), fare=6.0 + 2 * n + n % 7) for n in range(30)]
     trips += [trip(region_id=2, distance=1.0 + n, duration=60 * (1 + n)) for n in range(30)]
     trips += [trip(region_id=3, distance=0.1, duration=60 + n) for n in range(30)]
     rows = frame(spark, "trip_events", in_log(trips))
@@ -110,7 +111,8 @@ def test_recent_activity_uses_only_the_fifteen_minutes_before(spark, crowded_min
 def test_window_scores_are_mahalanobis_distances(spark, events):
     windows = window_patterns.summarize_windows(valid_trips(events)).cache()
     model = window_patterns.fit_patterns(windows).cache()
-    probes = [(1, at(0), at(900), 8, 25.0, 900.0), (1, at(0), at(900), 8, 400.0, 120.0), (999, at(0), at(900), 1, 5.0, 60.0)]
+    bounds = (at(0), at(900))
+    probes = [(1, *bounds, 8, 25.0, 900.0), (1, *bounds, 8, 400.0, 120.0), (999, *bounds, 1, 5.0, 60.0)]
     scored = window_patterns.score_windows(frame(spark, windows.schema.toDDL(), probes), model)
     assert values(scored, "region_id", "avg_fare", "is_anomaly") == [(1, 25, False), (1, 400, True), (999, 5, False)]
 

@@ -12,7 +12,7 @@ from ridemeter.monitoring import catalog, dashboards, series
 from ridemeter.plans import monitoring, monitoring_sql
 from ridemeter.sources.feeds import feed_path, load
 from ridemeter.sources.tables import Table
-from tests.support import START, arrow_table, assert_same, at, frame, run_sql, sample, values
+from tests.support import START, START_EPOCH, arrow_table, assert_same, at, frame, run_sql, sample, values
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,8 @@ def test_rule_settings_apply_and_a_rerun_doubles_nothing(spark, tmp_path):
 def test_archiving_again_doubles_nothing(spark, tmp_path):
     jobs.archive_samples(frame(spark, "metric_samples", [sample("g", 0, 1.0), sample("g", 300, 2.0)]), str(tmp_path))
     later = frame(spark, "metric_samples", [sample("g", 300, 2.0), sample("g", 310, 4.0)])
-    assert values(jobs.archive_samples(later, str(tmp_path)), "interval_start", "avg_value") == [(START, 1.0), (at(300), 3.0)]
+    history = jobs.archive_samples(later, str(tmp_path))
+    assert values(history, "interval_start", "avg_value") == [(START, 1.0), (at(300), 3.0)]
 
 
 def test_refreshed_dashboards_equal_a_full_build_and_the_single_queries(spark, data_dir):
@@ -86,16 +87,17 @@ def test_refreshed_dashboards_equal_a_full_build_and_the_single_queries(spark, d
         ("p99", f"SELECT cluster_name, tick, p99 FROM ({monitoring_sql.LATENCY_QUANTILES})"),
         ("in", f"SELECT cluster_name, tick, records_in FROM ({monitoring_sql.OPERATOR_RATES}) WHERE records_in >= 0"),
     ):
-        assert_same(points.where(F.col("line") == line).select("cluster_name", "tick", "value"), run_sql(data_dir, statement))
+        on_line = points.where(F.col("line") == line).select("cluster_name", "tick", "value")
+        assert_same(on_line, run_sql(data_dir, statement))
 
 
 def test_a_late_sample_refreshes_only_its_own_time(spark, tmp_path):
     old = [sample(catalog.HEAP_USED.metric, second, 1.0) for second in (0, 800, 1_000, 86_400)]
     late = [sample(catalog.HEAP_USED.metric, 890, 5.0)]
     jobs.build_dashboards(frame(spark, "metric_samples", old), str(tmp_path))
-    next_day = Table(spark, str(tmp_path)).folders(["2026-03-10"])
+    next_day = Table(spark, str(tmp_path)).folders([str(START_EPOCH // 3_600 + 24)])
 
     everything = frame(spark, "metric_samples", old + late)
     refreshed = jobs.refresh_dashboards(everything, frame(spark, "metric_samples", late), str(tmp_path))
     assert_same(refreshed, dashboards.panel_points(everything))
-    assert Table(spark, str(tmp_path)).folders(["2026-03-10"]) == next_day != []
+    assert Table(spark, str(tmp_path)).folders([str(START_EPOCH // 3_600 + 24)]) == next_day != []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.operators import ordering
 from ridemeter.operators.grid import connected_cells
+from ridemeter.operators.joins import join_lookup
 from ridemeter.operators.percentiles import exact_percentiles
 from tests.support import assert_same, flood_fill, frame, values
 
@@ -55,10 +56,19 @@ def test_first_rows_are_numbered_across_slices(spark, sequence, keys, limit):
     assert_same(numbered.select(*rows.columns, "place"), rows.withColumn("place", place).where(F.col("place") <= limit))
 
 
+def test_a_salted_lookup_equals_the_plain_join(sequence):
+    sizes = sequence.groupBy("key").count()
+    salted = join_lookup(sequence, sizes, ["key"], "count", ["position"], rows_per_share=7)
+    assert_same(salted, sequence.join(sizes, "key"))
+
+
 def test_exact_percentiles_take_the_nearest_rank(spark):
     rng = random.Random(2)
     groups = {
-        size: [rng.choice([0.0, -rng.expovariate(1), 5 + rng.random() / 1e6, 10 ** rng.uniform(0, 300)]) for _ in range(size)]
+        size: [
+            rng.choice([0.0, -rng.expovariate(1), 5 + rng.random() / 1e6, 10 ** rng.uniform(0, 300)])
+            for _ in range(size)
+        ]
         for size in range(1, 130)
     }
     rows = [(size, value) for size, numbers in groups.items() for value in [*numbers, None]]

@@ -100,7 +100,8 @@ def test_merging_replaces_whole_values_and_can_be_repeated(spark, tmp_path):
     assert json.loads(content[key(1, 0)]) == json.loads(
         value(1, totalDistance=5, avgDuration=600, p50Duration=600, p95Duration=600)
     )
-    assert values(store_upkeep.merge_window_metrics(trips, store), "store_key", "store_value") == sorted(content.items())
+    merged_again = store_upkeep.merge_window_metrics(trips, store)
+    assert values(merged_again, "store_key", "store_value") == sorted(content.items())
 
 
 def test_expiry_removes_only_stale_windows_and_only_once(spark, tmp_path):
@@ -145,7 +146,8 @@ def test_replayed_lookups_see_the_newest_window_written_by_then(spark):
         (200, "/metrics/region/1/"),
     ]
     requests = frame(spark, "api_requests", [(n, at(second), url, None) for n, (second, url) in enumerate(calls)] * 2)
-    assert values(request_log.replay_lookups(requests, writes), "request_id", "outcome", "write_id", "staleness_seconds") == [
+    replayed = request_log.replay_lookups(requests, writes)
+    assert values(replayed, "request_id", "outcome", "write_id", "staleness_seconds") == [
         (0, "not_found", None, None),
         (1, "found", 0, 10.0),
         (2, "found", 2, 89_880.0),

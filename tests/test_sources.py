@@ -20,7 +20,7 @@ KEY = ["day", "id"]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    filled = Table(spark, str(tmp_path), day=F.col("day"))
+    filled = Table(spark, str(tmp_path), period=F.col("day"))
     filled.replace(frame(spark, SCHEMA, [(MONDAY, 1, 10), (MONDAY, 2, 20), (TUESDAY, 1, 30)]))
     return filled
 
@@ -39,14 +39,14 @@ def test_upsert_can_delete(spark, table):
 
 
 def test_replacing_days_keeps_the_others(spark, table):
-    table.replace_days(frame(spark, SCHEMA, [(MONDAY, 9, 90), (None, 1, 1)]))
+    table.replace_periods(frame(spark, SCHEMA, [(MONDAY, 9, 90), (None, 1, 1)]))
     assert values(table.read()) == [(None, 1, 1), (MONDAY, 9, 90), (TUESDAY, 1, 30)]
 
 
 def test_a_batch_is_applied_once_per_stream(spark, table, tmp_path):
     row = frame(spark, SCHEMA, [(MONDAY, 7, 1)])
     for batch in (BatchId("a", 0), BatchId("a", 0), BatchId("b", 0), BatchId("a", 1), BatchId("a", 0)):
-        Table(spark, str(tmp_path), day=F.col("day")).append(row, batch)
+        Table(spark, str(tmp_path), period=F.col("day")).append(row, batch)
     assert table.read().where("id = 7").count() == 3
 
 

@@ -86,7 +86,7 @@ def test_each_log_partition_drops_by_its_own_watermark(deliver):
 def test_only_first_copies_pass(deliver):
     first = [logged(1, 0, trip_id="a"), logged(2, 0, trip_id="a"), logged(3, 0, trip_id=None), logged(4, 0, trip_id="")]
     deliver(FirstCopiesJob, "trip_events", first)
-    second = [logged(9**6, 0, trip_id="a"), logged(6, 0, trip_id="A"), logged(7, 0, trip_id="A"), logged(8, 0, trip_id="")]
+    second = [logged(offset, 0, trip_id=name) for offset, name in ((9**6, "a"), (6, "A"), (7, "A"), (8, ""))]
     job = deliver(FirstCopiesJob, "trip_events", second, crash=True)
     assert values(job.result(), "trip_id", "log_offset") == [("", 4), ("A", 6), ("a", 1)]
 
@@ -103,15 +103,18 @@ def test_a_late_trip_never_replaces_a_newer_minute(deliver):
 
 def test_a_late_trip_corrects_stored_trends(deliver):
     deliver(live_views.SlidingTrendsJob, "trip_events", [logged(0, 0), logged(1, 86_400)])
-    job = deliver(live_views.SlidingTrendsJob, "trip_events", [logged(2, 240, fare=30.0), logged(3, 0, fare=-1.0)], crash=True)
+    second = [logged(2, 240, fare=30.0), logged(3, 0, fare=-1.0)]
+    job = deliver(live_views.SlidingTrendsJob, "trip_events", second, crash=True)
     assert [row[1] for row in values(job.result(), "window_start", "avg_fare")] == [10] * 4 + [20] + [30] * 4 + [10] * 5
 
 
 def test_uploads_merge_with_exact_percentiles(deliver):
-    upload = ("same", [trip(duration=100), trip(region_id=2), None, trip(region_id=-1, duration=300), trip(event_time=None)])
+    trips = [trip(duration=100), trip(region_id=2), None, trip(region_id=-1, duration=300), trip(event_time=None)]
+    upload = ("same", trips)
     deliver(live_views.UploadTotalsJob, "trip_batches", [upload, ("empty", []), (None, None)])
     job = deliver(live_views.UploadTotalsJob, "trip_batches", [upload, ("more", [trip(duration=200)])], crash=True)
-    assert values(job.result(), "region_id", "upload_count", "trip_count", "p50_duration") == [(1, 3, 5, 200), (2, 2, 2, 600)]
+    hours = values(job.result(), "region_id", "upload_count", "trip_count", "p50_duration")
+    assert hours == [(1, 3, 5, 200), (2, 2, 2, 600)]
 
 
 def test_silences_span_deliveries(deliver):

@@ -14,6 +14,7 @@ FIELDS = ("name", "size", "extra")
 SEEDS = [
     '{"name": "a b", "size": 1.50}',
     '{"name":"","size":-0}',
+    '{"name": "|a|", "size": 3, "extra": {"a": "b"}}',
     '{"size": 2e3, "name": "q\\"\\\\ \\u00e9 | 車", "extra": null}',
     '{"name": "x", "name": 7, "size": [1, {"k": 1, "k": 2}], "other": true}',
     ' {"extra": {"a": "}"}, "size": "5", "name": false}\n',
@@ -37,8 +38,8 @@ HOSTILE = [
     '{"extra": {5 : 1}}',
     '{"name": "a"} trailing',
     '{"name": "a"}{"name": "b"}',
-    '{"name": "a"},{"end":null}',
-    '{"name": "a"},{"end":null}] trailing',
+    '{"name": "a"},{"end":true}',
+    '{"name": "a"},{"end":true}] trailing',
     '{"name": "line\nbreak", "size": 1}',
     '{"name": "a", "size": 1}\x00',
     '{"name": "' + '\\"' * 30_000,
@@ -61,7 +62,9 @@ def read_with_python(text):
     if not isinstance(parsed, dict):
         return None
     described = {"has_other_keys": bool(parsed.keys() - set(FIELDS))}
-    for name in FIELDS:
+    if isinstance(parsed.get("extra"), dict):
+        parsed |= {f"extra.{name}": value for name, value in parsed["extra"].items()}
+    for name in (*FIELDS, "extra.a"):
         value = parsed.get(name)
         described[name] = {
             "present": name in parsed,
@@ -83,18 +86,21 @@ def test_agrees_with_python_on_corrupted_text(spark):
     rng = random.Random(7)
     texts = SEEDS + HOSTILE + [corrupt(rng.choice(SEEDS), rng) for _ in range(6_000)]
     rows = frame(spark, "text string", [(text,) for text in texts])
-    read = strict_json.with_json_fields(rows, "text", "json", {"name": str, "size": float}, ["extra"])
+    reader = strict_json.JsonReader("tokens", {"name": str, "size": float}, {"extra": {"a": str}})
 
     def describe(token):
         return F.struct(
-            token.isNotNull().alias("present"),
+            (~strict_json.is_absent(token)).alias("present"),
             strict_json.is_null(token).alias("null"),
             strict_json.string_value(token).alias("string"),
-            strict_json.number_text(token).alias("number"),
+            F.when(strict_json.is_number(token), token).alias("number"),
         )
 
-    described = F.struct("json.has_other_keys", *[describe(F.col("json")[name]).alias(name) for name in FIELDS])
-    answers = read.select("text", F.when(F.col("json").isNotNull(), described).alias("read"))
+    described = F.struct(
+        reader.has_other_keys().alias("has_other_keys"),
+        *[describe(reader.token(path)).alias(path) for path in (*FIELDS, "extra.a")],
+    )
+    answers = reader.read(rows, "text").select("text", F.when(reader.is_object(), described).alias("read"))
     results = [row.asDict(recursive=True) for row in answers.collect()]
     assert len(results) == len(texts)
     assert sum(row["read"] is not None for row in results) > 500

@@ -16,7 +16,8 @@ def events(spark, trips):
 
 def test_metrics_of_two_trips(spark):
     trips = [trip(fare=10.0, duration=100, distance=5.0), trip(fare=20.0, duration=200, distance=10.0)]
-    assert values(windows.window_metrics(events(spark, trips))) == [(1, START, at(60), 2, 15.0, 15.0, 150.0, 100.0, 200.0)]
+    metrics = windows.window_metrics(events(spark, trips))
+    assert values(metrics) == [(1, START, at(60), 2, 15.0, 15.0, 150.0, 100.0, 200.0)]
 
 
 def test_missing_values_lower_averages_and_windows_are_half_open(spark):
@@ -64,7 +65,8 @@ def test_a_late_trip_is_dropped_only_if_its_minute_has_closed(spark):
 
 def test_idle_partitions_stop_holding_the_watermark_back(spark):
     arrivals = [(0, 50, 1000), (1, 55, 400), (1, 100, 500), (1, 175, 600)]
-    rows = events(spark, [trip(log_partition=p, logged_at=at(logged), event_time=at(time)) for p, logged, time in arrivals])
+    trips = [trip(log_partition=p, logged_at=at(logged), event_time=at(time)) for p, logged, time in arrivals]
+    rows = events(spark, trips)
     assert values(lateness.watermark_progress(rows)) == [
         (at(60), 2, at(100), -40.0),
         (at(120), 0, at(700), -580.0),
@@ -86,6 +88,7 @@ def test_replay_schedule_keeps_the_spacing(spark):
 
 def test_duplicates_treat_null_and_nan_as_values(spark):
     fares = {"": [math.nan, math.nan, 4.0], "huge": [1e18, 3.0], "a": [1.0], "A": [1.0], None: [1.0, 1.0]}
-    rows = events(spark, [trip(trip_id=name, fare=fare, duration=None) for name, each in fares.items() for fare in each])
+    trips = [trip(trip_id=name, fare=fare, duration=None) for name, each in fares.items() for fare in each]
+    rows = events(spark, trips)
     report = feed_health.duplicate_trips(rows)
     assert values(report, "trip_id", "copies", "variants", "surplus_fare") == [("", 3, 2, 4.0), ("huge", 2, 2, 3.0)]
