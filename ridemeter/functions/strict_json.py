@@ -164,4 +164,5 @@ def _tagged(names: Iterable[str]) -> Column:
 
 
 def _as_map(tagged: Column) -> Column:
-    return F.from_json(F.when(tagged.startswith("{"), tagged), "map<string, string>")
+    """The members of a nested object. Any other value has none."""
+    return F.when(tagged.startswith("{"), F.from_json(tagged, "map<string, string>")).otherwise(F.create_map())

@@ -51,9 +51,9 @@ def parse_messages(
     return judged.select(*messages.columns, "status", *fields)
 
 
-def accepted_trips(messages: DataFrame) -> DataFrame:
+def accepted_trips(messages: DataFrame, fallback_time: Column | None = None) -> DataFrame:
     """The messages that the stream accepts, with their trip fields."""
-    return parse_messages(messages).where(F.col("status") == OK).drop("status")
+    return parse_messages(messages, fallback_time=fallback_time).where(F.col("status") == OK).drop("status")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

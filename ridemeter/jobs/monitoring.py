@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions.times import HOUR, interval_index, utc_date
 from ridemeter.monitoring import dashboards, notifications, rules, series
+from ridemeter.operators.evaluation import overall
 from ridemeter.sources.scratch import materialize
 from ridemeter.sources.tables import Table
 
@@ -30,6 +31,12 @@ def log_notifications(
     return log.read()
 
 
+def alert_and_notify(samples: DataFrame, history: str, log: str) -> DataFrame:
+    """The whole alerting path: store the alert ``history`` of ``samples``, then the ``log`` of its notifications."""
+    posts = rules.as_posts(record_alerts(samples, history), overall(samples, F.max("sampled_at")))
+    return log_notifications(materialize(posts), log)
+
+
 def archive_samples(samples: DataFrame, target: str) -> DataFrame:
     """Upsert the five-minute summaries of ``samples`` into a history table, and return that.
 

@@ -39,8 +39,11 @@ def write_sample_trips(spark: SparkSession, count: int, seed: int, target: str)
 
 
 def publish_trips(trips: DataFrame, topic: Topic) -> DataFrame:
-    """Publish the valid trips as keyed messages, and return those as stored."""
-    return topic.publish(encode_trips(clean_trips(trips)).select(*LOG_POSITION, "message_key", "payload"))
+    """Publish the valid trips as keyed messages, and return those as stored, with each trip's log position."""
+    # In the topic, a message has a position of its own.
+    origin = F.struct(*LOG_POSITION).alias("origin")
+    published = topic.publish(encode_trips(clean_trips(trips)).select(origin, "message_key", "payload"))
+    return published.select("origin.*", "message_key", "payload")
 
 
 def store_decoded_messages(messages: DataFrame, target: str) -> dict:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import MINUTE
+from ridemeter.functions.times import MINUTE, utc_date
 from ridemeter.ingest.validation import valid_trips
 
 LEAST_TRIPS = 30
@@ -49,3 +49,18 @@ def with_expected_fare(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     metered = F.col("per_km") * F.col("distance") + F.col("per_minute") * F.col("duration") / MINUTE
     expected = (F.col("base_fare") + metered).alias("expected_fare")
     return trips.join(F.broadcast(tariffs), "region_id", "left").select(*trips.columns, expected)
+
+
+def drift_by_day(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Per region with a tariff and UTC date: what valid trips were charged, against what it expects."""
+    return (
+        with_expected_fare(valid_trips(trips), tariffs)
+        .where("expected_fare is not null")
+        .groupBy("region_id", utc_date("event_time").alias("event_date"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.sum("fare").alias("revenue"),
+            F.sum("expected_fare").alias("expected_revenue"),
+        )
+        .withColumn("charge_ratio", F.try_divide("revenue", "expected_revenue"))
+    )

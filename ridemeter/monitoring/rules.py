@@ -26,25 +26,26 @@ class AlertRule:
     compare: Callable[[Column, float], Column]
     threshold: float
     hold_seconds: int
+    service: str
     severity: str = "warning"
 
 
-def _target_down(name: str, job: str, hold_seconds: int) -> AlertRule:
-    return AlertRule(name, gauge(Selector(catalog.UP, job)), operator.eq, 0, hold_seconds, "critical")
+def _target_down(name: str, job: str, hold_seconds: int, service: str) -> AlertRule:
+    return AlertRule(name, gauge(Selector(catalog.UP, job)), operator.eq, 0, hold_seconds, service, "critical")
 
 
 TARGET_DOWN_RULES = (
-    _target_down("APIDown", catalog.API_JOB, 30),
-    _target_down("KafkaDown", catalog.BROKER_JOB, 30),
-    _target_down("FlinkJobManagerDown", catalog.JOB_MANAGER_JOB, 60),
-    _target_down("FlinkTaskManagerDown", catalog.TASK_MANAGER_JOB, 60),
+    _target_down("APIDown", catalog.API_JOB, 30, "api"),
+    _target_down("KafkaDown", catalog.BROKER_JOB, 30, "kafka"),
+    _target_down("FlinkJobManagerDown", catalog.JOB_MANAGER_JOB, 60, "flink"),
+    _target_down("FlinkTaskManagerDown", catalog.TASK_MANAGER_JOB, 60, "flink"),
 )
 STANDARD_RULES = (
     *TARGET_DOWN_RULES,
-    AlertRule("HighConsumerLag", gauge(catalog.TRIP_TOPIC_LAG), operator.gt, 1000, 120),
-    AlertRule("LowThroughput", rate(catalog.TRIP_MESSAGES_TOTAL), operator.lt, 1, 300),
-    AlertRule("APIHighLatency", quantile(catalog.API_DURATIONS, "p95"), operator.gt, 1, 180),
-    AlertRule("HighErrorRate", error_share(catalog.API_REQUESTS), operator.gt, 0.1, 120),
+    AlertRule("HighConsumerLag", gauge(catalog.TRIP_TOPIC_LAG), operator.gt, 1000, 120, "kafka"),
+    AlertRule("LowThroughput", rate(catalog.TRIP_MESSAGES_TOTAL), operator.lt, 1, 300, "pipeline"),
+    AlertRule("APIHighLatency", quantile(catalog.API_DURATIONS, "p95"), operator.gt, 1, 180, "api"),
+    AlertRule("HighErrorRate", error_share(catalog.API_REQUESTS), operator.gt, 0.1, 120, "api"),
 )
 
 
@@ -91,6 +92,26 @@ def alert_history(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULE
     )
 
 
+def as_posts(history: DataFrame, as_of: Column, rules: Sequence[AlertRule] = STANDARD_RULES) -> DataFrame:
+    """An alert history in the form that the router receives, as it was known at ``as_of``."""
+    service = F.coalesce(*[F.when(F.col("alert_name") == rule.name, rule.service) for rule in rules])
+    now = F.col("received_at")
+    return (
+        history.withColumn("received_at", as_of)
+        .where(F.col("firing_at") <= now)
+        .select(
+            "alert_name",
+            "cluster_name",
+            service.alias("service"),
+            "severity",
+            "instance",
+            F.col("firing_at").alias("starts_at"),
+            F.when(F.col("resolved_at") <= now, F.col("resolved_at")).alias("ends_at"),
+            now,
+        )
+    )
+
+
 def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the disjoint runs of ticks, from ``first`` to ``last``, that follow on without a gap."""
     in_order = Window.partitionBy(*keys).orderBy("first")

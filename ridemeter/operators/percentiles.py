@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemeter.sources.scratch import materialize
+
 # Buckets per unit of natural logarithm, so each spans about 0.1% of its values' size.
 _BUCKET_RESOLUTION = 1_024
 
@@ -50,7 +52,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     buckets = Window.partitionBy(*keys).orderBy("bucket")
     through = F.sum("size").over(buckets.rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum("size").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    wanted = (
+    # Stored, its size is known: Spark broadcasts it if it is small, and the rows need no shuffle.
+    wanted = materialize(
         bucketed.groupBy(*keys, "bucket")
         .agg(F.count("*").alias("size"))
         .withColumns({"below": through - F.col("size"), "total": total})

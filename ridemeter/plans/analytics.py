@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.analytics import anomalies, geography, profiles, revenue, sketches
 from ridemeter.jobs import training
-from ridemeter.models import features
+from ridemeter.models import features, tariffs
 from ridemeter.sources.feeds import load
 from ridemeter.sources.scratch import scratch_folder
 
@@ -85,6 +85,11 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_tariffs(load(spark, data_dir, "trip_events"), scratch_folder(spark, "tariffs"))
 
 
+def tariff_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's daily revenue against what its saved tariff expects, to show days of changed pricing."""
+    return tariffs.drift_by_day(load(spark, data_dir, "trip_events"), fare_model(spark, data_dir))
+
+
 def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted durations for the last day's trips, from a model of the earlier ones."""
     work = scratch_folder(spark, "durations")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.jobs import store_upkeep
-from ridemeter.serving import lookups, request_log
+from ridemeter.serving import freshness, lookups, request_log
 from ridemeter.serving.store import MetricsStore, current_entries
 from ridemeter.sources.feeds import load
 from ridemeter.sources.scratch import scratch_folder
@@ -25,6 +25,11 @@ def store_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_upkeep.expire_windows(_restored_store(spark, data_dir))
 
 
+def store_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long closed windows took to reach the store, per hour, against the three-second target."""
+    return freshness.write_delay_by_hour(load(spark, data_dir, "store_writes"))
+
+
 def region_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's newest-metrics answer for every region, errors included."""
     return lookups.newest_metrics(load(spark, data_dir, "store_writes"))

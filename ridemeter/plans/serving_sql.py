@@ -50,6 +50,17 @@ WITH {_STORE}
 SELECT store_key, written_at, expires_at, coalesce(expires_at <= max(written_at) OVER (), false) AS expired
 FROM (SELECT *, CASE WHEN region_id IS NOT NULL THEN written_at + INTERVAL 1 HOUR END AS expires_at FROM stored)"""
 
+WRITE_DELAY_BY_HOUR = f"""
+WITH {_STORE}
+SELECT date_trunc('hour', window_start) AS hour_start, count(*) AS window_count,
+    count(*) FILTER (rewritten) AS rewritten_count, count(*) FILTER (ms <= 3000) / count(*) AS within_target_share,
+    {nearest_rank("ms", 50)} AS p50_ms, {nearest_rank("ms", 95)} AS p95_ms, max(ms) AS max_ms
+FROM (
+    SELECT window_start, count(*) > 1 AS rewritten,
+        epoch_us(min(written_at)) // 1000 - epoch_ms(window_start + INTERVAL 6 MINUTE) AS ms
+    FROM writes WHERE region_id IS NOT NULL GROUP BY region_id, window_start)
+GROUP BY hour_start"""
+
 NEWEST_METRICS = f"""
 WITH {_STORE},
 newest AS (SELECT * FROM decoded QUALIFY window_start = max(window_start) OVER (PARTITION BY region_id))

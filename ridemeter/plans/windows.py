@@ -1,7 +1,9 @@
 """Queries on window metrics and on lateness."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridemeter.ingest.messages import accepted_trips
 from ridemeter.jobs.store_upkeep import rebuild_history
 from ridemeter.metrics import lateness, windows
 from ridemeter.sources.feeds import load, load_for_parsing
@@ -13,6 +15,12 @@ def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_metrics(load(spark, data_dir, "trip_events"))
 
 
+def window_metrics_arrival_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute metrics of the message log if a trip without a good time counts when it arrived, instead of not at all."""
+    messages = load_for_parsing(spark, data_dir, "trip_messages")
+    return windows.window_metrics(accepted_trips(messages, fallback_time=F.col("logged_at")))
+
+
 def window_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region metrics for five-minute, hourly and daily windows, with exact percentiles up to p99."""
     return windows.window_rollups(load(spark, data_dir, "trip_events"))

@@ -5,6 +5,7 @@ from ridemeter.plans.shared_sql import (
     MARKED_EVENTS,
     MESSAGE_TRIPS,
     METRICS,
+    PARSED_MESSAGES,
     keyed,
     minute_metrics,
     nearest_rank,
@@ -13,6 +14,11 @@ from ridemeter.plans.shared_sql import (
 
 WINDOW_METRICS = minute_metrics(EVENTS)
 
+WINDOW_METRICS_WITH_ARRIVAL_FALLBACK = minute_metrics(f"""(
+    SELECT read_region_id AS region_id, coalesce(read_event_time, logged_at) AS event_time,
+        read_fare AS fare, read_duration AS duration, read_distance AS distance
+    FROM {PARSED_MESSAGES} WHERE status IN ('ok', 'bad_time'))""")
+
 WINDOW_ROLLUPS = " UNION ALL ".join(
     f"""
 SELECT '{size}' AS window_size, region_id, window_start, window_start + INTERVAL {length} AS window_end, {METRICS},

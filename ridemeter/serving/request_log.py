@@ -11,6 +11,7 @@ from ridemeter.operators.ordering import last_per_key, with_preceding
 from ridemeter.operators.percentiles import exact_percentiles
 from ridemeter.serving.lookups import STORED_WINDOW
 from ridemeter.serving.store import window_writes
+from ridemeter.sources.scratch import materialize
 
 # Response times from which a request counts as slow.
 SLOW_HEALTH_MS = 200
@@ -32,12 +33,13 @@ def endpoint_latency(requests: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     keys = ["endpoint", "hour_start"]
-    calls = requests.select(
+    described = requests.select(
         "request_id",
         endpoint.alias("endpoint"),
         floor_time("requested_at", HOUR).alias("hour_start"),
         finite(F.col("response_ms")).alias("ms"),
-    ).distinct()
+    )
+    calls = materialize(described.distinct())
     slow = F.col("ms") >= F.when(F.col("endpoint") == "health", SLOW_HEALTH_MS).otherwise(SLOW_MS)
     totals = calls.groupBy(*keys).agg(
         F.count("*").alias("request_count"),

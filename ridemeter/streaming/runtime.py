@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, where their state lives, and how they commit."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -62,7 +64,7 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, state: str, every
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     # Adaptive execution can't resize state, so its partitions follow the size of the cluster.
     settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, settings):
+    with _STARTING, _defaults(spark, settings):
         return writer.option("checkpointLocation", f"{state}/checkpoint").trigger(**trigger).start()
 
 

@@ -18,7 +18,8 @@ class WindowMetricsJob(StreamJob):
     """Upserts each region's minute into the store once the watermark has passed its end.
 
     The watermark moves between micro-batches, so trips that are waiting together are never late
-    for each other. A trip for a minute that an earlier batch has closed is dropped.
+    for each other. A trip for a minute that an earlier batch has closed is dropped. Spark's watermark
+    starts at the epoch, so trips dated before 1970 are always dropped.
     """
 
     def __init__(self, store: MetricsStore, state: str, allowance: int = ALLOWED_LATENESS):

@@ -24,14 +24,18 @@ def events(spark, data_dir):
 
 def test_tariffs_equal_least_squares(spark, data_dir, events):
     trips = records(valid_trips(events))
-    expected = []
+    expected, drift = [], []
     for region_id, count in Counter(row["region_id"] for row in trips).items():
         rows = [row for row in trips if row["region_id"] == region_id]
         own = np.array([(1, row["distance"], row["duration"] / 60, row["fare"]) for row in rows])
         if count >= 30:
             solution, squared_error, *_ = np.linalg.lstsq(own[:, :3], own[:, 3])
             expected.append((region_id, count, *solution, np.sqrt(squared_error[0] / count)))
+            for date in {row["event_time"].date() for row in rows}:
+                *inputs, revenue = own[[row["event_time"].date() == date for row in rows]].sum(axis=0)
+                drift.append((region_id, date, inputs[0], revenue, solution @ inputs, revenue / (solution @ inputs)))
     assert_same(analytics.fare_model(spark, data_dir), expected)
+    assert_same(analytics.tariff_drift(spark, data_dir), drift)
 
 
 def test_only_regions_with_independent_inputs_get_a_tariff(spark):

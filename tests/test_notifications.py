@@ -7,9 +7,11 @@ from datetime import timedelta
 import pytest
 
 from ridemeter.monitoring.notifications import GROUP, STANDARD_ROUTING, Routing, notifications
-from ridemeter.plans.monitoring import alert_notification_job
+from ridemeter.monitoring.rules import STANDARD_RULES
+from ridemeter.plans.monitoring import alert_notification_job, samples_to_notifications_job
+from ridemeter.plans.monitoring_sql import ALERT_HISTORY
 from ridemeter.sources.feeds import load
-from tests.support import assert_same, at, frame, records, values
+from tests.support import assert_same, at, frame, records, run_sql, values
 
 
 def simulate(posts, routing):
@@ -74,3 +76,13 @@ def test_the_posted_feed(spark, data_dir):
     expected = simulate(records(load(spark, data_dir, "alert_posts")), STANDARD_ROUTING)
     assert {row[4] for row in expected} == {"new", "resolved", "repeat"}
     assert_same(alert_notification_job(spark, data_dir), expected)
+
+
+def test_the_services_own_alerts(spark, data_dir):
+    [newest] = records(run_sql(data_dir, "SELECT max(sampled_at) AS received_at FROM metric_samples"))
+    services = {rule.name: rule.service for rule in STANDARD_RULES}
+    posts = [
+        dict(row, **newest, service=services[row["alert_name"]], starts_at=row["firing_at"], ends_at=row["resolved_at"])
+        for row in records(run_sql(data_dir, ALERT_HISTORY))
+    ]
+    assert_same(samples_to_notifications_job(spark, data_dir), simulate(posts, STANDARD_ROUTING))
