@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.commands import COMMANDS
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("ridemeter").setLevel(logging.INFO)
     try:
         result = command(spark or build_session(), **options)
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         parser.exit(2, f"ridemeter: {problem}\n")
     if isinstance(result, DataFrame):
         for row in result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():

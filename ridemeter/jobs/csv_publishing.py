@@ -11,6 +11,7 @@ from ridemeter.functions.numbers import sum_or_zero
 from ridemeter.functions.trips import TRIP_FIELDS
 from ridemeter.ingest import csv_lines
 from ridemeter.ingest.messages import encode_trips
+from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.operators.ordering import first_rows, number_slices, sort_into_slices
 from ridemeter.sources.scratch import materialize
 from ridemeter.sources.tables import Table
@@ -45,7 +46,7 @@ def replay_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int | Non
     """
     started = time.monotonic()
     headers = materialize(csv_lines.file_headers(lines))
-    checked = _check(csv_lines.data_lines(lines), headers)
+    checked = _check(_data_lines(lines), headers)
     if limit is not None:
         timed = checked.withColumn("untimed", F.col("event_time").isNull())
         earliest = first_rows(timed, ["file_name"], ["untimed", *SEND_ORDER[1:]], limit, "place")
@@ -57,7 +58,7 @@ def bulk_publish_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int
     """Like :func:`replay_csv`, but a ``limit`` takes each file's first lines and never parses the rest."""
     started = time.monotonic()
     headers = materialize(csv_lines.file_headers(lines))
-    taken = csv_lines.data_lines(lines)
+    taken = _data_lines(lines)
     if limit is not None:
         taken = first_rows(taken, ["file_name"], ["line_no"], limit, "place").drop("place")
     return _publish(headers, _check(taken, headers), topic, report_dir, started)
@@ -65,12 +66,16 @@ def bulk_publish_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int
 
 def coerce_csv(lines: DataFrame, rejects: str) -> DataFrame:
     """Type every data line, and keep those with unreadable cells in the table ``rejects``."""
-    checked = _check(csv_lines.data_lines(lines), materialize(csv_lines.file_headers(lines)))
+    checked = _check(_data_lines(lines), materialize(csv_lines.file_headers(lines)))
     unreadable = checked.where(F.col("outcome") == csv_lines.UNREADABLE)
     Table(lines.sparkSession, rejects).replace(unreadable.select("file_name", "line_no", "failed_fields", "line_text"))
     return checked.select("file_name", "line_no", *TRIP_FIELDS, "failed_fields")
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return csv_lines.data_lines(on_all_cores(lines))
+
+
 def _check(data: DataFrame, headers: DataFrame) -> DataFrame:
     """Check all lines once, before anything is published. Only failed lines keep their raw text."""
     checked = csv_lines.check_lines(data, headers)

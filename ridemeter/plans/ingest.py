@@ -35,7 +35,8 @@ def csv_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "trip_csv_lines")
     headers = materialize(csv_lines.file_headers(lines))
     accepted = headers.where("accepted").select("file_name")
-    return csv_lines.count_outcomes(csv_lines.check_lines(csv_lines.data_lines(lines), headers), accepted)
+    checked = csv_lines.check_lines(csv_lines.data_lines(on_all_cores(lines)), headers)
+    return csv_lines.count_outcomes(checked, accepted)
 
 
 def csv_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,14 +169,20 @@ class Table:
         if self._period is None:
             rows.write.save(folder.path, self._format, "append", **self._options)
             return {UNDATED: [folder.name]}
-        # Rebalancing gathers a small period into one file, and splits large shares among still more tasks.
-        share = F.pmod(F.hash(F.lit(0), *self._sort_by), _SHARES_PER_PERIOD)
-        dated = rows.withColumns({_PERIOD: self._period_text(), "_share": share}).hint("rebalance", _PERIOD, "_share")
-        ordered = dated.drop("_share").sortWithinPartitions(_PERIOD, *self._sort_by)
+        ordered = self._gather_periods(rows).sortWithinPartitions(_PERIOD, *self._sort_by)
         ordered.write.save(folder.path, self._format, "append", _PERIOD, **self._options)
         prefix = f"{_PERIOD}="
         return {n.removeprefix(prefix): [f"{folder.name}/{n}"] for n in folder.names() if n.startswith(prefix)}
 
+    def _gather_periods(self, rows: DataFrame) -> DataFrame:
+        """Give each period to a few tasks, so that it isn't scattered over a file for every task."""
+        share = F.pmod(F.hash(F.lit(0), *self._sort_by), _SHARES_PER_PERIOD)
+        dated = rows.withColumns({_PERIOD: self._period_text(), "_share": share})
+        # Rebalancing also merges small shares and splits large ones, but stateful streams can't use it.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return dated.hint("rebalance", _PERIOD, "_share").drop("_share")
+        return dated.repartition(_PERIOD, "_share").drop("_share")
+
     def _publish(self, schema: StructType, batch: BatchId | None, *parts: Mapping[str, list[str]]) -> None:
         """Commit ``parts`` as the next version. Fails if another writer has taken that version."""
         commit = _Commit(schema.jsonValue(), {}, dict(self._commit.batches))
