@@ -150,6 +150,14 @@ def compact_store(spark: SparkSession, store: str, target: str, set_aside: str)
     store_upkeep.compact_writes(read_feed(spark, "store_writes", store), target, set_aside)
 
 
+@command
+def compact_table(spark: SparkSession, table: str) -> dict:
+    """Gather the small files of a table that a stopped stream appends to, and list its unused folders."""
+    stored = Table(spark, table)
+    stored.compact()
+    return {"unused_folders": stored.unused_folders()}
+
+
 @command
 def expire_store(spark: SparkSession, store: str, ttl: int = TIME_TO_LIVE, as_of: datetime | None = None) -> dict:
     """Remove the windows whose time to live, in seconds, has run out."""

@@ -46,6 +46,8 @@ SERVICE_MINUTES = 18 * 60
 RUSH_HOUR_JITTER = {7: 30, 8: 30, 9: 30, 12: 20, 13: 20, 17: 30, 18: 30, 19: 30}
 USUAL_JITTER = 60
 
+_TRIPS_PER_TASK = 2_000_000
+
 
 def generate_trips(spark: SparkSession, count: int, seed: int, partitions: int | None = None) -> DataFrame:
     """``count`` trips spread over one day of service, roughly in time order."""
@@ -77,6 +79,7 @@ def generate_trips(spark: SparkSession, count: int, seed: int, partitions: int |
     fare = (of_region("base_fare") + metered) * uniform("fare", 0.9, 1.1)
 
     number = F.col("id").cast("string")
+    partitions = partitions or max(spark.sparkContext.defaultParallelism, count // _TRIPS_PER_TASK)
     return (
         spark.range(count, numPartitions=partitions)
         .withColumn("draw", uniform("region"))

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemeter.functions.times import utc_date
 from ridemeter.functions.trips import LOG_POSITION, TRIP_FIELDS, TRIP_SCHEMA
 from ridemeter.ingest.dead_letters import diagnose
 from ridemeter.ingest.messages import OK, encode_trips
@@ -25,7 +26,8 @@ def redrive_letters(letters: DataFrame, topic: Topic, state: str) -> DataFrame:
     diagnosed = materialize(diagnose(letters, allow_unknown_fields=True))
     recoverable = F.col("cause") == OK
     lost = diagnosed.where(~recoverable).select(*LOG_POSITION, "logged_at", "envelope", "cause")
-    Table(spark, f"{state}/unrecoverable").upsert(lost, LOG_POSITION)
+    kept = Table(spark, f"{state}/unrecoverable", period=utc_date("logged_at"), sort_by=["logged_at"])
+    kept.upsert(lost, LOG_POSITION)
 
     ledger = Table(spark, f"{state}/recovered", schema=_LEDGER_SCHEMA)
     known = ledger.read()

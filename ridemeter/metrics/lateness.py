@@ -32,14 +32,18 @@ CANDIDATE_ALLOWANCES = (0, 20, 60, 300, 1_800, 3_600)
 _OFFSETS_PER_BLOCK = 65_536
 
 
-def with_high_mark(trips: DataFrame) -> DataFrame:
-    """The rows that have an event time, each with its ``high_mark``; null for a partition's first."""
+def with_high_mark(trips: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """The rows that have an event time, each with its ``high_mark``; null for a partition's first.
+
+    If the rows continue a log, ``start`` gives each ``log_partition``'s ``high_mark`` so far.
+    """
     return with_preceding(
         trips.where("event_time is not null"),
         keys=["log_partition"],
         order=["log_offset"],
         block=F.floor(F.col("log_offset") / _OFFSETS_PER_BLOCK),
         aggregates={"high_mark": (F.max, F.col("event_time"))},
+        start=start,
     )
 
 

@@ -1,7 +1,7 @@
 """Signals: the time series that alert rules test and dashboards draw."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,6 +12,9 @@ from ridemeter.functions.logic import any_of
 from ridemeter.monitoring.api_health import error_ratio, latency_quantiles
 from ridemeter.monitoring.series import Selector, counter_rates, gauge_values
 
+# These sources keep series apart, so signals with different selectors can share a run of them.
+_PER_SERIES = (gauge_values, counter_rates)
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -54,22 +57,22 @@ def evaluate(samples: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     """
     passes = defaultdict(dict)
     for number, signal in enumerate(signals):
-        keeps_series_apart = signal.source in (gauge_values, counter_rates)
-        passes[signal.source, None if keeps_series_apart else signal.selector][number] = signal
-
-    parts = []
-    for (source, sole_selector), members in passes.items():
-        matches = {signal.selector: signal.selector.matches() for signal in members.values()}
-        points = [
-            F.struct(
-                F.lit(number).alias("signal_no"),
-                F.when(F.lit(True) if sole_selector else matches[signal.selector], F.col(signal.column)).alias("value"),
-            )
-            for number, signal in members.items()
-        ]
-        computed = source(samples.where(any_of(matches.values())))
-        parts.append(computed.select("cluster_name", "instance", "labels", "tick", F.inline(F.array(*points))))
-    return reduce(DataFrame.unionByName, parts).where("value is not null")
+        passes[signal.source, None if signal.source in _PER_SERIES else signal.selector][number] = signal
+    return reduce(DataFrame.unionByName, [_run(samples, source, members) for (source, _), members in passes.items()])
+
+
+def _run(samples: DataFrame, source: Callable[[DataFrame], DataFrame], members: Mapping[int, Signal]) -> DataFrame:
+    """Run ``source`` once, and hand each of its rows to the numbered signals that select it."""
+    matches = {signal.selector: signal.selector.matches() for signal in members.values()}
+    numbers = [F.when(matches[s.selector], no) if source in _PER_SERIES else F.lit(no) for no, s in members.items()]
+    value = F.coalesce(*[F.when(F.col("signal_no") == no, F.col(signal.column)) for no, signal in members.items()])
+    return (
+        source(samples.where(any_of(matches.values())))
+        .withColumn("signal_no", F.explode(F.array(*numbers)))
+        .where("signal_no is not null")
+        .select("signal_no", "cluster_name", "instance", "labels", "tick", value.alias("value"))
+        .where("value is not null")
+    )
 
 
 def _quantile_series(buckets: DataFrame) -> DataFrame:

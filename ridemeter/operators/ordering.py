@@ -28,24 +28,25 @@ def with_preceding(
     order: Sequence[str],
     block: Column,
     aggregates: Mapping[str, tuple[Aggregate, Column]],
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the same key; they are null for the first row.
 
     ``aggregates`` maps each new column to ``F.max``, ``F.min`` or ``F.sum`` and its input.
     ``block`` cuts the sequence into pieces and must never decrease along ``order``. Each piece
-    is seeded with one extra row that stands for everything before it.
+    is seeded with one extra row that stands for everything before it. ``start`` may give the keys'
+    aggregates over rows that came before all of these.
     """
     inputs = rows.withColumns({BLOCK: block, **{name: value for name, (_, value) in aggregates.items()}})
 
     def over_earlier(partition: Sequence[str], ordering: Sequence[str]) -> dict[str, Column]:
         frame = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: combine(name).over(frame) for name, (combine, _) in aggregates.items()}
+        return {name: merge(name).over(frame) for name, (merge, _) in aggregates.items()}
 
-    seeds = (
-        inputs.groupBy(*keys, BLOCK)
-        .agg(*[combine(name).alias(name) for name, (combine, _) in aggregates.items()])
-        .withColumns(over_earlier(keys, [BLOCK]))
-    )
+    summaries = inputs.groupBy(*keys, BLOCK).agg(*[merge(name).alias(name) for name, (merge, _) in aggregates.items()])
+    if start is not None:
+        summaries = summaries.unionByName(start, allowMissingColumns=True)
+    seeds = summaries.withColumns(over_earlier(keys, [BLOCK]))
     return (
         inputs.withColumn("_real", F.lit(True))
         .unionByName(seeds.withColumn("_real", F.lit(False)), allowMissingColumns=True)

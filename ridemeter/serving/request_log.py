@@ -18,7 +18,6 @@ SLOW_HEALTH_MS = 200
 SLOW_MS = 100
 
 _REGION_PATH = "/metrics/region/"
-_BLOCK_SECONDS = 10 * MINUTE
 
 
 def endpoint_latency(requests: DataFrame) -> DataFrame:
@@ -68,11 +67,12 @@ def hot_addresses(requests: DataFrame, least_percent: int = 1) -> DataFrame:
     )
 
 
-def replay_lookups(requests: DataFrame, writes: DataFrame) -> DataFrame:
+def replay_lookups(requests: DataFrame, writes: DataFrame, block_seconds: int = MINUTE) -> DataFrame:
     """The write that each region lookup would have seen at its time, and how stale that was.
 
     This as-of join merges lookups and writes into one timeline per region and carries the best
-    write so far along it, so no lookup is ever paired with more than one write.
+    write so far along it, so no lookup is ever paired with more than one write. A task takes
+    ``block_seconds`` of one region's timeline at a time.
     """
     query = F.concat(F.lit("&"), F.substr("request_url", F.length(_path()) + 2))
     window = F.substring_index(F.substring_index(query, "&window=", -1), "&", 1)
@@ -95,7 +95,7 @@ def replay_lookups(requests: DataFrame, writes: DataFrame) -> DataFrame:
         lookups.unionByName(offers, allowMissingColumns=True),
         keys=["region_id"],
         order=["at", "request_id"],
-        block=interval_index("at", _BLOCK_SECONDS),
+        block=interval_index("at", block_seconds),
         aggregates={"best": (F.max, F.col("write"))},
     ).where("request_id is not null")
     seen = F.when(~F.col("bad_window"), F.col("best"))

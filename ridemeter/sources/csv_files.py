@@ -7,7 +7,7 @@ from ridemeter.functions.times import iso_text
 from ridemeter.functions.trips import TRIP_FIELDS, TRIP_SCHEMA
 from ridemeter.operators.ordering import SEQUENCE, SLICE, number_slices
 from ridemeter.sources.scratch import materialize
-from ridemeter.sources.tables import Table
+from ridemeter.sources.tables import Table, is_table
 
 # RFC 4180 quoting, with nothing trimmed and line breaks allowed inside quotes.
 _EXPORT_OPTIONS = {
@@ -25,7 +25,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in parallel splits, and the line numbers are put together afterwards.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(_export(spark, path).folders() or path)
+    source = _export(spark, path).folders() if is_table(spark, path) else path
+    text = spark.read.option("recursiveFileLookup", True).text(source)
     splits = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias(SLICE),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemeter.functions.trips import TRIP_SCHEMA
 from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.sources.files import stream_parquet
-from ridemeter.sources.tables import Table
+from ridemeter.sources.tables import Table, is_table
 
 LOG_SCHEMA = "log_partition bigint, log_offset bigint, logged_at timestamp"
 _LOCATION = "struct<lat double, lon double>"
@@ -40,8 +40,7 @@ def feed_path(data_dir: str, feed: str) -> str:
 
 def read_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
     """Read a result table or plain Parquet with the feed's schema, which saves inferring it."""
-    table = Table(spark, path)
-    return table.read() if table.version else spark.read.schema(SCHEMAS[feed]).parquet(path)
+    return Table(spark, path).read() if is_table(spark, path) else spark.read.schema(SCHEMAS[feed]).parquet(path)
 
 
 def stream_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:

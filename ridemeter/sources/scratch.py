@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty shared folder that lasts until the application ends."""
-    folder = OwnFolder(Location(spark, shared_folder(spark)), f"ridemeter-{label}")
+    folder = _new_folder(spark, label)
     folder.remove_on_exit()
     return folder.path
 
@@ -34,7 +36,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, it
     lets later steps prune columns, and it shows the planner the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files last only for the block, as an endless stream needs."""
+    folder = _new_folder(rows.sparkSession, "stage")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(Location(spark, shared_folder(spark)), f"ridemeter-{label}")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

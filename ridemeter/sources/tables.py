@@ -22,6 +22,7 @@ from ridemeter.sources.files import Location, OwnFolder
 READER_GRACE_SECONDS = 6 * 3_600
 
 UNDATED = "undated"
+_COMMITS = "_commits"
 _PERIOD = "table_period"
 _SHARES_PER_PERIOD = 16
 
@@ -67,7 +68,7 @@ class Table:
         self._sort_by = sort_by
         self._format = file_format
         self._options = dict(options or {})
-        self._version = (self._root / "_commits").entry_count()
+        self._version = (self._root / _COMMITS).entry_count()
         self._commit = self._load(self._version) if self._version else _Commit()
         self._replaced_at: dict[OwnFolder, float | None] = {}
 
@@ -140,6 +141,13 @@ class Table:
             kept = self._write(self._scan(affected, rows.schema).join(replaced, list(keys), "left_anti"))
         self._publish(rows.schema, batch, _without(stored, touched), kept, written)
 
+    def compact(self) -> None:
+        """Gather the many small folders that appends leave in a table without periods."""
+        stored = self._current().folders
+        if len(stored.get(UNDATED, ())) > 1:
+            rows = self.read([UNDATED])
+            self._publish(rows.schema, None, _without(stored, [UNDATED]), self._write(rows))
+
     def _current(self) -> _Commit:
         while self._commit_file(self._version + 1).exists():
             self._version += 1
@@ -147,7 +155,7 @@ class Table:
         return self._commit
 
     def _commit_file(self, version: int) -> Location:
-        return self._root / f"_commits/{version:012d}.json"
+        return self._root / f"{_COMMITS}/{version:012d}.json"
 
     def _load(self, version: int) -> _Commit:
         return _Commit(**json.loads(self._commit_file(version).read_text()))
@@ -213,5 +221,11 @@ class Table:
                 del self._replaced_at[folder]
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table, and not plain files."""
+    location = Location(spark, path)
+    return not location.is_file() and (location / _COMMITS).exists()
+
+
 def _without(by_period: Mapping[str, list[str]], periods: Iterable[str]) -> dict[str, list[str]]:
     return {period: folders for period, folders in by_period.items() if period not in periods}

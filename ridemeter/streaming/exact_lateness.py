@@ -1,15 +1,16 @@
 """Minute metrics under a watermark that moves with every record instead of every batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import MINUTE, add_seconds
+from ridemeter.functions.times import MINUTE, add_seconds, floor_time
 from ridemeter.functions.trips import LOG_POSITION, MEASURES
 from ridemeter.metrics import windows
 from ridemeter.metrics.lateness import ALLOWED_LATENESS, is_dropped, with_high_mark
 from ridemeter.serving.store import window_table
+from ridemeter.sources.scratch import materialized
 from ridemeter.sources.tables import BatchId, Table
-from ridemeter.streaming.runtime import StreamJob, cached
+from ridemeter.streaming.runtime import StreamJob
 
 _PROGRESS_SCHEMA = "log_partition bigint, newest_event timestamp, trips bigint, dropped_trips bigint"
 
@@ -38,28 +39,12 @@ class DropLateJob(StreamJob):
         if self._progress.has_applied(batch):
             return
         before = self._progress.read()
-        judged = (
-            with_high_mark(rows)
-            .join(before.select("log_partition", "newest_event"), "log_partition", "left")
-            .withColumn("high_mark", F.greatest("high_mark", "newest_event"))
-            .select(*rows.drop("log_offset").columns, is_dropped(self._allowance).alias("dropped"))
-        )
-        steps = judged.select("log_partition", "event_time", F.lit(1), F.col("dropped").cast("long"))
-        after = before.union(steps).groupBy("log_partition").agg(
-            F.max("newest_event").alias("newest_event"),
-            F.sum("trips").alias("trips"),
-            F.sum("dropped_trips").alias("dropped_trips"),
-        )
-        with cached(judged), cached(after):
-            seen, slowest = after.agg(F.count("*"), F.unix_micros(F.min("newest_event"))).first()
-            if seen > self._log_partitions:
-                raise ValueError(f"the topic has {seen} log partitions, not {self._log_partitions}")
-            closed = F.lit(False)
-            if seen == self._log_partitions and slowest is not None:
-                closed = F.unix_micros(add_seconds("window_start", MINUTE + self._allowance)) <= slowest
-            partials = self._open.read().unionByName(windows.to_partials(judged.where("not dropped")))
-            finished = windows.metrics_of_partials(windows.merge_partials(partials.where(closed)))
-            self.output.upsert(finished, windows.WINDOW_KEY, batch)
+        with materialized(self._judge(rows, before)) as judged:
+            after = self._advance(before, judged)
+            closed = self._is_closed(after)
+            carried = self._open.read()
+            partials = carried.unionByName(judged.where("not dropped").select(*carried.columns))
+            self.output.upsert(windows.metrics_of_partials(partials.where(closed)), windows.WINDOW_KEY, batch)
             self._open.replace(windows.merge_partials(partials.where(~closed)), batch)
             self._progress.replace(after, batch)
 
@@ -70,3 +55,44 @@ class DropLateJob(StreamJob):
     def progress(self) -> DataFrame:
         """Per log partition: its newest event time, and how many trips were read and dropped."""
         return self._progress.read()
+
+    def _judge(self, trips: DataFrame, progress: DataFrame) -> DataFrame:
+        """A batch as partials, kept apart by log partition and by whether their trips are ``dropped``."""
+        return (
+            with_high_mark(trips, start=progress.selectExpr("log_partition", "newest_event as high_mark"))
+            .groupBy(
+                "log_partition",
+                is_dropped(self._allowance).alias("dropped"),
+                "region_id",
+                floor_time("event_time", MINUTE).alias("window_start"),
+                "duration",
+            )
+            .agg(
+                F.count("*").alias("trips"),
+                F.sum("fare").alias("fare"),
+                F.sum("distance").alias("distance"),
+                F.max("event_time").alias("newest_event"),
+            )
+        )
+
+    @staticmethod
+    def _advance(progress: DataFrame, judged: DataFrame) -> DataFrame:
+        steps = judged.withColumn("dropped_trips", F.when(F.col("dropped"), F.col("trips")).otherwise(0))
+        return (
+            progress.unionByName(steps.select(*progress.columns))
+            .groupBy("log_partition")
+            .agg(
+                F.max("newest_event").alias("newest_event"),
+                F.sum("trips").alias("trips"),
+                F.sum("dropped_trips").alias("dropped_trips"),
+            )
+        )
+
+    def _is_closed(self, progress: DataFrame) -> Column:
+        """Whether every log partition has passed a window."""
+        seen, slowest = progress.agg(F.count("*"), F.unix_micros(F.min("newest_event"))).first()
+        if seen > self._log_partitions:
+            raise ValueError(f"the topic has {seen} log partitions, not {self._log_partitions}")
+        if seen < self._log_partitions or slowest is None:
+            return F.lit(False)
+        return F.unix_micros(add_seconds("window_start", MINUTE + self._allowance)) <= slowest

@@ -79,16 +79,6 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` computed while several outputs are written from them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the moment, those settings that the session leaves open. A query keeps what it starts with."""

@@ -25,8 +25,9 @@ from ridemeter.monitoring import catalog, series
 from ridemeter.monitoring.rules import TARGET_DOWN_RULES, AlertRule
 from ridemeter.monitoring.series import SERIES, TARGET
 from ridemeter.operators.ordering import last_per_key, with_preceding
+from ridemeter.sources.scratch import materialized
 from ridemeter.sources.tables import BatchId, Table
-from ridemeter.streaming.runtime import StreamJob, cached
+from ridemeter.streaming.runtime import StreamJob
 
 
 class SilenceJob(StreamJob):
@@ -52,7 +53,7 @@ class SilenceJob(StreamJob):
             .select("scope", "first", "last")
             .unionByName(self._last_heard.read(), allowMissingColumns=True)
         )
-        with cached(spans):
+        with materialized(spans) as spans:
             heard = {"silent_from": (F.max, F.col("last"))}
             silences = (
                 with_preceding(spans, ["scope"], ["first"], interval_index("first", DAY), heard)
@@ -98,7 +99,7 @@ class TargetDownJob(StreamJob):
         )
         fresh = rows.join(carried, list(TARGET), "left").where("newest_at is null or sampled_at >= newest_at")
         samples = series.readings(fresh.unionByName(recalled, allowMissingColumns=True), TARGET)
-        with cached(self._stretches(samples)) as stretches:
+        with materialized(self._stretches(samples)) as stretches:
             self.output.upsert(self._as_alerts(stretches), self._KEY, batch, delete=self._as_alerts(carried))
             self._carried.replace(last_per_key(stretches, TARGET, ["newest_at"]), batch)
 
@@ -166,7 +167,7 @@ class MessageTotalsJob(StreamJob):
             .withColumn("previous_value", F.coalesce("previous_value", "carried_previous"))
             .select(*carried.columns)
         )
-        with cached(current):
+        with materialized(current) as current:
             changes = self._rises(current, 1).unionByName(self._rises(carried, -1))
             stored = self.output.read(self.output.periods_of(changes))
             totals = stored.unionByName(changes).groupBy(*self._KEY).agg(F.sum("event_count").alias("event_count"))

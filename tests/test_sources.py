@@ -66,6 +66,15 @@ def test_a_writer_removes_only_what_it_wrote_and_replaced(spark, table, tmp_path
     assert [Path(folder).exists() for folder in history] == [True, False, True, True]
 
 
+def test_compaction_keeps_rows_and_applied_batches(spark, tmp_path):
+    log = Table(spark, str(tmp_path))
+    for number in range(2):
+        log.append(frame(spark, SCHEMA, [(MONDAY, number, 0)]), BatchId("a", number))
+    log.compact()
+    assert len(log.folders()) == 1 and values(log.read(), "id") == [(0,), (1,)]
+    assert log.has_applied(BatchId("a", 1))
+
+
 def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
     assert values(Table(spark, str(tmp_path), schema=SCHEMA).read()) == []
     with pytest.raises(FileNotFoundError):
