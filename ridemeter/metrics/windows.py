@@ -63,8 +63,8 @@ def summarize(trips: GroupedData, *further: Column, percents: Mapping[str, int]
 
 def window_metrics(trips: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """The metrics of every region and window that has trips."""
-    grouped = keyed_trips(trips).groupBy("region_id", floor_time("event_time", seconds).alias("window_start"))
-    return _with_window_end(summarize(grouped), seconds)
+    grouped = keyed_trips(trips).groupBy(floor_time("event_time", seconds).alias("window_start"), "region_id")
+    return with_window_end(summarize(grouped), seconds)
 
 
 def window_rollups(trips: DataFrame, sizes: Sequence[str] = ("5m", "1h", "1d")) -> DataFrame:
@@ -78,7 +78,7 @@ def window_rollups(trips: DataFrame, sizes: Sequence[str] = ("5m", "1h", "1d"))
         for size in sizes
     ]
     spread = keyed_trips(trips).select("*", F.inline(F.array(*windows)))
-    grouped = spread.groupBy(*WINDOW_KEY, "seconds", "window_size")
+    grouped = spread.groupBy("window_start", "region_id", "seconds", "window_size")
     rollups = summarize(grouped, percents={**PERCENTILES, "p99_duration": 99})
     return rollups.withColumn("window_end", add_seconds("window_start", F.col("seconds"))).select(
         "window_size", *WINDOW_COLUMNS, "p99_duration"
@@ -102,7 +102,12 @@ def metrics_of_partials(partials: DataFrame, seconds: int = MINUTE) -> DataFrame
     totals = _totals(trips=F.sum("trips"), seconds=F.col("duration") * F.col("trips"))
     summary = percentiles_of_counts(partials, WINDOW_KEY, "duration", "trips", PERCENTILES, totals)
     picks = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in PERCENTILES}
-    return _with_window_end(summary.withColumns(picks), seconds)
+    return with_window_end(summary.withColumns(picks), seconds)
+
+
+def with_window_end(summary: DataFrame, seconds: int) -> DataFrame:
+    """The metrics of windows of that length, in the standard columns."""
+    return summary.withColumn("window_end", add_seconds("window_start", seconds)).select(*WINDOW_COLUMNS)
 
 
 def _totals(trips: Column, seconds: Column) -> list[Column]:
@@ -112,7 +117,3 @@ def _totals(trips: Column, seconds: Column) -> list[Column]:
         sum_or_zero("distance").alias("total_distance"),
         (sum_or_zero(seconds) / trips).alias("avg_duration"),
     ]
-
-
-def _with_window_end(summary: DataFrame, seconds: int) -> DataFrame:
-    return summary.withColumn("window_end", add_seconds("window_start", seconds)).select(*WINDOW_COLUMNS)

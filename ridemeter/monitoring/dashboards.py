@@ -65,10 +65,13 @@ def panel_points(samples: DataFrame, charts: Sequence[Chart] = CHARTS) -> DataFr
     def of_chart(attribute: str) -> Column:
         return F.get(F.lit([getattr(chart, attribute) for chart in charts]), "signal_no").alias(attribute)
 
-    legends = [F.when(F.col("signal_no") == no, _legend(chart.by)) for no, chart in enumerate(charts) if chart.by]
+    legends = [
+        F.when(F.col("signal_no").isin([no for no, chart in enumerate(charts) if chart.by == by]), _legend(by))
+        for by in sorted({chart.by for chart in charts})
+    ]
     return (
         evaluate(samples, [chart.signal for chart in charts])
-        .groupBy("signal_no", F.coalesce(*legends, F.lit("")).alias("legend"), "cluster_name", "tick")
+        .groupBy("signal_no", F.coalesce(*legends).alias("legend"), "cluster_name", "tick")
         .agg(F.sum("value").alias("value"))
         .select(*map(of_chart, ("dashboard", "panel", "line")), "legend", "cluster_name", "tick", "value")
         .withColumn("range_start", floor_time("tick", RANGE_SECONDS))

@@ -93,7 +93,7 @@ def stream_region_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average fare per region in five-minute windows that advance each minute."""
     job = live_views.SlidingTrendsJob(spark, *_folders(spark, "trends"))
-    await_all(job.start(stream_feed(spark, "trip_events", feed_path(data_dir, "trip_events"))))
+    backfill(job, cut_by_time(load(spark, data_dir, "trip_events").select("logged_at", *TRIP_FIELDS), "logged_at"))
     return job.result()
 
 

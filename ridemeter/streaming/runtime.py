@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, where their state lives, and how they commit."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridemeter.sources.tables import BatchId, Table
 
+logger = logging.getLogger(__name__)
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State lives on disk, so it may outgrow memory, and a batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -54,6 +57,7 @@ class StreamJob(ABC):
                 # The output will skip these rows, but Spark's own state advances only if they are computed.
                 rows.write.format("noop").mode("append").save()
             self.apply(rows, batch)
+            logger.info("%s stored batch %d", type(self).__name__, number)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return start_query(stream.sparkSession, writer, self.state, every)

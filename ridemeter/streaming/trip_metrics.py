@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridemeter.functions.times import MINUTE, floor_time
 from ridemeter.ingest.dead_letters import wrap_rejects
 from ridemeter.ingest.messages import accepted_trips, rejected_messages
 from ridemeter.metrics.lateness import ALLOWED_LATENESS
-from ridemeter.metrics.windows import WINDOW_COLUMNS, keyed_trips, summarize
+from ridemeter.metrics.windows import keyed_trips, summarize, with_window_end
 from ridemeter.serving.store import MetricsStore
 from ridemeter.sources.tables import BatchId
 from ridemeter.sources.topics import Topic, open_topic
@@ -18,8 +19,7 @@ class WindowMetricsJob(StreamJob):
     """Upserts each region's minute into the store once the watermark has passed its end.
 
     The watermark moves between micro-batches, so trips that are waiting together are never late
-    for each other. A trip for a minute that an earlier batch has closed is dropped. Spark's watermark
-    starts at the epoch, so trips dated before 1970 are always dropped.
+    for each other. A trip for a minute that an earlier batch has closed is dropped.
     """
 
     def __init__(self, store: MetricsStore, state: str, allowance: int = ALLOWED_LATENESS):
@@ -28,12 +28,15 @@ class WindowMetricsJob(StreamJob):
         self._allowance = allowance
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        watermarked = keyed_trips(accepted_trips(stream)).withWatermark("event_time", f"{self._allowance} seconds")
-        return (
-            summarize(watermarked.groupBy("region_id", F.window("event_time", "1 minute")))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .select(*WINDOW_COLUMNS)
+        # Spark's watermark starts at the epoch, and would drop earlier trips even from the first batch.
+        progress = F.greatest("event_time", F.timestamp_seconds(F.lit(0)))
+        minutes = (
+            keyed_trips(accepted_trips(stream))
+            .withColumns({"progress": progress, "window_start": floor_time("event_time", MINUTE)})
+            .withWatermark("progress", f"{self._allowance} seconds")
+            .groupBy("window_start", "region_id", F.window("progress", "1 minute"))
         )
+        return with_window_end(summarize(minutes), MINUTE)
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         self._store.upsert(rows, batch)

@@ -1,10 +1,14 @@
 """The command line, from real CSV files to lookups."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from ridemeter.cli import main
+from ridemeter.sources.feeds import SCHEMAS, feed_path
+from ridemeter.sources.tables import Table
 
 
 @pytest.fixture
@@ -34,6 +38,38 @@ def test_from_generated_files_to_lookups(run, tmp_path):
     assert run("expire-store", store, "--as-of", "2999-01-01T00:00:00") == [{"expired": windows}]
 
 
+SESSIONS = [
+    "export-trips {trip_events} {w}/csv; bulk-publish {w}/csv {w}/t {w}/r --limit 9; rebuild-metrics {w}/t {out} {w}/x",
+    "publish-trips {trip_events} {w}/topic; stream-metrics {w}/topic {out} {w}/letters {w}/state",
+    "redrive-letters {dead_letters} {w}/topic {w}/state; rebuild-metrics {w}/topic {out} {w}/rejects",
+    "merge-metrics {trip_events} {w}/s; compact-store {w}/s {out} {w}/aside; timeline {w}/s; previous-window {w}/s",
+    "stream-view first-copies {trip_events} {out} {w}/state; compact-table {out}",
+    "stream-drop-late {trip_events} {out} {w}/state 4",
+    "train-patterns {trip_events} {w}/model; stream-scores {trip_events} {w}/model {out} {w}/state",
+    "alert-rules {metric_samples} {out} --threshold HighConsumerLag=0 --hold HighConsumerLag=15 APIDown=0",
+    "alert-notifications {alert_posts} {out} --group-wait 0",
+    "dashboards {metric_samples} {out} --new-samples {metric_samples}",
+    "archive-samples {metric_samples} {out}",
+    "train-tariffs {trip_events} {out}",
+    "train-durations {trip_events} {w}/model {out}",
+    "backtest-demand {trip_events} {out}",
+]
+
+
+def test_the_other_commands_fill_their_targets(spark, data_dir, tmp_path):
+    feeds = {feed: feed_path(str(Path(data_dir).with_name("sf0.001")), feed) for feed in SCHEMAS}
+
+    def leaves_rows(number):
+        work = tmp_path / str(number)
+        for line in SESSIONS[number].split(";"):
+            main([word.format(w=work, out=work / "out", **feeds) for word in line.split()], spark)
+        return not Table(spark, str(work / "out")).read().isEmpty()
+
+    with ThreadPoolExecutor(4) as pool:
+        filled = list(pool.map(leaves_rows, range(len(SESSIONS))))
+    assert dict(zip(SESSIONS, filled, strict=True)) == dict.fromkeys(SESSIONS, True)
+
+
 def test_named_queries(run, data_dir):
     [descriptions] = run("list-queries")
     assert all(descriptions.values()) and "window_metrics" in descriptions

@@ -62,8 +62,10 @@ def test_main_job_keeps_open_windows_and_dead_letters_across_restarts(spark, tmp
             open_topic(spark, folders[0]).publish(frame(spark, "payload string", [(text,) for text in payloads]))
         return values(run_trip_metrics(spark, *folders).read_windows(), "region_id", "window_start", "trip_count")
 
-    assert run(message(360), message(10), message(70), "first junk") == [(1, START, 1)]
-    closed = [(1, START, 1), (1, at(60), 2)]
+    before_1970 = -60 * 366 * 86_400
+    closed = [(1, at(before_1970), 1), (1, START, 1)]
+    assert run(message(360), message(10), message(70), message(before_1970), "first junk") == closed
+    closed += [(1, at(60), 2)]
     assert run(message(20), message(20, region_id=2), message(80), message(420), "second junk") == closed
     assert run() == closed
     letters = unwrap(open_topic(spark, folders[2], "envelope").read())
