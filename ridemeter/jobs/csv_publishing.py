@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -13,7 +14,7 @@ from ridemeter.ingest import csv_lines
 from ridemeter.ingest.messages import encode_trips
 from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.operators.ordering import first_rows, number_slices, sort_into_slices
-from ridemeter.sources.scratch import materialize
+from ridemeter.sources.scratch import materialize, materialized
 from ridemeter.sources.tables import Table
 from ridemeter.sources.topics import Topic
 
@@ -44,53 +45,75 @@ def replay_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int | Non
     With a ``limit``, only that many of each file's earliest lines are considered, valid or not.
     ``report_dir`` receives the tables ``files`` and ``rejected_lines``.
     """
-    started = time.monotonic()
-    headers = materialize(csv_lines.file_headers(lines))
-    checked = _check(_data_lines(lines), headers)
-    if limit is not None:
+
+    def check(data: DataFrame, headers: DataFrame) -> DataFrame:
+        checked = _check(data, headers)
+        if limit is None:
+            return checked
         timed = checked.withColumn("untimed", F.col("event_time").isNull())
-        earliest = first_rows(timed, ["file_name"], ["untimed", *SEND_ORDER[1:]], limit, "place")
-        checked = materialize(earliest.select(*checked.columns))
-    return _publish(headers, checked, topic, report_dir, started)
+        return first_rows(timed, ["file_name"], ["untimed", *SEND_ORDER[1:]], limit, "place").select(*checked.columns)
+
+    return _run(lines, check, topic, report_dir)
 
 
 def bulk_publish_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int | None = None) -> PublishReport:
     """Like :func:`replay_csv`, but a ``limit`` takes each file's first lines and never parses the rest."""
-    started = time.monotonic()
-    headers = materialize(csv_lines.file_headers(lines))
-    taken = _data_lines(lines)
-    if limit is not None:
-        taken = first_rows(taken, ["file_name"], ["line_no"], limit, "place").drop("place")
-    return _publish(headers, _check(taken, headers), topic, report_dir, started)
+
+    def check(data: DataFrame, headers: DataFrame) -> DataFrame:
+        taken = data if limit is None else first_rows(data, ["file_name"], ["line_no"], limit, "place").drop("place")
+        return _check(taken, headers)
+
+    return _run(lines, check, topic, report_dir)
 
 
 def coerce_csv(lines: DataFrame, rejects: str) -> DataFrame:
     """Type every data line, and keep those with unreadable cells in the table ``rejects``."""
-    checked = _check(_data_lines(lines), materialize(csv_lines.file_headers(lines)))
+    with materialized(csv_lines.file_headers(lines)) as headers:
+        checked = materialize(_check(_data_lines(lines), headers))
     unreadable = checked.where(F.col("outcome") == csv_lines.UNREADABLE)
     Table(lines.sparkSession, rejects).replace(unreadable.select("file_name", "line_no", "failed_fields", "line_text"))
     return checked.select("file_name", "line_no", *TRIP_FIELDS, "failed_fields")
 
 
+def _run(
+    lines: DataFrame, check: Callable[[DataFrame, DataFrame], DataFrame], topic: Topic, report_dir: str
+) -> PublishReport:
+    """Check all lines once, before anything is published; then publish the good ones and report."""
+    started = time.monotonic()
+    with (
+        materialized(csv_lines.file_headers(lines)) as headers,
+        materialized(check(_data_lines(lines), headers)) as checked,
+    ):
+        trips = checked.where(F.col("outcome") == csv_lines.SENT).select("file_name", "line_no", *TRIP_FIELDS)
+        published = topic.publish(encode_trips(sort_into_slices(trips, SEND_ORDER)), SEND_ORDER)
+        seconds = time.monotonic() - started
+        totals = _write_reports(headers, checked, report_dir)
+    report = PublishReport(
+        **totals,
+        events_per_second=totals["sent_events"] / seconds,
+        messages=number_slices(published, ["file_name"], "send_order"),
+    )
+    logger.info("%s; details are in %s", report, report_dir)
+    return report
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     return csv_lines.data_lines(on_all_cores(lines))
 
 
 def _check(data: DataFrame, headers: DataFrame) -> DataFrame:
-    """Check all lines once, before anything is published. Only failed lines keep their raw text."""
-    checked = csv_lines.check_lines(data, headers)
-    return materialize(checked.withColumn("line_text", F.when(F.col("outcome") != csv_lines.SENT, F.col("line_text"))))
+    """Checked lines, of which only the failed ones keep their raw text."""
+    raw_if_failed = F.when(F.col("outcome") != csv_lines.SENT, F.col("line_text"))
+    return csv_lines.check_lines(data, headers).withColumn("line_text", raw_if_failed)
 
 
-def _publish(headers: DataFrame, checked: DataFrame, topic: Topic, report_dir: str, started: float) -> PublishReport:
+def _write_reports(headers: DataFrame, checked: DataFrame, report_dir: str) -> dict:
+    """Store the rejected lines and each file's counts, and return the totals."""
     spark = checked.sparkSession
-    is_sent = F.col("outcome") == csv_lines.SENT
-    trips = checked.where(is_sent).select("file_name", "line_no", *TRIP_FIELDS)
-    published = topic.publish(encode_trips(sort_into_slices(trips, SEND_ORDER)), SEND_ORDER)
-    seconds = time.monotonic() - started
-
-    rejected = checked.where(~is_sent).select("file_name", "line_no", "outcome", "violations", "line_text")
-    Table(spark, f"{report_dir}/rejected_lines").replace(rejected)
+    rejected = checked.where(F.col("outcome") != csv_lines.SENT)
+    Table(spark, f"{report_dir}/rejected_lines").replace(
+        rejected.select("file_name", "line_no", "outcome", "violations", "line_text")
+    )
     totals = Observation()
     files = csv_lines.count_outcomes(checked, headers.select("file_name", "accepted", "missing_columns")).observe(
         totals,
@@ -99,11 +122,4 @@ def _publish(headers: DataFrame, checked: DataFrame, topic: Topic, report_dir: s
         F.try_divide(100 * F.sum("sent_events"), F.sum("total_events")).alias("success_pct"),
     )
     Table(spark, f"{report_dir}/files").replace(files)
-
-    report = PublishReport(
-        **totals.get,
-        events_per_second=totals.get["sent_events"] / seconds,
-        messages=number_slices(published, ["file_name"], "send_order"),
-    )
-    logger.info("%s; details are in %s", report, report_dir)
-    return report
+    return totals.get

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridemeter.functions.times import HOUR, interval_index, utc_date
 from ridemeter.monitoring import dashboards, notifications, rules, series
 from ridemeter.operators.evaluation import overall
-from ridemeter.sources.scratch import materialize
+from ridemeter.sources.scratch import materialized
 from ridemeter.sources.tables import Table
 
 
@@ -33,8 +33,9 @@ def log_notifications(
 
 def alert_and_notify(samples: DataFrame, history: str, log: str) -> DataFrame:
     """The whole alerting path: store the alert ``history`` of ``samples``, then the ``log`` of its notifications."""
-    posts = rules.as_posts(record_alerts(samples, history), overall(samples, F.max("sampled_at")))
-    return log_notifications(materialize(posts), log)
+    alerts = record_alerts(samples, history)
+    with materialized(rules.as_posts(alerts, overall(samples, F.max("sampled_at")))) as posts:
+        return log_notifications(posts, log)
 
 
 def archive_samples(samples: DataFrame, target: str) -> DataFrame:
@@ -62,12 +63,12 @@ def refresh_dashboards(samples: DataFrame, new_samples: DataFrame, target: str)
     touched ranges look back on is scanned.
     """
     points = _panel_table(samples.sparkSession, target)
-    ranges = materialize(dashboards.touched_ranges(new_samples))
-    start = F.unix_seconds("range_start")
-    edges = ranges.agg(F.min(start) - series.LOOKBACK_SECONDS, F.max(start) + dashboards.RANGE_SECONDS).first()
-    span = [F.timestamp_seconds(F.lit(edge or 0)) for edge in edges]
-    refreshed = dashboards.points_in_ranges(samples.where(F.col("sampled_at").between(*span)), ranges)
-    points.upsert(refreshed, dashboards.RANGE_KEY, delete=ranges)
+    with materialized(dashboards.touched_ranges(new_samples)) as ranges:
+        start = F.unix_seconds("range_start")
+        edges = ranges.agg(F.min(start) - series.LOOKBACK_SECONDS, F.max(start) + dashboards.RANGE_SECONDS).first()
+        span = [F.timestamp_seconds(F.lit(edge or 0)) for edge in edges]
+        refreshed = dashboards.points_in_ranges(samples.where(F.col("sampled_at").between(*span)), ranges)
+        points.upsert(refreshed, dashboards.RANGE_KEY, delete=ranges)
     return points.read()
 
 

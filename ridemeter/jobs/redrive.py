@@ -9,7 +9,7 @@ from ridemeter.functions.times import utc_date
 from ridemeter.functions.trips import LOG_POSITION, TRIP_FIELDS, TRIP_SCHEMA
 from ridemeter.ingest.dead_letters import diagnose
 from ridemeter.ingest.messages import OK, encode_trips
-from ridemeter.sources.scratch import materialize
+from ridemeter.sources.scratch import materialized
 from ridemeter.sources.tables import Table
 from ridemeter.sources.topics import Topic
 
@@ -23,21 +23,21 @@ def redrive_letters(letters: DataFrame, topic: Topic, state: str) -> DataFrame:
     and the table ``unrecoverable`` with the other letters and their causes.
     """
     spark = letters.sparkSession
-    diagnosed = materialize(diagnose(letters, allow_unknown_fields=True))
-    recoverable = F.col("cause") == OK
-    lost = diagnosed.where(~recoverable).select(*LOG_POSITION, "logged_at", "envelope", "cause")
-    kept = Table(spark, f"{state}/unrecoverable", period=utc_date("logged_at"), sort_by=["logged_at"])
-    kept.upsert(lost, LOG_POSITION)
-
     ledger = Table(spark, f"{state}/recovered", schema=_LEDGER_SCHEMA)
+    lost = Table(spark, f"{state}/unrecoverable", period=utc_date("logged_at"), sort_by=["logged_at"])
     known = ledger.read()
-    unpublished = (
-        diagnosed.where(recoverable)
-        .groupBy("original_message", *TRIP_FIELDS)
-        .agg(F.count("*").alias("letter_count"))
-        .join(known, "original_message", "left_anti")
-    )
     # The name repeats until the ledger has moved on, so a run that died in between is completed.
     delivery = f"redrive-{hashlib.sha256(state.encode()).hexdigest()[:16]}-{ledger.version}"
-    ledger.append(topic.publish(encode_trips(unpublished), delivery=delivery).select(*known.columns))
+
+    with materialized(diagnose(letters, allow_unknown_fields=True)) as diagnosed:
+        recoverable = F.col("cause") == OK
+        lost.upsert(diagnosed.where(~recoverable).select(*LOG_POSITION, "logged_at", "envelope", "cause"), LOG_POSITION)
+        unpublished = (
+            diagnosed.where(recoverable)
+            .groupBy("original_message", *TRIP_FIELDS)
+            .agg(F.count("*").alias("letter_count"))
+            .join(known, "original_message", "left_anti")
+        )
+        published = topic.publish(encode_trips(unpublished), delivery=delivery)
+    ledger.append(published.select(*known.columns))
     return ledger.read()

@@ -11,7 +11,7 @@ from ridemeter.ingest.messages import accepted_trips, rejected_messages
 from ridemeter.metrics.windows import WINDOW_COLUMNS, window_metrics
 from ridemeter.serving import store
 from ridemeter.serving.store import MetricsStore, window_table
-from ridemeter.sources.scratch import materialize
+from ridemeter.sources.scratch import materialize, materialized
 from ridemeter.sources.tables import Table
 
 
@@ -55,10 +55,10 @@ def compact_writes(writes: DataFrame, target: str, set_aside: str) -> DataFrame:
     """
     spark = writes.sparkSession
     raw_if_unusable = F.when(F.col("problem").isNotNull(), F.col("store_value"))
-    decoded = materialize(store.decoded_last_writes(writes).withColumn("store_value", raw_if_unusable))
-    Table(spark, set_aside).replace(decoded.where("problem is not null").drop("value"))
     entries = window_table(spark, target)
-    entries.replace(store.entries_of(decoded))
+    with materialized(store.decoded_last_writes(writes).withColumn("store_value", raw_if_unusable)) as decoded:
+        Table(spark, set_aside).replace(decoded.where("problem is not null").drop("value"))
+        entries.replace(store.entries_of(decoded))
     return entries.read()
 
 

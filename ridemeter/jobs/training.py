@@ -11,7 +11,7 @@ from ridemeter.functions.times import DAY, add_seconds
 from ridemeter.functions.trips import LOG_POSITION
 from ridemeter.ingest.validation import valid_trips
 from ridemeter.models import demand, duration, tariffs, window_patterns
-from ridemeter.sources.scratch import materialize
+from ridemeter.sources.scratch import materialized
 from ridemeter.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ def train_tariffs(trips: DataFrame, model: str) -> DataFrame:
 
 def train_window_patterns(trips: DataFrame, model: str) -> DataFrame:
     """Learn each region's normal windows from ``trips``, save that in the table ``model``, and return it."""
-    windows = materialize(window_patterns.summarize_windows(valid_trips(trips)))
-    return _save(window_patterns.fit_patterns(windows), model)
+    with materialized(window_patterns.summarize_windows(valid_trips(trips))) as windows:
+        return _save(window_patterns.fit_patterns(windows), model)
 
 
 def train_durations(trips: DataFrame, model: str, target: str) -> Evaluation:
@@ -57,10 +57,10 @@ def train_durations(trips: DataFrame, model: str, target: str) -> Evaluation:
 
 def backtest_demand(trips: DataFrame, target: str) -> Evaluation:
     """Forecast the last 24 hours from those before, and store that beside what happened."""
-    counts = materialize(demand.hourly_counts(trips))
-    first_hour = (counts.agg(F.max("hour")).first()[0] or 0) + 1 - demand.HORIZON_HOURS
-    compared = demand.beside_actuals(demand.forecast_day(counts, first_hour), counts)
-    return _evaluate(compared, target, "actual_trips", "forecast_trips", "naive_trips")
+    with materialized(demand.hourly_counts(trips)) as counts:
+        first_hour = (counts.agg(F.max("hour")).first()[0] or 0) + 1 - demand.HORIZON_HOURS
+        compared = demand.beside_actuals(demand.forecast_day(counts, first_hour), counts)
+        return _evaluate(compared, target, "actual_trips", "forecast_trips", "naive_trips")
 
 
 def store_id_sketches(trips: DataFrame, target: str) -> DataFrame:

@@ -19,8 +19,9 @@ def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     Larger inputs are left as they are. A stream is judged by the batch scan ``like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if 0 < splits <= cores // 2 else rows
+    scan = rows if like is None else like
+    is_small = 0 < len(scan.inputFiles()) <= cores // 2 and scan.rdd.getNumPartitions() <= cores // 2
+    return rows.repartition(cores) if is_small else rows
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -100,7 +100,8 @@ def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFram
     """Turn stored ``SLICE`` and ``SEQUENCE`` columns into a row number from 1 within each key."""
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    shifts = (
+    # Stored, its size is known: Spark broadcasts it if it is small, and the rows need no shuffle.
+    shifts = materialize(
         sliced.groupBy(*keys, SLICE)
         .agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
         .select(*keys, SLICE, (rows_before - F.col("first") + 1).alias("_shift"))

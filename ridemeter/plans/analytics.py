@@ -70,7 +70,7 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct trip ids and driver ids per region, daily and overall, from stored sketches."""
+    """Estimated distinct ``trip_id`` and ``driver_id`` values per region, daily and overall, from stored sketches."""
     daily = training.store_id_sketches(load(spark, data_dir, "trip_events"), scratch_folder(spark, "id-sketches"))
     return sketches.distinct_ids_per_period(daily)
 

@@ -40,15 +40,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the files last only for the block, as an endless stream needs."""
-    folder = _new_folder(rows.sparkSession, "stage")
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """Make an empty shared folder that lasts only for the block."""
+    folder = _new_folder(spark, label)
     try:
-        yield _write_and_read(rows, folder.path)
+        yield folder
     finally:
         folder.remove()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files last only for the block."""
+    with temporary_folder(rows.sparkSession, "stage") as folder:
+        yield _write_and_read(rows, folder.path)
+
+
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(Location(spark, shared_folder(spark)), f"ridemeter-{label}")
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.operators.evaluation import overall
-from ridemeter.sources.files import Location, stream_parquet
-from ridemeter.sources.scratch import materialize, scratch_folder
+from ridemeter.sources.files import stream_parquet
+from ridemeter.sources.scratch import materialize, temporary_folder
 from ridemeter.streaming.runtime import StreamJob, await_all
 
 DELIVERY = "delivery"
@@ -34,15 +34,15 @@ def cut_by_content(rows: DataFrame, count: int = DELIVERIES) -> DataFrame:
 def backfill(job: StreamJob, rows: DataFrame) -> None:
     """Run a new ``job`` over all ``rows`` in the order of their ``DELIVERY``, restarting it for each."""
     spark = rows.sparkSession
-    folder = Location(spark, scratch_folder(spark, "backfill"))
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    rows.write.partitionBy(DELIVERY).parquet(waiting.path)
-    inbox.make_folder()
-    stream = stream_parquet(spark, inbox.path, rows.drop(DELIVERY).schema)
     prefix = f"{DELIVERY}="
-    for number in sorted(int(name.removeprefix(prefix)) for name in waiting.names() if name.startswith(prefix)):
-        (waiting / f"{prefix}{number}").move_to(inbox / str(number))
-        await_all(job.start(stream))
+    with temporary_folder(spark, "backfill") as folder:
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        rows.write.partitionBy(DELIVERY).parquet(waiting.path)
+        inbox.make_folder()
+        stream = stream_parquet(spark, inbox.path, rows.drop(DELIVERY).schema)
+        for number in sorted(int(name.removeprefix(prefix)) for name in waiting.names() if name.startswith(prefix)):
+            (waiting / f"{prefix}{number}").move_to(inbox / str(number))
+            await_all(job.start(stream))
 
 
 def _span(place: Column) -> Column:

@@ -73,6 +73,8 @@ def test_the_other_commands_fill_their_targets(spark, data_dir, tmp_path):
 def test_named_queries(run, data_dir):
     [descriptions] = run("list-queries")
     assert all(descriptions.values()) and "window_metrics" in descriptions
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in descriptions if f"`{name}`" not in documentation] == []
     assert {row["measure"] for row in run("query", "trip_profile", data_dir)} == {"fare", "duration", "distance"}
 
 
