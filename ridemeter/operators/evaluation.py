@@ -1,8 +1,15 @@
 """Control over how often, and in how many tasks, expressions are evaluated."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridemeter.sources.files import Location
+
+# A Parquet file up to this size is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters read it instead of recomputing it.
@@ -18,9 +25,12 @@ def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
     Larger inputs are left as they are. A stream is judged by the batch scan ``like``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    scan = rows if like is None else like
-    is_small = 0 < len(scan.inputFiles()) <= cores // 2 and scan.rdd.getNumPartitions() <= cores // 2
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = (rows if like is None else like).inputFiles()
+    is_small = 0 < len(files) <= cores // 2 and all(
+        Location(spark, unquote(file)).size() <= _ROW_GROUP_BYTES for file in files
+    )
     return rows.repartition(cores) if is_small else rows
 
 

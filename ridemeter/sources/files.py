@@ -42,11 +42,18 @@ class Location:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        """The bytes in this file."""
+        return self._fs.getFileStatus(self._hadoop_path).getLen()
+
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It must not exist yet."""
         stream = self._fs.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
