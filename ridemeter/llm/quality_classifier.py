@@ -7,7 +7,7 @@ difference go below zero, which would be overfitting (Kiryo et al., 2017). The s
 from all unlabelled rows by the best-bin method (Garg et al., 2021).
 
 Features describe the shape of a whole text, so one model serves all languages. The model is
-logistic in how far each feature lies above and below its usual value in the trusted documents.
+logistic in how far each feature lies above or below its usual range in the trusted documents.
 """
 
 from collections.abc import Callable
@@ -40,10 +40,12 @@ FEATURES = (
 )
 
 _SHORT_WORD = 3
-_LEAST_SPREAD = 0.01
+# A feature is unremarkable within this many times the range of the middle 80% of the trusted documents.
+_USUAL_RANGES = 1.25
+_LEAST_SPREAD = 0.025
 _STEPS = 300
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-3
+_LEAST_WEIGHT_DECAY = 1e-3
 _SCORE_BINS = 1_000
 
 
@@ -59,7 +61,7 @@ class QualityModel:
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """A constant, and each feature's damped excess over and under its usual range."""
         deviation = (features - self.centre) / self.spread
-        excess = np.log1p(np.maximum(np.hstack([deviation, -deviation]) - 1, 0))
+        excess = np.log(np.maximum(np.hstack([deviation, -deviation]), 1))
         return np.hstack([np.ones((len(features), 1)), excess])
 
     def scores(self, features: np.ndarray) -> np.ndarray:
@@ -83,7 +85,7 @@ def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, sample_size: in
         accept_all = np.append(np.inf, np.zeros(2 * len(FEATURES)))
         return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), accept_all, 1.0)
     low, centre, high = np.quantile(positives, [0.1, 0.5, 0.9], axis=0)
-    untrained = QualityModel(centre, np.maximum((high - low) / 2, _LEAST_SPREAD), np.empty(0), 1.0)
+    untrained = QualityModel(centre, np.maximum(_USUAL_RANGES * (high - low), _LEAST_SPREAD), np.empty(0), 1.0)
     prior = _estimate_prior(untrained, positives, mixture, unlabelled)
     weights = _minimise_risk(untrained.inputs(positives), untrained.inputs(mixture), prior)
     return replace(untrained, weights=weights, prior=prior)
@@ -112,13 +114,19 @@ def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(features).to_numpy().reshape(-1, len(FEATURES))
 
 
-def _estimate_prior(untrained: QualityModel, positives: np.ndarray, mixture: np.ndarray, unlabelled: DataFrame) -> float:
-    """Among the texts that look most trusted there is hardly a bad one, so there the two shares differ by the prior."""
+def _estimate_prior(
+    untrained: QualityModel, positives: np.ndarray, mixture: np.ndarray, unlabelled: DataFrame
+) -> float:
+    """Rank texts by how trusted they look. Above a high rank, the two tables' shares differ just by the prior.
+
+    One half of the trusted sample trains the ranking, and the other half is counted.
+    """
     trusted_inputs, mixture_inputs = untrained.inputs(positives[::2]), untrained.inputs(mixture)
-    ranker = replace(
-        untrained,
-        weights=_descend(lambda w: (_logistic(trusted_inputs, w, 1)[1] + _logistic(mixture_inputs, w, -1)[1]) / 2),
-    )
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return (_logistic(trusted_inputs, weights, 1)[1] + _logistic(mixture_inputs, weights, -1)[1]) / 2
+
+    ranker = replace(untrained, weights=_descend(gradient, len(positives)))
 
     def bins(features: np.ndarray) -> np.ndarray:
         return (ranker.scores(features) * (_SCORE_BINS - 1)).astype(np.int32)
@@ -134,7 +142,7 @@ def _estimate_prior(untrained: QualityModel, positives: np.ndarray, mixture: np.
     trusted_counts = np.bincount(bins(positives[1::2]), minlength=_SCORE_BINS)
 
     mixture_above, trusted_above = (np.cumsum(c[::-1]) / c.sum() for c in (mixture_counts, trusted_counts))
-    uncertainty = 0.5 * (mixture_counts.sum() ** -0.5 + trusted_counts.sum() ** -0.5)
+    uncertainty = mixture_counts.sum() ** -0.5 + trusted_counts.sum() ** -0.5
     best = np.argmin((mixture_above + uncertainty) / np.maximum(trusted_above, 1e-9))
     return float(min(mixture_above[best] / trusted_above[best], 1.0))
 
@@ -147,7 +155,7 @@ def _minimise_risk(trusted: np.ndarray, mixture: np.ndarray, prior: float) -> np
         bad_slope = mixture_slope - prior * trusted_slope
         return prior * good_slope + bad_slope if mixture_loss >= prior * trusted_loss else -bad_slope
 
-    return _descend(gradient)
+    return _descend(gradient, len(trusted))
 
 
 def _logistic(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
@@ -156,11 +164,12 @@ def _logistic(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[floa
     return -np.log(np.maximum(1 - wrong, 1e-12)).mean(), -label * (wrong @ inputs) / len(inputs)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Adam from zero with a falling rate. All weights but the constant's decay."""
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], trusted_rows: int) -> np.ndarray:
+    """Adam from zero with a falling rate. All weights but the constant's decay, the more so with few trusted rows."""
+    decay = max(1 / trusted_rows, _LEAST_WEIGHT_DECAY)
     weights, momentum, energy = np.zeros((3, 2 * len(FEATURES) + 1))
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _WEIGHT_DECAY * np.append(0, weights[1:])
+        slope = gradient(weights) + decay * np.append(0, weights[1:])
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * direction
@@ -190,7 +199,8 @@ def _features(utf8: bytes) -> np.ndarray:
         np.count_nonzero(numbers[1:] == numbers[:-1]),
         np.count_nonzero(triples[1:] == triples[:-1]),
     )
-    return np.concatenate([classes / len(text), [np.log1p(len(words))], np.divide(per_word, len(words))], dtype=np.float32)
+    parts = (classes / len(text), [np.log1p(len(words))], np.divide(per_word, len(words)))
+    return np.concatenate(parts, dtype=np.float32)
 
 
 @cache
