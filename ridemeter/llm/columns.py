@@ -1,18 +1,11 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.operators.evaluation import with_column_once
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Named inside a lambda, it would be recomputed for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def total(numbers: Column) -> Column:
     """The sum of an array, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

@@ -127,11 +127,11 @@ def _sample_passages(docs: DataFrame, sample_size: int, max_languages: int) -> d
     if not sizes:
         return {}
     size_of_language = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
-    text = whole_text()
+    text = F.make_valid_utf8(whole_text())
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
     drawn = labelled.withColumn("draw", uniform_draw("doc_id", "text") * size_of_language)
-    chosen = drawn.where(F.col("draw") < sample_size / len(sizes))
-    sample = lowest_draws(chosen.select("draw", "lang", F.substring(text, start, PASSAGE_CHARS).alias("text")), sample_size)
+    chosen = drawn.where(F.col("draw") < sample_size / len(sizes)).drop("doc_id")
+    sample = lowest_draws(chosen.withColumn("text", F.substring(text, start, PASSAGE_CHARS)), sample_size)
     passages = {}
     for language, passage in dict.fromkeys(zip(sample["lang"].to_pylist(), sample["text"].to_pylist(), strict=True)):
         if any(map(str.isalpha, passage)):

@@ -8,7 +8,8 @@ repeats. So a passage that a billion documents share is reduced inside each task
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.columns import attach, document_key, has_word, let, spare_name, whole_text
+from ridemeter.functions.logic import let
+from ridemeter.llm.columns import attach, document_key, has_word, spare_name, whole_text
 
 _PADDING = " \t\x0b\x0c\r"
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.columns import attach, has_word, let, total, whole_text, words
+from ridemeter.functions.logic import let
+from ridemeter.llm.columns import attach, has_word, total, whole_text, words
 from ridemeter.operators.ordering import first_rows
 from ridemeter.sources.scratch import materialize
 

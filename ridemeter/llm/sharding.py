@@ -39,7 +39,7 @@ def fill_table(shard_ids: Iterable[int], table_size: int = TABLE_SIZE) -> list[i
 def assign_shards(
     rows: DataFrame, shard_ids: Iterable[int], key: str = "doc_id", table_size: int = TABLE_SIZE
 ) -> DataFrame:
-    """Add each row's ``slot``, from a hash of its ``key``, and the ``shard_id`` that owns the slot. Nothing is shuffled.
+    """Add each row's ``slot``, from a hash of its ``key``, and the ``shard_id`` that owns it, without a shuffle.
 
     Rows with equal keys share a shard, and so do all rows with a null key. No other column is
     read, and all pass through, except earlier ``slot`` and ``shard_id`` columns. An empty table
