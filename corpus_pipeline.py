@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, data_dir)`` and works on everything that the st
 All but the last return the columns that they were given. An empty table passes through all stages.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from ridemeter.llm.columns import has_word
 from ridemeter.llm.language_id import identify_language
 from ridemeter.llm.line_dedup import remove_repeated_lines
 from ridemeter.llm.packing import cut_pieces, place_pieces
-from ridemeter.llm.quality_classifier import score_quality
+from ridemeter.llm.quality_classifier import describe, score_quality
 from ridemeter.llm.simhash import drop_near_duplicates
 from ridemeter.operators.evaluation import on_all_cores
-from ridemeter.sources.scratch import materialize
+from ridemeter.sources.scratch import materialize, materialized
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that don't look like the trusted ones in ``labels``, and those without a word."""
-    model = corpus.quality_model(docs, corpus.read_table(spark, data_dir, "labels"))
+    training = describe(docs.where(~corpus.is_held_out()))
+    model = corpus.quality_model(training, corpus.read_table(spark, data_dir, "labels"))
     return score_quality(_wrapped(docs), model).where("predicted = 1").select("document.*")
 
 
@@ -63,11 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared Parquet and read again."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to shared Parquet and read again, and is removed once the next is stored.
+    """
+    *filters, last = (stage for _, stage in STAGES)
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, on_all_cores(docs), sf_dir))
-    return docs
+    with ExitStack() as stored:
+        for stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, on_all_cores(docs), sf_dir)))
+        return materialize(last(spark, on_all_cores(docs), sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.llm.byte_bpe import BytePairTokenizer
 from ridemeter.llm.language_id import LanguageModel, fit_language_model
-from ridemeter.llm.quality_classifier import QualityModel, fit_quality_model, text_features
+from ridemeter.llm.quality_classifier import QualityModel, fit_quality_model
 from ridemeter.llm.word_tokenizer import WordTokenizer
 from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.sources.scratch import materialize
@@ -38,12 +38,12 @@ def language_model(docs: DataFrame) -> LanguageModel:
     return fit_language_model(docs.where(~is_held_out()))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """A quality model learned from the documents that aren't held out.
+def quality_model(described: DataFrame, labels: DataFrame) -> QualityModel:
+    """A quality model learned from the features of the documents that aren't held out.
 
     Those whose labels all say 1 are trusted, and all of them together are the unlabelled text.
     """
-    features = materialize(docs.where(~is_held_out()).select("doc_id", text_features(F.col("text")).alias("features")))
+    features = described.where(~is_held_out())
     approved = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     return fit_quality_model(materialize(features.join(materialize(approved), "doc_id", "left_semi")), features)
 

@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.columns import attach
 from ridemeter.llm.sampling import lowest_draws, uniform_draw
 from ridemeter.llm.workers import as_text, code_points, map_bytes, ship_library, unicode_categories
+from ridemeter.operators.evaluation import with_column_once
+from ridemeter.sources.scratch import materialize
 
 SAMPLE_SIZE = 20_000
 THRESHOLD = 0.7
@@ -65,7 +66,8 @@ class QualityModel:
         return np.hstack([np.ones((len(features), 1)), excess])
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.inputs(features) @ self.weights)
+        """The probability that each text is good; 0 without a word."""
+        return _sigmoid(self.inputs(features) @ self.weights) * (features[:, FEATURES.index("log_words")] > 0)
 
 
 def text_features(text: Column) -> Column:
@@ -73,6 +75,11 @@ def text_features(text: Column) -> Column:
     return map_bytes(text, lambda texts: list(map(_features, texts)), "array<float>")
 
 
+def describe(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``features``, stored, so that fitting and scoring needn't read the texts again."""
+    return materialize(docs.select("doc_id", text_features(F.col("text")).alias("features")))
+
+
 def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, sample_size: int = SAMPLE_SIZE) -> QualityModel:
     """Learn from two tables of ``doc_id`` and ``features``, which are read several times.
 
@@ -97,12 +104,28 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     No other column is read. A text that is null or has no word scores 0.
     """
 
-    def judge_all(texts: list[bytes]) -> list[tuple[float, int]]:
-        features = np.array(list(map(_features, texts))).reshape(-1, len(FEATURES))
-        scores = model.scores(features) * (features[:, FEATURES.index("log_words")] > 0)
-        return [(score, int(score >= threshold)) for score in scores.tolist()]
+    def scores(texts: list[bytes]) -> np.ndarray:
+        return model.scores(np.array(list(map(_features, texts))).reshape(-1, len(FEATURES)))
+
+    return _with_verdict(docs, map_bytes(F.col("text"), scores, "double"), threshold)
+
+
+def score_described(described: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Like :func:`score_quality`, for the rows that :func:`describe` gives."""
+    return _with_verdict(described, _score_of_features(described, model), threshold)
+
 
-    return attach(docs, map_bytes(F.col("text"), judge_all, "struct<score double, predicted int>"))
+def _with_verdict(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return with_column_once(rows, "score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _score_of_features(described: DataFrame, model: QualityModel) -> Column:
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(model.scores(_matrix(features)))
+
+    ship_library(described.sparkSession)
+    return score("features")
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
@@ -127,19 +150,11 @@ def _estimate_prior(
         return (_logistic(trusted_inputs, weights, 1)[1] + _logistic(mixture_inputs, weights, -1)[1]) / 2
 
     ranker = replace(untrained, weights=_descend(gradient, len(positives)))
-
-    def bins(features: np.ndarray) -> np.ndarray:
-        return (ranker.scores(features) * (_SCORE_BINS - 1)).astype(np.int32)
-
-    @F.arrow_udf("int")
-    def score_bin(features: pa.Array) -> pa.Array:
-        return pa.array(bins(_matrix(features)))
-
-    ship_library(unlabelled.sparkSession)
+    score_bin = F.floor(_score_of_features(unlabelled, ranker) * (_SCORE_BINS - 1))
     mixture_counts = np.zeros(_SCORE_BINS)
-    for number, count in unlabelled.select(score_bin("features").alias("bin")).groupBy("bin").count().collect():
+    for number, count in unlabelled.select(score_bin.alias("bin")).groupBy("bin").count().collect():
         mixture_counts[number] = count
-    trusted_counts = np.bincount(bins(positives[1::2]), minlength=_SCORE_BINS)
+    trusted_counts = np.bincount(np.int32(ranker.scores(positives[1::2]) * (_SCORE_BINS - 1)), minlength=_SCORE_BINS)
 
     mixture_above, trusted_above = (np.cumsum(c[::-1]) / c.sum() for c in (mixture_counts, trusted_counts))
     uncertainty = mixture_counts.sum() ** -0.5 + trusted_counts.sum() ** -0.5

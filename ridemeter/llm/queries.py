@@ -8,7 +8,7 @@ from ridemeter.llm.byte_bpe import encode_and_decode
 from ridemeter.llm.language_id import identify_language
 from ridemeter.llm.line_dedup import remove_repeated_lines
 from ridemeter.llm.packing import cut_pieces, place_pieces
-from ridemeter.llm.quality_classifier import score_quality
+from ridemeter.llm.quality_classifier import describe, score_described
 from ridemeter.llm.quality_rules import apply_quality_rules
 from ridemeter.llm.sharding import assign_shards
 from ridemeter.llm.simhash import near_duplicate_groups
@@ -48,8 +48,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, by a model that never saw the held-out ones."""
-    docs = corpus.read_documents(spark, data_dir)
-    scored = score_quality(docs, corpus.quality_model(docs, corpus.read_table(spark, data_dir, "labels")))
+    described = describe(corpus.read_documents(spark, data_dir))
+    scored = score_described(described, corpus.quality_model(described, corpus.read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", corpus.is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -5,9 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridemeter.llm import corpus
-from ridemeter.llm.quality_classifier import FEATURES, fit_quality_model, score_quality, text_features
+from ridemeter.llm.quality_classifier import (
+    FEATURES,
+    describe,
+    fit_quality_model,
+    score_described,
+    score_quality,
+    text_features,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, kept_own_columns, mixed_corpus, with_clashing_columns
-from tests.support import frame, records, values
+from tests.support import assert_same, frame, records, values
 
 LABELS = "doc_id long, quality int"
 ROWS = mixed_corpus(1_200)
@@ -21,7 +28,7 @@ def labels(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, labels):
-    return corpus.quality_model(documents(spark, ROWS), labels)
+    return corpus.quality_model(describe(documents(spark, ROWS)), labels)
 
 
 def accuracy(spark, model):
@@ -37,7 +44,7 @@ def test_it_finds_the_share_of_good_text_and_rejects_junk_that_nobody_labelled(s
 
 
 def test_a_small_sample_of_each_table_is_enough(spark):
-    described = documents(spark, ROWS).select("doc_id", text_features(F.col("text")).alias("features")).cache()
+    described = describe(documents(spark, ROWS))
     assert accuracy(spark, fit_quality_model(described.where("doc_id % 5 = 1"), described, sample_size=150)) >= 0.95
 
 
@@ -45,10 +52,16 @@ def test_held_out_labels_and_partitioning_do_not_change_the_model(spark, labels,
     docs = documents(spark, ROWS).repartition(7)
     lies = docs.where(corpus.is_held_out()).select("doc_id", F.lit(1).alias("quality"))
     noise = frame(spark, LABELS, [(None, 1), (0, None), (5, 1), (5, 0), (10**9, 1)])
-    again = corpus.quality_model(docs, labels.union(labels).union(lies).union(noise))
+    again = corpus.quality_model(describe(docs), labels.union(labels).union(lies).union(noise))
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_stored_features_get_the_same_scores_as_their_texts(spark, model):
+    docs = documents(spark, [*ODD_TEXTS, *ROWS[10:30]])
+    columns = ("doc_id", "score", "predicted")
+    assert_same(score_described(describe(docs), model).select(*columns), score_quality(docs, model).select(*columns))
+
+
 def test_features_by_hand(spark):
     [(found,)] = values(documents(spark, ["Go go go go go!\n$12."]).select(text_features(F.col("text"))))
     characters = np.array([0, 9, 1, 2, 4, 1, 1, 1, 1]) / 20
@@ -68,6 +81,6 @@ def test_odd_rows_get_a_score_from_their_whole_text(spark, model):
 
 def test_without_trusted_documents_every_text_with_a_word_passes(spark):
     docs = documents(spark, ["some text", None])
-    untaught = corpus.quality_model(docs, frame(spark, LABELS, []))
+    untaught = corpus.quality_model(describe(docs), frame(spark, LABELS, []))
     assert values(score_quality(docs, untaught), "doc_id", "score") == [(0, 1.0), (1, 0.0)]
     assert score_quality(documents(spark, []), untaught).isEmpty()
