@@ -85,16 +85,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_size: int = SAMPLE_SIZE, max_languages: int = MAX_LANGUAGES, max_error: float = 0.01
+    docs: DataFrame,
+    sample_size: int = SAMPLE_SIZE,
+    passage_chars: int = PASSAGE_CHARS,
+    max_languages: int = MAX_LANGUAGES,
+    max_error: float = 0.01,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``.
 
-    Training sees one passage of ``PASSAGE_CHARS`` characters, from anywhere in the text, of at most
-    ``sample_size`` documents, drawn evenly from the ``max_languages`` largest languages. Rows with
-    a null ``lang`` or without a letter are ignored, and copies count once. The rejection threshold
-    is the lowest at which no more than ``max_error`` of the accepted calibration excerpts are wrong.
+    Training sees one passage of ``passage_chars`` characters, from anywhere in the text, of at most
+    ``sample_size`` documents, drawn evenly from all languages. More than ``max_languages`` of those
+    are an error. Rows with a null ``lang`` or without a letter are ignored, and copies count once.
+    The rejection threshold is the lowest at which no more than ``max_error`` of the accepted
+    calibration excerpts are wrong.
     """
-    passages = _sample_passages(docs, sample_size, max_languages)
+    passages = _sample_passages(docs, sample_size, passage_chars, max_languages)
     languages = tuple(sorted(passages))
     training, calibration = [], []
     for number, language in enumerate(languages):
@@ -121,17 +126,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return attach(docs, map_bytes(F.col("text"), judge_all, "struct<lang_pred string, score double, rejected boolean>"))
 
 
-def _sample_passages(docs: DataFrame, sample_size: int, max_languages: int) -> dict[str, list[str]]:
+def _sample_passages(docs: DataFrame, sample_size: int, passage_chars: int, max_languages: int) -> dict[str, list[str]]:
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), "text")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; clean it up or raise max_languages")
     if not sizes:
         return {}
     size_of_language = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
     text = F.make_valid_utf8(whole_text())
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - passage_chars + 1, F.lit(1))).cast("int") + 1
     drawn = labelled.withColumn("draw", uniform_draw("doc_id", "text") * size_of_language)
     chosen = drawn.where(F.col("draw") < sample_size / len(sizes)).drop("doc_id")
-    sample = lowest_draws(chosen.withColumn("text", F.substring(text, start, PASSAGE_CHARS)), sample_size)
+    sample = lowest_draws(chosen.withColumn("text", F.substring(text, start, passage_chars)), sample_size)
     passages = {}
     for language, passage in dict.fromkeys(zip(sample["lang"].to_pylist(), sample["text"].to_pylist(), strict=True)):
         if any(map(str.isalpha, passage)):
@@ -195,7 +202,7 @@ def _calibrate(
 
 def _excerpt(text: str, random: np.random.Generator) -> str:
     """A part of ``text`` with a letter, as often a word or two as a sentence or the whole."""
-    length = int(_SHORTEST_EXCERPT * (PASSAGE_CHARS / _SHORTEST_EXCERPT) ** random.random())
+    length = int(_SHORTEST_EXCERPT * (len(text) / _SHORTEST_EXCERPT) ** random.random())
     start = int(random.random() * max(len(text) - length, 0))
     part = text[start : start + length]
     whole_words = part.partition(" ")[2].rpartition(" ")[0]

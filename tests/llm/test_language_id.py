@@ -74,6 +74,11 @@ def test_odd_rows_get_a_verdict_from_their_whole_text(spark, model):
     assert [row["lang_pred"] for row in judged[-2:]] == ["east", "south"]
 
 
+def test_too_many_languages_are_refused_instead_of_left_out(spark):
+    with pytest.raises(ValueError, match="more than 2 values"):
+        fit_language_model(documents(spark, ROWS), max_languages=2)
+
+
 def test_training_on_one_language_or_none(spark):
     docs = documents(spark, ["some words", "123", None])
     untaught = fit_language_model(docs)
