@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions.logic import let
 from ridemeter.llm.columns import attach, document_key, has_word, spare_name, whole_text
+from ridemeter.sources.scratch import materialize
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -30,23 +31,30 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     if window_lines < 1:
         raise ValueError(f"window_lines must be positive, but is {window_lines}")
     key, firsts = spare_name(docs, "key"), spare_name(docs, "firsts")
-    lines = F.split(whole_text(), "\n")
+    # Against a plain scan, adaptive execution can split the partition of a row that is repeated very often.
+    # Hashing the short lists of positions spares the texts a sort.
+    positions = materialize(first_occurrences(docs, window_lines)).toDF(key, firsts)
+    joined = docs.withColumn(key, document_key()).join(positions.hint("shuffle_hash"), key, "left")
+    kept_windows = F.coalesce(firsts, F.array().cast("array<int>"))
+    cleaned = let(_lines(), lambda bound: _without(bound, _repeated_spans(bound, kept_windows, window_lines)))
+    return attach(joined, cleaned).drop(key, firsts)
 
-    windows = docs.select(document_key().alias("key"), _window_hashes(lines, window_lines).alias("hashes")).select(
-        "key", F.posexplode_outer("hashes").alias("position", "hash")
-    )
-    first_occurrences = (
-        windows.where(F.col("position").isNotNull())
+
+def first_occurrences(docs: DataFrame, window_lines: int) -> DataFrame:
+    """For each document ``key`` that has any, the ``positions`` of the windows that occur there first."""
+    hashed = docs.select(document_key().alias("key"), _window_hashes(_lines(), window_lines).alias("hashes"))
+    return (
+        hashed.select("key", F.posexplode_outer("hashes").alias("position", "hash"))
+        .where(F.col("position").isNotNull())
         .groupBy("hash.forward", "hash.backward")
         .agg(F.min(F.struct("key", "position")).alias("first"))
-        .groupBy(F.col("first.key").alias(key))
-        .agg(F.collect_list("first.position").alias(firsts))
+        .groupBy("first.key")
+        .agg(F.collect_list("first.position").alias("positions"))
     )
-    # Hashing the short lists of positions spares the texts a sort.
-    joined = docs.withColumn(key, document_key()).join(first_occurrences.hint("shuffle_hash"), key, "left")
-    kept_windows = F.coalesce(firsts, F.array().cast("array<int>"))
-    cleaned = let(lines, lambda bound: _without(bound, _repeated_spans(bound, kept_windows, window_lines)))
-    return attach(joined, cleaned).drop(key, firsts)
+
+
+def _lines() -> Column:
+    return F.split(whole_text(), "\n")
 
 
 def _positions(count: Column) -> Column:

@@ -65,9 +65,10 @@ def drop_near_duplicates(
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     _, leaders = _group(docs, shingle_words, max_distance)
     wanted = leaders.where("leads").select(F.col("leader").alias(key))
-    kept = docs.withColumn(key, document_key()).join(wanted.hint("shuffle_hash"), key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    # Each task drops its own repeats of a row before the one shuffle that the window and the join share.
+    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    unique = docs.withColumn(key, document_key()).withColumn(copy, place).where(F.col(copy) == 1)
+    return unique.join(wanted.hint("shuffle_hash"), key).drop(key, copy)
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ridemeter.llm.line_dedup import remove_repeated_lines
+from ridemeter.llm.line_dedup import first_occurrences, remove_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, documents, kept_own_columns, plan_of, with_clashing_columns
 from tests.support import records, values
 
@@ -59,5 +59,6 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_plan_is_native_and_reduces_shared_windows_before_the_shuffle(spark, capsys):
-    plan = plan_of(remove_repeated_lines(documents(spark, ["a"])), capsys)
+    docs = documents(spark, ["a"])
+    plan = plan_of(first_occurrences(docs, 3), capsys) + plan_of(remove_repeated_lines(docs), capsys)
     assert "partial_min" in plan and "Python" not in plan and "Window" not in plan
