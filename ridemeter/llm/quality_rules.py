@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.functions.logic import let
-from ridemeter.llm.columns import attach, has_word, total, whole_text, words
+from ridemeter.llm.columns import has_word, split_at_white_space, total, whole_text
 from ridemeter.operators.ordering import first_rows
 from ridemeter.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ REPEAT_WINDOW = 8
 
 # A character belongs to the first class that matches it, and a last class holds all the others.
 CHARACTER_CLASSES = {
-    "letter": r"[a-z\p{Ll}\p{Lm}\p{Lo}\p{M}]",
+    "letter": r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]",
     "space": r"[\x20\x09-\x0D\p{Z}]",
     "capital": r"[\p{Lu}\p{Lt}]",
     "symbol": rf"[{SYMBOLS}\p{{S}}]",
@@ -104,7 +104,8 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
     """For each language, its most frequent words of letters only."""
-    occurrences = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(words(F.col("text"))).alias("word"))
+    word = F.explode(split_at_white_space(F.col("text"))).alias("word")
+    occurrences = texts.where(F.col("lang").isNotNull()).select("lang", word)
     counted = occurrences.groupBy("lang", "word").agg((-F.count("*")).alias("rarity"))
     # Put in this way, the test runs once for each distinct word instead of being pushed down to each occurrence.
     of_letters = counted.where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("rarity")).isNotNull())
@@ -115,24 +116,38 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
 def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
     # Stored, the word lists have a known size: Spark broadcasts them if it is small, and the texts stay in place.
     joined = texts.join(materialize(_common_words(texts, rules.common_words)), "lang", "left")
-    text = F.col("text")
-
-    def measures(all_words: Column) -> Column:
-        counts = (
-            F.size(all_words),
-            F.length(F.concat_ws("", all_words)),
-            F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
-            let(F.filter(F.split(text, "\n"), has_word), _surplus),
-            _repeated_words(all_words),
+    text, words, hashes, unusual = F.col("text"), F.col("words"), F.col("hashes"), F.col("unusual")
+    # Each step is a projection of its own, so that it is computed once, and by generated code.
+    prepared = (
+        joined.withColumn("parts", split_at_white_space(text))
+        .select(
+            *joined.columns,
+            F.array_remove("parts", "").alias("words"),
+            (F.size("parts") - 1).alias("spaces"),
+            F.length(text).alias("chars"),
+            # Most text is plain letters and spaces, which go in long runs and leave little for the slower classes.
+            F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
         )
-        return F.struct(
-            *(count.cast("long").alias(name) for name, count in zip(MEASURES, counts, strict=True)),
-            _class_counts(text, list(CHARACTER_CLASSES.values())).alias("class_counts"),
-            _word_counts(all_words, F.col("common"), rules.common_words).alias("word_counts"),
-        )
-
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    )
+    word_chars = F.col("chars") - F.col("spaces")
+    counts = (
+        F.size(words),
+        word_chars,
+        F.octet_length(unusual) - F.octet_length(F.regexp_replace(unusual, SYMBOLS, "")),
+        let(F.filter(F.split(text, "\n"), has_word), _surplus),
+        F.when(_may_repeat(hashes), _repeated_words(words)).otherwise(0),
+    )
+    plain_counts = F.array(word_chars - F.length(unusual), "spaces")
+    other_counts = _class_counts(unusual, list(CHARACTER_CLASSES.values()))
+    measured = prepared.select(
+        "doc_id",
+        "lang",
+        *(count.cast("long").alias(name) for name, count in zip(MEASURES, counts, strict=True)),
+        F.zip_with(other_counts, plain_counts, lambda n, more: n + F.coalesce(more, F.lit(0))).alias("class_counts"),
+        _word_counts(hashes, F.col("common"), rules.common_words).alias("word_counts"),
+    )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = attach(joined, let(words(text), measures)).drop("text", "common")
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
 
@@ -158,9 +173,25 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _may_repeat(word_hashes: Column) -> Column:
+    """Whether two windows have the same hash. Most texts have none, and needn't have their words compared."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        def combine(left: Column, right: Column) -> Column:
+            return F.shiftleft(left, width).bitwiseXOR(right)
+
+        return let(hashes, lambda bound: F.zip_with(bound, F.slice(bound, width + 1, F.size(bound)), combine))
+
+    hashes, count = word_hashes, F.size(word_hashes) - REPEAT_WINDOW + 1
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = doubled(hashes, 2**power)
+    return F.when(count > 1, F.size(F.array_distinct(F.slice(hashes, 1, count))) < count)
+
+
 def _repeated_words(all_words: Column) -> Column:
     def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(all_words[start + step] for step in range(REPEAT_WINDOW)))
+        members = (all_words[start + step] for step in range(REPEAT_WINDOW))
+        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -172,17 +203,12 @@ def _repeated_words(all_words: Column) -> Column:
         # Each window adds the words that the one before it left uncovered; ``least`` skips the first one's null.
         return total(F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        located = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        return F.when(_surplus(windows) > 0, let(let(F.sort_array(located), repeated_starts), covered))
-
-    last_start = F.size(all_words) - REPEAT_WINDOW
-    windows = F.transform(F.sequence(F.lit(0), last_start), window_at)
-    return F.coalesce(F.when(last_start > 0, let(windows, count)), F.lit(0))
+    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - REPEAT_WINDOW), window_at)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
 
 
 def _class_counts(text: Column, classes: list[str]) -> Column:
-    """Strip one class after the other, so that only the first scans the whole text."""
+    """Strip one class after the other, so that each scans only what the ones before it left."""
     if not classes:
         return F.array(F.length(text))
     return let(
@@ -191,12 +217,8 @@ def _class_counts(text: Column, classes: list[str]) -> Column:
     )
 
 
-def _word_counts(all_words: Column, common: Column, bins: int) -> Column:
+def _word_counts(word_hashes: Column, common: Column, bins: int) -> Column:
     """The number of uncommon words, and then that of each common one."""
-
-    def counts(hits: Column) -> Column:
-        each = (F.size(hits) - F.size(F.array_remove(hits, place)) for place in range(1, bins + 1))
-        return F.array(F.size(all_words) - F.size(hits), *each)
-
-    places = F.transform(all_words, lambda word: F.array_position(common, word))
-    return let(F.filter(places, lambda place: place > 0), counts)
+    size = F.size(word_hashes)
+    each = F.array(*(size - F.size(F.array_remove(word_hashes, F.xxhash64(F.get(common, n)))) for n in range(bins)))
+    return F.array_prepend(each, (size - total(each)).cast("int"))
