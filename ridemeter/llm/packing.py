@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.llm.columns import attach
 from ridemeter.llm.packing_plan import Pattern, plan_patterns
-from ridemeter.llm.tokenizing import ID_BYTES, Tokenizer, pack_ids
+from ridemeter.llm.tokenizing import ENCODED_AT_ONCE, ID_BYTES, Tokenizer, pack_ids
 from ridemeter.llm.workers import map_bytes
 from ridemeter.operators.ordering import with_preceding
 from ridemeter.sources.scratch import materialize
@@ -46,7 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, window: int =
             for ids in ended
         ]
 
-    encoded = map_bytes(F.col("text"), cut, "struct<doc_tokens long, pieces array<binary>>")
+    encoded = map_bytes(F.col("text"), cut, "struct<doc_tokens long, pieces array<binary>>", ENCODED_AT_ONCE)
     pieces = attach(docs.select("doc_id", "text"), encoded).select(
         "doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids")
     )

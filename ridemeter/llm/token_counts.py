@@ -8,7 +8,7 @@ document that moves to another source or language is a delete and an insert.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.llm.tokenizing import ID_BYTES, Tokenizer
+from ridemeter.llm.tokenizing import ENCODED_AT_ONCE, ID_BYTES, Tokenizer
 from ridemeter.llm.workers import map_bytes
 from ridemeter.sources.files import Location, OwnFolder
 
@@ -26,9 +26,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def counts(texts: list[bytes]) -> list[int]:
         return [len(ids) // ID_BYTES for ids in tokenizer.encode_all(texts)]
 
-    return docs.withColumns(
-        {"tokenizer_version": F.lit(tokenizer.version), "n_tokens": map_bytes(F.col("text"), counts, "long")}
-    )
+    n_tokens = map_bytes(F.col("text"), counts, "long", ENCODED_AT_ONCE)
+    return docs.withColumns({"tokenizer_version": F.lit(tokenizer.version), "n_tokens": n_tokens})
 
 
 def inserts(counted: DataFrame) -> DataFrame:

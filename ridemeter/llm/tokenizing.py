@@ -6,20 +6,39 @@ can measure, cut and hash it without unpacking, and ``numpy.frombuffer(ids, "<u4
 
 import hashlib
 import os
+import string
 import struct
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+
+from ridemeter.llm.workers import as_bytes
+
 ID_BYTES = 4
+# Tokenizers take this much text at a time: the more, the more often its pieces recur.
+ENCODED_AT_ONCE = 4 << 20
 
 # A worker remembers the ids of this many pieces of text, each no longer than this.
 CACHED_PIECES = 600_000
 LONGEST_CACHED_PIECE = 48
 
 
+def _byte_set(members: bytes) -> bytes:
+    return bytes(byte in members for byte in range(256))
+
+
+_LETTERS = _byte_set(string.ascii_letters.encode())
+_BREAKS = _byte_set(b"\t\r\n")
+_WORD_ENDINGS = _byte_set(b".,;:!? \t\r\n")
+# The bytes with which a white-space or control character can begin in UTF-8.
+_MAYBE_BLANK = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+
+
 @dataclass(frozen=True)
 class Tokenizer(ABC):
     """A vocabulary file's content. It travels with the job, so executors don't need the file."""
@@ -43,13 +62,67 @@ class Tokenizer(ABC):
         """The packed ids of each UTF-8 text."""
 
 
+class PieceCache:
+    """Encodes texts piece by piece, calling ``encode_new`` only for the pieces that it hasn't met lately.
+
+    Texts are cut before the space in front of a word, on both sides of a line break in front of
+    one, and where white space or punctuation follows an ASCII letter. Cutting, finding the distinct
+    pieces and putting their ids together all run on whole arrays, so Python never sees every word.
+    """
+
+    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]]):
+        self._encode_new = encode_new
+        self._known: dict[bytes, bytes] = {}
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        content, borders = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = _cuts(content, borders)
+        pieces = _sliced(pa.py_buffer(content), cuts).dictionary_encode()
+        ids = pa.array(self._look_up(as_bytes(pieces.dictionary)), pa.large_binary())
+        return joined(ids.take(pieces.indices), np.searchsorted(cuts, borders))
+
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, pieces))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(missing, self._encode_new([pieces[place] for place in missing]), strict=True):
+            found[place] = ids
+            if len(pieces[place]) <= LONGEST_CACHED_PIECE:
+                self._known[pieces[place]] = ids
+        trim_cache(self._known)
+        return found
+
+
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Token ids as packed ids."""
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def joined(parts: pa.LargeBinaryArray, borders: np.ndarray) -> list[bytes]:
+    """The concatenation of the ``parts`` between each two neighbouring ``borders``."""
+    _, offsets, content = parts.buffers()
+    return as_bytes(_sliced(content, np.frombuffer(offsets, np.int64)[parts.offset + borders]))
+
+
 def trim_cache(known: dict) -> None:
     """Forget the newer half of a full cache. Frequent pieces turn up early, so the older half is worth more."""
     if len(known) >= CACHED_PIECES:
         for _ in range(len(known) - CACHED_PIECES // 2):
             known.popitem()
+
+
+def _cuts(content: bytes, borders: np.ndarray) -> np.ndarray:
+    """Where pieces begin and end in texts that lie in ``content`` between ``borders``."""
+    is_letter, is_break, ends_word, maybe_blank = (
+        np.frombuffer(content.translate(members), bool) for members in (_LETTERS, _BREAKS, _WORD_ENDINGS, _MAYBE_BLANK)
+    )
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = (is_break | (np.frombuffer(content, np.uint8) == ord(" ")))[:-1] & ~maybe_blank[1:]
+    # The word after a text's last byte belongs to the next text.
+    is_cut[borders - 1] = False
+    is_cut[1:-1] |= (is_cut[:-2] & is_break[:-1]) | (is_letter[:-1] & ends_word[1:])
+    is_cut[borders] = True
+    return np.flatnonzero(is_cut)
+
+
+def _sliced(content: pa.Buffer, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), content])

@@ -43,8 +43,10 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
-def map_bytes(values: Column, work: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
-    """Apply ``work`` to a text or binary column, about a megabyte of whole values at a time. Null is empty.
+def map_bytes(
+    values: Column, work: Callable[[list[bytes]], Sequence], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """Apply ``work`` to a text or binary column, about ``slice_bytes`` of whole values at a time. Null is empty.
 
     Spark sizes Arrow batches by rows, so cutting them by bytes keeps long texts from piling up as Python objects.
     """
@@ -54,13 +56,18 @@ def map_bytes(values: Column, work: Callable[[list[bytes]], Sequence], result_ty
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            slice_of_row = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // SLICE_BYTES
+            slice_of_row = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // slice_bytes
             for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_of_row)) + 1, len(batch)]):
-                yield pa.array(work(batch[start:end].to_pylist()), arrow_type)
+                yield pa.array(work(as_bytes(batch[start:end])), arrow_type)
 
     return in_slices(F.coalesce(values.cast("binary"), F.lit(b"")))
 
 
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """A binary array as a list, many times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_text(utf8: bytes) -> str:
     """Decode UTF-8. Spark doesn't validate its strings, so broken sequences become U+FFFD."""
     return utf8.decode(errors="replace")

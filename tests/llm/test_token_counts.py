@@ -22,9 +22,10 @@ COUNTED = "source string, lang string, tokenizer_version string, n_tokens long"
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.text() | st.text("aΣ 's\ń \x1c1<|>"))
-def test_encoding_word_by_word_gives_the_librarys_ids(text):
-    assert unpacked(TOKENIZER.encode_all([text.encode()])[0]) == LIBRARY.encode(text, add_special_tokens=False).ids
+@given(st.lists(st.text() | st.text("aΣ 's\n\u0301\xa0\x1c1<|>") | st.text("abİ .,!"), max_size=4))
+def test_encoding_word_by_word_gives_the_librarys_ids(texts):
+    encoded = TOKENIZER.encode_all([text.encode() for text in texts])
+    assert list(map(unpacked, encoded)) == [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_a_vocabulary_that_encodes_white_space_is_refused():
