@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from ridemeter.functions.times import MINUTE, add_seconds, floor_time
 from ridemeter.monitoring import catalog
 from ridemeter.monitoring.api_health import QUANTILES
-from ridemeter.monitoring.series import LOOKBACK_SECONDS, Selector, label
+from ridemeter.monitoring.series import LOOKBACK_SECONDS, TARGET, Selector, label
 from ridemeter.monitoring.signals import Signal, evaluate, gauge, minute_increase, quantile, rate
 
 # Points are refreshed per cluster in ranges of this length, which must not be below the look-back.
 RANGE_SECONDS = 15 * MINUTE
 RANGE_KEY = ("cluster_name", "range_start")
+POINT_KEY = ("tick", *RANGE_KEY, "dashboard", "panel", "line", "legend")
+POINT_SCHEMA = (
+    "dashboard string, panel string, line string, legend string, "
+    "cluster_name string, tick timestamp, value double, range_start timestamp"
+)
 
 
 class Chart(NamedTuple):
@@ -36,7 +41,7 @@ _HANDLER = ("instance", "handler")
 CHARTS = (
     Chart("overview", "event_throughput", rate(catalog.TRIP_MESSAGES_IN)),
     Chart("overview", "api_p95", quantile(catalog.API_DURATIONS, "p95"), _HANDLER),
-    Chart("overview", "pipeline_status", gauge(catalog.PIPELINE_UP), ("instance",)),
+    Chart("overview", "pipeline_status", gauge(catalog.PIPELINE_UP), ("job", "instance")),
     Chart("overview", "events_processed", minute_increase(catalog.TRIP_MESSAGES_IN)),
     Chart("broker", "consumer_lag", gauge(catalog.SOURCE_LAG), ("task_name",)),
     Chart("broker", "messages_in", rate(catalog.TRIP_MESSAGES_IN), ("topic",)),
@@ -99,5 +104,5 @@ def _with_ranges_reached(samples: DataFrame) -> DataFrame:
 
 
 def _legend(names: Sequence[str]) -> Column:
-    parts = [F.concat(F.lit(f"{name}="), F.col(name) if name == "instance" else label(name)) for name in names]
+    parts = [F.concat(F.lit(f"{name}="), F.col(name) if name in TARGET else label(name)) for name in names]
     return F.concat_ws(",", *parts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions.logic import any_of
 from ridemeter.monitoring.api_health import error_ratio, latency_quantiles
-from ridemeter.monitoring.series import Selector, counter_rates, gauge_values
+from ridemeter.monitoring.series import TARGET, Selector, counter_rates, gauge_values
 
 # These sources keep series apart, so signals with different selectors can share a run of them.
 _PER_SERIES = (gauge_values, counter_rates)
@@ -51,7 +51,7 @@ def error_share(selector: Selector) -> Signal:
 
 
 def evaluate(samples: DataFrame, signals: Sequence[Signal]) -> DataFrame:
-    """All points of all signals: ``signal_no``, ``cluster_name``, ``instance``, ``labels``, ``tick``, ``value``.
+    """All points of all signals: ``signal_no``, the target's columns, ``labels``, ``tick`` and ``value``.
 
     Signals share work where they can: all gauges take one pass, and so do all rates.
     """
@@ -70,14 +70,14 @@ def _run(samples: DataFrame, source: Callable[[DataFrame], DataFrame], members:
         source(samples.where(any_of(matches.values())))
         .withColumn("signal_no", F.explode(F.array(*numbers)))
         .where("signal_no is not null")
-        .select("signal_no", "cluster_name", "instance", "labels", "tick", value.alias("value"))
+        .select("signal_no", *TARGET, "labels", "tick", value.alias("value"))
         .where("value is not null")
     )
 
 
 def _quantile_series(buckets: DataFrame) -> DataFrame:
-    return latency_quantiles(buckets).withColumn("labels", F.create_map(F.lit("handler"), "handler"))
+    return latency_quantiles(buckets).withColumns({"job": F.lit(""), "labels": F.expr("map('handler', handler)")})
 
 
 def _error_series(requests: DataFrame) -> DataFrame:
-    return error_ratio(requests).withColumn("labels", F.create_map().cast("map<string, string>"))
+    return error_ratio(requests).withColumns({"job": F.lit(""), "labels": F.create_map().cast("map<string, string>")})
