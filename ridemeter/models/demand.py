@@ -1,23 +1,32 @@
 """Hourly trip volume per region, forecast a day ahead.
 
-A region's typical count for an hour of the day is its mean over recent days, after surges have
-been cut back to near the median. Small counts are mostly noise, so they lean on the daily rhythm
-of all regions together; large counts stand on their own.
+A region's typical count for an hour of the day is a weighted mean over all earlier days, with
+surges and outages cut back to near the usual count. Where that differs from the daily rhythm of
+the whole network by no more than the region's own noise, the rhythm is the better guess; so each
+region learns how far to follow it. The model is then rehearsed on the last training day, and a
+region for which repeating the day before did better gets that simple forecast instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemeter.functions.numbers import clamp
 from ridemeter.functions.times import HOUR, interval_index
 from ridemeter.metrics.windows import keyed_trips
+from ridemeter.operators.evaluation import overall
+from ridemeter.operators.padding import with_missing_steps
+from ridemeter.sources.scratch import materialize
 
 HORIZON_HOURS = 24
-HISTORY_DAYS = 14
+FADING_DAYS = 14
 
-# A count is cut back to this many Poisson deviations above the median of its hour.
+_KEY = ["region_id", "hour"]
+# A count is cut back to this many Poisson deviations from the usual one.
 _SURGE_SIGMAS = 3.0
-# At this many trips an hour, a region's own history and the common rhythm weigh the same.
-_SELF_RELIANT_TRIPS = 1_000.0
+# Just below the median, so that of two days the one with a surge is the odd one.
+_USUAL_QUANTILE = 0.4
 
 
 def hourly_counts(trips: DataFrame) -> DataFrame:
@@ -26,47 +35,89 @@ def hourly_counts(trips: DataFrame) -> DataFrame:
     return hours.agg(F.count("*").alias("trips"))
 
 
-def forecast_day(counts: DataFrame, first_hour: int) -> DataFrame:
-    """``forecast_trips`` for the 24 hours from ``first_hour``, using only the hours before it."""
+def forecast_day(counts: DataFrame, first_hour: int, fading_days: float = FADING_DAYS) -> DataFrame:
+    """``forecast_trips`` for the 24 hours from ``first_hour``, learned from all hours before it.
+
+    A day weighs as many hours as the feed covers of it, and a quarter of that at the age of
+    ``fading_days``; no day ever weighs nothing. A day or more without any trip is a pause of the
+    feed, and doesn't count as a lack of demand.
+    """
     history = counts.where(F.col("hour") < first_hour)
-    day = F.floor((first_hour - 1 - F.col("hour")) / HORIZON_HOURS)
-    recent = history.withColumn("day", day).where(F.col("day") < HISTORY_DAYS)
-    # Days that the feed barely covers would drag every median down.
-    covered = dict(recent.groupBy("day").agg(F.count_distinct("hour")).collect())
-    days = [number for number, hours in covered.items() if 2 * hours > max(covered.values())] or [0]
-
-    same_hours = (
-        recent.groupBy("region_id", (first_hour + F.pmod(F.col("hour") - first_hour, HORIZON_HOURS)).alias("hour"))
-        .agg(F.array(*[F.sum(F.when(F.col("day") == n, F.col("trips")).otherwise(0)) for n in days]).alias("seen"))
-        .withColumn("median", F.get(F.sort_array("seen"), (len(days) - 1) // 2))
-        .withColumn("ceiling", F.col("median") + F.ceil(_SURGE_SIGMAS * F.sqrt(F.col("median") + 1)))
-        .withColumn("own", F.expr("aggregate(seen, 0L, (total, trips) -> total + least(trips, ceiling))"))
-    )
-    hours = F.sequence(F.lit(first_hour).cast("long"), F.lit(first_hour + HORIZON_HOURS - 1))
-    grid = history.select("region_id").distinct().withColumn("hour", F.explode(hours))
+    newest = history.agg(F.max("hour")).first()[0]
+    rehearsal_hour = (first_hour if newest is None else newest + 1) - HORIZON_HOURS
+    # There are at most 101 region keys.
+    regions = overall(history, F.collect_set("region_id"))
+    known = materialize(with_missing_steps(history, "hour", "region_id", regions, HORIZON_HOURS - 1).fillna(0))
 
-    by_region = Window.partitionBy("region_id")
-    share = F.try_divide(F.sum("own").over(by_region), F.sum("network").over(by_region))
-    own, common = F.col("own") / len(days), F.col("common")
-    expected = common + (own - common) * common / (common + _SELF_RELIANT_TRIPS)
-    return (
-        grid.join(same_hours, ["region_id", "hour"], "left")
-        .fillna(0, ["own"])
-        .withColumn("network", F.sum("own").over(Window.partitionBy("hour")))
-        .withColumn("common", F.coalesce(share, F.lit(0.0)) * F.col("network") / len(days))
-        # Absolute error is least at the median, which for Poisson counts is about this.
-        .select("region_id", "hour", F.floor(expected + 1 / 3).cast("double").alias("forecast_trips"))
+    def rehearsed_error(guess: str) -> Column:
+        error = F.when(F.col("naive").isNotNull(), F.abs(F.col(guess) - F.col("trips")))
+        return F.sum(error).over(Window.partitionBy("region_id"))
+
+    day_before = known.select("region_id", (F.col("hour") + HORIZON_HOURS).alias("hour"), F.col("trips").alias("naive"))
+    proven = F.when(rehearsed_error("expected") <= rehearsed_error("naive"), F.col("expected"))
+    chosen = (
+        _expected_counts(_typical_counts(known, (rehearsal_hour, first_hour), fading_days))
+        .join(known, _KEY, "left")
+        .join(day_before, _KEY, "left")
+        .select(*_KEY, F.coalesce(proven, "naive", "expected").cast("double").alias("forecast_trips"))
     )
+    hours = F.sequence(F.lit(first_hour).cast("long"), F.lit(first_hour + HORIZON_HOURS - 1))
+    wanted = history.select("region_id").distinct().withColumn("hour", F.explode(hours))
+    return wanted.join(chosen, _KEY, "left").fillna(0)
 
 
 def beside_actuals(forecast: DataFrame, counts: DataFrame) -> DataFrame:
     """Put a forecast next to what happened, and to the naive guess that yesterday repeats."""
-    keys = ["region_id", "hour"]
     yesterday = counts.withColumn("hour", F.col("hour") + HORIZON_HOURS)
     return (
-        forecast.join(counts.withColumnRenamed("trips", "actual_trips"), keys, "left")
-        .join(yesterday.withColumnRenamed("trips", "naive_trips"), keys, "left")
+        forecast.join(counts.withColumnRenamed("trips", "actual_trips"), _KEY, "left")
+        .join(yesterday.withColumnRenamed("trips", "naive_trips"), _KEY, "left")
         .fillna(0, ["actual_trips", "naive_trips"])
         .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * HOUR))
         .select("region_id", "hour_start", "actual_trips", "naive_trips", "forecast_trips")
     )
+
+
+def _typical_counts(known: DataFrame, cuts: Collection[int], fading_days: float) -> DataFrame:
+    """For the day after each ``cut``: each region's ``own`` count by ``hour``, and that estimate's ``noise``."""
+    hour, cut, weight = F.col("hour"), F.col("cut"), F.col("weight")
+    hours_covered = F.count("*").over(Window.partitionBy("region_id", "cut", "age"))
+    usual = F.percentile("trips", _USUAL_QUANTILE, F.ceil(weight * 1e6)).over(Window.partitionBy(*_KEY))
+    margin = F.ceil(_SURGE_SIGMAS * F.sqrt(F.col("usual") + 1))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    own = mean(F.col("trips"))
+    effective_days = F.sum(weight) / mean(weight)
+    scatter = F.try_divide(F.abs(mean(F.pow("trips", 2)) - F.pow(own, 2)), effective_days - 1)
+    return (
+        known.repartition("region_id")
+        .withColumn("cut", F.explode(F.lit(list(cuts))))
+        .where(hour < cut)
+        .withColumn("age", F.floor((cut - 1 - hour) / HORIZON_HOURS))
+        .withColumn("weight", hours_covered / F.pow(1 + F.col("age") / fading_days, 2))
+        .withColumn("hour", cut + F.pmod(hour - cut, HORIZON_HOURS))
+        .withColumn("usual", usual)
+        .withColumn("trips", clamp(F.col("trips"), F.col("usual") - margin, F.col("usual") + margin))
+        .groupBy("cut", *_KEY)
+        # A single day shows no scatter, so its noise is taken to be that of a Poisson count.
+        .agg(own.alias("own"), F.when(F.count("*") > 1, scatter).otherwise(own).alias("noise"))
+    )
+
+
+def _expected_counts(typical: DataFrame) -> DataFrame:
+    """Move each region from the network's rhythm toward its own by the share of the difference that isn't noise."""
+    own, common = F.col("own"), F.col("common")
+
+    def over_day(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy("region_id", "cut"))
+
+    noise_share = F.try_divide(over_day("noise"), over_day(F.pow(own - common, 2)))
+    mean = common + (own - common) * F.greatest(1 - noise_share, F.lit(0.0))
+    return (
+        typical.withColumn("network", F.sum(own).over(Window.partitionBy("hour")))
+        .withColumn("common", F.col("network") * F.coalesce(F.try_divide(over_day(own), over_day("network")), F.lit(0)))
+        # Absolute error is least at the median, which for Poisson counts is about this.
+        .select(*_KEY, F.floor(mean + 1 / 3).alias("expected"))
+    )

@@ -10,16 +10,14 @@ from ridemeter.operators.joins import join_lookup
 from ridemeter.operators.ordering import with_trailing_sums
 from ridemeter.sources.scratch import materialize
 
-CROWDED_MINUTE = 250_000
-
 _TOTALS = ("trips", "fare", "distance", "duration")
 
 
-def recent_activity(trips: DataFrame, minutes: int = 15, crowded_minute: int = CROWDED_MINUTE) -> DataFrame:
+def recent_activity(trips: DataFrame, minutes: int = 15) -> DataFrame:
     """For each valid trip, its region's trips, mean fare and speed in the ``minutes`` before it arrived.
 
-    The work is split by region and minute. If any such piece has more than ``crowded_minute``
-    trips, those of the same instant are summed first and look up their shared answer afterwards.
+    The work is split by region and minute. Trips of the same instant, however many, are summed
+    first and look up their shared answer afterwards.
     """
     arrivals = valid_trips(trips).select(
         *LOG_POSITION,
@@ -30,13 +28,10 @@ def recent_activity(trips: DataFrame, minutes: int = 15, crowded_minute: int = C
         *_TOTALS[1:],
     )
     sums = [F.sum(name).alias(name) for name in _TOTALS]
-    per_minute = materialize(arrivals.groupBy("region_id", "minute").agg(*sums))
-    if per_minute.where(F.col("trips") > crowded_minute).isEmpty():
-        recent = _look_back(arrivals, per_minute, minutes)
-    else:
-        instant = ["region_id", "minute", "micros"]
-        answers = _look_back(arrivals.groupBy(*instant).agg(*sums, F.count("*").alias("sharing")), per_minute, minutes)
-        recent = join_lookup(arrivals.drop(*_TOTALS), answers, instant, "sharing", LOG_POSITION)
+    instant = ["region_id", "minute", "micros"]
+    instants = materialize(arrivals.groupBy(*instant).agg(*sums, F.count("*").alias("sharing")))
+    answers = materialize(_look_back(instants, instants.groupBy("region_id", "minute").agg(*sums), minutes))
+    recent = join_lookup(arrivals.drop(*_TOTALS), answers, instant, "sharing", LOG_POSITION)
 
     def if_any(value: Column) -> Column:
         return F.when(F.col("trips") > 0, F.greatest(value, F.lit(0.0)))

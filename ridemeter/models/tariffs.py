@@ -1,6 +1,12 @@
-"""Regional tariffs: fare as a linear function of distance and time."""
+"""Regional tariffs: fare as a linear function of distance and time.
 
-from pyspark.sql import DataFrame
+A least-squares fit needs only the sums of its inputs and of their products. Sums add up, so one
+pass over the trips gives the tariff of any range of days.
+"""
+
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemeter.functions.times import MINUTE, utc_date
@@ -10,57 +16,76 @@ LEAST_TRIPS = 30
 # Above this squared correlation, the effects of distance and time can't be told apart.
 MAX_COLLINEARITY = 0.9999
 
+_INPUTS = ("km", "minutes")
+_VARIABLES = (*_INPUTS, "fare")
+_PAIRS = list(combinations_with_replacement(_VARIABLES, 2))
+# Each moment's value for one trip, and how those of several trips combine.
+_MOMENTS = {
+    "trips": ("1L", F.sum),
+    **{name: (name, F.sum) for name in _VARIABLES},
+    **{f"{first}_{second}": (f"{first} * {second}", F.sum) for first, second in _PAIRS},
+    **{f"least_{name}": (name, F.min) for name in _INPUTS},
+    **{f"most_{name}": (name, F.max) for name in _INPUTS},
+}
+
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
-    """Each region's least-squares tariff. One pass gives the moments, and those give the solution."""
-    moments = (
-        valid_trips(trips)
-        .select("region_id", "fare", F.col("distance").alias("km"), (F.col("duration") / MINUTE).alias("minutes"))
-        .groupBy("region_id")
-        .agg(
-            F.count("*").alias("trip_count"),
-            ((F.min("km") < F.max("km")) & (F.min("minutes") < F.max("minutes"))).alias("varied"),
-            *[F.avg(name).alias(f"mean_{name}") for name in ("fare", "km", "minutes")],
-            *[F.var_pop(name).alias(f"var_{name}") for name in ("fare", "km", "minutes")],
-            F.covar_pop("km", "minutes").alias("km_minutes"),
-            F.covar_pop("km", "fare").alias("km_fare"),
-            F.covar_pop("minutes", "fare").alias("minutes_fare"),
-        )
-    )
-    return (
-        moments.where(F.col("varied") & (F.col("trip_count") >= LEAST_TRIPS))
-        .where(F.pow("km_minutes", 2) < MAX_COLLINEARITY * F.col("var_km") * F.col("var_minutes"))
-        .withColumn("determinant", F.expr("var_km * var_minutes - km_minutes * km_minutes"))
-        .withColumn("per_km", F.expr("(km_fare * var_minutes - minutes_fare * km_minutes) / determinant"))
-        .withColumn("per_minute", F.expr("(minutes_fare * var_km - km_fare * km_minutes) / determinant"))
-        .selectExpr(
-            "region_id",
-            "trip_count",
-            "mean_fare - per_km * mean_km - per_minute * mean_minutes as base_fare",
-            "per_km",
-            "per_minute",
-            "sqrt(greatest(var_fare - per_km * km_fare - per_minute * minutes_fare, 0)) as rmse",
-        )
+    """The least-squares tariff of each region that has enough trips, and varied ones."""
+    return _solve(_moments(trips)).selectExpr(
+        "region_id", "trips as trip_count", "base_fare", "per_km", "per_minute", "rmse"
     )
 
 
 def with_expected_fare(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add the ``expected_fare`` under the region's tariff; null without one. There are at most 100 tariffs."""
-    metered = F.col("per_km") * F.col("distance") + F.col("per_minute") * F.col("duration") / MINUTE
-    expected = (F.col("base_fare") + metered).alias("expected_fare")
+    expected = _price(F.lit(1), F.col("distance"), F.col("duration") / MINUTE).alias("expected_fare")
     return trips.join(F.broadcast(tariffs), "region_id", "left").select(*trips.columns, expected)
 
 
-def drift_by_day(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Per region with a tariff and UTC date: what valid trips were charged, against what it expects."""
+def drift_by_day(trips: DataFrame) -> DataFrame:
+    """Per region and UTC date: what valid trips were charged, against the tariff fitted on all earlier days.
+
+    No day affects its own ``charge_ratio`` or an earlier one, so a rise of 30% reads 1.3 on its
+    first day. Days whose past is too short for a tariff give no row.
+    """
+    earlier = Window.partitionBy("region_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = _moments(trips, utc_date("event_time").alias("event_date")).select(
+        "region_id",
+        "event_date",
+        F.struct("trips", *_VARIABLES).alias("day"),
+        *[combine(name).over(earlier).alias(name) for name, (_, combine) in _MOMENTS.items()],
+    )
+    expected = _price(F.col("day.trips"), F.col("day.km"), F.col("day.minutes"))
+    return _solve(days).select(
+        "region_id",
+        "event_date",
+        F.col("day.trips").alias("trip_count"),
+        F.col("day.fare").alias("revenue"),
+        expected.alias("expected_revenue"),
+        F.try_divide("day.fare", expected).alias("charge_ratio"),
+    )
+
+
+def _moments(trips: DataFrame, *further_keys: Column) -> DataFrame:
+    measured = valid_trips(trips).withColumns({"km": F.col("distance"), "minutes": F.col("duration") / MINUTE})
+    moments = [combine(F.expr(value)).alias(name) for name, (value, combine) in _MOMENTS.items()]
+    return measured.groupBy("region_id", *further_keys).agg(*moments)
+
+
+def _solve(moments: DataFrame) -> DataFrame:
+    """Add the tariff and its ``rmse`` to the rows whose moments determine one."""
+    covariances = {f"{a}_{b}": F.expr(f"({a}_{b} - {a} * {b} / trips) / trips") for a, b in _PAIRS}
     return (
-        with_expected_fare(valid_trips(trips), tariffs)
-        .where("expected_fare is not null")
-        .groupBy("region_id", utc_date("event_time").alias("event_date"))
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.sum("fare").alias("revenue"),
-            F.sum("expected_fare").alias("expected_revenue"),
-        )
-        .withColumn("charge_ratio", F.try_divide("revenue", "expected_revenue"))
+        moments.where(f"trips >= {LEAST_TRIPS} and least_km < most_km and least_minutes < most_minutes")
+        .withColumns(covariances)
+        .where(F.pow("km_minutes", 2) < MAX_COLLINEARITY * F.col("km_km") * F.col("minutes_minutes"))
+        .withColumn("determinant", F.expr("km_km * minutes_minutes - km_minutes * km_minutes"))
+        .withColumn("per_km", F.expr("(km_fare * minutes_minutes - minutes_fare * km_minutes) / determinant"))
+        .withColumn("per_minute", F.expr("(minutes_fare * km_km - km_fare * km_minutes) / determinant"))
+        .withColumn("base_fare", F.expr("(fare - per_km * km - per_minute * minutes) / trips"))
+        .withColumn("rmse", F.expr("sqrt(greatest(fare_fare - per_km * km_fare - per_minute * minutes_fare, 0))"))
     )
+
+
+def _price(trips: Column, km: Column, minutes: Column) -> Column:
+    return F.col("base_fare") * trips + F.col("per_km") * km + F.col("per_minute") * minutes

@@ -1,10 +1,12 @@
-"""Joining rows to a summary of their own key."""
+"""Joins that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemeter.sources.scratch import materialize
+
 ROWS_PER_SHARE = 50_000
 
 # Only the largest keys are salted, which bounds the broadcast. Any other key is joined unsalted,
@@ -26,11 +28,27 @@ def join_lookup(
     over many tasks, and the others are not multiplied. Spark still broadcasts a small lookup.
     """
     shares = F.greatest(F.ceil(F.col(size) / rows_per_share), F.lit(1))
-    hot_keys = lookup.select(*keys, shares.alias("_shares")).where("_shares > 1")
-    salted = (
-        rows.join(F.broadcast(hot_keys.orderBy(F.desc("_shares")).limit(_MAX_SALTED_KEYS)), list(keys), "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.coalesce("_shares", F.lit(1))))
-        .drop("_shares")
-    )
+    hot_keys = F.broadcast(_largest(lookup.select(*keys, shares.alias("_shares"))))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return _salted(rows, hot_keys, keys, row_id).join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def join_spread(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id: Sequence[str], rows_per_share: int = ROWS_PER_SHARE
+) -> DataFrame:
+    """Like :func:`join_lookup` for ``others`` with several rows per key and no sizes. ``rows`` is read twice."""
+    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+    # Stored, so that both sides see the same keys.
+    hot_keys = F.broadcast(materialize(_largest(shares)))
+    salts = F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1)
+    copies = others.join(hot_keys, list(keys), "left").withColumn("_salt", F.explode(salts)).drop("_shares")
+    return _salted(rows, hot_keys, keys, row_id).join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def _largest(shares: DataFrame) -> DataFrame:
+    return shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_MAX_SALTED_KEYS)
+
+
+def _salted(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*row_id), F.coalesce("_shares", F.lit(1)))
+    return rows.join(hot_keys, list(keys), "left").withColumn("_salt", salt).drop("_shares")

@@ -86,8 +86,8 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tariff_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily revenue against what its saved tariff expects, to show days of changed pricing."""
-    return tariffs.drift_by_day(load(spark, data_dir, "trip_events"), fare_model(spark, data_dir))
+    """Each region's daily revenue against the tariff of its earlier days, to show days of changed pricing."""
+    return tariffs.drift_by_day(load(spark, data_dir, "trip_events"))
 
 
 def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

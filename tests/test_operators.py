@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ridemeter.operators import ordering
 from ridemeter.operators.grid import connected_cells
-from ridemeter.operators.joins import join_lookup
+from ridemeter.operators.joins import join_lookup, join_spread
+from ridemeter.operators.padding import with_missing_steps
 from ridemeter.operators.percentiles import exact_percentiles
 from tests.support import assert_same, flood_fill, frame, values
 
@@ -62,6 +63,17 @@ def test_a_salted_lookup_equals_the_plain_join(sequence):
     assert_same(salted, sequence.join(sizes, "key"))
 
 
+def test_a_spread_join_equals_the_plain_join(sequence):
+    others = sequence.where("position % 50 = 0").select("key", F.col("position").alias("other"))
+    assert_same(join_spread(sequence, others, ["key"], ["position"], rows_per_share=120), sequence.join(others, "key"))
+
+
+def test_only_short_gaps_are_padded(spark):
+    rows = frame(spark, "key int, step bigint, value int", [(1, 46, 7), (9, 49, 8), (1, 53, 9)])
+    padded = with_missing_steps(rows, "step", "key", F.lit([1]), longest_gap=2)
+    assert values(padded) == [(1, 46, 7), (1, 47, None), (1, 48, None), (1, 49, None), (1, 53, 9), (9, 49, 8)]
+
+
 def test_exact_percentiles_take_the_nearest_rank(spark):
     rng = random.Random(2)
     groups = {
