@@ -36,15 +36,19 @@ REGIONS = (
     RegionProfile(0.20, 1200, 5400, 14.0, 1.9),
 )
 FARE_PER_MINUTE = 0.25
-SPEED_KMH = (15.0, 30.0)
+# Speeds and fares scatter log-normally by these factors.
+USUAL_SPEED_KMH = 24.0
+SPEED_SCATTER = 1.22
+FARE_SCATTER = 1.04
 DISTANCE_LIMITS = (0.5, 50.0)
 FARE_LIMITS = (5.0, 100.0)
 
 SERVICE_START = datetime(2025, 8, 17, 6, tzinfo=UTC)
 SERVICE_MINUTES = 18 * 60
-# How many minutes a trip strays from even spacing: little in the rush hours, more otherwise.
-RUSH_HOUR_JITTER = {7: 30, 8: 30, 9: 30, 12: 20, 13: 20, 17: 30, 18: 30, 19: 30}
-USUAL_JITTER = 60
+# Evenly spaced trips are drawn toward two daily peaks and then scattered, by under an hour in all.
+PEAK_MINUTES = (150, 690)
+PEAK_PULL_MINUTES = 42
+SCATTER_MINUTES = 12
 
 _TRIPS_PER_TASK = 2_000_000
 
@@ -58,6 +62,10 @@ def generate_trips(spark: SparkSession, count: int, seed: int, partitions: int |
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}/{purpose}"), "id"), 12)
         return low + (high - low) * (bits + 0.5) / 2.0**52
 
+    def normal(purpose: str) -> Column:
+        # Box-Muller transform.
+        return F.sqrt(-2 * F.log(uniform(f"{purpose} radius"))) * F.cos(uniform(f"{purpose} angle", 0.0, math.tau))
+
     def of_region(attribute: str) -> Column:
         return F.get(F.lit([getattr(region, attribute) for region in REGIONS]), F.col("region_id").cast("int") - 1)
 
@@ -65,18 +73,17 @@ def generate_trips(spark: SparkSession, count: int, seed: int, partitions: int |
     region_id = sum(((F.col("draw") >= threshold).cast("long") for threshold in thresholds), F.lit(1))
 
     planned = F.col("id") * SERVICE_MINUTES / max(count, 1)
-    jitter_by_hour = F.lit([RUSH_HOUR_JITTER.get(hour, USUAL_JITTER) for hour in range(SERVICE_START.hour, 24)])
-    jitter = F.get(jitter_by_hour, (planned / 60).cast("int")) * uniform("time", -1.0, 1.0)
-    micros = (clamp(planned + jitter, 0, SERVICE_MINUTES - 1) * MINUTE * MICROS_PER_SECOND).cast("long")
+    morning, evening = PEAK_MINUTES
+    pull = -PEAK_PULL_MINUTES * F.sin(math.tau * (planned - morning) / (evening - morning))
+    minute = planned + pull + uniform("time", -SCATTER_MINUTES, SCATTER_MINUTES)
+    micros = (clamp(minute, 0, SERVICE_MINUTES - 1) * MINUTE * MICROS_PER_SECOND).cast("long")
 
-    # Box-Muller transform.
-    normal = F.sqrt(-2 * F.log(uniform("radius"))) * F.cos(uniform("angle", 0.0, math.tau))
     shortest, longest = of_region("shortest"), of_region("longest")
-    duration = clamp((shortest + longest) / 2 + normal * (longest - shortest) / 6, shortest, longest)
+    duration = clamp((shortest + longest) / 2 + normal("duration") * (longest - shortest) / 6, shortest, longest)
 
-    distance = F.col("duration") / HOUR * uniform("speed", *SPEED_KMH)
+    distance = F.col("duration") / HOUR * USUAL_SPEED_KMH * F.pow(SPEED_SCATTER, normal("speed"))
     metered = of_region("per_km") * F.col("distance") + FARE_PER_MINUTE * F.col("duration") / MINUTE
-    fare = (of_region("base_fare") + metered) * uniform("fare", 0.9, 1.1)
+    fare = (of_region("base_fare") + metered) * F.pow(FARE_SCATTER, normal("fare"))
 
     number = F.col("id").cast("string")
     partitions = partitions or max(spark.sparkContext.defaultParallelism, count // _TRIPS_PER_TASK)
