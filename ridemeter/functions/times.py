@@ -19,12 +19,12 @@ _DAY_OF_EVERY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2]
 SURELY_LENIENT_TIME = rf"(?!0000)\d{{4}}-(?:{_DAY_OF_EVERY_YEAR})T{_CLOCK}{_FRACTION}{_UTC}"
 
 
-def interval_index(time: Column | str, seconds: int) -> Column:
+def interval_index(time: Column | str, seconds: Column | int) -> Column:
     """Number of the epoch-aligned interval of that length which holds ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)
 
 
-def floor_time(time: Column | str, seconds: int) -> Column:
+def floor_time(time: Column | str, seconds: Column | int) -> Column:
     """Start of the epoch-aligned interval of that length which holds ``time``."""
     return F.timestamp_seconds(interval_index(time, seconds) * seconds)
 

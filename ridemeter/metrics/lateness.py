@@ -11,16 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemeter.functions.numbers import sum_or_zero
-from ridemeter.functions.times import (
-    DAY,
-    MINUTE,
-    add_seconds,
-    floor_time,
-    interval_index,
-    seconds_between,
-    utc_date,
-    utc_text,
-)
+from ridemeter.functions.times import MINUTE, add_seconds, floor_time, seconds_between, utc_date, utc_text
 from ridemeter.functions.trips import LOG_POSITION
 from ridemeter.metrics.windows import keyed_trips
 from ridemeter.operators.ordering import with_preceding
@@ -123,20 +114,29 @@ def allowance_tradeoff(trips: DataFrame, allowances: Sequence[int] = CANDIDATE_A
     )
 
 
+def arrival_tick() -> Column:
+    """The end of the minute in which a row was logged."""
+    return add_seconds(floor_time("logged_at", MINUTE), MINUTE)
+
+
 def watermark_progress(trips: DataFrame, allowance: int = ALLOWED_LATENESS, idle: int = IDLE_SECONDS) -> DataFrame:
-    """The topic's watermark at the end of each minute of arrivals.
+    """The topic's watermark at the end of each minute of arrivals, and how far it lags behind."""
+    arrivals = trips.where("event_time is not null").withColumn("tick", arrival_tick())
+    return shared_watermarks(arrivals, allowance, idle).withColumn("lag_seconds", seconds_between("watermark", "tick"))
+
+
+def shared_watermarks(arrivals: DataFrame, allowance: int = ALLOWED_LATENESS, idle: int = IDLE_SECONDS) -> DataFrame:
+    """The ``active_partitions`` and the ``watermark`` of the whole topic at each ``tick`` of ``arrivals``.
 
     It follows the slowest log partition among those that had a row in the last ``idle`` seconds,
     or the fastest of all if none had, and it never goes back.
     """
     if not 0 <= idle <= MINUTE:
         raise ValueError(f"idle must be between 0 and {MINUTE} seconds, but is {idle}")
-    so_far = Window.partitionBy("log_partition").orderBy("tick")
     marks = (
-        trips.where("event_time is not null")
-        .groupBy("log_partition", add_seconds(floor_time("logged_at", MINUTE), MINUTE).alias("tick"))
+        arrivals.groupBy("log_partition", "tick")
         .agg(F.max("event_time").alias("newest"), F.max("logged_at").alias("last_arrival"))
-        .withColumn("mark", F.max("newest").over(so_far))
+        .withColumn("mark", F.max("newest").over(Window.partitionBy("log_partition").orderBy("tick")))
     )
     active = add_seconds("last_arrival", idle) >= F.col("tick")
     ticks = marks.groupBy("tick").agg(
@@ -144,14 +144,8 @@ def watermark_progress(trips: DataFrame, allowance: int = ALLOWED_LATENESS, idle
         F.min(F.when(active, F.col("mark"))).alias("slowest_active"),
         F.max("mark").alias("fastest"),
     )
-
-    def running_max(rows: DataFrame, name: str, value: Column) -> DataFrame:
-        earlier = with_preceding(rows, [], ["tick"], interval_index("tick", DAY), {name: (F.max, value)})
-        return earlier.withColumn(name, F.greatest(name, value))
-
-    return (
-        ticks.transform(running_max, "fastest_ever", F.col("fastest"))
-        .transform(running_max, "progress", F.coalesce("slowest_active", "fastest_ever"))
-        .select("tick", "active_partitions", add_seconds("progress", -allowance).alias("watermark"))
-        .withColumn("lag_seconds", seconds_between("watermark", "tick"))
+    # This window sees one summary row for each minute, however many trips there are.
+    so_far = Window.orderBy("tick")
+    return ticks.withColumn("candidate", F.coalesce("slowest_active", F.max("fastest").over(so_far))).select(
+        "tick", "active_partitions", add_seconds(F.max("candidate").over(so_far), -allowance).alias("watermark")
     )

@@ -8,6 +8,7 @@ to know how often each one occurs. Those counts are combined before the shuffle,
 stops growing however busy a region gets.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -39,8 +40,13 @@ def window_seconds(size: str) -> int:
 
 
 def keyed_trips(trips: DataFrame) -> DataFrame:
-    """The trips that have a time, with the region as a grouping key and non-finite measures as null."""
-    return trips.where("event_time is not null").withColumns(
+    """The trips that have a time, :func:`with_repaired_values`."""
+    return with_repaired_values(trips.where("event_time is not null"))
+
+
+def with_repaired_values(trips: DataFrame) -> DataFrame:
+    """Make the region a grouping key, and non-finite measures null."""
+    return trips.withColumns(
         {
             "region_id": region_key(F.col("region_id")),
             "fare": finite(F.col("fare")),
@@ -68,18 +74,19 @@ def window_metrics(trips: DataFrame, seconds: int = MINUTE) -> DataFrame:
 
 
 def window_rollups(trips: DataFrame, sizes: Sequence[str] = ("5m", "1h", "1d")) -> DataFrame:
-    """Metrics up to p99 for several window sizes from one scan."""
+    """Metrics up to p99 for several window sizes. Trips are reduced once, to partials that all sizes share."""
+    lengths = {size: window_seconds(size) for size in sizes}
     windows = [
         F.struct(
             F.lit(size).alias("window_size"),
-            floor_time("event_time", window_seconds(size)).alias("window_start"),
-            F.lit(window_seconds(size)).alias("seconds"),
+            floor_time("window_start", seconds).alias("window_start"),
+            F.lit(seconds).alias("seconds"),
         )
-        for size in sizes
+        for size, seconds in lengths.items()
     ]
-    spread = keyed_trips(trips).select("*", F.inline(F.array(*windows)))
-    grouped = spread.groupBy("window_start", "region_id", "seconds", "window_size")
-    rollups = summarize(grouped, percents={**PERCENTILES, "p99_duration": 99})
+    finest = merge_partials(to_partials(keyed_trips(trips), math.gcd(*lengths.values())))
+    spread = finest.select("region_id", "duration", "trips", "fare", "distance", F.inline(F.array(*windows)))
+    rollups = summarize_partials(spread, [*WINDOW_KEY, "seconds", "window_size"], {**PERCENTILES, "p99_duration": 99})
     return rollups.withColumn("window_end", add_seconds("window_start", F.col("seconds"))).select(
         "window_size", *WINDOW_COLUMNS, "p99_duration"
     )
@@ -87,22 +94,27 @@ def window_rollups(trips: DataFrame, sizes: Sequence[str] = ("5m", "1h", "1d"))
 
 def to_partials(keyed: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Keyed trips as *partials*: totals per window and duration, which can be merged in any order."""
-    start = floor_time("event_time", seconds).alias("window_start")
-    return keyed.select("region_id", start, "duration", F.lit(1).cast("long").alias("trips"), "fare", "distance")
+    return keyed.withColumns({"window_start": floor_time("event_time", seconds), "trips": F.lit(1).cast("long")})
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Add up the partials of the same window and duration."""
+def merge_partials(partials: DataFrame, apart_by: Sequence[str] = (), further: Sequence[Column] = ()) -> DataFrame:
+    """Add up the partials of the same window, duration and ``apart_by``, with any ``further`` aggregates."""
     sums = [F.sum(name).alias(name) for name in ("trips", "fare", "distance")]
-    return partials.groupBy(*WINDOW_KEY, "duration").agg(*sums)
+    return partials.groupBy(*WINDOW_KEY, "duration", *apart_by).agg(*sums, *further)
+
+
+def summarize_partials(
+    partials: DataFrame, keys: Sequence[str], percents: Mapping[str, int] = PERCENTILES
+) -> DataFrame:
+    """For each value of ``keys``, what :func:`summarize` gives for the trips behind the partials."""
+    totals = _totals(trips=F.sum("trips"), seconds=F.col("duration") * F.col("trips"))
+    summary = percentiles_of_counts(partials, keys, "duration", "trips", percents, totals)
+    return summary.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in percents})
 
 
 def metrics_of_partials(partials: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """The same metrics that :func:`window_metrics` gives for the trips behind the partials."""
-    totals = _totals(trips=F.sum("trips"), seconds=F.col("duration") * F.col("trips"))
-    summary = percentiles_of_counts(partials, WINDOW_KEY, "duration", "trips", PERCENTILES, totals)
-    picks = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in PERCENTILES}
-    return with_window_end(summary.withColumns(picks), seconds)
+    return with_window_end(summarize_partials(partials, WINDOW_KEY), seconds)
 
 
 def with_window_end(summary: DataFrame, seconds: int) -> DataFrame:
