@@ -1,7 +1,8 @@
 """The entry points: each takes locations and settings, and runs one job or lookup.
 
 A *topic* is a folder or ``kafka://host:port/name``. Other inputs are Parquet files or folders with
-a feed's schema, or tables that these jobs wrote.
+a feed's schema, or tables that these jobs wrote. Lookups read a store, its write log, or any typed
+table of minute metrics.
 """
 
 import inspect
@@ -10,17 +11,30 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemeter.ingest import replay
 from ridemeter.ingest.dead_letters import previews
-from ridemeter.jobs import csv_publishing, end_to_end, monitoring, redrive, store_upkeep, training, trips
+from ridemeter.jobs import (
+    csv_publishing,
+    end_to_end,
+    monitoring,
+    redrive,
+    request_serving,
+    store_upkeep,
+    training,
+    trip_archive,
+    trips,
+)
 from ridemeter.monitoring.notifications import STANDARD_ROUTING, Routing
 from ridemeter.plans.catalog import named_plans
-from ridemeter.serving import lookups
-from ridemeter.serving.store import TIME_TO_LIVE, MetricsStore, current_entries
+from ridemeter.serving import lookups, request_answers
+from ridemeter.serving.lookups import STORED_WINDOW
+from ridemeter.serving.store import TIME_TO_LIVE, MetricsStore
+from ridemeter.serving.stored_windows import StoredWindows
 from ridemeter.sources.csv_files import read_csv_lines
 from ridemeter.sources.feeds import read_feed, stream_feed
-from ridemeter.sources.tables import Table
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.topics import open_topic
-from ridemeter.streaming import deduplication, exact_lateness, live_views, scoring, watchers
+from ridemeter.streaming import deduplication, exact_lateness, live_views, scoring, shared_watermark, watchers
 from ridemeter.streaming.runtime import await_all
 from ridemeter.streaming.trip_metrics import run_trip_metrics
 
@@ -75,6 +89,33 @@ def bulk_publish(spark: SparkSession, source: str, topic: str, reports: str, lim
     return csv_publishing.bulk_publish_csv(lines, open_topic(spark, topic), reports, limit).figures()
 
 
+@command
+def schedule_replay(spark: SparkSession, events: str, target: str, speed: float = 1.0) -> None:
+    """Write when each typed trip is sent in a replay at SPEED times the original pace."""
+    _store(replay.schedule(read_feed(spark, "trip_events", events), speed), target)
+
+
+@command
+def archive_trips(
+    spark: SparkSession,
+    target: str,
+    rejects: str,
+    events: str | None = None,
+    topic: str | None = None,
+    csv: str | None = None,
+    submissions: str | None = None,
+    batches: str | None = None,
+) -> None:
+    """Load any of the five trip feeds into the long-term history, which holds each valid trip once."""
+    typed = {"events": events, "submissions": submissions, "batches": batches}
+    feeds = {source: read_feed(spark, trip_archive.SOURCES[source], path) for source, path in typed.items() if path}
+    if topic:
+        feeds["messages"] = open_topic(spark, topic).read()
+    if csv:
+        feeds["csv"] = read_csv_lines(spark, csv)
+    trip_archive.archive_trips(feeds, target, rejects)
+
+
 @command
 def stream_metrics(
     spark: SparkSession, topic: str, store: str, dead_letters: str, state: str, every: int | None = None
@@ -94,16 +135,21 @@ def stream_view(spark: SparkSession, view: str, source: str, target: str, state:
 
 
 @command
-def stream_drop_late(
-    spark: SparkSession, events: str, target: str, state: str, log_partitions: int, every: int | None = None
-) -> DataFrame:
+def stream_drop_late(spark: SparkSession, events: str, target: str, state: str, every: int | None = None) -> DataFrame:
     """Stream minute metrics under a record-by-record watermark, and count the dropped trips."""
-    job = exact_lateness.DropLateJob(spark, target, state, log_partitions)
+    job = exact_lateness.DropLateJob(spark, target, state)
     await_all(job.start(stream_feed(spark, "trip_events", events), every))
-    job.flush()
     return job.progress()
 
 
+@command
+def stream_closed_windows(spark: SparkSession, events: str, store: str, state: str, every: int | None = None) -> None:
+    """Stream minute metrics under one watermark for the whole topic, which idle log partitions don't hold back."""
+    job = shared_watermark.SharedWatermarkJob(spark, store, state)
+    await_all(job.start(stream_feed(spark, "trip_events", events), every))
+    job.finish()
+
+
 @command
 def stream_scores(
     spark: SparkSession, events: str, model: str, target: str, state: str, every: int | None = None
@@ -150,14 +196,6 @@ def compact_store(spark: SparkSession, store: str, target: str, set_aside: str)
     store_upkeep.compact_writes(read_feed(spark, "store_writes", store), target, set_aside)
 
 
-@command
-def compact_table(spark: SparkSession, table: str) -> dict:
-    """Gather the small files of a table that a stopped stream appends to, and list its unused folders."""
-    stored = Table(spark, table)
-    stored.compact()
-    return {"unused_folders": stored.unused_folders()}
-
-
 @command
 def expire_store(spark: SparkSession, store: str, ttl: int = TIME_TO_LIVE, as_of: datetime | None = None) -> dict:
     """Remove the windows whose time to live, in seconds, has run out."""
@@ -165,31 +203,67 @@ def expire_store(spark: SparkSession, store: str, ttl: int = TIME_TO_LIVE, as_of
 
 
 @command
-def lookup(
-    spark: SparkSession, store: str, region: int | None = None, window: str = lookups.STORED_WINDOW
-) -> DataFrame:
+def lookup(spark: SparkSession, store: str, region: int | None = None, window: str = STORED_WINDOW) -> DataFrame:
     """Print the newest metrics of one region, or of all."""
-    return lookups.newest_metrics(read_feed(spark, "store_writes", store), region, window)
+    return lookups.newest_metrics(StoredWindows.open(spark, store), region, window)
 
 
 @command
-def top_regions(spark: SparkSession, store: str, metric: str = "trip_count", limit: int = 10) -> DataFrame:
+def top_regions(
+    spark: SparkSession, store: str, metric: str = "trip_count", limit: int = 10, window: str = STORED_WINDOW
+) -> DataFrame:
     """Print the leading regions by trip_count, avg_fare or total_distance."""
-    return lookups.top_regions(_entries(spark, store), [metric], limit).orderBy("region_rank")
+    return lookups.top_regions(StoredWindows.open(spark, store), [metric], limit, window).orderBy("region_rank")
 
 
 @command
 def timeline(
-    spark: SparkSession, store: str, region: int | None = None, hours: int = 1, as_of: datetime | None = None
+    spark: SparkSession,
+    store: str,
+    region: int | None = None,
+    hours: int = 1,
+    as_of: datetime | None = None,
+    window: str = STORED_WINDOW,
 ) -> DataFrame:
-    """Print the minute-by-minute metrics of the last hours."""
-    return lookups.timeline(_entries(spark, store), region, hours, as_of).orderBy("region_id", "window_start")
+    """Print the metrics of the last hours, window by window."""
+    windows = lookups.timeline(StoredWindows.open(spark, store), region, hours, as_of, window)
+    return windows.orderBy("region_id", "window_start")
 
 
 @command
-def previous_window(spark: SparkSession, store: str, window: str = "5m", offset: int = 1) -> DataFrame:
-    """Print each region's metrics for a longer window, OFFSET windows before the current one."""
-    return lookups.combined_window(_entries(spark, store), window, offset).orderBy("region_id")
+def previous_window(
+    spark: SparkSession,
+    store: str,
+    region: int | None = None,
+    window: str = "5m",
+    offset: int = 1,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Print the metrics of one region, or of all, for a longer window, OFFSET windows before the current one."""
+    return lookups.combined_window(StoredWindows.open(spark, store), window, offset, as_of, region).orderBy("region_id")
+
+
+@command
+def serve_requests(spark: SparkSession, requests: str, writes: str, history: str, answers: str, refusals: str) -> None:
+    """Store the history of a write log, and answer a log of timeline and ranking requests from it."""
+    feeds = read_feed(spark, "api_requests", requests), read_feed(spark, "store_writes", writes)
+    _store(request_serving.serve_requests(*feeds, history, refusals), answers)
+
+
+@command
+def request(
+    spark: SparkSession,
+    history: str,
+    region: int | None = None,
+    window: str = STORED_WINDOW,
+    hours: int = request_answers.DEFAULT_HOURS,
+    metric: str = "trip_count",
+    limit: int = request_answers.DEFAULT_LIMIT,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Print a region's timeline, or without a region the ranking, as the store stood at that time."""
+    stored = StoredWindows.open(spark, history)
+    return request_answers.answer_one(stored, region, window, hours, metric, limit, as_of).orderBy("position")
 
 
 @command
@@ -259,7 +333,7 @@ def backtest_demand(spark: SparkSession, events: str, target: str) -> dict:
 def query(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> DataFrame | None:
     """Run a named query over a folder of feeds, and print its rows or store them in a table."""
     rows = _choose(named_plans(), name)(spark, data_dir)
-    return rows if target is None else Table(spark, target).replace(rows)
+    return rows if target is None else _store(rows, target)
 
 
 @command
@@ -268,8 +342,8 @@ def list_queries(spark: SparkSession) -> dict:
     return {name: inspect.getdoc(plan) for name, plan in named_plans().items()}
 
 
-def _entries(spark: SparkSession, store: str) -> DataFrame:
-    return current_entries(read_feed(spark, "store_writes", store))
+def _store(rows: DataFrame, target: str) -> None:
+    Runs(rows.sparkSession, target).write(rows)
 
 
 def _assignments(texts: Sequence[str], convert: Callable) -> dict:

@@ -47,6 +47,8 @@ class JsonReader:
 
     def __init__(self, column: str, usual: Layout, optional: Layout | None = None):
         self.column = column
+        # Building the parser's expression takes longer than a small lookup runs, so it is done once.
+        self._parsers: dict[str, Column] = {}
         self._layout = {**usual, **(optional or {})}
         self._nested = {name: kind for name, kind in self._layout.items() if isinstance(kind, Mapping)}
         self._paths = [*self._layout, *[f"{name}.{inner}" for name, kind in self._nested.items() for inner in kind]]
@@ -59,7 +61,9 @@ class JsonReader:
     def read(self, rows: DataFrame, source: str) -> DataFrame:
         """Add the working column, from the text in ``source``. The last of repeated keys wins."""
         text, cut = F.col(source), F.col(self.column)
-        tokens = F.when(cut != text, F.split(cut, _SEPARATOR)).when(text.contains("}"), self._parse(text))
+        if source not in self._parsers:
+            self._parsers[source] = self._parse(text)
+        tokens = F.when(cut != text, F.split(cut, _SEPARATOR)).when(text.contains("}"), self._parsers[source])
         replaced = rows.withColumn(self.column, F.regexp_replace(text, self._pattern, self._template))
         return replaced.withColumn(self.column, tokens)
 

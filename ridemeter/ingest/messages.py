@@ -12,7 +12,7 @@ from ridemeter.functions.numbers import DECIMAL, finite, is_whole, truncate_to_i
 from ridemeter.functions.strict_json import PLAIN_TEXT, JsonReader, is_null, is_number, scalar_text, string_value
 from ridemeter.functions.text import matches_whole, strip
 from ridemeter.functions.times import SURELY_LENIENT_TIME, iso_text, parse_lenient_time, parse_strict_time
-from ridemeter.functions.trips import RANGES, TRIP_FIELDS, is_valid_trip
+from ridemeter.functions.trips import RANGES, TRIP_FIELDS, TRIP_SCHEMA, is_valid_trip
 from ridemeter.operators.evaluation import with_column_once
 
 OK = "ok"
@@ -32,6 +32,13 @@ def encode_trips(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"message_key": F.col("region_id").cast("string"), "payload": payload})
 
 
+def decode_own(messages: DataFrame) -> DataFrame:
+    """Add the six trip fields of payloads that :func:`encode_trips` made, which need no checks."""
+    trip = F.from_json("payload", TRIP_SCHEMA.replace("timestamp", "string"))
+    fields = {name: trip[name] for name in TRIP_FIELDS}
+    return messages.withColumns(fields | {"event_time": trip["event_time"].cast("timestamp")})
+
+
 def parse_messages(
     messages: DataFrame,
     payload: str = "payload",

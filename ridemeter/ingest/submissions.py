@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ridemeter.functions.logic import any_of, let
 from ridemeter.functions.strict_json import JsonReader, is_absent, number_value, string_value
 from ridemeter.functions.text import failed_names, matches_whole
-from ridemeter.functions.times import is_rfc3339
+from ridemeter.functions.times import is_rfc3339, parse_iso_time
 from ridemeter.ingest.messages import OK, TRIP_LAYOUT, with_model_verdict, with_stream_status
+from ridemeter.operators.evaluation import with_column_once
 
 # The extended schema. Numbers are given as (least, greatest, most decimal places).
 OPTIONAL_FIELDS = {
@@ -37,6 +38,22 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
     return judged.select(*submissions.columns, "violations", (F.col("violations") == "").alias("is_valid"))
 
 
+def decode_submissions(submissions: DataFrame) -> DataFrame:
+    """Add the schema ``violations`` of each ``payload``, and the six trip fields, which are null if there are any."""
+    token = _READER.token
+    fields = {
+        "trip_id": string_value(token("trip_id")),
+        "region_id": number_value(token("region_id")).try_cast("long"),
+        "event_time": parse_iso_time(string_value(token("event_time"))),
+        "fare": number_value(token("fare")),
+        "duration": number_value(token("duration")).try_cast("int"),
+        "distance": number_value(token("distance")),
+    }
+    judged = with_column_once(_with_violations(_READER.read(submissions, "payload")), "violations", F.col("violations"))
+    typed = [F.when(F.col("violations") == "", value).alias(name) for name, value in fields.items()]
+    return judged.select(*submissions.columns, "violations", *typed)
+
+
 def profile_agreement(submissions: DataFrame) -> DataFrame:
     """Count submissions by which of the stream, the producer's model and the schema accept them."""
     unknown_to_stream = _READER.has_other_keys() | any_of(~is_absent(_READER.token(name)) for name in OPTIONAL_FIELDS)

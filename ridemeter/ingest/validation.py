@@ -41,6 +41,13 @@ def unpack_accepted_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def unpack_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per trip of every upload, unchanged, with whether its upload ``is_accepted``."""
+    verdicts = uploads.select("batch_id", "events", F.forall("events", _is_valid_element).alias("is_accepted"))
+    trips = verdicts.select("batch_id", "is_accepted", F.posexplode("events").alias("place", "trip"))
+    return trips.select("batch_id", (F.col("place") + 1).alias("event_no"), "is_accepted", "trip.*")
+
+
 def refused_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that are refused as a whole, with the first faulty trip and what is wrong with it."""
     first_fault = F.array_position(F.transform("events", _is_valid_element), False).cast("int")

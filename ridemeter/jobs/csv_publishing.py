@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from ridemeter.functions.numbers import sum_or_zero
 from ridemeter.functions.trips import TRIP_FIELDS
 from ridemeter.ingest import csv_lines
-from ridemeter.ingest.messages import encode_trips
-from ridemeter.operators.evaluation import on_all_cores
-from ridemeter.operators.ordering import first_rows, number_slices, sort_into_slices
+from ridemeter.ingest.messages import decode_own, encode_trips
+from ridemeter.operators.evaluation import on_all_cores, run_together
+from ridemeter.operators.ordering import first_rows
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialize, materialized
-from ridemeter.sources.tables import Table
 from ridemeter.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
-SEND_ORDER = ("file_name", "event_time", "line_no")
+LINE_ORDER = ("file_name", "event_time", "line_no")
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def replay_csv(lines: DataFrame, topic: Topic, report_dir: str, limit: int | Non
         if limit is None:
             return checked
         timed = checked.withColumn("untimed", F.col("event_time").isNull())
-        return first_rows(timed, ["file_name"], ["untimed", *SEND_ORDER[1:]], limit, "place").select(*checked.columns)
+        return first_rows(timed, ["file_name"], ["untimed", *LINE_ORDER[1:]], limit, "place").select(*checked.columns)
 
     return _run(lines, check, topic, report_dir)
 
@@ -71,7 +71,7 @@ def coerce_csv(lines: DataFrame, rejects: str) -> DataFrame:
     with materialized(csv_lines.file_headers(lines)) as headers:
         checked = materialize(_check(_data_lines(lines), headers))
     unreadable = checked.where(F.col("outcome") == csv_lines.UNREADABLE)
-    Table(lines.sparkSession, rejects).replace(unreadable.select("file_name", "line_no", "failed_fields", "line_text"))
+    Runs(lines.sparkSession, rejects).write(unreadable.select("file_name", "line_no", "failed_fields", "line_text"))
     return checked.select("file_name", "line_no", *TRIP_FIELDS, "failed_fields")
 
 
@@ -84,15 +84,17 @@ def _run(
         materialized(csv_lines.file_headers(lines)) as headers,
         materialized(check(_data_lines(lines), headers)) as checked,
     ):
-        trips = checked.where(F.col("outcome") == csv_lines.SENT).select("file_name", "line_no", *TRIP_FIELDS)
-        published = topic.publish(encode_trips(sort_into_slices(trips, SEND_ORDER)), SEND_ORDER)
-        seconds = time.monotonic() - started
-        totals = _write_reports(headers, checked, report_dir)
-    report = PublishReport(
-        **totals,
-        events_per_second=totals["sent_events"] / seconds,
-        messages=number_slices(published, ["file_name"], "send_order"),
-    )
+        is_sent = F.col("outcome") == csv_lines.SENT
+        messages = encode_trips(checked.where(is_sent)).select(*LINE_ORDER, "message_key", "payload")
+        rejected = checked.where(~is_sent).select("file_name", "line_no", "outcome", "violations", "line_text")
+        published, totals, _ = run_together(
+            lines.sparkSession,
+            lambda: topic.publish(messages, LINE_ORDER),
+            lambda: _report_files(headers, checked, f"{report_dir}/files"),
+            lambda: Runs(lines.sparkSession, f"{report_dir}/rejected_lines").write(rejected),
+        )
+    speed = totals["sent_events"] / (time.monotonic() - started)
+    report = PublishReport(**totals, events_per_second=speed, messages=decode_own(published))
     logger.info("%s; details are in %s", report, report_dir)
     return report
 
@@ -107,13 +109,8 @@ def _check(data: DataFrame, headers: DataFrame) -> DataFrame:
     return csv_lines.check_lines(data, headers).withColumn("line_text", raw_if_failed)
 
 
-def _write_reports(headers: DataFrame, checked: DataFrame, report_dir: str) -> dict:
-    """Store the rejected lines and each file's counts, and return the totals."""
-    spark = checked.sparkSession
-    rejected = checked.where(F.col("outcome") != csv_lines.SENT)
-    Table(spark, f"{report_dir}/rejected_lines").replace(
-        rejected.select("file_name", "line_no", "outcome", "violations", "line_text")
-    )
+def _report_files(headers: DataFrame, checked: DataFrame, target: str) -> dict:
+    """Store each file's counts, and return the totals."""
     totals = Observation()
     files = csv_lines.count_outcomes(checked, headers.select("file_name", "accepted", "missing_columns")).observe(
         totals,
@@ -121,5 +118,5 @@ def _write_reports(headers: DataFrame, checked: DataFrame, report_dir: str) -> d
         *[sum_or_zero(name).alias(name) for name in ("total_events", "sent_events", "failed_events")],
         F.try_divide(100 * F.sum("sent_events"), F.sum("total_events")).alias("success_pct"),
     )
-    Table(spark, f"{report_dir}/files").replace(files)
+    Runs(checked.sparkSession, target).write(files)
     return totals.get

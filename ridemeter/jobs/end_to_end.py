@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridemeter.jobs.csv_publishing import replay_csv
 from ridemeter.metrics.windows import METRICS
 from ridemeter.serving.lookups import newest_metrics
+from ridemeter.serving.stored_windows import StoredWindows
 from ridemeter.sources.topics import open_topic
 from ridemeter.streaming.trip_metrics import run_trip_metrics
 
@@ -19,10 +20,7 @@ def csv_to_serving(lines: DataFrame, work_dir: str) -> DataFrame:
     topic = f"{work_dir}/topic"
     replay_csv(lines, open_topic(spark, topic), f"{work_dir}/reports")
     store = run_trip_metrics(spark, topic, f"{work_dir}/store", f"{work_dir}/dead_letters", f"{work_dir}/state")
-    stored = (
-        store.read_windows()
-        .groupBy("region_id")
-        .agg(F.count("*").alias("stored_windows"), F.sum("trip_count").alias("stored_trips"))
-    )
-    answers = newest_metrics(store.read()).join(stored, "region_id")
+    stored = StoredWindows.open(spark, store.path)
+    totals = [F.count("*").alias("stored_windows"), F.sum("trip_count").alias("stored_trips")]
+    answers = newest_metrics(stored).join(stored.entries().groupBy("region_id").agg(*totals), "region_id")
     return answers.select("region_id", "window_start", "window_end", "stored_windows", "stored_trips", *METRICS)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import HOUR, interval_index, utc_date
 from ridemeter.monitoring import dashboards, notifications, rules, series
 from ridemeter.operators.evaluation import overall
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialized
-from ridemeter.sources.tables import Table
 
 
 def record_alerts(
@@ -17,18 +18,16 @@ def record_alerts(
 
     ``thresholds`` and ``holds`` override those of the named rules.
     """
-    history = Table(samples.sparkSession, target, period=utc_date("pending_at"), sort_by=rules.ALERT_KEY)
-    history.replace(rules.alert_history(samples, rules.tuned_rules(thresholds or {}, holds or {})))
-    return history.read()
+    history = rules.alert_history(samples, rules.tuned_rules(thresholds or {}, holds or {}))
+    return Runs(samples.sparkSession, target).write(history, Layout("pending_at", rules.ALERT_KEY))
 
 
 def log_notifications(
     posts: DataFrame, target: str, routing: notifications.Routing = notifications.STANDARD_ROUTING
 ) -> DataFrame:
     """Store the log of the notifications that ``posts`` call for, and return it. Nothing is sent."""
-    log = Table(posts.sparkSession, target, period=utc_date("notified_at"), sort_by=["notified_at"])
-    log.replace(notifications.notifications(posts, routing))
-    return log.read()
+    log = notifications.notifications(posts, routing)
+    return Runs(posts.sparkSession, target).write(log, Layout("notified_at", ["notified_at"]))
 
 
 def alert_and_notify(samples: DataFrame, history: str, log: str) -> DataFrame:
@@ -44,15 +43,16 @@ def archive_samples(samples: DataFrame, target: str) -> DataFrame:
     A summary replaces the stored one, so ``samples`` should hold whole intervals.
     """
     key = ("metric_name", *series.TARGET, "label_text", "interval_start")
-    history = Table(samples.sparkSession, target, period=utc_date("interval_start"), sort_by=key[:2])
-    history.upsert(series.downsample(samples), key)
+    summaries = series.downsample(samples)
+    history = KeyedTable(samples.sparkSession, target, summaries.schema, key, Layout("interval_start", key[:2]))
+    history.merge(summaries)
     return history.read()
 
 
 def build_dashboards(samples: DataFrame, target: str) -> DataFrame:
     """Compute and store every point of every panel, and return them."""
     points = _panel_table(samples.sparkSession, target)
-    points.replace(dashboards.panel_points(samples))
+    points.upsert(dashboards.panel_points(samples), instead_of=points.read())
     return points.read()
 
 
@@ -68,9 +68,10 @@ def refresh_dashboards(samples: DataFrame, new_samples: DataFrame, target: str)
         edges = ranges.agg(F.min(start) - series.LOOKBACK_SECONDS, F.max(start) + dashboards.RANGE_SECONDS).first()
         span = [F.timestamp_seconds(F.lit(edge or 0)) for edge in edges]
         refreshed = dashboards.points_in_ranges(samples.where(F.col("sampled_at").between(*span)), ranges)
-        points.upsert(refreshed, dashboards.RANGE_KEY, delete=ranges)
+        points.upsert(refreshed, instead_of=points.read(ranges))
     return points.read()
 
 
-def _panel_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, period=interval_index("range_start", HOUR), sort_by=["cluster_name", "panel"])
+def _panel_table(spark: SparkSession, path: str) -> KeyedTable:
+    layout = Layout("range_start", ["cluster_name", "panel"], hourly=True)
+    return KeyedTable(spark, path, dashboards.POINT_SCHEMA, dashboards.POINT_KEY, layout)

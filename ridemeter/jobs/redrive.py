@@ -5,15 +5,18 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import utc_date
-from ridemeter.functions.trips import LOG_POSITION, TRIP_FIELDS, TRIP_SCHEMA
+from ridemeter.functions.trips import LOG_POSITION, TRIP_FIELDS
 from ridemeter.ingest.dead_letters import diagnose
-from ridemeter.ingest.messages import OK, encode_trips
+from ridemeter.ingest.messages import OK, decode_own, encode_trips
+from ridemeter.sources.feeds import SCHEMAS
+from ridemeter.sources.files import Location, read_parquet, write_once
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
 from ridemeter.sources.scratch import materialized
-from ridemeter.sources.tables import Table
 from ridemeter.sources.topics import Topic
 
-_LEDGER_SCHEMA = f"original_message string, message_key string, {TRIP_SCHEMA}, letter_count bigint"
+_LEDGER_SCHEMA = "original_message string, letter_count bigint, message_key string, payload string"
+_LOST_SCHEMA = f"{SCHEMAS['dead_letters']}, cause string"
 
 
 def redrive_letters(letters: DataFrame, topic: Topic, state: str) -> DataFrame:
@@ -23,21 +26,23 @@ def redrive_letters(letters: DataFrame, topic: Topic, state: str) -> DataFrame:
     and the table ``unrecoverable`` with the other letters and their causes.
     """
     spark = letters.sparkSession
-    ledger = Table(spark, f"{state}/recovered", schema=_LEDGER_SCHEMA)
-    lost = Table(spark, f"{state}/unrecoverable", period=utc_date("logged_at"), sort_by=["logged_at"])
-    known = ledger.read()
+    ledger = Location(spark, f"{state}/recovered")
+    lost = KeyedTable(spark, f"{state}/unrecoverable", _LOST_SCHEMA, LOG_POSITION, Layout("logged_at", ["logged_at"]))
+    known = read_parquet(ledger, _LEDGER_SCHEMA)
     # The name repeats until the ledger has moved on, so a run that died in between is completed.
-    delivery = f"redrive-{hashlib.sha256(state.encode()).hexdigest()[:16]}-{ledger.version}"
+    number = len(ledger.names_after("redrive="))
+    delivery = f"redrive-{hashlib.sha256(state.encode()).hexdigest()[:16]}-{number}"
 
     with materialized(diagnose(letters, allow_unknown_fields=True)) as diagnosed:
         recoverable = F.col("cause") == OK
-        lost.upsert(diagnosed.where(~recoverable).select(*LOG_POSITION, "logged_at", "envelope", "cause"), LOG_POSITION)
+        lost.merge(diagnosed.where(~recoverable))
         unpublished = (
             diagnosed.where(recoverable)
             .groupBy("original_message", *TRIP_FIELDS)
             .agg(F.count("*").alias("letter_count"))
             .join(known, "original_message", "left_anti")
         )
-        published = topic.publish(encode_trips(unpublished), delivery=delivery)
-    ledger.append(published.select(*known.columns))
-    return ledger.read()
+        published = topic.publish(encode_trips(unpublished).select(*known.columns), delivery=delivery)
+    write_once(published.select(*known.columns), ledger, f"redrive={number}")
+    recovered = decode_own(read_parquet(ledger, _LEDGER_SCHEMA))
+    return recovered.select("original_message", "message_key", *TRIP_FIELDS, "letter_count")

@@ -7,30 +7,34 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions.times import utc_date
 from ridemeter.functions.trips import LOG_POSITION
-from ridemeter.ingest.messages import accepted_trips, rejected_messages
-from ridemeter.metrics.windows import WINDOW_COLUMNS, window_metrics
+from ridemeter.ingest.messages import OK, parse_messages
+from ridemeter.metrics import windows
+from ridemeter.operators.evaluation import run_together
 from ridemeter.serving import store
-from ridemeter.serving.store import MetricsStore, window_table
+from ridemeter.serving.store import WINDOW_LAYOUT, MetricsStore, window_table
+from ridemeter.sources.layout import EVENT_DATE
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialize, materialized
-from ridemeter.sources.tables import Table
 
 
 def merge_window_metrics(trips: DataFrame, target: MetricsStore) -> DataFrame:
-    """Upsert the minute metrics of ``trips``, and return the merged store with each key's ``outcome``."""
-    metrics = materialize(window_metrics(trips))
-    before = target.read().select("store_key", F.col("store_value").alias("previous_value"))
-    target.upsert(metrics)
-    merged_in = metrics.select(store.window_key().alias("store_key"), "trip_count", "avg_fare")
+    """Upsert the minute metrics of ``trips``, and return the merged store with each key's ``outcome``.
+
+    Only the stored dates that the trips touch are read for that, and only changed values are written.
+    """
+    fresh = materialize(store.encode_windows(windows.window_metrics(trips), "trip_count", "avg_fare"))
+    before = target.read(fresh).select("store_key", F.col("store_value").alias("previous_value"))
+    merged_in = materialize(fresh.join(before, "store_key", "left"))
+    target.upsert(merged_in.where("store_value is distinct from previous_value"))
     outcome = (
         F.when(F.col("trip_count").isNull(), "kept")
         .when(F.col("previous_value").isNull(), "inserted")
         .otherwise("replaced")
     )
-    return (
-        target.read()
-        .join(before, "store_key", "left")
-        .join(merged_in, "store_key", "left")
-        .select("store_key", outcome.alias("outcome"), "previous_value", "store_value", "trip_count", "avg_fare")
+    previous = F.when(outcome == "kept", F.col("store_value")).otherwise(F.col("previous_value"))
+    merged = target.read().join(merged_in.drop("store_value"), "store_key", "left")
+    return merged.select(
+        "store_key", outcome.alias("outcome"), previous.alias("previous_value"), "store_value", "trip_count", "avg_fare"
     )
 
 
@@ -38,36 +42,50 @@ def rebuild_history(messages: DataFrame, target: str, rejects: str) -> DataFrame
     """Recompute the minute metrics of a whole message log, late trips included, and return the history.
 
     The dates that the log covers are replaced in the table ``target``; other dates stay. Rejected
-    messages are set aside in the table ``rejects``.
+    messages are set aside in the table ``rejects``. The log is read once, so both see the same messages.
     """
     spark = messages.sparkSession
-    Table(spark, rejects).replace(rejected_messages(messages).select(*LOG_POSITION, "logged_at", "payload", "status"))
-    metrics = window_metrics(accepted_trips(messages))
-    history = window_table(spark, target)
-    history.replace_periods(metrics.select(utc_date("window_start").alias("event_date"), *WINDOW_COLUMNS))
+    history = window_table(spark, target, f"{EVENT_DATE} date, {windows.WINDOW_SCHEMA}")
+    reject = F.when(F.col("status") != OK, F.struct(*LOG_POSITION, "logged_at", "payload", "status"))
+    # Each reject is a group of its own, and so passes through the aggregate that reduces the trips.
+    parsed = windows.with_repaired_values(parse_messages(messages)).withColumn("reject", reject)
+    with materialized(windows.merge_partials(windows.to_partials(parsed), ["reject"])) as reduced:
+        metrics = windows.metrics_of_partials(reduced.where("reject is null"))
+        run_together(
+            spark,
+            lambda: history.merge(metrics.withColumn(EVENT_DATE, utc_date("window_start")), scope=[EVENT_DATE]),
+            lambda: Runs(spark, rejects).write(reduced.where("reject is not null").select("reject.*")),
+        )
     return history.read()
 
 
 def compact_writes(writes: DataFrame, target: str, set_aside: str) -> DataFrame:
-    """Reduce a write log to the typed table ``target``, and return it.
+    """Reduce a write log to the typed table ``target``, which all lookups can read, and return it.
 
     Foreign keys and unreadable values go to the table ``set_aside``.
     """
     spark = writes.sparkSession
     raw_if_unusable = F.when(F.col("problem").isNotNull(), F.col("store_value"))
-    entries = window_table(spark, target)
     with materialized(store.decoded_last_writes(writes).withColumn("store_value", raw_if_unusable)) as decoded:
-        Table(spark, set_aside).replace(decoded.where("problem is not null").drop("value"))
-        entries.replace(store.entries_of(decoded))
-    return entries.read()
+        entries, _ = run_together(
+            spark,
+            lambda: Runs(spark, target).write(store.entries_of(decoded), WINDOW_LAYOUT),
+            lambda: Runs(spark, set_aside).write(decoded.where("problem is not null").drop("value")),
+        )
+    return entries
 
 
 def expire_windows(
     target: MetricsStore, ttl_seconds: int = store.TIME_TO_LIVE, as_of: datetime | None = None
 ) -> DataFrame:
-    """Remove the windows not written for ``ttl_seconds``, and return the verdict on every key."""
+    """Remove the windows not written for ``ttl_seconds``, and return the verdict on every key.
+
+    The keys that stay become the store's next run. If nothing has expired, nothing is written.
+    """
     if ttl_seconds <= 0:
         raise ValueError(f"ttl_seconds must be positive, but is {ttl_seconds}")
-    judged = store.with_expiry(target.read(), ttl_seconds, as_of)
-    target.replace(judged.where("not expired"))
+    value_if_kept = F.when(~F.col("expired"), F.col("store_value"))
+    judged = materialize(store.with_expiry(target.read(), ttl_seconds, as_of).withColumn("store_value", value_if_kept))
+    if not judged.where("expired").isEmpty():
+        target.replace(judged.where("not expired"))
     return judged.select("store_key", "written_at", "expires_at", "expired")

@@ -11,8 +11,10 @@ from ridemeter.functions.times import DAY, add_seconds
 from ridemeter.functions.trips import LOG_POSITION
 from ridemeter.ingest.validation import valid_trips
 from ridemeter.models import demand, duration, tariffs, window_patterns
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import EVENT_DATE, Layout
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialized
-from ridemeter.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -65,15 +67,14 @@ def backtest_demand(trips: DataFrame, target: str) -> Evaluation:
 
 def store_id_sketches(trips: DataFrame, target: str) -> DataFrame:
     """Store the daily id sketches of the dates in ``trips``, and return the sketches of all dates."""
-    sketches = Table(trips.sparkSession, target, period=F.col("event_date"))
-    sketches.replace_periods(daily_id_sketches(trips))
+    daily = daily_id_sketches(trips)
+    sketches = KeyedTable(trips.sparkSession, target, daily.schema, ["region_id"], Layout(EVENT_DATE, ["region_id"]))
+    sketches.merge(daily, scope=[EVENT_DATE])
     return sketches.read()
 
 
 def _save(rows: DataFrame, path: str) -> DataFrame:
-    table = Table(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
+    return Runs(rows.sparkSession, path).write(rows)
 
 
 def _evaluate(rows: DataFrame, target: str, actual: str, model: str, baseline: str) -> Evaluation:

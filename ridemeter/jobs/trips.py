@@ -11,7 +11,7 @@ from ridemeter.ingest.messages import decode_strictly, encode_trips
 from ridemeter.ingest.sample_trips import generate_trips
 from ridemeter.ingest.validation import clean_trips, refused_uploads, unpack_accepted_uploads
 from ridemeter.sources.csv_files import read_trips_csv, write_trips_csv
-from ridemeter.sources.tables import Table
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
@@ -52,12 +52,12 @@ def store_decoded_messages(messages: DataFrame, target: str) -> dict:
     decoded = decode_strictly(messages).observe(
         counts, F.count("*").alias("messages"), F.count_if(~F.col("is_valid")).alias("failed")
     )
-    Table(messages.sparkSession, target).replace(decoded.where("is_valid").select(*LOG_POSITION, *TRIP_FIELDS))
+    Runs(messages.sparkSession, target).write(decoded.where("is_valid").select(*LOG_POSITION, *TRIP_FIELDS))
     logger.info("decoded messages: %s", counts.get)
     return counts.get
 
 
 def unpack_uploads(uploads: DataFrame, refusals: str) -> DataFrame:
     """Return the trips of the accepted uploads, after listing the others in the table ``refusals``."""
-    Table(uploads.sparkSession, refusals).replace(refused_uploads(uploads))
+    Runs(uploads.sparkSession, refusals).write(refused_uploads(uploads))
     return unpack_accepted_uploads(uploads)

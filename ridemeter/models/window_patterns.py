@@ -1,24 +1,30 @@
 """Each region's normal mix of volume, fare and duration, and how far a window is from it.
 
-A window is described by the logarithms of its trip count, mean fare and mean duration. The model
-holds their means and covariances per region, with the volume adjusted for the hour of the day.
-The score is the Mahalanobis distance, so it also notices values that are only odd together, such
-as high fares for short trips.
+A region is expected to have its usual share of the network's trips at that hour of the day. Counts
+are compared by their square roots, on which chance varies alike for all volumes, none included.
+Mean fare and mean duration are compared by their logarithms, and together. The score is the
+Mahalanobis distance, so it also notices values that are only odd as a pair, such as high fares for
+short trips.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import MINUTE, utc_hour_of_day
+from ridemeter.functions.times import MINUTE, add_seconds, interval_index, utc_hour_of_day
+from ridemeter.operators.evaluation import overall
+from ridemeter.operators.padding import with_missing_steps
 
 WINDOW_SECONDS = 15 * MINUTE
+SUMMARY_SCHEMA = "region_id bigint, window_start timestamp, trip_count bigint, avg_fare double, avg_duration double"
 # One normal window in a thousand scores higher than this.
 ANOMALY_SCORE = 4.03
 
-_FEATURES = ("volume", "fare", "duration")
+_MEANS = ("fare", "duration")
 # Variances start from this many imagined windows of this variance, which steadies small regions.
 _PRIOR_WINDOWS = 4
 _PRIOR_VARIANCE = 0.25
+# Nine in ten squared normal deviations lie below this.
+_NINTH_DECILE = 2.706
 
 
 def summarize_windows(trips: DataFrame) -> DataFrame:
@@ -26,73 +32,87 @@ def summarize_windows(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy("region_id", F.window("event_time", f"{WINDOW_SECONDS} seconds"))
         .agg(F.count("*").alias("trip_count"), F.avg("fare").alias("avg_fare"), F.avg("duration").alias("avg_duration"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select("region_id", "window_start", "window_end", "trip_count", "avg_fare", "avg_duration")
+        .select("region_id", F.col("window.start").alias("window_start"), "trip_count", "avg_fare", "avg_duration")
     )
 
 
+def with_empty_windows(windows: DataFrame, regions: DataFrame, longest_outage: int = 0) -> DataFrame:
+    """Add the windows in which one of ``regions``, of which there are at most 100, had no trips.
+
+    A stretch without any trips at all is filled in if it lasts at most ``longest_outage`` seconds.
+    """
+    numbered = windows.withColumn("window_start", interval_index("window_start", WINDOW_SECONDS))
+    known = overall(regions, F.collect_set("region_id"))
+    padded = with_missing_steps(numbered, "window_start", "region_id", known, longest_outage // WINDOW_SECONDS)
+    start = F.timestamp_seconds(F.col("window_start") * WINDOW_SECONDS)
+    return padded.withColumn("window_start", start).fillna(0, ["trip_count"])
+
+
 def fit_patterns(windows: DataFrame) -> DataFrame:
-    """The model: one row per region and hour of the day, so 2,400 at most."""
-    described = _with_features(windows)
-    levels = described.groupBy("region_id").agg(F.avg("volume").alias("level"))
-    rhythm = F.broadcast(
-        described.join(F.broadcast(levels), "region_id").groupBy("hour").agg(F.expr("avg(volume - level) as rhythm"))
-    )
-    weight = F.count("*") / (F.count("*") + _PRIOR_WINDOWS)
+    """The model of summarized ``windows``: one row per region and hour of the day, so 2,400 at most."""
+    network = windows.groupBy("window_start").agg(F.sum("trip_count").alias("trips"))
+    by_hour = network.groupBy(utc_hour_of_day("window_start").alias("hour"))
+    rhythm = F.broadcast(by_hour.agg(F.median("trips").alias("rhythm")))
+
+    region = Window.partitionBy("region_id")
+    weight = F.count("fare") / (F.count("fare") + _PRIOR_WINDOWS)
+    # The variance beyond chance for each expected trip, judged by a decile so that surges don't inflate it.
+    unrest = (F.pow(_volume_deviation(), 2) / _NINTH_DECILE - 1) / F.col("expected_trips")
     regions = (
-        described.join(rhythm, "hour")
-        .withColumn("volume", F.expr("volume - rhythm"))
-        .groupBy("region_id")
+        _with_features(with_empty_windows(windows, windows))
+        .join(rhythm, "hour")
+        .withColumn("share", F.sum("trip_count").over(region) / F.sum("rhythm").over(region))
+        .withColumn("expected_trips", F.col("share") * F.col("rhythm"))
+        .groupBy("region_id", "share")
         .agg(
-            *[F.avg(name).alias(f"mean_{name}") for name in _FEATURES],
-            *[(weight * F.var_pop(name) + (1 - weight) * _PRIOR_VARIANCE).alias(f"var_{name}") for name in _FEATURES],
-            (weight * F.covar_pop("volume", "fare")).alias("volume_fare"),
-            (weight * F.covar_pop("volume", "duration")).alias("volume_duration"),
+            F.avg("trip_count").alias("mean_trips"),
+            F.greatest(F.percentile(unrest, 0.9), F.lit(0.0)).alias("unrest"),
+            *[F.avg(name).alias(f"mean_{name}") for name in _MEANS],
+            *[(weight * F.var_pop(name) + (1 - weight) * _PRIOR_VARIANCE).alias(f"var_{name}") for name in _MEANS],
             (weight * F.covar_pop("fare", "duration")).alias("fare_duration"),
+            add_seconds(F.max("window_start"), WINDOW_SECONDS).alias("trained_until"),
         )
     )
     return (
         regions.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(rhythm, "hour", "left")
-        .withColumn("mean_volume", F.expr("mean_volume + coalesce(rhythm, 0)"))
-        .drop("rhythm")
+        .withColumn("expected_trips", F.expr("coalesce(share * rhythm, mean_trips)"))
+        .drop("rhythm", "share", "mean_trips")
     )
 
 
 def score_windows(windows: DataFrame, model: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """Add ``score`` and ``is_anomaly``. A region that the model doesn't know has no score."""
-    # Each feature is freed of what the ones before it explain, which leaves independent parts.
-    parts = (
+    """Add ``expected_trips``, ``score``, ``is_anomaly``, and whether the window lies ``in_training_period``.
+
+    A window that ``is_open`` may have too many trips, but not yet too few. An empty one is judged
+    by its volume alone. A region that the model doesn't know has no score.
+    """
+    deviation = _volume_deviation()
+    volume = F.when(F.col("is_open") & (deviation < 0), 0.0).otherwise(deviation)
+    fare, duration = (F.col(name) - F.col(f"mean_{name}") for name in _MEANS)
+    # Duration is freed of what the fare explains, which leaves independent parts.
+    slope = F.col("fare_duration") / F.col("var_fare")
+    unexplained = F.pow(duration - slope * fare, 2) / (F.col("var_duration") - slope * F.col("fare_duration"))
+    mix = F.coalesce(F.pow(fare, 2) / F.col("var_fare") + unexplained, F.lit(0.0))
+    score = F.sqrt(F.pow(volume, 2) / (1 + F.col("unrest") * F.col("expected_trips")) + mix)
+    return (
         _with_features(windows)
         .join(F.broadcast(model), ["region_id", "hour"], "left")
-        .withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in _FEATURES})
-        .withColumns(
-            {
-                "fare": F.expr("fare - volume * volume_fare / var_volume"),
-                "duration": F.expr("duration - volume * volume_duration / var_volume"),
-                "var_fare": F.expr("var_fare - volume_fare * volume_fare / var_volume"),
-                "var_duration": F.expr("var_duration - volume_duration * volume_duration / var_volume"),
-                "fare_duration": F.expr("fare_duration - volume_fare * volume_duration / var_volume"),
-            }
-        )
-        .withColumns(
-            {
-                "duration": F.expr("duration - fare * fare_duration / var_fare"),
-                "var_duration": F.expr("var_duration - fare_duration * fare_duration / var_fare"),
-            }
+        .select(
+            *windows.columns,
+            "expected_trips",
+            score.alias("score"),
+            F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
+            F.coalesce(F.col("window_start") < F.col("trained_until"), F.lit(False)).alias("in_training_period"),
         )
     )
-    score = F.sqrt(sum(F.pow(name, 2) / F.col(f"var_{name}") for name in _FEATURES))
-    scored = parts.select(*windows.columns, score.alias("score"))
-    return scored.withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False)))
+
+
+def _volume_deviation() -> Column:
+    """By Anscombe's transform, which gives a Poisson count a variance of about 1."""
+    return 2 * (F.sqrt(F.col("trip_count") + 3 / 8) - F.sqrt(F.col("expected_trips") + 3 / 8))
 
 
 def _with_features(windows: DataFrame) -> DataFrame:
-    return windows.withColumns(
-        {
-            "hour": utc_hour_of_day("window_start"),
-            "volume": F.log("trip_count"),
-            "fare": F.log1p("avg_fare"),
-            "duration": F.log("avg_duration"),
-        }
-    )
+    logarithms = {"fare": F.log1p("avg_fare"), "duration": F.log("avg_duration")}
+    return windows.withColumns({"hour": utc_hour_of_day("window_start"), **logarithms})

@@ -1,8 +1,11 @@
-"""Control over how often, and in how many tasks, expressions are evaluated."""
+"""Control over how often, when and in how many tasks things are evaluated."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.sources.files import Location
@@ -37,3 +40,13 @@ def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all ``rows``, usable as a constant in any other query."""
     return rows.agg(aggregate).scalar()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that small stages share the cluster, and return their results.
+
+    All of them have ended before the first error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.functions.trips import LOG_POSITION, TRIP_FIELDS
 from ridemeter.ingest import csv_lines, messages, replay, submissions, validation
-from ridemeter.jobs import csv_publishing, trips
+from ridemeter.jobs import csv_publishing, trip_archive, trips
 from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.sources.csv_files import read_trips_csv
 from ridemeter.sources.feeds import load, load_for_parsing
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialize, scratch_folder
-from ridemeter.sources.tables import Table
 from ridemeter.sources.topics import open_topic
 
 EVENT_LIMIT = 100
@@ -104,7 +104,7 @@ def decode_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that pass the producer's strict rules, as typed trips."""
     target = scratch_folder(spark, "decoded-trips")
     trips.store_decoded_messages(load_for_parsing(spark, data_dir, "trip_messages"), target)
-    return Table(spark, target).read()
+    return Runs(spark, target).read()
 
 
 def publish_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +122,11 @@ def replay_earliest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each trip is sent in a replay at ten times real speed."""
     return replay.schedule(load(spark, data_dir, "trip_events"), REPLAY_SPEED)
+
+
+def trip_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-term history after loading all five trip feeds: each valid trip once, with its number of copies."""
+    work = scratch_folder(spark, "trip-archive")
+    feeds = {source: load(spark, data_dir, feed) for source, feed in trip_archive.SOURCES.items()}
+    history = trip_archive.archive_trips(feeds, f"{work}/history", f"{work}/rejects")
+    return history.select("trip_id", "event_date", *TRIP_FIELDS[1:], "source", "copy_count")

@@ -212,3 +212,21 @@ SELECT log_partition, log_offset, event_time, row_number() OVER replay AS send_o
     {seconds_between("min(event_time) OVER ()", "event_time")} / 10 AS send_after_seconds
 FROM {EVENTS} WHERE event_time IS NOT NULL
 WINDOW replay AS (ORDER BY event_time, log_partition, log_offset)"""
+
+ARCHIVED_TRIPS = f"""
+WITH copies AS (
+    SELECT 'events' AS source, logged_at AS arrived_at, {TRIP_FIELDS} FROM {EVENTS}
+    UNION ALL SELECT 'messages', logged_at, {TRIP_FIELDS} FROM {PARSED_MESSAGES} WHERE status = 'ok'
+    UNION ALL SELECT 'csv', NULL, {TRIP_FIELDS} FROM ({REPLAYED_LINES})
+    UNION ALL SELECT 'batches', NULL, {TRIP_FIELDS} FROM ({ACCEPTED_UPLOAD_TRIPS})
+    UNION ALL SELECT 'submissions', {utc("received_at")}, doc ->> 'trip_id',
+        TRY_CAST(doc ->> 'region_id' AS BIGINT), {utc("TRY_CAST(doc ->> 'event_time' AS TIMESTAMPTZ)")},
+        TRY_CAST(doc ->> 'fare' AS DOUBLE), TRY_CAST(doc ->> 'duration' AS INTEGER),
+        TRY_CAST(doc ->> 'distance' AS DOUBLE)
+    FROM (SELECT *, {strict_object("payload")} AS doc FROM trip_submissions)
+    WHERE submission_id IN (SELECT submission_id FROM ({SUBMISSION_VIOLATIONS}) WHERE is_valid))
+SELECT trip_id, event_time::DATE AS event_date, region_id, event_time, fare, duration, distance, source,
+    count(*) OVER (PARTITION BY trip_id) AS copy_count
+FROM (SELECT * REPLACE ({stripped("trip_id")} AS trip_id) FROM copies WHERE {IS_VALID_TRIP})
+QUALIFY row_number() OVER (
+    PARTITION BY trip_id ORDER BY arrived_at NULLS LAST, source, event_time, region_id, fare, duration, distance) = 1"""

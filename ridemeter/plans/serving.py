@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemeter.jobs import store_upkeep
+from ridemeter.jobs import request_serving, store_upkeep
 from ridemeter.serving import freshness, lookups, request_log
-from ridemeter.serving.store import MetricsStore, current_entries
+from ridemeter.serving.store import MetricsStore
+from ridemeter.serving.stored_windows import StoredWindows
 from ridemeter.sources.feeds import load
 from ridemeter.sources.scratch import scratch_folder
 
@@ -32,22 +33,22 @@ def store_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's newest-metrics answer for every region, errors included."""
-    return lookups.newest_metrics(load(spark, data_dir, "store_writes"))
+    return lookups.newest_metrics(_logged_windows(spark, data_dir))
 
 
 def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading regions by trip count, average fare and total distance of their newest window."""
-    return lookups.top_regions(current_entries(load(spark, data_dir, "store_writes")))
+    return lookups.top_regions(_logged_windows(spark, data_dir))
 
 
 def region_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's last hour, minute by minute, with the gaps filled."""
-    return lookups.timeline(current_entries(load(spark, data_dir, "store_writes")))
+    return lookups.timeline(_logged_windows(spark, data_dir))
 
 
 def region_previous_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's previous five-minute window, combined from stored minutes."""
-    return lookups.combined_window(current_entries(load(spark, data_dir, "store_writes")))
+    return lookups.combined_window(_logged_windows(spark, data_dir))
 
 
 def lookup_replay_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,13 @@ def lookup_replay_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_log.replay_lookups(load(spark, data_dir, "api_requests"), load(spark, data_dir, "store_writes"))
 
 
+def request_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged timeline and ranking request, from the store as it stood at that time."""
+    work = scratch_folder(spark, "request-serving")
+    requests, writes = (load(spark, data_dir, feed) for feed in ("api_requests", "store_writes"))
+    return request_serving.serve_requests(requests, writes, f"{work}/history", f"{work}/refused")
+
+
 def api_endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """API usage and response times per endpoint and hour."""
     return request_log.endpoint_latency(load(spark, data_dir, "api_requests"))
@@ -65,6 +73,10 @@ def approx_hot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_log.hot_addresses(load(spark, data_dir, "api_requests"))
 
 
+def _logged_windows(spark: SparkSession, data_dir: str) -> StoredWindows:
+    return StoredWindows.of_log(load(spark, data_dir, "store_writes"))
+
+
 def _restored_store(spark: SparkSession, data_dir: str) -> MetricsStore:
     store = MetricsStore(spark, scratch_folder(spark, "store"))
     store.restore(load(spark, data_dir, "store_writes"))

@@ -11,15 +11,8 @@ def _number(name: str) -> str:
         THEN TRY_CAST(doc ->> '{name}' AS DOUBLE) END"""
 
 
-_STORE = f"""
-writes AS (
-    SELECT *, TRY_CAST(regexp_extract(store_key, '{_KEY}', 1) AS BIGINT) AS region_id,
-        make_timestamp(TRY_CAST(regexp_extract(store_key, '{_KEY}', 2) AS BIGINT) * 1000000) AS window_start
-    FROM {in_utc("store_writes", "written_at")}),
-stored AS (
-    SELECT *, count(*) OVER (PARTITION BY store_key) AS write_count, {strict_object("store_value")} AS doc
-    FROM writes QUALIFY row_number() OVER (PARTITION BY store_key ORDER BY written_at DESC, write_id DESC) = 1),
-decoded AS (
+def _decoded(writes: str) -> str:
+    return f"""
     SELECT *, make_timestamp(({_number("windowStart")} * 1e6)::BIGINT) AS value_start,
         make_timestamp(({_number("windowEnd")} * 1e6)::BIGINT) AS value_end,
         {_number("tripCount")}::BIGINT AS trip_count, {_number("avgFare")} AS avg_fare,
@@ -27,7 +20,18 @@ decoded AS (
         {_number("p50Duration")} AS p50_duration, {_number("p95Duration")} AS p95_duration,
         coalesce(trip_count = {_number("tripCount")} AND value_end - value_start IS NOT NULL
             AND {_number("regionId")} + avg_fare + total_distance + avg_duration IS NOT NULL, false) AS readable
-    FROM stored WHERE region_id IS NOT NULL),
+    FROM (SELECT *, {strict_object("store_value")} AS doc FROM {writes}) WHERE region_id IS NOT NULL"""
+
+
+_STORE = f"""
+writes AS (
+    SELECT *, TRY_CAST(regexp_extract(store_key, '{_KEY}', 1) AS BIGINT) AS region_id,
+        make_timestamp(TRY_CAST(regexp_extract(store_key, '{_KEY}', 2) AS BIGINT) * 1000000) AS window_start
+    FROM {in_utc("store_writes", "written_at")}),
+stored AS (
+    SELECT *, count(*) OVER (PARTITION BY store_key) AS write_count
+    FROM writes QUALIFY row_number() OVER (PARTITION BY store_key ORDER BY written_at DESC, write_id DESC) = 1),
+decoded AS ({_decoded("stored")}),
 entries AS (SELECT * FROM decoded WHERE readable)"""
 
 MERGED_STORE = f"""
@@ -117,6 +121,45 @@ SELECT request_id, lookups.region_id,
 FROM lookups LEFT JOIN writes ON writes.region_id = lookups.region_id AND written_at <= requested_at AND NOT bad_window
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY window_start DESC, written_at DESC, write_id DESC) = 1"""
 
+
+def _parameter(name: str, default: str) -> str:
+    return f"coalesce([pair[{len(name) + 2}:] FOR pair IN pairs IF starts_with(pair, '{name}=')][-1], '{default}')"
+
+
+ANSWERED_REQUESTS = rf"""
+WITH {_STORE},
+versions AS (
+    SELECT *, lead(written_at) OVER (PARTITION BY store_key ORDER BY written_at, write_id) AS replaced_at
+    FROM ({_decoded("writes")})),
+asked AS (
+    SELECT request_id, requested_at, TRY_CAST(split_part(path, '/', 4) AS BIGINT) AS wanted_region,
+        CASE {_parameter("window", "1m")} WHEN '1m' THEN 1 WHEN '5m' THEN 5 WHEN '1h' THEN 60 END AS minutes,
+        CASE WHEN wanted_region IS NULL THEN {_parameter("metric", "trip_count")} END AS metric,
+        CASE WHEN wanted_region IS NULL THEN {_parameter("limit", "10")} ELSE {_parameter("hours", "1")} END AS amount
+    FROM (SELECT *, string_split(request_url[length(path) + 2:], '&') AS pairs FROM {_REQUESTS})
+    WHERE regexp_full_match(path, '/metrics/(regions/top|timeline/\d{{1,10}})')
+        AND minutes IS NOT NULL AND regexp_full_match(amount, '\d{{1,4}}')
+        AND coalesce(metric IN ('trip_count', 'avg_fare', 'total_distance'), true)),
+combined AS (
+    SELECT request_id, requested_at, metric, TRY_CAST(amount AS INTEGER) AS amount, region_id,
+        time_bucket(to_minutes(minutes), window_start) AS bucket, sum(trip_count)::BIGINT AS trips,
+        coalesce(sum(avg_fare * trip_count) / nullif(trips, 0), 0) AS fare, sum(total_distance) AS distance,
+        coalesce(sum(avg_duration * trip_count) / nullif(trips, 0), 0) AS duration
+    FROM asked JOIN versions ON written_at <= requested_at AND requested_at < coalesce(replaced_at, 'infinity')
+    WHERE readable AND region_id = coalesce(wanted_region, region_id)
+    GROUP BY request_id, requested_at, metric, amount, region_id, bucket),
+returned AS (
+    SELECT *, CASE metric WHEN 'trip_count' THEN trips WHEN 'avg_fare' THEN fare
+        WHEN 'total_distance' THEN distance END AS ranked
+    FROM combined
+    QUALIFY CASE WHEN metric IS NULL THEN bucket >= requested_at - to_hours(amount) AND bucket < requested_at
+        ELSE bucket = max(bucket) OVER (PARTITION BY request_id, region_id) END)
+SELECT request_id,
+    row_number() OVER (PARTITION BY request_id ORDER BY round(ranked, 9) DESC, region_id, bucket)::INTEGER AS position,
+    region_id, bucket AS window_start, trips AS trip_count, fare AS avg_fare, distance AS total_distance,
+    duration AS avg_duration
+FROM returned QUALIFY metric IS NULL OR position <= amount"""
+
 ENDPOINT_LATENCY = f"""
 SELECT endpoint, date_trunc('hour', requested_at) AS hour_start, count(*) AS request_count, count(ms) AS timed_count,
     avg(ms) AS avg_ms, {nearest_rank("ms", 50)} AS p50_ms, {nearest_rank("ms", 95)} AS p95_ms,

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import MINUTE, interval_index
+from ridemeter.functions.times import MINUTE, floor_time, interval_index
 from ridemeter.functions.trips import ARRIVAL_ORDER, LOG_POSITION, MEASURES, TRIP_FIELDS
 from ridemeter.ingest.dead_letters import unwrap
 from ridemeter.ingest.validation import valid_trips
 from ridemeter.jobs import end_to_end, training
 from ridemeter.metrics.windows import METRICS
+from ridemeter.models.window_patterns import WINDOW_SECONDS
 from ridemeter.sources.feeds import feed_path, load, stream_feed
 from ridemeter.sources.scratch import scratch_folder
 from ridemeter.sources.topics import open_topic
@@ -18,7 +19,8 @@ from ridemeter.streaming.deduplication import FirstCopiesJob
 from ridemeter.streaming.exact_lateness import DropLateJob
 from ridemeter.streaming.runtime import await_all
 from ridemeter.streaming.scoring import AnomalyScoringJob
-from ridemeter.streaming.trip_metrics import run_trip_metrics, start_dead_letters
+from ridemeter.streaming.shared_watermark import SharedWatermarkJob
+from ridemeter.streaming.trip_metrics import run_trip_metrics, start_dead_letters, waiting_messages
 
 
 def trip_metrics_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def dead_letter_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters that the main job delivers, with their envelopes opened."""
     target, state = _folders(spark, "dead-letters")
     letters = open_topic(spark, target, "envelope")
-    await_all(start_dead_letters(open_topic(spark, feed_path(data_dir, "trip_messages")).read_stream(), letters, state))
+    messages = waiting_messages(open_topic(spark, feed_path(data_dir, "trip_messages")))
+    await_all(start_dead_letters(messages, letters, state))
     return unwrap(letters.read())
 
 
@@ -62,9 +65,16 @@ def csv_to_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute metrics without the trips that a record-by-record watermark drops."""
     trips = load(spark, data_dir, "trip_events").select(*LOG_POSITION, "region_id", "event_time", *MEASURES)
-    job = DropLateJob(spark, *_folders(spark, "drop-late"), trips.select("log_partition").distinct().count())
+    job = DropLateJob(spark, *_folders(spark, "drop-late"))
     backfill(job, cut_by_offset(trips))
-    job.flush()
+    return job.result()
+
+
+def stream_idle_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that one watermark for all log partitions closes, ignoring idle ones, and when it closed each."""
+    job = SharedWatermarkJob(spark, *_folders(spark, "shared-watermark"))
+    backfill(job, cut_by_time(job.prepare(load(spark, data_dir, "trip_events")), "logged_at"))
+    job.finish()
     return job.result()
 
 
@@ -93,7 +103,7 @@ def stream_region_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average fare per region in five-minute windows that advance each minute."""
     job = live_views.SlidingTrendsJob(spark, *_folders(spark, "trends"))
-    backfill(job, cut_by_time(load(spark, data_dir, "trip_events").select("logged_at", *TRIP_FIELDS), "logged_at"))
+    await_all(job.start(stream_feed(spark, "trip_events", feed_path(data_dir, "trip_events"))))
     return job.result()
 
 
@@ -119,11 +129,11 @@ def stream_events_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed 15-minute windows of the trip stream, scored by a model of all but its last day."""
+    """Every region's 15-minute windows, empty ones too, scored by a model of all but the last day."""
     trips = load(spark, data_dir, "trip_events")
     model = scratch_folder(spark, "window-patterns")
-    cut = training.day_before_newest(valid_trips(trips))
-    training.train_window_patterns(trips.where(F.col("event_time") <= cut), model)
+    cut = floor_time(training.day_before_newest(valid_trips(trips)), WINDOW_SECONDS)
+    training.train_window_patterns(trips.where(F.col("event_time") < cut), model)
     job = AnomalyScoringJob(spark, *_folders(spark, "scores"), model)
     await_all(job.start(stream_feed(spark, "trip_events", feed_path(data_dir, "trip_events"))))
     return job.result()

@@ -17,6 +17,7 @@ from ridemeter.plans.shared_sql import (
     minute_metrics,
     seconds_between,
 )
+from ridemeter.plans.windows_sql import WATERMARK_PROGRESS
 
 _CLOSED = "window_end + INTERVAL 5 MINUTE <= (SELECT max(event_time) FROM trips)"
 
@@ -62,6 +63,13 @@ _UPLOADED_TRIPS = in_utc(
     "event_time",
 )
 
+WINDOWS_UNDER_SHARED_WATERMARK = f"""
+WITH ticks AS ({WATERMARK_PROGRESS}),
+trips AS (SELECT *, date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end FROM {keyed(EVENTS)})
+SELECT region_id, window_end - INTERVAL 1 MINUTE AS window_start, window_end, closed_at, {METRICS}
+FROM (SELECT *, (SELECT min(tick) FROM ticks WHERE watermark >= window_end) AS closed_at FROM trips)
+WHERE logged_at < closed_at GROUP BY region_id, window_end, closed_at"""
+
 HOURLY_UPLOAD_TOTALS = f"""
 SELECT region_id, date_trunc('hour', event_time) AS hour_start, count(DISTINCT upload) AS upload_count, {METRICS}
 FROM {keyed(_UPLOADED_TRIPS)} GROUP BY region_id, hour_start"""

@@ -1,5 +1,6 @@
-"""The questions that the metrics API answers from the store."""
+"""The questions that the metrics API answers from the stored windows."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from http import HTTPStatus
@@ -7,116 +8,148 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import MINUTE, add_seconds, floor_time
+from ridemeter.functions.times import HOUR, MINUTE, add_seconds, floor_time
 from ridemeter.functions.trips import MAX_REGION
-from ridemeter.metrics.windows import METRICS, window_seconds
-from ridemeter.operators.evaluation import overall
-from ridemeter.operators.ordering import first_rows, last_per_key
-from ridemeter.serving.store import window_writes, with_decoded_value
+from ridemeter.metrics.windows import METRICS, PERCENTILES, WINDOW_KEY, window_seconds
+from ridemeter.operators.ordering import first_rows
+from ridemeter.serving.stored_windows import StoredWindows
 
 STORED_WINDOW = "1m"
 RANKED_METRICS = ("trip_count", "avg_fare", "total_distance")
+# Stored percentiles can't be combined, so longer windows have only these.
+COMBINED_METRICS = (*RANKED_METRICS, "avg_duration")
 
 
-def newest_metrics(writes: DataFrame, region_id: int | None = None, window: str = STORED_WINDOW) -> DataFrame:
+def newest_metrics(stored: StoredWindows, region_id: int | None = None, window: str = STORED_WINDOW) -> DataFrame:
     """The newest window of one region, or of each from 1 to 100, with an HTTP ``status``.
 
     The status is 404 without a window or with an empty value, and 500 if the value is unreadable.
-    An older window never stands in for a broken one. Only the newest values are parsed.
+    An older window never stands in for a broken one. Only the newest values are parsed, and one
+    region is looked for in older partitions only if the newest lacks it.
     """
     if window != STORED_WINDOW:
         raise ValueError(f"only the {STORED_WINDOW} window is stored, not {window!r}")
+    stored = stored.of_region(region_id)
+    if region_id is not None and stored.newest_date and stored.is_encoded:
+        recent = stored.on_newest_date()
+        stored = stored if recent.writes.isEmpty() else recent
+    if stored.is_encoded:
+        status = (
+            F.when(F.col("value").isNotNull(), HTTPStatus.OK.value)
+            .when(F.col("store_value") != "", HTTPStatus.INTERNAL_SERVER_ERROR.value)
+            .alias("status")
+        )
+        fields = [f"value.{name}" for name in ("window_start", "window_end", *METRICS)]
+        found = stored.newest_writes().select("region_id", status, *fields)
+    else:
+        status, end = F.lit(HTTPStatus.OK.value).alias("status"), add_seconds("window_start", MINUTE)
+        found = stored.newest_entries().select("region_id", status, "window_start", end.alias("window_end"), *METRICS)
     first, last = (1, MAX_REGION) if region_id is None else (region_id, region_id)
-    if region_id is not None:
-        writes = writes.where(F.col("store_key").startswith(f"region:{region_id}:"))
-    candidates = window_writes(writes).where(F.col("region_id").between(first, last)).drop("store_key")
-    newest = with_decoded_value(last_per_key(candidates, ["region_id"], ["window_start", "written_at", "write_id"]))
-    status = (
-        F.when(F.coalesce("store_value", F.lit("")) == "", HTTPStatus.NOT_FOUND.value)
-        .when(F.col("value").isNull(), HTTPStatus.INTERNAL_SERVER_ERROR.value)
-        .otherwise(HTTPStatus.OK.value)
-    )
-    regions = writes.sparkSession.range(first, last + 1, numPartitions=1).toDF("region_id")
-    return regions.join(newest, "region_id", "left").select(
-        "region_id", status.alias("status"), *[f"value.{name}" for name in ("window_start", "window_end", *METRICS)]
-    )
+    regions = found.sparkSession.range(first, last + 1, numPartitions=1).toDF("region_id")
+    answers = regions.join(F.broadcast(found.where(F.col("region_id").between(first, last))), "region_id", "left")
+    return answers.fillna(HTTPStatus.NOT_FOUND.value, ["status"])
 
 
-def top_regions(entries: DataFrame, metrics: Sequence[str] = RANKED_METRICS, limit: int = 10) -> DataFrame:
-    """The leading regions by each metric of their newest entry. Ties go to the lower region."""
-    if not metrics or not set(metrics) <= set(RANKED_METRICS):
-        raise ValueError(f"cannot rank by {list(metrics)}; choose from {', '.join(RANKED_METRICS)}")
-    newest = last_per_key(entries.select("region_id", "window_start", *metrics), ["region_id"], ["window_start"])
-    values = newest.unpivot(["region_id", "window_start"], list(metrics), "metric", "metric_value")
+def top_regions(
+    stored: StoredWindows, metrics: Sequence[str] = RANKED_METRICS, limit: int = 10, window: str = STORED_WINDOW
+) -> DataFrame:
+    """The leading regions by each metric of their newest window. Ties go to the lower region."""
+    check_ranked(metrics)
+    newest = stored.newest_entries() if window == STORED_WINDOW else newest_combined(stored, window_seconds(window))
+    values = newest.unpivot(list(WINDOW_KEY), list(metrics), "metric", "metric_value")
     value = F.col("metric_value").cast("double")
     negated = values.withColumn("descending", -value)
     ranked = first_rows(negated, ["metric"], ["descending", "region_id"], limit, "place")
-    return ranked.select("metric", F.col("place").cast("int").alias("region_rank"), "region_id", "window_start", value)
+    return ranked.select("metric", F.col("place").cast("int").alias("region_rank"), *WINDOW_KEY, value)
 
 
 def timeline(
-    entries: DataFrame, region_id: int | None = None, hours: int = 1, as_of: datetime | None = None
+    stored: StoredWindows,
+    region_id: int | None = None,
+    hours: int = 1,
+    as_of: datetime | None = None,
+    window: str = STORED_WINDOW,
 ) -> DataFrame:
-    """Every minute of the last ``hours`` for the regions that have an entry in them; gaps hold zeros.
+    """Every window of the last ``hours`` for the regions that have an entry in them; gaps hold zeros.
 
     The range ends with the minute of ``as_of``, or else with the newest entry of any region.
     """
     if hours < 1:
         raise ValueError(f"hours must be at least 1, but is {hours}")
-    length = hours * 60
-    chosen = entries if region_id is None else entries.where(F.col("region_id") == region_id)
-    elapsed = F.unix_seconds("window_start") - F.unix_seconds("range_start")
-    inside = (
-        chosen.withColumn("range_start", add_seconds(_current_minute(entries, as_of), -(length - 1) * MINUTE))
-        .where(elapsed.between(0, (length - 1) * MINUTE) & (elapsed % MINUTE == 0))
-        .withColumn("own_minute", (elapsed / MINUTE).cast("int"))
-    )
-    # An entry also stands for the empty minutes after it, and a region's first for those before.
-    in_order = Window.partitionBy("region_id").orderBy("own_minute")
+    seconds = window_seconds(window)
+    length, now = math.ceil(hours * HOUR / seconds), _current_minute(stored, as_of)
+    first = (now if window == STORED_WINDOW else now - now % seconds) - (length - 1) * seconds
+    windows = stored.of_region(region_id).between(first, now + 1).entries()
+    if window != STORED_WINDOW:
+        windows = combine(windows, seconds).withColumns(dict.fromkeys(PERCENTILES, F.lit(None).cast("double")))
+    elapsed = F.unix_seconds("window_start") - first
+    inside = windows.where(elapsed % seconds == 0).withColumn("own_step", (elapsed / seconds).cast("long"))
+    # A window also stands for the empty ones after it, and a region's first for those before.
+    in_order = Window.partitionBy("region_id").orderBy("own_step")
     reach = {
-        "first": F.when(F.lag("own_minute").over(in_order).isNull(), 0).otherwise(F.col("own_minute")),
-        "last": F.lead("own_minute", default=length).over(in_order) - 1,
+        "first": F.when(F.lag("own_step").over(in_order).isNull(), 0).otherwise(F.col("own_step")),
+        "last": F.lead("own_step", default=length).over(in_order) - 1,
     }
-    has_entry = F.col("minute") == F.col("own_minute")
+    has_entry = F.col("step") == F.col("own_step")
     return (
         inside.withColumns(reach)
-        .withColumn("minute", F.explode(F.sequence("first", "last")))
+        .withColumn("step", F.explode(F.sequence("first", "last")))
         .select(
             "region_id",
-            add_seconds("range_start", F.col("minute") * MINUTE).alias("window_start"),
+            F.timestamp_seconds(first + F.col("step") * seconds).alias("window_start"),
             has_entry.alias("has_entry"),
             *[F.when(has_entry, F.col(name)).otherwise(0).alias(name) for name in METRICS],
         )
     )
 
 
-def combined_window(entries: DataFrame, size: str = "5m", offset: int = 1, as_of: datetime | None = None) -> DataFrame:
-    """Per region, the longer window ``offset`` steps before the current one, made from its minutes.
-
-    Stored percentiles can't be combined, so there are none.
-    """
+def combined_window(
+    stored: StoredWindows,
+    size: str = "5m",
+    offset: int = 1,
+    as_of: datetime | None = None,
+    region_id: int | None = None,
+) -> DataFrame:
+    """Per region, or for one, the longer window ``offset`` steps before the current one, made from its minutes."""
     if offset < 0:
         raise ValueError(f"offset must not be negative, but is {offset}")
     seconds = window_seconds(size)
-    wanted = add_seconds(floor_time(_current_minute(entries, as_of), seconds), -offset * seconds)
+    first = (_current_minute(stored, as_of) // seconds - offset) * seconds
+    combined = combine(stored.of_region(region_id).between(first, first + seconds).entries(), seconds)
+    end = add_seconds("window_start", seconds).alias("window_end")
+    return combined.select(*WINDOW_KEY, end, "minute_count", *COMBINED_METRICS)
+
+
+def combine(entries: DataFrame, seconds: Column | int, apart_by: Sequence[str] = ()) -> DataFrame:
+    """Entries as aligned windows of that length, with their ``minute_count``. Means are weighted by trips."""
 
     def weighted_mean(name: str) -> Column:
         mean = F.try_divide(F.sum(F.col(name) * F.col("trip_count")), F.sum("trip_count"))
         return F.coalesce(mean, F.lit(0.0)).alias(name)
 
-    return (
-        entries.withColumn("window_start", floor_time("window_start", seconds))
-        .where(F.col("window_start") == wanted)
-        .groupBy("region_id", "window_start", add_seconds("window_start", seconds).alias("window_end"))
-        .agg(
-            F.count("*").alias("minute_count"),
-            F.sum("trip_count").alias("trip_count"),
-            weighted_mean("avg_fare"),
-            F.sum("total_distance").alias("total_distance"),
-            weighted_mean("avg_duration"),
-        )
+    return entries.groupBy(*apart_by, "region_id", floor_time("window_start", seconds).alias("window_start")).agg(
+        F.count("*").alias("minute_count"),
+        F.sum("trip_count").alias("trip_count"),
+        weighted_mean("avg_fare"),
+        F.sum("total_distance").alias("total_distance"),
+        weighted_mean("avg_duration"),
     )
 
 
-def _current_minute(entries: DataFrame, as_of: datetime | None) -> Column:
-    return overall(entries, F.max("window_start")) if as_of is None else floor_time(F.lit(as_of), MINUTE)
+def newest_combined(stored: StoredWindows, seconds: int) -> DataFrame:
+    """Each region's newest aligned window of that length. No other window's values are decoded."""
+    span = floor_time("window_start", seconds).alias("span")
+    wanted = stored.newest_entries().select("region_id", span)
+    members = stored.writes.select("*", span).join(wanted, wanted.columns, "left_semi")
+    return combine(StoredWindows(members).entries(), seconds)
+
+
+def check_ranked(metrics: Sequence[str]) -> None:
+    """Refuse metrics by which regions can't be ranked."""
+    if not metrics or not set(metrics) <= set(RANKED_METRICS):
+        raise ValueError(f"cannot rank by {list(metrics)}; choose from {', '.join(RANKED_METRICS)}")
+
+
+def _current_minute(stored: StoredWindows, as_of: datetime | None) -> int:
+    """In epoch seconds. Without any entry, any time will do."""
+    return (stored.newest_start() or 0) if as_of is None else int(as_of.timestamp() // MINUTE) * MINUTE

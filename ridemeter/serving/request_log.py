@@ -17,18 +17,32 @@ from ridemeter.sources.scratch import materialize
 SLOW_HEALTH_MS = 200
 SLOW_MS = 100
 
-_REGION_PATH = "/metrics/region/"
+REGION_PATH = "/metrics/region/"
+TOP_PATH = "/metrics/regions/top"
+TIMELINE_PATH = "/metrics/timeline/"
+
+
+def request_path() -> Column:
+    """A request's address without its parameters."""
+    return F.substring_index("request_url", "?", 1)
+
+
+def request_parameter(name: str, default: str) -> Column:
+    """The text of a parameter's last occurrence, as it was sent."""
+    query = F.concat(F.lit("&"), F.substr("request_url", F.length(request_path()) + 2))
+    value = F.substring_index(F.substring_index(query, f"&{name}=", -1), "&", 1)
+    return F.when(query.contains(f"&{name}="), value).otherwise(default)
 
 
 def endpoint_latency(requests: DataFrame) -> DataFrame:
     """Requests, response times and slow answers per endpoint and hour."""
-    path = _path()
+    path = request_path()
     endpoint = (
         F.when(path == "/health", "health")
         .when(path == "/metrics", "scrape")
-        .when(path == "/metrics/regions/top", "top")
-        .when(path.startswith(_REGION_PATH), "region")
-        .when(path.startswith("/metrics/timeline/"), "timeline")
+        .when(path == TOP_PATH, "top")
+        .when(path.startswith(REGION_PATH), "region")
+        .when(path.startswith(TIMELINE_PATH), "timeline")
         .otherwise("other")
     )
     keys = ["endpoint", "hour_start"]
@@ -74,15 +88,13 @@ def replay_lookups(requests: DataFrame, writes: DataFrame, block_seconds: int =
     write so far along it, so no lookup is ever paired with more than one write. A task takes
     ``block_seconds`` of one region's timeline at a time.
     """
-    query = F.concat(F.lit("&"), F.substr("request_url", F.length(_path()) + 2))
-    window = F.substring_index(F.substring_index(query, "&window=", -1), "&", 1)
     lookups = (
-        requests.where(matches_whole(_path(), rf"{_REGION_PATH}\d{{1,10}}"))
+        requests.where(matches_whole(request_path(), rf"{REGION_PATH}\d{{1,10}}"))
         .select(
             "request_id",
-            F.substring_index(_path(), "/", -1).try_cast("long").alias("region_id"),
+            F.substring_index(request_path(), "/", -1).try_cast("long").alias("region_id"),
             F.col("requested_at").alias("at"),
-            (query.contains("&window=") & (window != STORED_WINDOW)).alias("bad_window"),
+            (request_parameter("window", STORED_WINDOW) != STORED_WINDOW).alias("bad_window"),
         )
         .distinct()
     )
@@ -92,7 +104,7 @@ def replay_lookups(requests: DataFrame, writes: DataFrame, block_seconds: int =
     )
     # A write has no request_id, so it sorts before the lookups of the same instant.
     answered = with_preceding(
-        lookups.unionByName(offers, allowMissingColumns=True),
+        materialize(lookups.unionByName(offers, allowMissingColumns=True)),
         keys=["region_id"],
         order=["at", "request_id"],
         block=interval_index("at", block_seconds),
@@ -108,7 +120,3 @@ def replay_lookups(requests: DataFrame, writes: DataFrame, block_seconds: int =
         seen["window_start"].alias("window_start"),
         seconds_between(add_seconds(seen["window_start"], MINUTE), "at").alias("staleness_seconds"),
     )
-
-
-def _path() -> Column:
-    return F.substring_index("request_url", "?", 1)

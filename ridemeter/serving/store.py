@@ -6,6 +6,7 @@ that form.
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,18 @@ from ridemeter.functions import strict_json
 from ridemeter.functions.logic import all_of
 from ridemeter.functions.numbers import is_whole
 from ridemeter.functions.text import matches_whole
-from ridemeter.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, add_seconds, utc_date
+from ridemeter.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, add_seconds
 from ridemeter.metrics.windows import METRICS, PERCENTILES, WINDOW_COLUMNS, WINDOW_KEY
 from ridemeter.operators.evaluation import overall, with_column_once
 from ridemeter.sources.feeds import SCHEMAS
-from ridemeter.sources.tables import BatchId, Table
+from ridemeter.sources.files import Location
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
+from ridemeter.sources.runs import Runs
 
 TIME_TO_LIVE = HOUR
+# For lookups by time and region.
+WINDOW_LAYOUT = Layout("window_start", WINDOW_KEY)
 
 # The JSON name of each column in a stored value.
 VALUE_FIELDS = {
@@ -62,12 +68,12 @@ def last_writes(writes: DataFrame) -> DataFrame:
     return per_key.select("store_key", "last.*", "write_count")
 
 
-def encode_windows(metrics: DataFrame) -> DataFrame:
-    """Window metrics as ``store_key`` and ``store_value``, with times in epoch seconds."""
+def encode_windows(metrics: DataFrame, *kept: str) -> DataFrame:
+    """Window metrics as ``store_key`` and ``store_value``, with times in epoch seconds, and any ``kept`` columns."""
     fields = [
         (F.unix_seconds(name) if name in _TIMES else F.col(name)).alias(key) for name, key in VALUE_FIELDS.items()
     ]
-    return metrics.select(window_key().alias("store_key"), F.to_json(F.struct(*fields)).alias("store_value"))
+    return metrics.select(window_key().alias("store_key"), F.to_json(F.struct(*fields)).alias("store_value"), *kept)
 
 
 def with_decoded_value(writes: DataFrame) -> DataFrame:
@@ -76,17 +82,8 @@ def with_decoded_value(writes: DataFrame) -> DataFrame:
     A readable value is a JSON object with a whole trip count and a number in every other field,
     except that the percentiles may be missing.
     """
-    numbers = {f"_{name}": strict_json.number_value(_READER.token(key)) for name, key in VALUE_FIELDS.items()}
-    number = {name: F.col(f"_{name}") for name in VALUE_FIELDS}
-    typed = (
-        number
-        | {name: number[name].try_cast("long") for name in ("region_id", "trip_count")}
-        | {name: F.timestamp_micros(F.rint(number[name] * MICROS_PER_SECOND).try_cast("long")) for name in _TIMES}
-    )
-    complete = all_of(number[name].isNotNull() for name in VALUE_FIELDS if name not in PERCENTILES)
-    readable = complete & is_whole(number["trip_count"]) & typed["trip_count"].isNotNull()
+    numbers, readable, value = _decoding()
     judged = with_column_once(_READER.read(writes, "store_value").withColumns(numbers), "_readable", readable)
-    value = F.struct(*[column.alias(name) for name, column in typed.items()])
     return judged.select(*writes.columns, F.when(F.col("_readable"), value).alias("value"))
 
 
@@ -108,11 +105,6 @@ def entries_of(decoded: DataFrame) -> DataFrame:
     )
 
 
-def current_entries(writes: DataFrame) -> DataFrame:
-    """One typed row per window key whose last write is readable."""
-    return entries_of(decoded_last_writes(writes))
-
-
 def with_expiry(current: DataFrame, ttl_seconds: int = TIME_TO_LIVE, as_of: datetime | None = None) -> DataFrame:
     """Add ``expires_at`` and ``expired`` to last writes, by default as of the newest. Only windows expire."""
     now = overall(current, F.max("written_at")) if as_of is None else F.lit(as_of)
@@ -121,17 +113,22 @@ def with_expiry(current: DataFrame, ttl_seconds: int = TIME_TO_LIVE, as_of: date
 
 
 class MetricsStore:
-    """The store as a table with one row per key, partitioned by the day of the key's window."""
+    """The store as Parquet in ``path/run=N/event_date=D``, with each window key's region and start beside it.
+
+    Upserts add files to the current run. Replacing the whole content, as expiry does, starts the next.
+    """
 
     _COLUMNS = ("write_id", "written_at", "store_key", "store_value")
+    _SCHEMA = f"{SCHEMAS['store_writes']}, region_id bigint, window_start timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
-        day = F.when(is_window_key(), utc_date(_key_start()))
-        self.table = Table(spark, path, schema=SCHEMAS["store_writes"], period=day, sort_by=["store_key"])
+        self.path = path
+        self._runs = Runs(spark, path)
 
-    def read(self) -> DataFrame:
-        """The current write of every key."""
-        return self.table.read()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current write of every key, or of those in the ``store_key`` column of ``keys``."""
+        matching = None if keys is None else _with_key_parts(keys).select("store_key", "window_start")
+        return self._table(self._runs.folder()).read(matching).select(*self._COLUMNS)
 
     def read_windows(self) -> DataFrame:
         """``store_key`` and the typed content of every readable value."""
@@ -144,17 +141,41 @@ class MetricsStore:
 
     def replace(self, current: DataFrame) -> None:
         """Make the store hold just these writes, one per key."""
-        self.table.replace(current.select(*self._COLUMNS))
+        with self._runs.next_run() as folder:
+            self._table(folder).upsert(_with_key_parts(current))
+
+    def upsert(self, encoded: DataFrame, write_id: int = 0) -> None:
+        """Write what :func:`encode_windows` gives, replacing any stored values whole."""
+        stamps = {"write_id": F.lit(write_id), "written_at": F.current_timestamp()}
+        self._table(self._runs.folder()).upsert(_with_key_parts(encoded).withColumns(stamps))
 
-    def upsert(self, metrics: DataFrame, batch: BatchId | None = None) -> None:
-        """Write each window under its key, replacing any stored value whole."""
-        stamps = {"write_id": F.lit(self.table.version + 1).cast("long"), "written_at": F.current_timestamp()}
-        self.table.upsert(encode_windows(metrics).withColumns(stamps).select(*self._COLUMNS), ["store_key"], batch)
+    def _table(self, folder: Location) -> KeyedTable:
+        return KeyedTable(folder.spark, folder.path, self._SCHEMA, ["store_key"], WINDOW_LAYOUT)
+
+
+def window_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """A typed table with one row for each region and window."""
+    return KeyedTable(spark, path, schema, WINDOW_KEY, WINDOW_LAYOUT)
+
+
+@cache
+def _decoding() -> tuple[dict[str, Column], Column, Column]:
+    """The working columns of a value, whether it is readable, and its content. Lookups need them often."""
+    numbers = {f"_{name}": strict_json.number_value(_READER.token(key)) for name, key in VALUE_FIELDS.items()}
+    number = {name: F.col(f"_{name}") for name in VALUE_FIELDS}
+    typed = (
+        number
+        | {name: number[name].try_cast("long") for name in ("region_id", "trip_count")}
+        | {name: F.timestamp_micros(F.rint(number[name] * MICROS_PER_SECOND).try_cast("long")) for name in _TIMES}
+    )
+    complete = all_of(number[name].isNotNull() for name in VALUE_FIELDS if name not in PERCENTILES)
+    readable = complete & is_whole(number["trip_count"]) & typed["trip_count"].isNotNull()
+    return numbers, readable, F.struct(*[column.alias(name) for name, column in typed.items()])
 
 
-def window_table(spark: SparkSession, path: str, schema: str | None = None) -> Table:
-    """A typed table of windows, laid out for lookups by time and region."""
-    return Table(spark, path, schema=schema, period=utc_date("window_start"), sort_by=WINDOW_KEY)
+def _with_key_parts(writes: DataFrame) -> DataFrame:
+    parts = {"region_id": _key_part(2), "window_start": _key_start()}
+    return writes.withColumns({name: F.when(is_window_key(), part) for name, part in parts.items()})
 
 
 def _key_part(place: int) -> Column:

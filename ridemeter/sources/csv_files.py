@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ridemeter.functions.times import iso_text
 from ridemeter.functions.trips import TRIP_FIELDS, TRIP_SCHEMA
 from ridemeter.operators.ordering import SEQUENCE, SLICE, number_slices
+from ridemeter.sources.runs import Runs, current_folder
 from ridemeter.sources.scratch import materialize
-from ridemeter.sources.tables import Table, is_table
 
 # RFC 4180 quoting, with nothing trimmed and line breaks allowed inside quotes.
 _EXPORT_OPTIONS = {
@@ -25,8 +25,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in parallel splits, and the line numbers are put together afterwards.
     """
-    source = _export(spark, path).folders() if is_table(spark, path) else path
-    text = spark.read.option("recursiveFileLookup", True).text(source)
+    text = spark.read.option("recursiveFileLookup", True).text(current_folder(spark, path).path)
     splits = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias(SLICE),
@@ -38,18 +37,12 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_trips_csv(trips: DataFrame, path: str) -> str:
     """Replace the export at ``path`` by ``trips``, and return the folder with the new files."""
-    export = _export(trips.sparkSession, path)
-    export.replace(trips.select(*TRIP_FIELDS).withColumn("event_time", iso_text("event_time")))
-    return export.folders()[0]
+    export = Runs(trips.sparkSession, path, file_format="csv", options=_EXPORT_OPTIONS)
+    export.write(trips.select(*TRIP_FIELDS).withColumn("event_time", iso_text("event_time")))
+    return export.folder().path
 
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed trips of the current export at ``path``."""
-    folders = _export(spark, path).folders()
-    if not folders:
-        raise FileNotFoundError(f"no export at {path}")
-    return spark.read.schema(TRIP_SCHEMA).options(**_EXPORT_OPTIONS, mode="FAILFAST").csv(folders)
-
-
-def _export(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, file_format="csv", options=_EXPORT_OPTIONS)
+    reader = spark.read.schema(TRIP_SCHEMA).options(**_EXPORT_OPTIONS, mode="FAILFAST")
+    return reader.csv(current_folder(spark, path).path)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemeter.functions.trips import TRIP_SCHEMA
 from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.sources.files import stream_parquet
-from ridemeter.sources.tables import Table, is_table
+from ridemeter.sources.runs import current_folder
 
 LOG_SCHEMA = "log_partition bigint, log_offset bigint, logged_at timestamp"
 _LOCATION = "struct<lat double, lon double>"
@@ -39,8 +39,8 @@ def feed_path(data_dir: str, feed: str) -> str:
 
 
 def read_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """Read a result table or plain Parquet with the feed's schema, which saves inferring it."""
-    return Table(spark, path).read() if is_table(spark, path) else spark.read.schema(SCHEMAS[feed]).parquet(path)
+    """Read Parquet, or a job's current run of it, with the feed's schema, which saves inferring it."""
+    return spark.read.schema(SCHEMAS[feed]).parquet(current_folder(spark, path).path)
 
 
 def stream_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read one feed from a folder of feeds."""
-    return read_feed(spark, feed, feed_path(data_dir, feed))
+    return spark.read.schema(SCHEMAS[feed]).parquet(feed_path(data_dir, feed))
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

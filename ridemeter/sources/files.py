@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,28 +29,17 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The names in this folder."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path)]
-
-    def entry_count(self) -> int:
-        """How many entries this folder has; 0 if it doesn't exist."""
-        return len(self._fs.listStatus(self._hadoop_path)) if self.exists() else 0
-
-    def read_text(self) -> str:
-        stream = self._fs.open(self._hadoop_path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def names_after(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in those names in this folder that start with it; nothing if it is no folder."""
+        if not self._fs.isDirectory(self._hadoop_path):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def size(self) -> int:
         """The bytes in this file."""
         return self._fs.getFileStatus(self._hadoop_path).getLen()
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
-
     def write_bytes(self, content: bytes) -> None:
         """Create this file. It must not exist yet."""
         stream = self._fs.create(self._hadoop_path, False)
@@ -70,10 +61,16 @@ class OwnFolder(Location):
     """A folder that this process creates under a random name: the only kind it may remove."""
 
     def __init__(self, parent: Location, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self.is_published = False
         self.make_folder()
 
+    def publish(self, target: Location) -> "OwnFolder":
+        """Take the name ``target``, so that readers see all of the content at once."""
+        self.move_to(target)
+        self.path, self._hadoop_path, self.is_published = target.path, target._hadoop_path, True
+        return self
+
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
 
@@ -81,6 +78,37 @@ class OwnFolder(Location):
         self._fs.deleteOnExit(self._hadoop_path)
 
 
+@contextmanager
+def draft_folder(parent: Location) -> Iterator[OwnFolder]:
+    """A new folder that readers of ``parent`` don't see. It is removed after the block unless that publishes it."""
+    draft = OwnFolder(parent / "_drafts", "draft")
+    try:
+        yield draft
+    finally:
+        if not draft.is_published:
+            draft.remove()
+
+
+def write_once(rows: DataFrame, parent: Location, name: str) -> None:
+    """Compute ``rows`` into the Parquet folder ``name``, all or nothing, unless it exists or there are none."""
+    with draft_folder(parent) as draft:
+        rows.write.parquet(draft.path, mode="append")
+        if not (parent / name).exists() and not read_parquet(draft, rows.schema).isEmpty():
+            draft.publish(parent / name)
+
+
+def read_parquet(location: Location, schema: StructType | str) -> DataFrame:
+    """All Parquet files in a folder and its subfolders; no rows if it doesn't exist yet."""
+    if not location.exists():
+        return no_rows(location.spark, schema)
+    return location.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location.path)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the planner knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream one Parquet file, or all that are and will be in a folder or its subfolders."""
     location = Location(spark, path)

@@ -12,17 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridemeter.operators.evaluation import on_all_cores
+from ridemeter.operators.ordering import SEQUENCE, SLICE, number_rows, number_slices
 from ridemeter.sources.feeds import LOG_SCHEMA
-from ridemeter.sources.files import Location, stream_parquet
+from ridemeter.sources.files import Location, read_parquet, stream_parquet, write_once
 from ridemeter.sources.scratch import materialize
 
+SEND_ORDER = "send_order"
+LOG_PARTITIONS = 16
+WAVE_SIZE = 1_000_000
+
+_DELIVERY = "delivery-"
+# ``monotonically_increasing_id`` counts the rows of a task in this many bits, below the task's number.
+_ROW_BITS = 33
+
 
 class FolderTopic:
-    """A topic in a folder, or in a single file for reading.
+    """A topic in a folder, or in a single file for reading. It has one publisher at a time.
 
-    In files without log columns, the file is the log partition, the row number is the offset and
-    the file's time is the arrival time.
+    A message's key decides its log partition. Offsets rise in the order of sending, with gaps,
+    because each task that writes has a range of its own. In files without log columns, the file is
+    the log partition, the row number is the offset and the file's time is the arrival time.
     """
 
     def __init__(self, spark: SparkSession, path: str, value: str = "payload"):
@@ -38,26 +47,52 @@ class FolderTopic:
 
     def read_stream(self) -> DataFrame:
         """All messages as a stream, from the earliest."""
-        stream = self._with_log_columns(stream_parquet(self.spark, self._location.path, self._schema))
-        return on_all_cores(stream, like=self.read())
+        return self._with_log_columns(stream_parquet(self.spark, self._location.path, self._schema))
 
     def publish(self, messages: DataFrame, order: Sequence[str] = (), delivery: str | None = None) -> DataFrame:
         """Add all of ``messages`` at once, and return them as stored, further columns included.
 
-        Files keep the order that the rows come in, so ``order`` needs no work here. A named
+        With a unique ``order``, they are sent in that order, and come back with their ``send_order``
+        among those that share its first column. Messages that have a log position keep it. A named
         ``delivery`` is published once, however often it is repeated.
         """
-        target = self._location / f"delivery-{delivery or uuid.uuid4().hex}"
-        if not target.exists():
-            draft = self._location / f"_drafts/{uuid.uuid4().hex}"
-            messages.write.parquet(draft.path)
-            draft.move_to(target)
-        return self.spark.read.schema(messages.schema).parquet(target.path)
+        earlier = sorted(self._location.names_after(_DELIVERY))
+        name = next((name for name in earlier if name.partition("-")[2] == delivery), None)
+        records = messages.repartitionByRange(*order).sortWithinPartitions(*order) if order else messages
+        if "log_offset" not in messages.columns:
+            records = self._with_positions(records, self._next_offset(earlier))
+        if name is None:
+            number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
+            name = f"{number:012d}-{delivery or uuid.uuid4().hex}"
+            write_once(records, self._location, _DELIVERY + name)
+        stored = read_parquet(self._location / (_DELIVERY + name), records.schema)
+        if not order:
+            return stored
+        sliced = stored.withColumns({SLICE: F.shiftright("log_offset", _ROW_BITS), SEQUENCE: F.col("log_offset")})
+        return number_slices(sliced, order[:1], SEND_ORDER)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that adds a stream of messages, each exactly once."""
         return messages.writeStream.format("parquet").option("path", self._location.path)
 
+    def _next_offset(self, deliveries: Sequence[str]) -> int:
+        """The start of the first range that the newest delivery left unused."""
+        if not deliveries:
+            return 0
+        newest = read_parquet(self._location / (_DELIVERY + deliveries[-1]), LOG_SCHEMA)
+        return ((newest.agg(F.max("log_offset")).first()[0] >> _ROW_BITS) + 1) << _ROW_BITS
+
+    @staticmethod
+    def _with_positions(messages: DataFrame, first_offset: int) -> DataFrame:
+        key = F.col("message_key") if "message_key" in messages.columns else F.lit(None).cast("string")
+        return messages.withColumns(
+            {
+                "log_partition": F.pmod(F.xxhash64(key), LOG_PARTITIONS),
+                "log_offset": F.monotonically_increasing_id() + first_offset,
+                "logged_at": F.current_timestamp(),
+            }
+        )
+
     def _with_log_columns(self, files: DataFrame) -> DataFrame:
         return files.select(
             F.coalesce("log_partition", F.xxhash64("_metadata.file_path")).alias("log_partition"),
@@ -79,8 +114,9 @@ class KafkaTopic:
         "kafka.linger.ms": "10",
     }
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, value: str = "payload"):
+    def __init__(self, spark: SparkSession, servers: str, name: str, value: str = "payload", wave_size: int = WAVE_SIZE):
         self.spark = spark
+        self._wave_size = wave_size
         self._value = value
         self.read_options = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "earliest"}
         self.write_options = {"kafka.bootstrap.servers": servers, "topic": name, **self.PRODUCER_OPTIONS}
@@ -96,14 +132,23 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, order: Sequence[str] = (), delivery: str | None = None) -> DataFrame:
         """Send ``messages`` at least once, and return what was sent.
 
-        Kafka orders only what one producer sends. So with ``order``, the messages that share a
-        key and the first order column go through one task. Kafka can't recognize a ``delivery``.
+        Kafka orders only what one producer sends. So with ``order``, the messages that share its first
+        column get a ``send_order`` and go out in consecutive waves of ``wave_size``, in each of which
+        one task sends those of a key. Kafka can't recognize a ``delivery``.
         """
-        outbox = materialize(messages)
-        ordered = outbox.repartition(order[0], "message_key").sortWithinPartitions(*order) if order else outbox
-        self.to_records(ordered).write.format("kafka").options(**self.write_options).save()
+        if not order:
+            self.send(outbox := materialize(messages))
+            return outbox
+        outbox, place = materialize(number_rows(messages, order[:1], order[1:], SEND_ORDER)), F.col(SEND_ORDER)
+        for sent in range(0, outbox.agg(F.max(place)).first()[0] or 0, self._wave_size):
+            wave = outbox.where(place.between(sent + 1, sent + self._wave_size))
+            self.send(wave.repartition(order[0], "message_key").sortWithinPartitions(place))
         return outbox
 
+    def send(self, messages: DataFrame) -> None:
+        """Hand ``messages`` to the brokers as they are partitioned, and wait until all are confirmed."""
+        self.to_records(messages).write.format("kafka").options(**self.write_options).save()
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages, each at least once."""
         return self.to_records(messages).writeStream.format("kafka").options(**self.write_options)

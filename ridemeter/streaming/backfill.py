@@ -40,7 +40,7 @@ def backfill(job: StreamJob, rows: DataFrame) -> None:
         rows.write.partitionBy(DELIVERY).parquet(waiting.path)
         inbox.make_folder()
         stream = stream_parquet(spark, inbox.path, rows.drop(DELIVERY).schema)
-        for number in sorted(int(name.removeprefix(prefix)) for name in waiting.names() if name.startswith(prefix)):
+        for number in sorted(map(int, waiting.names_after(prefix))):
             (waiting / f"{prefix}{number}").move_to(inbox / str(number))
             await_all(job.start(stream))
 

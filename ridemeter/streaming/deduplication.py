@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions.trips import ARRIVAL_ORDER, LOG_POSITION, TRIP_FIELDS, TRIP_SCHEMA
 from ridemeter.sources.feeds import LOG_SCHEMA
-from ridemeter.sources.tables import BatchId, Table
-from ridemeter.streaming.runtime import StreamJob
+from ridemeter.streaming.runtime import AppendedTable, BatchId, StreamJob
 
 
 class FirstCopiesJob(StreamJob):
@@ -20,7 +19,7 @@ class FirstCopiesJob(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, target: str, state: str):
-        super().__init__(Table(spark, target, schema=f"{LOG_SCHEMA}, {TRIP_SCHEMA}"), state)
+        super().__init__(AppendedTable(spark, target, f"{LOG_SCHEMA}, {TRIP_SCHEMA}"), state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         identified = stream.where("trip_id is not null")

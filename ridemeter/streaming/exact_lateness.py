@@ -1,16 +1,19 @@
 """Minute metrics under a watermark that moves with every record instead of every batch."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import MINUTE, add_seconds, floor_time
 from ridemeter.functions.trips import LOG_POSITION, MEASURES
 from ridemeter.metrics import windows
 from ridemeter.metrics.lateness import ALLOWED_LATENESS, is_dropped, with_high_mark
+from ridemeter.metrics.windows import WINDOW_KEY
+from ridemeter.operators.evaluation import run_together
 from ridemeter.serving.store import window_table
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialized
-from ridemeter.sources.tables import BatchId, Table
-from ridemeter.streaming.runtime import StreamJob
+from ridemeter.streaming.runtime import BatchId, StreamJob
 
 _PROGRESS_SCHEMA = "log_partition bigint, newest_event timestamp, trips bigint, dropped_trips bigint"
 
@@ -18,39 +21,40 @@ _PROGRESS_SCHEMA = "log_partition bigint, newest_event timestamp, trips bigint,
 class DropLateJob(StreamJob):
     """Drops exactly the same trips however the log is cut into batches.
 
-    Each log partition has a watermark of its own, so a window is open until all of the topic's
-    ``log_partitions`` have passed it. Open windows are kept as partials.
+    Each log partition has a watermark of its own, so a slow or a new one may add to any window at
+    any time. Nothing waits for that: a window is stored as soon as it has trips, and corrected when
+    it gets more. Every batch's partials are kept by hour, and a batch reads back only those of the
+    windows that it touches.
     """
 
-    def __init__(
-        self, spark: SparkSession, target: str, state: str, log_partitions: int, allowance: int = ALLOWED_LATENESS
-    ):
-        self._log_partitions = log_partitions
-        self._allowance = allowance
+    def __init__(self, spark: SparkSession, target: str, state: str, allowance: int = ALLOWED_LATENESS):
         super().__init__(window_table(spark, target, windows.WINDOW_SCHEMA), state)
-        self._open = Table(spark, f"{state}/open_windows", schema=windows.PARTIALS_SCHEMA)
-        self._progress = Table(spark, f"{state}/progress", schema=_PROGRESS_SCHEMA)
+        self._allowance = allowance
+        self._progress = Runs(spark, f"{state}/progress", _PROGRESS_SCHEMA)
+        self._partials = KeyedTable(
+            spark,
+            f"{state}/partials",
+            f"{windows.PARTIALS_SCHEMA}, batch bigint",
+            [*WINDOW_KEY, "duration", "batch"],
+            Layout("window_start", ["window_start"], hourly=True),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return windows.keyed_trips(stream).select(*LOG_POSITION, "region_id", "event_time", *MEASURES)
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        # Each table is committed before the ones it is computed from, so a replay can finish the rest.
-        if self._progress.has_applied(batch):
-            return
-        before = self._progress.read()
+        before = self._progress.read(batch.number - 1)
         with materialized(self._judge(rows, before)) as judged:
-            after = self._advance(before, judged)
-            closed = self._is_closed(after)
-            carried = self._open.read()
-            partials = carried.unionByName(judged.where("not dropped").select(*carried.columns))
-            self.output.upsert(windows.metrics_of_partials(partials.where(closed)), windows.WINDOW_KEY, batch)
-            self._open.replace(windows.merge_partials(partials.where(~closed)), batch)
-            self._progress.replace(after, batch)
-
-    def flush(self) -> None:
-        """Store the open windows as they stand, as at the end of the input. The job may still go on."""
-        self.output.upsert(windows.metrics_of_partials(self._open.read()), windows.WINDOW_KEY)
+            kept = judged.where("not dropped")
+            earlier = self._partials.read(kept.select(*WINDOW_KEY), where=F.col("batch") < batch.number).drop("batch")
+            touched = windows.metrics_of_partials(earlier.unionByName(kept.select(*earlier.columns)))
+            fresh = windows.merge_partials(kept).withColumn("batch", F.lit(batch.number).cast("long"))
+            run_together(
+                rows.sparkSession,
+                lambda: self.output.upsert(touched),
+                lambda: self._partials.upsert(fresh),
+                lambda: self._progress.write_numbered(self._advance(before, judged), batch.number),
+            )
 
     def progress(self) -> DataFrame:
         """Per log partition: its newest event time, and how many trips were read and dropped."""
@@ -58,22 +62,10 @@ class DropLateJob(StreamJob):
 
     def _judge(self, trips: DataFrame, progress: DataFrame) -> DataFrame:
         """A batch as partials, kept apart by log partition and by whether their trips are ``dropped``."""
-        return (
-            with_high_mark(trips, start=progress.selectExpr("log_partition", "newest_event as high_mark"))
-            .groupBy(
-                "log_partition",
-                is_dropped(self._allowance).alias("dropped"),
-                "region_id",
-                floor_time("event_time", MINUTE).alias("window_start"),
-                "duration",
-            )
-            .agg(
-                F.count("*").alias("trips"),
-                F.sum("fare").alias("fare"),
-                F.sum("distance").alias("distance"),
-                F.max("event_time").alias("newest_event"),
-            )
-        )
+        marked = with_high_mark(trips, start=progress.selectExpr("log_partition", "newest_event as high_mark"))
+        partials = windows.to_partials(marked.withColumn("dropped", is_dropped(self._allowance)))
+        newest = F.max("event_time").alias("newest_event")
+        return windows.merge_partials(partials, ["log_partition", "dropped"], [newest])
 
     @staticmethod
     def _advance(progress: DataFrame, judged: DataFrame) -> DataFrame:
@@ -87,12 +79,3 @@ class DropLateJob(StreamJob):
                 F.sum("dropped_trips").alias("dropped_trips"),
             )
         )
-
-    def _is_closed(self, progress: DataFrame) -> Column:
-        """Whether every log partition has passed a window."""
-        seen, slowest = progress.agg(F.count("*"), F.unix_micros(F.min("newest_event"))).first()
-        if seen > self._log_partitions:
-            raise ValueError(f"the topic has {seen} log partitions, not {self._log_partitions}")
-        if seen < self._log_partitions or slowest is None:
-            return F.lit(False)
-        return F.unix_micros(add_seconds("window_start", MINUTE + self._allowance)) <= slowest

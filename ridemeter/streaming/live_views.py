@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.times import HOUR, floor_time, utc_date
+from ridemeter.functions.times import HOUR, floor_time
 from ridemeter.functions.trips import MEASURES, region_key
 from ridemeter.ingest.validation import valid_trips
 from ridemeter.metrics import windows
 from ridemeter.serving.store import window_table
-from ridemeter.sources.tables import BatchId, Table
-from ridemeter.streaming.runtime import StreamJob
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
+from ridemeter.sources.runs import Runs
+from ridemeter.streaming.runtime import BatchId, StreamJob
 
 
 class SlidingTrendsJob(StreamJob):
@@ -40,7 +42,7 @@ class SlidingTrendsJob(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self.output.upsert(rows, windows.WINDOW_KEY, batch)
+        self.output.upsert(rows)
 
 
 class UploadTotalsJob(StreamJob):
@@ -55,7 +57,7 @@ class UploadTotalsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, state: str):
         schema = f"region_id bigint, hour_start timestamp, upload_count bigint, {windows.METRICS_SCHEMA}"
-        super().__init__(Table(spark, target, schema=schema, period=utc_date("hour_start"), sort_by=self._KEY), state)
+        super().__init__(KeyedTable(spark, target, schema, self._KEY, Layout("hour_start", self._KEY)), state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         def keyed(trip: Column) -> Column:
@@ -73,22 +75,24 @@ class UploadTotalsJob(StreamJob):
         return windows.summarize(hours, F.count_if("counts_upload").alias("upload_count"))
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self.output.upsert(rows, self._KEY, batch)
+        self.output.upsert(rows)
 
 
 class RegionLatestJob(StreamJob):
     """One row per region for its newest minute, closed or not. Only that minute's partials are kept."""
 
     def __init__(self, spark: SparkSession, target: str, state: str):
-        super().__init__(Table(spark, target, schema=windows.WINDOW_SCHEMA), state)
-        self._partials = Table(spark, f"{state}/newest_partials", schema=windows.PARTIALS_SCHEMA)
+        super().__init__(Runs(spark, target, windows.WINDOW_SCHEMA), state)
+        self._partials = Runs(spark, f"{state}/newest_partials", windows.PARTIALS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return windows.to_partials(windows.keyed_trips(stream))
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        known = self._partials.read().unionByName(rows)
+        before = self._partials.read(batch.number - 1)
+        known = before.unionByName(rows.select(*before.columns))
         # There are at most 101 region keys, which bounds the broadcast.
         newest = F.broadcast(known.groupBy("region_id").agg(F.max("window_start").alias("window_start")))
-        self._partials.replace(windows.merge_partials(known.join(newest, list(windows.WINDOW_KEY))), batch)
-        self.output.replace(windows.metrics_of_partials(self._partials.read()), batch)
+        self._partials.write_numbered(windows.merge_partials(known.join(newest, list(windows.WINDOW_KEY))), batch.number)
+        with self.output.next_run() as folder:
+            windows.metrics_of_partials(self._partials.read(batch.number)).write.parquet(folder.path, mode="append")

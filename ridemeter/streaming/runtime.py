@@ -5,11 +5,15 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ridemeter.sources.tables import BatchId, Table
+from ridemeter.serving.store import MetricsStore
+from ridemeter.sources.files import Location, read_parquet, write_once
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.runs import Runs
 
 logger = logging.getLogger(__name__)
 
@@ -23,16 +27,38 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
+class BatchId(NamedTuple):
+    """One micro-batch of one streaming query."""
+
+    stream: str
+    number: int
+
+
+class AppendedTable:
+    """Parquet to which each micro-batch adds a partition of its own, once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._root = Location(spark, path)
+        self._schema = schema
+
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
+        write_once(rows, self._root, f"batch={batch.stream}-{batch.number}")
+
+    def read(self) -> DataFrame:
+        return read_parquet(self._root, self._schema)
+
+
 class StreamJob(ABC):
-    """A stream whose micro-batches are applied to tables exactly once.
+    """A stream whose micro-batches take effect exactly once.
 
     Everything needed for a restart lies in the ``state`` folder. Spark may hand over a batch again
-    after a failure; the tables recognize its :class:`BatchId` and skip what they already have.
+    after a failure. That is harmless, because a batch reads only what earlier batches left, and so
+    writes the same rows again. It must still compute them, or Spark's own state would not advance.
     """
 
     output_mode = "append"
 
-    def __init__(self, output: Table, state: str):
+    def __init__(self, output: AppendedTable | KeyedTable | MetricsStore | Runs, state: str):
         self.output = output
         self.state = state
 
@@ -52,11 +78,7 @@ class StreamJob(ABC):
         """Process what is waiting and stop; or keep going, with a batch ``every`` so many seconds."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            batch = BatchId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-            if self.output.has_applied(batch):
-                # The output will skip these rows, but Spark's own state advances only if they are computed.
-                rows.write.format("noop").mode("append").save()
-            self.apply(rows, batch)
+            self.apply(rows, BatchId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
             logger.info("%s stored batch %d", type(self).__name__, number)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)

@@ -1,33 +1,61 @@
 """Scoring live windows against each region's learned normal."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridemeter.functions.times import DAY, add_seconds
 from ridemeter.ingest.validation import valid_trips
 from ridemeter.metrics.lateness import ALLOWED_LATENESS
 from ridemeter.metrics.windows import WINDOW_KEY
-from ridemeter.models.window_patterns import score_windows, summarize_windows
+from ridemeter.models import window_patterns
+from ridemeter.operators.evaluation import overall
+from ridemeter.operators.ordering import last_per_key
 from ridemeter.serving.store import window_table
-from ridemeter.sources.tables import BatchId, Table
-from ridemeter.streaming.runtime import StreamJob
+from ridemeter.sources.runs import Runs
+from ridemeter.sources.scratch import materialized
+from ridemeter.streaming.runtime import BatchId, StreamJob
 
 _SCHEMA = (
-    "region_id bigint, window_start timestamp, window_end timestamp, trip_count bigint, "
-    "avg_fare double, avg_duration double, score double, is_anomaly boolean"
+    "region_id bigint, window_start timestamp, window_end timestamp, trip_count bigint, avg_fare double, "
+    "avg_duration double, expected_trips double, score double, is_anomaly boolean, is_open boolean, "
+    "in_training_period boolean"
 )
 
 
 class AnomalyScoringJob(StreamJob):
-    """Scores each window when it closes, since a half-filled one would look too quiet.
+    """Scores every window whenever it changes, and the empty windows of the regions that the model knows.
 
-    The saved model is read for every batch, so a new one takes effect without a restart.
+    The newest window ``is_open``: it can already be too busy, and it is scored again, for being too
+    quiet as well, once a later one has begun. If all regions fall silent, their empty windows are
+    added when trips come again, unless that takes more than ``longest_outage`` seconds. The saved
+    model is read for every batch, so a new one takes effect without a restart.
     """
 
-    def __init__(self, spark: SparkSession, target: str, state: str, model: str):
-        self._model = Table(spark, model)
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, target: str, state: str, model: str, longest_outage: int = 7 * DAY):
         super().__init__(window_table(spark, target, _SCHEMA), state)
+        self._model = Runs(spark, model)
+        self._longest_outage = longest_outage
+        self._open = Runs(spark, f"{state}/open_windows", window_patterns.SUMMARY_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return summarize_windows(valid_trips(stream).withWatermark("event_time", f"{ALLOWED_LATENESS} seconds"))
+        trips = valid_trips(stream).withWatermark("event_time", f"{ALLOWED_LATENESS} seconds")
+        return window_patterns.summarize_windows(trips)
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self.output.upsert(score_windows(rows, self._model.read()), WINDOW_KEY, batch)
+        model, was_open, start = self._model.read(), self._open.read(batch.number - 1), F.col("window_start")
+        with materialized(rows) as changed:
+            if changed.isEmpty():
+                self._open.write_numbered(was_open, batch.number)
+                return
+            known = last_per_key(was_open.unionByName(changed), WINDOW_KEY, ["trip_count"])
+            is_open = start == overall(known, F.max(start))
+            # The empty windows up to the one that was open have been stored already.
+            is_correction = F.coalesce(start < overall(was_open, F.max(start)), F.lit(False))
+            padded = window_patterns.with_empty_windows(known.where(~is_correction), model, self._longest_outage)
+            bounded = padded.unionByName(known.where(is_correction)).withColumns(
+                {"window_end": add_seconds(start, window_patterns.WINDOW_SECONDS), "is_open": is_open}
+            )
+            self.output.upsert(window_patterns.score_windows(bounded, model))
+            self._open.write_numbered(known.where(is_open), batch.number)

@@ -9,10 +9,10 @@ from ridemeter.ingest.dead_letters import wrap_rejects
 from ridemeter.ingest.messages import accepted_trips, rejected_messages
 from ridemeter.metrics.lateness import ALLOWED_LATENESS
 from ridemeter.metrics.windows import keyed_trips, summarize, with_window_end
-from ridemeter.serving.store import MetricsStore
-from ridemeter.sources.tables import BatchId
+from ridemeter.operators.evaluation import on_all_cores
+from ridemeter.serving.store import MetricsStore, encode_windows
 from ridemeter.sources.topics import Topic, open_topic
-from ridemeter.streaming.runtime import StreamJob, await_all, start_query
+from ridemeter.streaming.runtime import BatchId, StreamJob, await_all, start_query
 
 
 class WindowMetricsJob(StreamJob):
@@ -23,8 +23,7 @@ class WindowMetricsJob(StreamJob):
     """
 
     def __init__(self, store: MetricsStore, state: str, allowance: int = ALLOWED_LATENESS):
-        super().__init__(store.table, state)
-        self._store = store
+        super().__init__(store, state)
         self._allowance = allowance
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,10 +38,15 @@ class WindowMetricsJob(StreamJob):
         return with_window_end(summarize(minutes), MINUTE)
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self._store.upsert(rows, batch)
+        self.output.upsert(encode_windows(rows), batch.number)
 
     def result(self) -> DataFrame:
-        return self._store.read_windows()
+        return self.output.read_windows()
+
+
+def waiting_messages(source: Topic) -> DataFrame:
+    """The stream for a run that stops when the topic is drained. Its size is known, so a small one is spread."""
+    return on_all_cores(source.read_stream(), like=source.read())
 
 
 def start_dead_letters(messages: DataFrame, target: Topic, state: str, every: int | None = None) -> StreamingQuery:
@@ -58,7 +62,7 @@ def run_trip_metrics(
 
     They keep separate checkpoints, so a slow dead-letter output never holds back the metrics.
     """
-    messages = open_topic(spark, source).read_stream()
+    messages = waiting_messages(open_topic(spark, source)) if every is None else open_topic(spark, source).read_stream()
     target = MetricsStore(spark, store)
     queries = [WindowMetricsJob(target, f"{state}/windows").start(messages, every)]
     try:

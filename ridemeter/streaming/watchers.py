@@ -1,8 +1,7 @@
 """Live monitoring: silent topics, targets that are down, and message totals.
 
 These jobs expect their input in time order. Each carries one small row per key from batch to
-batch and puts it in front of the next batch, which the ordinary distributed operators then work
-on. The output is committed before the carried rows, so a replayed batch finishes what is missing.
+batch and puts it in front of the next batch, which the ordinary distributed operators then work on.
 """
 
 from collections.abc import Sequence
@@ -11,23 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.logic import any_of
-from ridemeter.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    add_seconds,
-    floor_time,
-    interval_index,
-    seconds_between,
-    utc_date,
-)
+from ridemeter.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, interval_index, seconds_between
 from ridemeter.monitoring import catalog, series
 from ridemeter.monitoring.rules import TARGET_DOWN_RULES, AlertRule
 from ridemeter.monitoring.series import SERIES, TARGET
+from ridemeter.operators.evaluation import run_together
 from ridemeter.operators.ordering import last_per_key, with_preceding
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialized
-from ridemeter.sources.tables import BatchId, Table
-from ridemeter.streaming.runtime import StreamJob
+from ridemeter.streaming.runtime import AppendedTable, BatchId, StreamJob
 
 
 class SilenceJob(StreamJob):
@@ -36,8 +29,8 @@ class SilenceJob(StreamJob):
     def __init__(self, spark: SparkSession, target: str, state: str, seconds: int = 5 * MINUTE):
         self._seconds = seconds
         schema = "scope string, silent_from timestamp, silent_until timestamp, silent_seconds double"
-        super().__init__(Table(spark, target, schema=schema), state)
-        self._last_heard = Table(spark, f"{state}/last_heard", schema="scope string, last timestamp")
+        super().__init__(AppendedTable(spark, target, schema), state)
+        self._last_heard = Runs(spark, f"{state}/last_heard", "scope string, last timestamp")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("message_key", "logged_at")
@@ -51,7 +44,7 @@ class SilenceJob(StreamJob):
             .groupBy("scope", interval_index("logged_at", self._seconds))
             .agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
             .select("scope", "first", "last")
-            .unionByName(self._last_heard.read(), allowMissingColumns=True)
+            .unionByName(self._last_heard.read(batch.number - 1), allowMissingColumns=True)
         )
         with materialized(spans) as spans:
             heard = {"silent_from": (F.max, F.col("last"))}
@@ -61,8 +54,12 @@ class SilenceJob(StreamJob):
                 .select("scope", "silent_from", F.col("first").alias("silent_until"))
                 .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
             )
-            self.output.append(silences, batch)
-            self._last_heard.replace(spans.groupBy("scope").agg(F.max("last").alias("last")), batch)
+            last_heard = spans.groupBy("scope").agg(F.max("last").alias("last"))
+            run_together(
+                rows.sparkSession,
+                lambda: self.output.append(silences, batch),
+                lambda: self._last_heard.write_numbered(last_heard, batch.number),
+            )
 
 
 class TargetDownJob(StreamJob):
@@ -84,14 +81,14 @@ class TargetDownJob(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, state: str, rules: Sequence[AlertRule] = TARGET_DOWN_RULES):
         self._rules = rules
-        super().__init__(Table(spark, target, schema=self._SCHEMA, period=utc_date("down_at")), state)
-        self._carried = Table(spark, f"{state}/targets", schema=self._CARRIED)
+        super().__init__(KeyedTable(spark, target, self._SCHEMA, self._KEY, Layout("down_at", self._KEY)), state)
+        self._carried = Runs(spark, f"{state}/targets", self._CARRIED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(any_of(rule.signal.selector.matches() for rule in self._rules))
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        carried = self._carried.read()
+        carried = self._carried.read(batch.number - 1)
         time = F.col("sampled_at")
         recalled = (
             carried.withColumn("sampled_at", F.explode(F.array_compact(F.array("down_at", "firing_at", "newest_at"))))
@@ -99,15 +96,18 @@ class TargetDownJob(StreamJob):
         )
         fresh = rows.join(carried, list(TARGET), "left").where("newest_at is null or sampled_at >= newest_at")
         samples = series.readings(fresh.unionByName(recalled, allowMissingColumns=True), TARGET)
-        with materialized(self._stretches(samples)) as stretches:
-            self.output.upsert(self._as_alerts(stretches), self._KEY, batch, delete=self._as_alerts(carried))
-            self._carried.replace(last_per_key(stretches, TARGET, ["newest_at"]), batch)
-
-    def _stretches(self, samples: DataFrame) -> DataFrame:
+        with materialized(series.with_previous_value(samples, TARGET)) as linked:
+            with materialized(self._stretches(linked)) as stretches:
+                run_together(
+                    rows.sparkSession,
+                    lambda: self.output.upsert(self._as_alerts(stretches), instead_of=self._as_alerts(carried)),
+                    lambda: self._carried.write_numbered(last_per_key(stretches, TARGET, ["newest_at"]), batch.number),
+                )
+
+    def _stretches(self, linked: DataFrame) -> DataFrame:
         """One row per outage, including the sample that ends it, and one for a target's other samples."""
         time, is_down, was_down = F.col("sampled_at"), F.col("value") == 0, F.col("previous_value").eqNullSafe(0.0)
         went_down = F.when(is_down & ~was_down, time)
-        linked = series.with_previous_value(samples, TARGET)
         held = is_down & (time >= add_seconds("down_at", self._of_rule("hold_seconds")))
         return (
             with_preceding(linked, TARGET, ["sampled_at"], interval_index(time, HOUR), {"down_at": (F.max, went_down)})
@@ -132,8 +132,8 @@ class TargetDownJob(StreamJob):
 class MessageTotalsJob(StreamJob):
     """Messages per cluster and minute, from a broker counter that may reset.
 
-    A series' newest reading may still be overruled by a greater value for the same instant. So
-    every batch takes back the carried readings' rises and counts them again with its own.
+    A series' newest reading may still be overruled by a greater value for the same instant, and its
+    rise is then corrected. Totals name the batch that wrote them, so that a replay can ignore its own.
     """
 
     _KEY = ("cluster_name", "minute_start")
@@ -146,33 +146,37 @@ class MessageTotalsJob(StreamJob):
         self, spark: SparkSession, target: str, state: str, counter: series.Selector = catalog.TRIP_MESSAGES_IN
     ):
         self._counter = counter
-        schema = "cluster_name string, minute_start timestamp, event_count double"
-        super().__init__(Table(spark, target, schema=schema, period=utc_date("minute_start")), state)
-        self._carried = Table(spark, f"{state}/last_readings", schema=self._CARRIED)
+        schema = "cluster_name string, minute_start timestamp, event_count double, batch bigint"
+        super().__init__(KeyedTable(spark, target, schema, self._KEY, Layout("minute_start", self._KEY)), state)
+        self._carried = Runs(spark, f"{state}/last_readings", self._CARRIED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(self._counter.matches())
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        carried = self._carried.read()
-        anchors = carried.selectExpr(*SERIES, "sampled_at as carried_at", "previous_value as carried_previous")
+        carried = self._carried.read(batch.number - 1)
+        anchors = carried.select(*SERIES, F.struct("sampled_at", "value", "previous_value").alias("anchor"))
         current = (
             series.readings(rows)
             .unionByName(carried.drop("previous_value"))
             .join(anchors, list(SERIES), "left")
-            .where("carried_at is null or sampled_at >= carried_at")
-            .groupBy(*SERIES, "sampled_at", "carried_previous")
+            .where("anchor is null or sampled_at >= anchor.sampled_at")
+            .groupBy(*SERIES, "sampled_at", "anchor")
             .agg(F.max("value").alias("value"))
             .transform(series.with_previous_value)
-            .withColumn("previous_value", F.coalesce("previous_value", "carried_previous"))
-            .select(*carried.columns)
+            .withColumn("previous_value", F.coalesce("previous_value", "anchor.previous_value"))
+            .select(*carried.columns, F.expr("if(sampled_at = anchor.sampled_at, anchor.value, null) as counted"))
         )
         with materialized(current) as current:
-            changes = self._rises(current, 1).unionByName(self._rises(carried, -1))
-            stored = self.output.read(self.output.periods_of(changes))
+            changes = self._changes(current)
+            stored = self.output.read(changes.select(*self._KEY), where=F.col("batch") < batch.number).drop("batch")
             totals = stored.unionByName(changes).groupBy(*self._KEY).agg(F.sum("event_count").alias("event_count"))
-            self.output.replace_periods(totals, batch)
-            self._carried.replace(last_per_key(current, SERIES, ["sampled_at"]), batch)
+            newest = last_per_key(current.drop("counted"), SERIES, ["sampled_at"])
+            run_together(
+                rows.sparkSession,
+                lambda: self.output.upsert(totals.withColumn("batch", F.lit(batch.number))),
+                lambda: self._carried.write_numbered(newest, batch.number),
+            )
 
     def result(self) -> DataFrame:
         """The stored minutes, each with its cluster's ``running_total``."""
@@ -183,9 +187,11 @@ class MessageTotalsJob(StreamJob):
         return earlier.select(*self._KEY, count, (F.coalesce("before", F.lit(0.0)) + count).alias("running_total"))
 
     @staticmethod
-    def _rises(linked: DataFrame, sign: int) -> DataFrame:
-        return linked.where("previous_value is not null").select(
+    def _changes(linked: DataFrame) -> DataFrame:
+        """What each reading adds to its minute, beyond what was ``counted`` for it before."""
+        now, before = (series.rise(F.col("previous_value"), F.col(name)) for name in ("value", "counted"))
+        return linked.where("previous_value is not null and value is distinct from counted").select(
             "cluster_name",
             floor_time("sampled_at", MINUTE).alias("minute_start"),
-            (sign * series.rise(F.col("previous_value"), F.col("value"))).alias("event_count"),
+            (now - F.coalesce(before, F.lit(0.0))).alias("event_count"),
         )

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +65,18 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows.select(*columns or "*"))), key=_sort_key)
 
 
+def write_feeds(folder: Path, **feeds: Iterable[Mapping | tuple]) -> str:
+    """Make ``folder`` a folder of these feeds, which a named query can read."""
+    for feed, rows in feeds.items():
+        pq.write_table(arrow_table(feed, rows), feed_path(str(folder), feed))
+    return str(folder)
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """All files of rows below ``folder``."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the feeds in a folder."""
     with duckdb.connect() as connection:

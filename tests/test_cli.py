@@ -8,7 +8,6 @@ import pytest
 
 from ridemeter.cli import main
 from ridemeter.sources.feeds import SCHEMAS, feed_path
-from ridemeter.sources.tables import Table
 
 
 @pytest.fixture
@@ -36,15 +35,20 @@ def test_from_generated_files_to_lookups(run, tmp_path):
     assert run("show-dead-letters", tmp_path / "work" / "dead_letters") == []
     windows = sum(row["stored_windows"] for row in regions.values())
     assert run("expire-store", store, "--as-of", "2999-01-01T00:00:00") == [{"expired": windows}]
+    assert [row["status"] for row in run("lookup", store, "--region", 5)] == [404]
 
 
 SESSIONS = [
     "export-trips {trip_events} {w}/csv; bulk-publish {w}/csv {w}/t {w}/r --limit 9; rebuild-metrics {w}/t {out} {w}/x",
     "publish-trips {trip_events} {w}/topic; stream-metrics {w}/topic {out} {w}/letters {w}/state",
     "redrive-letters {dead_letters} {w}/topic {w}/state; rebuild-metrics {w}/topic {out} {w}/rejects",
-    "merge-metrics {trip_events} {w}/s; compact-store {w}/s {out} {w}/aside; timeline {w}/s; previous-window {w}/s",
-    "stream-view first-copies {trip_events} {out} {w}/state; compact-table {out}",
-    "stream-drop-late {trip_events} {out} {w}/state 4",
+    "merge-metrics {trip_events} {w}/s; compact-store {w}/s {out} {w}/aside; timeline {w}/s; lookup {out}",
+    "stream-view first-copies {trip_events} {out} {w}/state",
+    "stream-drop-late {trip_events} {out} {w}/state; previous-window {out} --region 1",
+    "stream-closed-windows {trip_events} {out} {w}/state; top-regions {out} --window 1h; timeline {out} --window 5m",
+    "serve-requests {api_requests} {store_writes} {w}/h {out} {w}/refused; request {w}/h --region 1 --hours 2",
+    "archive-trips {out} {w}/rejects --events {trip_events} --topic {trip_messages} --batches {trip_batches}",
+    "schedule-replay {trip_events} {out} --speed 2.5",
     "train-patterns {trip_events} {w}/model; stream-scores {trip_events} {w}/model {out} {w}/state",
     "alert-rules {metric_samples} {out} --threshold HighConsumerLag=0 --hold HighConsumerLag=15 APIDown=0",
     "alert-notifications {alert_posts} {out} --group-wait 0",
@@ -63,7 +67,7 @@ def test_the_other_commands_fill_their_targets(spark, data_dir, tmp_path):
         work = tmp_path / str(number)
         for line in SESSIONS[number].split(";"):
             main([word.format(w=work, out=work / "out", **feeds) for word in line.split()], spark)
-        return not Table(spark, str(work / "out")).read().isEmpty()
+        return not spark.read.parquet(str(work / "out")).isEmpty()
 
     with ThreadPoolExecutor(4) as pool:
         filled = list(pool.map(leaves_rows, range(len(SESSIONS))))

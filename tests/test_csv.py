@@ -3,20 +3,22 @@
 import csv
 import json
 import math
+import random
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from ridemeter.functions.trips import TRIP_FIELDS, TRIP_SCHEMA
 from ridemeter.ingest import csv_lines, sample_trips
 from ridemeter.jobs import csv_publishing
 from ridemeter.jobs.trips import export_trips
+from ridemeter.plans import ingest
 from ridemeter.sources.csv_files import read_csv_lines, write_trips_csv
-from ridemeter.sources.tables import Table
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.topics import open_topic
-from tests.support import START, at, frame, records, trip, values
+from tests.support import START, at, data_files, frame, in_log, records, trip, values, write_feeds
 
 HEADER = ",".join(TRIP_FIELDS)
 
@@ -75,22 +77,44 @@ def test_replay_publishes_in_time_order_and_accounts_for_every_line(spark, depot
     report = csv_publishing.replay_csv(depot, open_topic(spark, f"{tmp_path}/topic"), f"{tmp_path}/reports")
 
     assert values(report.messages, "send_order", "trip_id") == [(1, "a"), (2, "b"), (3, "c")]
-    stored = [row for path in sorted(tmp_path.glob("topic/*/*.parquet")) for row in pq.read_table(path).to_pylist()]
+    stored = records(open_topic(spark, f"{tmp_path}/topic").read(), "log_offset")
     assert [json.loads(row["payload"])["trip_id"] for row in stored] == ["a", "b", "c"]
     assert json.loads(stored[0]["payload"]) == trip(trip_id="a", event_time="2026-03-09T08:00:10Z")
     assert (report.refused_files, report.total_events, report.sent_events, report.failed_events) == (1, 5, 3, 2)
     assert report.success_pct == 60 and report.events_per_second > 0
-    assert values(Table(spark, f"{tmp_path}/reports/rejected_lines").read(), "line_no", "outcome") == [
+    assert values(Runs(spark, f"{tmp_path}/reports/rejected_lines").read(), "line_no", "outcome") == [
         (3, "invalid"),
         (6, "unreadable"),
     ]
-    assert values(Table(spark, f"{tmp_path}/reports/files").read(), "file_name", "accepted", "success_pct") == [
+    assert values(Runs(spark, f"{tmp_path}/reports/files").read(), "file_name", "accepted", "success_pct") == [
         ("empty", True, None),
         ("good", True, 60.0),
         ("refused", False, None),
     ]
 
 
+def test_a_consumer_finds_each_files_region_in_time_order_across_part_files(spark, tmp_path):
+    rng, topic = random.Random(1), open_topic(spark, f"{tmp_path}/topic")
+
+    def shuffled(name):
+        times = rng.sample(range(9_000), 400)
+        return [HEADER, *[f"{name},{rng.randint(1, 3)},{at(second).isoformat()},10,600,5" for second in times]]
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report = csv_publishing.replay_csv(lines_of(spark, a=shuffled("a"), b=shuffled("b")), topic, f"{tmp_path}/r")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(data_files(tmp_path / "topic")) > 2
+    assert values(report.messages, "file_name", "send_order") == [(name, n + 1) for name in "ab" for n in range(400)]
+
+    received = defaultdict(list)
+    for row in records(topic.read(), "log_offset"):
+        sent = json.loads(row["payload"])
+        received[sent["trip_id"], sent["region_id"], row["log_partition"]].append(sent["event_time"])
+    assert len(received) == 6 and all(times == sorted(times) for times in received.values())
+
+
 @pytest.mark.parametrize(
     ("publish", "expected"), [(csv_publishing.replay_csv, ["a", "b"]), (csv_publishing.bulk_publish_csv, ["a", "c"])]
 )
@@ -146,3 +170,9 @@ def test_sample_trips_are_plausible_and_repeatable(spark):
     for name, low, high, places in (("distance", 0.5, 50, 1), ("fare", 5, 100, 2)):
         assert all(low <= value <= high and value == round(value, places) for value in column[name].tolist())
         assert np.corrcoef(column[name], column["duration"])[0, 1] > 0.5
+
+
+def test_the_sample_export_has_as_many_trips_as_the_feed_has_rows(spark, tmp_path):
+    exported = ingest.sample_trips_job(spark, write_feeds(tmp_path, trip_events=in_log([trip(trip_id=None)] * 3)))
+    assert values(exported, "trip_id") == [("trip_000000",), ("trip_000001",), ("trip_000002",)]
+    assert values(exported) == values(sample_trips.generate_trips(spark, 3, ingest.SAMPLE_SEED))

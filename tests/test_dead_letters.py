@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ridemeter.ingest import dead_letters
 from ridemeter.ingest.messages import parse_messages
 from ridemeter.jobs.redrive import redrive_letters
-from ridemeter.sources.tables import Table
 from ridemeter.sources.topics import open_topic
-from tests.support import START, frame, in_log, records, values
+from tests.support import START, data_files, frame, in_log, records, values
 
 
 def with_tip(trip_id, **changes):
@@ -61,11 +60,14 @@ def test_redrive_publishes_each_message_once_even_after_a_crash(spark, tmp_path,
         raise OSError("on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "append", crash)
+        patch.setattr("ridemeter.jobs.redrive.write_once", crash)
         redrive_letters(letters_of(spark, messages), topic, state)
     redrive_letters(letters_of(spark, messages), topic, state)
+    files = data_files(tmp_path)
+    redrive_letters(letters_of(spark, messages), topic, state)
+    assert data_files(tmp_path) == files
     recovered = redrive_letters(letters_of(spark, [*messages, with_tip("b")]), topic, state)
 
     assert values(recovered, "trip_id", "letter_count") == [("a", 2), ("b", 1)]
     assert values(parse_messages(topic.read()), "trip_id", "message_key") == [("a", "3"), ("b", "3")]
-    assert values(Table(spark, f"{state}/unrecoverable").read(), "log_offset", "cause") == [(2, "bad_time")]
+    assert values(spark.read.parquet(f"{state}/unrecoverable"), "log_offset", "cause") == [(2, "bad_time")]

@@ -14,7 +14,7 @@ from ridemeter.metrics.windows import keyed_trips
 from ridemeter.models import demand, features, tariffs, window_patterns
 from ridemeter.plans import analytics, streams
 from ridemeter.sources.feeds import load
-from tests.support import START_EPOCH, assert_same, at, frame, in_log, records, trip, values
+from tests.support import START_EPOCH, assert_same, at, frame, in_log, records, trip, values, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -22,22 +22,35 @@ def events(spark, data_dir):
     return load(spark, data_dir, "trip_events")
 
 
-def test_tariffs_equal_least_squares(spark, data_dir, events):
+def test_tariffs_equal_least_squares_and_drift_uses_only_earlier_days(spark, data_dir, events):
     trips = records(valid_trips(events))
     expected, drift = [], []
     for region_id, count in Counter(row["region_id"] for row in trips).items():
         rows = [row for row in trips if row["region_id"] == region_id]
         own = np.array([(1, row["distance"], row["duration"] / 60, row["fare"]) for row in rows])
+        dates = np.array([row["event_time"].date() for row in rows])
         if count >= 30:
             solution, squared_error, *_ = np.linalg.lstsq(own[:, :3], own[:, 3])
             expected.append((region_id, count, *solution, np.sqrt(squared_error[0] / count)))
-            for date in {row["event_time"].date() for row in rows}:
-                *inputs, revenue = own[[row["event_time"].date() == date for row in rows]].sum(axis=0)
-                drift.append((region_id, date, inputs[0], revenue, solution @ inputs, revenue / (solution @ inputs)))
+        for date in set(dates):
+            if len(earlier := own[dates < date]) >= 30:
+                *inputs, revenue = own[dates == date].sum(axis=0)
+                due = np.linalg.lstsq(earlier[:, :3], earlier[:, 3])[0] @ inputs
+                drift.append((region_id, date, inputs[0], revenue, due, revenue / due))
     assert_same(analytics.fare_model(spark, data_dir), expected)
     assert_same(analytics.tariff_drift(spark, data_dir), drift)
 
 
+def test_a_price_rise_shows_in_full_on_its_own_day_only(spark, tmp_path):
+    def priced(day, n):
+        fare = (6.0 + 2 * n + n % 7) * (1.3 if day == 3 else 1)
+        return trip(event_time=at(86_400 * day), distance=1.0 + n, duration=60 * (1 + n % 7), fare=fare)
+
+    folder = write_feeds(tmp_path, trip_events=in_log(priced(day, n) for day in range(4) for n in range(30)))
+    ratios = [row["charge_ratio"] for row in records(analytics.tariff_drift(spark, folder), "event_date")]
+    assert ratios == pytest.approx([1.0, 1.0, 1.3])
+
+
 def test_only_regions_with_independent_inputs_get_a_tariff(spark):
     trips = [trip(distance=1.0 + n, duration=60 * (1 + n % 7), fare=6.0 + 2 * n + n % 7) for n in range(30)]
     trips += [trip(region_id=2, distance=1.0 + n, duration=60 * (1 + n)) for n in range(30)]
@@ -96,8 +109,32 @@ def test_forecast_ignores_the_future_and_damps_surges(spark):
     assert len(forecasts) == 24 and 100 <= min(forecasts) and max(forecasts) <= 115
 
 
-@pytest.mark.parametrize("crowded_minute", [1, 10**6])
-def test_recent_activity_uses_only_the_fifteen_minutes_before(spark, crowded_minute):
+def forecast_errors(spark, counts):
+    """The summed errors of the model and of the naive guess, given hourly counts of which hours 0 to 23 are tested."""
+    rows = frame(spark, "region_id bigint, hour bigint, trips bigint", [(*key, n) for key, n in counts.items() if n])
+    compared = records(demand.beside_actuals(demand.forecast_day(rows, 0), rows))
+    return [sum(abs(row[f"{guess}_trips"] - row["actual_trips"]) for row in compared) for guess in ("forecast", "naive")]
+
+
+@pytest.mark.parametrize("days", [1, 2, 30])
+def test_regions_with_opposite_exact_rhythms_are_forecast_exactly(spark, days):
+    counts = {(r, hour): 40 if hour % 24 // 12 == r - 1 else 5 for r in (1, 2) for hour in range(-24 * days, 24)}
+    assert forecast_errors(spark, counts) == [0, 0]
+
+
+def test_a_month_of_noisy_opposite_rhythms_beats_repeating_yesterday(spark):
+    rng = np.random.default_rng(3)
+    rates = {(r, hour): 40 if hour % 24 // 12 == r % 2 else 0.5 for r in range(1, 7) for hour in range(-24 * 30, 24)}
+    model_error, naive_error = forecast_errors(spark, {key: int(rng.poisson(rate)) for key, rate in rates.items()})
+    assert model_error < 0.85 * naive_error
+
+
+def test_history_counts_however_old_it_is(spark):
+    counts = {(1, hour): 50 for hour in [*range(-24 * 30, -24 * 15), *range(24)]}
+    assert forecast_errors(spark, counts) == [0, 24 * 50]
+
+
+def test_recent_activity_uses_only_the_fifteen_minutes_before(spark):
     rng = random.Random(9)
     trips = in_log(
         trip(region_id=rng.randint(1, 2), logged_at=at(rng.randrange(0, 9_000, 20)), fare=rng.randint(0, 999) / 10)
@@ -109,26 +146,51 @@ def test_recent_activity_uses_only_the_fifteen_minutes_before(spark, crowded_min
         seen = [t for t in trips if t["region_id"] == row["region_id"] and since <= t["logged_at"] < row["logged_at"]]
         means = (np.mean([t["fare"] for t in seen]), 30.0) if seen else (None, None)
         expected.append((0, row["log_offset"], row["region_id"], len(seen), *means))
-    assert_same(features.recent_activity(frame(spark, "trip_events", trips), crowded_minute=crowded_minute), expected)
+    assert_same(features.recent_activity(frame(spark, "trip_events", trips)), expected)
 
 
 def test_window_scores_are_mahalanobis_distances(spark, events):
-    windows = window_patterns.summarize_windows(valid_trips(events)).cache()
-    model = window_patterns.fit_patterns(windows).cache()
-    bounds = (at(0), at(900))
-    probes = [(1, *bounds, 8, 25.0, 900.0), (1, *bounds, 8, 400.0, 120.0), (999, *bounds, 1, 5.0, 60.0)]
-    scored = window_patterns.score_windows(frame(spark, windows.schema.toDDL(), probes), model)
+    model = window_patterns.fit_patterns(window_patterns.summarize_windows(valid_trips(events)).cache()).cache()
+    probes = [(1, at(0), 8, 25.0, 900.0), (1, at(0), 8, 400.0, 120.0), (999, at(0), 1, 5.0, 60.0)]
+    windows = frame(spark, window_patterns.SUMMARY_SCHEMA, probes).withColumn("is_open", F.lit(False))
+    scored = window_patterns.score_windows(windows, model)
     assert values(scored, "region_id", "avg_fare", "is_anomaly") == [(1, 25, False), (1, 400, True), (999, 5, False)]
 
     [learned] = records(model.where("region_id = 1 and hour = 8"))
-    names = ("volume", "fare", "duration")
-    covariance = [[learned.get(f"{a}_{b}", learned.get(f"{b}_{a}", learned[f"var_{a}"])) for b in names] for a in names]
-    offset = np.log([8, 401, 120]) - [learned[f"mean_{name}"] for name in names]
+    usual, linked = learned["expected_trips"], learned["fare_duration"]
+    covariance = [
+        [1 + learned["unrest"] * usual, 0, 0],
+        [0, learned["var_fare"], linked],
+        [0, linked, learned["var_duration"]],
+    ]
+    volume = 2 * (np.sqrt(8.375) - np.sqrt(usual + 0.375))
+    offset = np.array([volume, np.log(401) - learned["mean_fare"], np.log(120) - learned["mean_duration"]])
     assert_same(scored.where("is_anomaly").select("score"), [(np.sqrt(offset @ np.linalg.solve(covariance, offset)),)])
 
 
-def test_few_held_out_live_windows_are_anomalies(spark, data_dir):
-    scored = records(streams.stream_anomaly_scoring(spark, data_dir), "window_start")
-    held_out = [row for row in scored if row["window_start"] > scored[-1]["window_start"] - timedelta(hours=23)]
+def test_every_trip_is_scored_and_few_held_out_windows_are_anomalies(spark, data_dir, events):
+    scored = records(streams.stream_anomaly_scoring(spark, data_dir))
+    assert sum(row["trip_count"] for row in scored) == valid_trips(events).count()
+    held_out = [row for row in scored if not row["in_training_period"] and row["trip_count"]]
     assert len(held_out) > 1_000
     assert 0 < np.mean([row["is_anomaly"] for row in held_out]) < 0.05
+
+
+def test_a_planted_outage_and_a_planted_surge_are_flagged(spark, tmp_path):
+    rng, outage, surge = np.random.default_rng(4), range(200, 212), 250
+
+    def count(region_id, window):
+        planted = {(1, number): 0 for number in outage} | {(2, surge): 120}
+        return planted.get((region_id, window), rng.integers(25, 36))
+
+    trips = [
+        trip(region_id=region_id, event_time=at(900 * window))
+        for region_id in (1, 2)
+        for window in range(3 * 96)
+        for _ in range(count(region_id, window))
+    ]
+    scored = streams.stream_anomaly_scoring(spark, write_feeds(tmp_path, trip_events=in_log(trips)))
+    assert values(scored.where("is_anomaly"), "region_id", "window_start", "in_training_period") == [
+        *[(1, at(900 * window), False) for window in outage],
+        (2, at(900 * surge), False),
+    ]

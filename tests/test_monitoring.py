@@ -11,8 +11,7 @@ from ridemeter.jobs import monitoring as jobs
 from ridemeter.monitoring import catalog, dashboards, series
 from ridemeter.plans import monitoring, monitoring_sql
 from ridemeter.sources.feeds import feed_path, load
-from ridemeter.sources.tables import Table
-from tests.support import START, START_EPOCH, arrow_table, assert_same, at, frame, run_sql, sample, values
+from tests.support import START, START_EPOCH, arrow_table, assert_same, at, data_files, frame, run_sql, sample, values
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +59,13 @@ def test_a_rate_survives_a_reset_and_is_not_extrapolated(spark):
     assert rates[-2:] == [(at(285), 1.75, 35.0, None), (at(300), 0.5, 5.0, None)]
 
 
+@pytest.mark.parametrize("jump", [1e12, 1e18])
+def test_no_reading_outside_its_range_changes_a_tick(spark, jump):
+    readings = [(-400, 0.0), (-270, jump), (0, 0.0), (10, 0.1), (20, 2.3), (31, jump), (32, 2 * jump)]
+    rates = series.counter_rates(frame(spark, "metric_samples", [sample("c", *reading) for reading in readings]))
+    assert values(rates.where(F.col("tick") == at(30)), "increase_5m", "increase_1m") == [(2.3, 2.3)]
+
+
 def test_rule_settings_apply_and_a_rerun_doubles_nothing(spark, tmp_path):
     lag = [sample(catalog.TRIP_TOPIC_LAG.metric, t, v, labels={"topic": "events"}) for t, v in ((0, 900.0), (70, 0.0))]
     samples = frame(spark, "metric_samples", lag)
@@ -95,9 +101,18 @@ def test_a_late_sample_refreshes_only_its_own_time(spark, tmp_path):
     old = [sample(catalog.HEAP_USED.metric, second, 1.0) for second in (0, 800, 1_000, 86_400)]
     late = [sample(catalog.HEAP_USED.metric, 890, 5.0)]
     jobs.build_dashboards(frame(spark, "metric_samples", old), str(tmp_path))
-    next_day = Table(spark, str(tmp_path)).folders([str(START_EPOCH // 3_600 + 24)])
+    files = data_files(tmp_path)
 
     everything = frame(spark, "metric_samples", old + late)
     refreshed = jobs.refresh_dashboards(everything, frame(spark, "metric_samples", late), str(tmp_path))
     assert_same(refreshed, dashboards.panel_points(everything))
-    assert Table(spark, str(tmp_path)).folders([str(START_EPOCH // 3_600 + 24)]) == next_day != []
+    assert {file.parent.name for file in data_files(tmp_path) - files} == {f"event_hour={START_EPOCH // 3_600}"}
+
+
+def test_jobs_that_share_an_instance_have_status_lines_of_their_own(spark):
+    samples = frame(spark, "metric_samples", [sample("up", 0, 1.0), sample("up", 0, 0.0, job="kafka")])
+    status = dashboards.panel_points(samples).where((F.col("panel") == "pipeline_status") & (F.col("tick") == START))
+    assert values(status, "legend", "value") == [
+        ("job=kafka,instance=api.invalid:8000", 0.0),
+        ("job=trip-api,instance=api.invalid:8000", 1.0),
+    ]

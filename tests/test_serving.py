@@ -1,19 +1,21 @@
 """The store and its lookups. The broken values are made up for the tests."""
 
 import json
+import re
 
 import pytest
 
 from ridemeter.ingest.messages import encode_trips
-from ridemeter.jobs import store_upkeep
-from ridemeter.serving import lookups, request_log
-from ridemeter.serving.store import MetricsStore, current_entries
-from ridemeter.sources.tables import Table
-from tests.support import START, START_EPOCH, at, frame, in_log, records, trip, values
+from ridemeter.jobs import request_serving, store_upkeep
+from ridemeter.serving import lookups, request_answers, request_log
+from ridemeter.serving.store import MetricsStore
+from ridemeter.serving.stored_windows import FIRST_LOOK, StoredWindows
+from ridemeter.sources.runs import Runs
+from tests.support import START, START_EPOCH, at, data_files, frame, in_log, records, trip, values
 
 
 def key(region, minute):
-    return f"region:{region}:window:{START_EPOCH + 60 * minute}"
+    return f"region:{region}:window:{START_EPOCH + int(60 * minute)}"
 
 
 def value(trips=2, **changes):
@@ -26,6 +28,11 @@ def write_log(spark, *writes):
     return frame(spark, "store_writes", [(n, at(second), *rest) for n, (second, *rest) in enumerate(writes)])
 
 
+def as_messages(spark, *trips):
+    messages = encode_trips(frame(spark, "trip_events", in_log(trips)))
+    return messages.select("log_partition", "log_offset", "logged_at", "payload")
+
+
 def test_lookup_never_falls_back_to_an_older_window_or_write(spark):
     writes = write_log(
         spark,
@@ -41,24 +48,24 @@ def test_lookup_never_falls_back_to_an_older_window_or_write(spark):
         (1, key(5, 0), value(avgFare="10")),
         (1, key("06", 0), value()),
     )
-    answers = records(lookups.newest_metrics(writes), "region_id")
+    answers = records(lookups.newest_metrics(StoredWindows.of_log(writes)), "region_id")
     assert [row["status"] for row in answers] == [200, 404, 500, 500, 500] + [404] * 95
     assert list(answers[0].values()) == [1, 200, START, at(60), 7, 10.0, 3.5, 100.0, None, 9.0]
-    assert values(lookups.newest_metrics(writes, region_id=3)) == [(3, 500, *[None] * 8)]
+    assert values(lookups.newest_metrics(StoredWindows.of_log(writes), region_id=3)) == [(3, 500, *[None] * 8)]
 
 
 def test_lookups_refuse_what_they_cannot_answer(spark):
-    writes = write_log(spark)
+    stored = StoredWindows.of_log(write_log(spark))
     with pytest.raises(ValueError, match="1m"):
-        lookups.newest_metrics(writes, window="5m")
+        lookups.newest_metrics(stored, window="5m")
     with pytest.raises(ValueError, match="tips"):
-        lookups.top_regions(current_entries(writes), ["tips"])
+        lookups.top_regions(stored, ["tips"])
     with pytest.raises(ValueError, match="7m"):
-        lookups.combined_window(current_entries(writes), "7m")
+        lookups.combined_window(stored, "7m")
 
 
 def test_rankings_timelines_and_longer_windows(spark):
-    entries = current_entries(
+    entries = StoredWindows.of_log(
         write_log(
             spark,
             (0, key(1, 1), value(1, avgFare=40)),
@@ -68,7 +75,7 @@ def test_rankings_timelines_and_longer_windows(spark):
             (0, key(2, 12), "broken"),
             (0, key(3, -500), value(9)),
         )
-    ).cache()
+    )
     assert values(lookups.top_regions(entries, ["trip_count"], 2), "region_rank", "region_id") == [(1, 3), (2, 1)]
 
     minutes = records(lookups.timeline(entries, region_id=1, hours=2, as_of=at(150)), "window_start")
@@ -82,6 +89,39 @@ def test_rankings_timelines_and_longer_windows(spark):
         (1, START, at(300), 2, 4, 25.0, 7.0, 100.0),
         (2, START, at(300), 1, 0, 0.0, 3.5, 0.0),
     ]
+    assert values(lookups.combined_window(entries, "5m", offset=2, region_id=2), "region_id") == [(2,)]
+    assert values(lookups.top_regions(entries, ["avg_fare"], 1, "5m")) == [("avg_fare", 1, 1, START, 25.0)]
+    longer = values(lookups.timeline(entries, region_id=1, window="5m"), "window_start", "trip_count")
+    assert longer == [(at(300 * step), 4 if step == 0 else 0) for step in range(-9, 3)]
+
+
+def test_an_entry_is_found_behind_any_number_of_broken_newer_windows(spark):
+    broken = [(0, key(1, minute), "broken") for minute in range(1, 2 * FIRST_LOOK)]
+    stored = StoredWindows.of_log(write_log(spark, (0, key(1, 0), value(5)), (0, key(2, -1), value(1)), *broken))
+    assert values(stored.newest_entries(), "region_id", "trip_count") == [(1, 5), (2, 1)]
+    assert stored.newest_start() == START_EPOCH
+
+
+def test_lookups_read_the_store_and_the_compacted_and_rebuilt_tables_with_pruning(spark, tmp_path, capsys):
+    trips = [trip(region_id=2), trip(event_time=at(86_400)), trip(event_time=at(86_400), fare=30.0)]
+    store = MetricsStore(spark, f"{tmp_path}/store")
+    store_upkeep.merge_window_metrics(frame(spark, "trip_events", in_log(trips)), store)
+    store_upkeep.compact_writes(store.read(), f"{tmp_path}/compacted", f"{tmp_path}/aside")
+    store_upkeep.rebuild_history(as_messages(spark, *trips), f"{tmp_path}/rebuilt", f"{tmp_path}/rejects")
+
+    for name in ("store", "compacted", "rebuilt"):
+        stored = StoredWindows.open(spark, f"{tmp_path}/{name}")
+        for region_id, fare in ((1, 20.0), (2, 10.0)):
+            assert values(lookups.newest_metrics(stored, region_id), "status", "avg_fare") == [(200, fare)]
+        assert values(lookups.top_regions(stored, ["trip_count"]), "region_rank", "region_id") == [(1, 1), (2, 2)]
+        hour = lookups.timeline(stored, region_id=1)
+        capsys.readouterr()
+        hour.explain("formatted")
+        plan = capsys.readouterr().out
+        assert plan.count("Location:") == 1 and plan.count("from_json(") == (name == "store")
+        assert re.search(r"PartitionFilters: .*>= 2026-03-10.*<= 2026-03-10", plan)
+        assert re.search(r"PushedFilters: .*EqualTo\(region_id,1\).*GreaterThanOrEqual\(window_start", plan)
+        assert values(hour.where("has_entry"), "window_start", "trip_count") == [(at(86_400), 2)]
 
 
 def test_merging_replaces_whole_values_and_can_be_repeated(spark, tmp_path):
@@ -100,8 +140,9 @@ def test_merging_replaces_whole_values_and_can_be_repeated(spark, tmp_path):
     assert json.loads(content[key(1, 0)]) == json.loads(
         value(1, totalDistance=5, avgDuration=600, p50Duration=600, p95Duration=600)
     )
-    merged_again = store_upkeep.merge_window_metrics(trips, store)
+    files, merged_again = data_files(tmp_path), store_upkeep.merge_window_metrics(trips, store)
     assert values(merged_again, "store_key", "store_value") == sorted(content.items())
+    assert data_files(tmp_path) == files
 
 
 def test_expiry_removes_only_stale_windows_and_only_once(spark, tmp_path):
@@ -111,13 +152,14 @@ def test_expiry_removes_only_stale_windows_and_only_once(spark, tmp_path):
         verdicts = store_upkeep.expire_windows(store, ttl_seconds=100, as_of=at(100))
         assert values(verdicts.where("expired"), "store_key") == expected
         assert values(store.read(), "store_value") == [("c",), ("d",)]
+    assert values(spark.read.parquet(str(tmp_path)).where("run > 0"), "run", "store_value") == [(1, "c"), (1, "d")]
 
 
 def test_compaction_sets_aside_what_it_cannot_serve(spark, tmp_path):
     writes = write_log(spark, (0, key(1, 0), "x"), (1, key(1, 0), value()), (0, key(2, 0), "y"), (0, "lock:1", value()))
     entries = store_upkeep.compact_writes(writes, f"{tmp_path}/entries", f"{tmp_path}/aside")
     assert values(entries, "region_id", "write_count") == [(1, 2)]
-    assert values(Table(spark, f"{tmp_path}/aside").read(), "problem", "store_value") == [
+    assert values(Runs(spark, f"{tmp_path}/aside").read(), "problem", "store_value") == [
         ("foreign_key", value()),
         ("unreadable_value", "y"),
     ]
@@ -125,14 +167,12 @@ def test_compaction_sets_aside_what_it_cannot_serve(spark, tmp_path):
 
 def test_a_rebuild_replaces_only_the_dates_in_the_log(spark, tmp_path):
     def rebuild(*trips):
-        messages = encode_trips(frame(spark, "trip_events", in_log(trips)))
-        log = messages.select("log_partition", "log_offset", "logged_at", "payload")
-        return store_upkeep.rebuild_history(log, f"{tmp_path}/history", f"{tmp_path}/rejects")
+        return store_upkeep.rebuild_history(as_messages(spark, *trips), f"{tmp_path}/history", f"{tmp_path}/rejects")
 
     rebuild(trip(region_id=1), trip(region_id=2, event_time=at(86_400)))
     history = rebuild(trip(region_id=3), trip(trip_id=None))
     assert values(history, "region_id", "event_date") == [(2, at(86_400).date()), (3, START.date())]
-    assert values(Table(spark, f"{tmp_path}/rejects").read(), "status") == [("missing_key",)]
+    assert values(Runs(spark, f"{tmp_path}/rejects").read(), "status") == [("missing_key",)]
 
 
 def test_replayed_lookups_see_the_newest_window_written_by_then(spark):
@@ -154,3 +194,35 @@ def test_replayed_lookups_see_the_newest_window_written_by_then(spark):
         (3, "bad_window", None, None),
         (4, "not_found", None, None),
     ]
+
+
+def test_requests_see_the_store_as_it_stood_together_and_one_by_one(spark, tmp_path):
+    writes = write_log(
+        spark,
+        (60, key(1, 0), value(1, avgFare=40)),
+        (120, key(1, 1), value(3, avgFare=20)),
+        (200, key(1, 1), "broken"),
+        (300, key(1, 1), value(7)),
+        (60, key(2, 0.5), value(2)),
+    )
+    calls = [
+        (119, "/metrics/regions/top", {}, [(2, START, 2), (1, START, 1)]),
+        (120, "/metrics/regions/top?limit=1&hours=x", {"limit": 1}, [(1, at(60), 3)]),
+        (250, "/metrics/regions/top?metric=avg_fare", {"metric": "avg_fare"}, [(1, START, 1), (2, START, 2)]),
+        (10**6, "/metrics/regions/top?window=1m&window=1h", {"window": "1h"}, [(1, START, 8), (2, START, 2)]),
+        (199, "/metrics/timeline/01?window=5m", {"region_id": 1, "window": "5m"}, [(1, START, 4)]),
+        (3_600, "/metrics/timeline/1", {"region_id": 1}, [(1, START, 1), (1, at(60), 7)]),
+        (3_600.000001, "/metrics/timeline/1", {"region_id": 1}, [(1, at(60), 7)]),
+    ]
+    refused = ["/metrics/regions/top?metric=Avg_fare&window=2m", "/metrics/timeline/1?hours=12345"]
+    rows = [(n, at(second), url, None) for n, (second, url, *_) in enumerate([*calls, *[(500, url) for url in refused]])]
+    history, refusals = f"{tmp_path}/history", f"{tmp_path}/refusals"
+    answers = records(request_serving.serve_requests(frame(spark, "api_requests", rows * 2), writes, history, refusals))
+
+    assert values(Runs(spark, refusals).read(), "request_id", "refused") == [(7, "metric,window"), (8, "hours")]
+    assert len(answers) == sum(len(expected) for *_, expected in calls)
+    for number, (second, _, options, expected) in enumerate(calls):
+        alone = request_answers.answer_one(StoredWindows.open(spark, history), as_of=at(second), **options)
+        alone = [{"request_id": number, **row} for row in records(alone, "position")]
+        assert [(row["region_id"], row["window_start"], row["trip_count"]) for row in alone] == expected
+        assert all(row in answers for row in alone)

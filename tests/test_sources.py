@@ -1,84 +1,91 @@
-"""Result tables, topics and scratch space."""
+"""Outputs, topics and scratch space."""
 
-from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ridemeter.sources import scratch, tables
-from ridemeter.sources.tables import BatchId, Table
-from ridemeter.sources.topics import open_topic
-from tests.support import START, frame, values
+from ridemeter.sources import runs, scratch
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
+from ridemeter.sources.runs import Runs
+from ridemeter.sources.topics import KafkaTopic, open_topic
+from tests.support import START, at, data_files, frame, records, values
 
-SCHEMA = "day date, id int, amount int"
-MONDAY, TUESDAY = date(2026, 3, 9), date(2026, 3, 10)
-KEY = ["day", "id"]
+SCHEMA = "time timestamp, id int, amount int"
+MONDAY, TUESDAY = START, at(86_400)
+LAYOUT = Layout("time", ["id"])
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    filled = Table(spark, str(tmp_path), period=F.col("day"))
-    filled.replace(frame(spark, SCHEMA, [(MONDAY, 1, 10), (MONDAY, 2, 20), (TUESDAY, 1, 30)]))
+    filled = KeyedTable(spark, str(tmp_path), SCHEMA, ["time", "id"], LAYOUT)
+    filled.upsert(frame(spark, SCHEMA, [(MONDAY, 1, 10), (MONDAY, 2, 20), (TUESDAY, 1, 30)]))
     return filled
 
 
-def test_upsert_rewrites_only_the_days_it_touches(spark, table):
-    before, untouched = table.read(), table.folders(["2026-03-10"])
-    table.upsert(frame(spark, SCHEMA, [(MONDAY, 2, 21), (MONDAY, 3, 5)]), KEY)
-    assert values(table.read()) == [(MONDAY, 1, 10), (MONDAY, 2, 21), (MONDAY, 3, 5), (TUESDAY, 1, 30)]
-    assert table.folders(["2026-03-10"]) == untouched
+def test_an_upsert_only_adds_files_that_plain_spark_can_read(spark, table, tmp_path):
+    before, files = table.read(), data_files(tmp_path)
+    table.upsert(frame(spark, SCHEMA, [(MONDAY, 2, 21), (MONDAY, 3, None)]))
+    assert values(table.read()) == [(MONDAY, 1, 10), (MONDAY, 2, 21), (MONDAY, 3, None), (TUESDAY, 1, 30)]
     assert values(before, "amount") == [(10,), (20,), (30,)]
+    assert files < data_files(tmp_path)
+    assert {file.parent.name for file in data_files(tmp_path) - files} == {"event_date=2026-03-09"}
+    assert values(spark.read.parquet(str(tmp_path)).where("event_date = '2026-03-10'"), "amount") == [(30,)]
 
 
-def test_upsert_can_delete(spark, table):
-    table.upsert(frame(spark, SCHEMA, []), KEY, delete=frame(spark, SCHEMA, [(TUESDAY, 1, None)]))
-    assert values(table.read(), "amount") == [(10,), (20,)]
+def test_a_merge_writes_only_what_differs(spark, table, tmp_path):
+    rows = frame(spark, SCHEMA, [(MONDAY, 1, 10), (MONDAY, 2, None)])
+    table.merge(rows)
+    files = data_files(tmp_path)
+    table.merge(rows)
+    assert data_files(tmp_path) == files
+    assert values(table.read(), "amount") == [(None,), (10,), (30,)]
+    assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
-def test_replacing_days_keeps_the_others(spark, table):
-    table.replace_periods(frame(spark, SCHEMA, [(MONDAY, 9, 90), (None, 1, 1)]))
-    assert values(table.read()) == [(None, 1, 1), (MONDAY, 9, 90), (TUESDAY, 1, 30)]
+def test_replacing_days_keeps_the_others_and_a_deleted_key_can_return(spark, table):
+    table.merge(frame(spark, SCHEMA, [(MONDAY, 9, 90)]), scope=["event_date"])
+    assert values(table.read()) == [(MONDAY, 9, 90), (TUESDAY, 1, 30)]
+    table.upsert(frame(spark, SCHEMA, [(MONDAY, 1, 11)]), instead_of=table.read())
+    assert values(table.read()) == [(MONDAY, 1, 11)]
 
 
-def test_a_batch_is_applied_once_per_stream(spark, table, tmp_path):
-    row = frame(spark, SCHEMA, [(MONDAY, 7, 1)])
-    for batch in (BatchId("a", 0), BatchId("a", 0), BatchId("b", 0), BatchId("a", 1), BatchId("a", 0)):
-        Table(spark, str(tmp_path), period=F.col("day")).append(row, batch)
-    assert table.read().where("id = 7").count() == 3
+def test_reading_some_keys_opens_only_their_days(spark, table):
+    found = table.read(frame(spark, "time timestamp, id int", [(TUESDAY, 1), (at(10**6), 1)]))
+    assert values(found, "amount") == [(30,)]
+    assert all("event_date=2026-03-10" in file for file in found.inputFiles())
 
 
-def test_a_failed_write_changes_nothing(table):
+def test_a_run_replaces_the_one_before_unless_it_fails_or_changes_nothing(spark, tmp_path):
+    output, rows = Runs(spark, str(tmp_path)), frame(spark, SCHEMA, [(MONDAY, 1, None), (None, 2, 2)])
+    assert values(output.write(rows, LAYOUT)) == values(rows)
+    files = data_files(tmp_path)
+    output.write(rows.repartition(2), LAYOUT)
     with pytest.raises(PySparkException):
-        table.replace(table.read().withColumn("amount", F.raise_error("on purpose").cast("int")))
-    assert table.read().count() == 3
-    assert len(table.unused_folders()) == 1
-
-
-def test_a_writer_removes_only_what_it_wrote_and_replaced(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", -1)
-    writer, history = Table(spark, str(tmp_path)), table.folders()[:1]
-    for _ in range(3):
-        writer.replace(writer.read())
-        history += writer.folders()
-    assert [Path(folder).exists() for folder in history] == [True, False, True, True]
-
-
-def test_compaction_keeps_rows_and_applied_batches(spark, tmp_path):
-    log = Table(spark, str(tmp_path))
-    for number in range(2):
-        log.append(frame(spark, SCHEMA, [(MONDAY, number, 0)]), BatchId("a", number))
-    log.compact()
-    assert len(log.folders()) == 1 and values(log.read(), "id") == [(0,), (1,)]
-    assert log.has_applied(BatchId("a", 1))
-
-
-def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
-    assert values(Table(spark, str(tmp_path), schema=SCHEMA).read()) == []
+        output.write(rows.withColumn("amount", F.raise_error("on purpose").cast("int")), LAYOUT)
+    assert data_files(tmp_path) == files
+    output.write(frame(spark, SCHEMA, [(MONDAY, None, 1), (None, 2, 2)]), LAYOUT)
+    assert values(output.read(), "id") == [(None,), (2,)]
+    assert values(spark.read.parquet(str(tmp_path)), "run") == [(0,), (0,), (1,), (1,)]
+
+
+def test_a_writer_removes_only_old_runs_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "KEPT_RUNS", 2)
+    Runs(spark, str(tmp_path)).write_numbered(spark.range(1), 0)
+    writer = Runs(spark, str(tmp_path))
+    for size, run in enumerate((0, 1, 2, 3, 3)):
+        writer.write_numbered(spark.range(size), run)
+    assert sorted(folder.name for folder in tmp_path.glob("run=*")) == ["run=0", "run=2", "run=3"]
+    assert (writer.read(0).count(), writer.read().count()) == (1, 3)
+
+
+def test_a_missing_output_is_empty_only_if_its_schema_is_known(spark, tmp_path):
+    assert values(Runs(spark, f"{tmp_path}/new", SCHEMA).read()) == []
+    assert values(KeyedTable(spark, f"{tmp_path}/new", SCHEMA, ["id"], LAYOUT).read()) == []
     with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path)).read()
+        Runs(spark, str(tmp_path)).read()
 
 
 def test_folder_topic_gives_each_message_a_position_and_a_delivery_once(spark, tmp_path):
@@ -86,8 +93,22 @@ def test_folder_topic_gives_each_message_a_position_and_a_delivery_once(spark, t
     messages = frame(spark, "message_key string, payload string", [("1", "a"), ("1", "a"), (None, None)])
     for delivery in (None, "named", "named"):
         topic.publish(messages, delivery=delivery)
-    positions = values(topic.read().where("logged_at is not null"), "log_partition", "log_offset")
-    assert len(positions) == len(set(positions)) == 6
+    topic.publish(messages.limit(0))
+    topic.publish(frame(spark, "message_key string, payload string", [("1", "last")]))
+    logged = records(topic.read().where("logged_at is not null"), "log_offset")
+    assert len(logged) == len({(row["log_partition"], row["log_offset"]) for row in logged}) == 7
+    assert len({row["log_partition"] for row in logged if row["message_key"] == "1"}) == 1
+    assert logged[-1]["payload"] == "last"
+
+
+def test_kafka_gets_a_long_file_in_ordered_waves_of_bounded_size(spark, monkeypatch):
+    topic, waves = KafkaTopic(spark, "a.invalid:9092", "events", wave_size=40), []
+    monkeypatch.setattr(topic, "send", lambda wave: waves.append(records(wave)))
+    lines = [(name, n, str(n % 2), "") for name, size in (("long", 100), ("short", 5)) for n in range(size)]
+    topic.publish(frame(spark, "file string, line int, message_key string, payload string", lines), ["file", "line"])
+    assert [len(wave) for wave in waves] == [45, 40, 20]
+    sent = [row["line"] for wave in waves for row in wave if (row["file"], row["message_key"]) == ("long", "1")]
+    assert sent == list(range(1, 100, 2))
 
 
 def test_kafka_topic_maps_to_and_from_the_connectors_columns(spark):

@@ -1,48 +1,55 @@
 """Streams across deliveries, restarts and crashes."""
 
 import json
+import random
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridemeter.ingest.dead_letters import unwrap
+from ridemeter.jobs import training
 from ridemeter.sources.feeds import stream_feed
-from ridemeter.sources.tables import Table
+from ridemeter.sources.runs import Runs
 from ridemeter.sources.topics import open_topic
 from ridemeter.streaming import live_views, watchers
 from ridemeter.streaming.deduplication import FirstCopiesJob
 from ridemeter.streaming.exact_lateness import DropLateJob
 from ridemeter.streaming.runtime import await_all
+from ridemeter.streaming.scoring import AnomalyScoringJob
+from ridemeter.streaming.shared_watermark import SharedWatermarkJob
 from ridemeter.streaming.trip_metrics import run_trip_metrics
-from tests.support import START, at, frame, sample, trip, values
+from tests.support import START, at, data_files, frame, sample, trip, values
 
 BROKER_COUNTER = "kafka_server_BrokerTopicMetrics_Count"
 
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Runs one delivery through a newly built job. With ``crash``, it dies after every commit it makes."""
-    commit = Table._publish
+    """Runs one delivery through a newly built job.
 
-    def commit_and_die(*arguments):
-        commit(*arguments)
+    With ``crash``, the job first dies instead of saving what it carries to the next batch, and then
+    once more after all of its writes, before Spark has recorded the batch.
+    """
+
+    def die(*_):
         raise OSError("crash on purpose")
 
     def run(job_class, feed, rows, crash=False, **settings):
+        def attempt():
+            job = job_class(spark, f"{tmp_path}/target", f"{tmp_path}/state", **settings)
+            await_all(job.start(stream_feed(spark, feed, f"{tmp_path}/inbox")))
+            return job
+
         frame(spark, feed, rows).write.mode("append").parquet(f"{tmp_path}/inbox")
-        with monkeypatch.context() as patch:
-            if crash:
-                patch.setattr(Table, "_publish", commit_and_die)
-            for _ in range(5):
-                job = job_class(spark, f"{tmp_path}/target", f"{tmp_path}/state", **settings)
-                try:
-                    await_all(job.start(stream_feed(spark, feed, f"{tmp_path}/inbox")))
-                    return job
-                except StreamingQueryException as error:
-                    if "crash on purpose" not in str(error):
-                        raise
-        pytest.fail("the job keeps committing the same batch")
+        apply = job_class.apply
+        for loses_carried_rows in (True, False) if crash else ():
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash on purpose"):
+                patch.setattr(job_class, "apply", lambda *arguments: die(apply(*arguments)))
+                if loses_carried_rows:
+                    patch.setattr(Runs, "write_numbered", die)
+                attempt()
+        return attempt()
 
     return run
 
@@ -72,17 +79,71 @@ def test_main_job_keeps_open_windows_and_dead_letters_across_restarts(spark, tmp
     assert values(letters, "original_message") == [("first junk",), ("second junk",)]
 
 
-def test_each_log_partition_drops_by_its_own_watermark(deliver):
-    job = deliver(DropLateJob, "trip_events", [logged(0, 5), logged(1, 360)], log_partitions=2)
-    assert values(job.result()) == []
-    second = [logged(2, 6), logged(3, 61), logged(0, 7, partition=1), logged(1, 400, partition=1)]
-    job = deliver(DropLateJob, "trip_events", second, crash=True, log_partitions=2)
-    assert values(job.result(), "window_start", "trip_count") == [(START, 2)]
-    job.flush()
-    assert values(job.result(), "window_start", "trip_count") == [(START, 2), (at(60), 1), (at(360), 2)]
+def test_each_log_partition_drops_by_its_own_watermark_and_a_new_one_corrects_windows(deliver):
+    job = deliver(DropLateJob, "trip_events", [logged(0, 5), logged(1, 360)])
+    assert values(job.result(), "window_start", "trip_count") == [(START, 1), (at(360), 1)]
+    second = [logged(2, 6), logged(3, 61), logged(0, 7, partition=1, duration=60), logged(1, 400, partition=1)]
+    job = deliver(DropLateJob, "trip_events", second, crash=True)
+    assert values(job.result(), "window_start", "trip_count", "p50_duration") == [
+        (START, 2, 60),
+        (at(60), 1, 600),
+        (at(360), 2, 600),
+    ]
     assert values(job.progress()) == [(0, at(360), 4, 1), (1, at(400), 2, 0)]
-    with pytest.raises(StreamingQueryException, match="3 log partitions"):
-        deliver(DropLateJob, "trip_events", [logged(0, 8, partition=2)], log_partitions=2)
+
+
+def test_a_silent_partition_holds_nothing_back_and_a_batch_touches_only_its_own_windows(spark, deliver, tmp_path):
+    ten_hours = [logged(minute, 60 * minute) for minute in range(600)]
+    assert deliver(DropLateJob, "trip_events", [logged(0, 0, partition=1), *ten_hours]).result().count() == 600
+    # The partials of all but the last hour are corrupted on purpose: the next batch must not need them.
+    for hour in sorted((tmp_path / "state" / "partials").glob("event_hour=*"))[:-1]:
+        for file in data_files(hour):
+            file.write_bytes(b"corrupted")
+    job = deliver(DropLateJob, "trip_events", [logged(600, 60 * 599)])
+    assert values(job.result().where("trip_count = 2"), "window_start") == [(START,), (at(60 * 599),)]
+    assert spark.read.parquet(f"{tmp_path}/target").count() == 601
+
+
+def test_one_watermark_closes_windows_while_partitions_idle_return_and_appear(deliver):
+    def arrival(second, event_second, partition):
+        return logged(second, event_second, partition)
+
+    def stored(job):
+        return values(job.result(), "window_start", "closed_at", "trip_count")
+
+    # At the first tick the slow partition 1 is active, so nothing closes; at the second it is idle.
+    first = [arrival(50, 10, 1), arrival(55, 360, 0), arrival(110, 361, 0)]
+    assert stored(deliver(SharedWatermarkJob, "trip_events", first)) == []
+    job = deliver(SharedWatermarkJob, "trip_events", [arrival(119, 20, 0), arrival(120, 30, 1)], crash=True)
+    assert stored(job) == [(START, at(120), 2)]
+
+    job = deliver(SharedWatermarkJob, "trip_events", [arrival(130, 70, 1), arrival(140, 420, 0)])
+    job.finish()
+    assert stored(job) == [(START, at(120), 2), (at(60), at(180), 1)]
+    # The input had not ended after all, and a new partition holds that tick back.
+    job = deliver(SharedWatermarkJob, "trip_events", [arrival(175, 80, 2)])
+    job.finish()
+    assert stored(job) == [(START, at(120), 2)]
+
+
+def test_a_window_is_judged_too_quiet_only_once_a_later_one_has_begun(spark, deliver, tmp_path):
+    rng, model = random.Random(2), f"{tmp_path}/model"
+    usual = [logged(0, rng.uniform(-86_400, 0), region_id=1 + n % 2) for n in range(8_000)]
+    training.train_window_patterns(frame(spark, "trip_events", usual), model)
+    columns = ("window_start", "region_id", "trip_count", "is_open", "is_anomaly")
+
+    job = deliver(AnomalyScoringJob, "trip_events", [logged(0, 1)], model=model)
+    assert values(job.result(), *columns) == [(START, 1, 1, True, False), (START, 2, 0, True, False)]
+    later = [*[logged(n, n) for n in range(2, 42)], logged(42, 1_800)]
+    job = deliver(AnomalyScoringJob, "trip_events", later, crash=True, model=model)
+    assert values(job.result(), *columns) == [
+        (START, 1, 41, False, False),
+        (START, 2, 0, False, True),
+        (at(900), 1, 0, False, True),
+        (at(900), 2, 0, False, True),
+        (at(1_800), 1, 1, True, False),
+        (at(1_800), 2, 0, True, False),
+    ]
 
 
 def test_only_first_copies_pass(deliver):
