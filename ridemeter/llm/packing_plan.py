@@ -2,11 +2,12 @@
 
 Lengths are rounded up to a few hundred classes. All shallow combinations of classes that fill a
 window exactly are enumerated, and non-negative least squares finds how often to repeat each so as
-to match the histogram. The repeats are rounded and given real lengths, and whatever is left over is
-packed best fit, longest first. The plan's size depends on the window, not on the number of pieces.
+to match the histogram. The repeats are rounded and given real lengths, where each combination's
+last piece takes up what rounding left of the window. Whatever is left over is packed best fit,
+longest first. The plan's size depends on the window, not on the number of pieces.
 """
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -40,8 +41,9 @@ def plan_patterns(
     patterns = []
     for number, repeats in sorted(solve_repeats(combinations, demand).items(), key=lambda item: -item[1]):
         classes = [lengths_of[size] for size in combinations[number] if size]
-        patterns.extend(_with_real_lengths(classes, round(repeats), unplaced, window))
-    return _best_fit(patterns, +unplaced, window)
+        patterns.extend(_with_real_lengths(classes[:-1] or classes, round(repeats), unplaced, window))
+    completed = list(_with_last_pieces(patterns, unplaced))
+    return _best_fit(completed, +unplaced, window)
 
 
 def filling_combinations(capacity: int, depth: int) -> np.ndarray:
@@ -99,6 +101,22 @@ def _with_real_lengths(classes: list[list[int]], repeats: int, unplaced: Counter
         yield Pattern(window - sum(taken.elements()), filled, tuple(taken.items()))
 
 
+def _with_last_pieces(patterns: list[Pattern], unplaced: Counter) -> Iterator[Pattern]:
+    """Give each sequence the longest piece of ``unplaced`` that fits, which is of the planned class or close to it."""
+    lengths = sorted(+unplaced)
+    for room, repeats, runs in sorted(patterns, reverse=True):
+        while repeats and (fitting := bisect_right(lengths, room)):
+            length = lengths[fitting - 1]
+            filled = min(repeats, unplaced[length])
+            unplaced[length] -= filled
+            repeats -= filled
+            if not unplaced[length]:
+                del lengths[fitting - 1]
+            yield Pattern(room - length, filled, (*runs, (length, 1)))
+        if repeats:
+            yield Pattern(room, repeats, runs)
+
+
 def _best_fit(patterns: list[Pattern], unplaced: Counter, window: int) -> list[Pattern]:
     """Put pieces, longest first, into the fullest sequences with room, many identical ones at a time."""
     patterns = sorted(patterns)

@@ -62,10 +62,10 @@ def test_any_histogram_is_placed_exactly(data, window):
 
 
 @pytest.mark.parametrize("copies", [1, 10**8])
-def test_a_realistic_histogram_leaves_under_one_percent_of_padding(copies):
+def test_a_realistic_histogram_leaves_under_two_in_a_thousand_tokens_of_padding(copies):
     lengths = np.random.default_rng(15).lognormal(6.3, 1, 5_000).astype(int) % 4_096 + 1
     histogram = {length: count * copies for length, count in Counter(lengths.tolist()).items()}
-    assert int(lengths.sum()) * copies > 0.99 * 4_096 * sequences_for(histogram, 4_096)
+    assert int(lengths.sum()) * copies > 0.998 * 4_096 * sequences_for(histogram, 4_096)
 
 
 def test_every_document_can_be_read_back_from_the_sequences(spark):
