@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.llm.tokenizing import ENCODED_AT_ONCE, ID_BYTES, Tokenizer
 from ridemeter.llm.workers import map_bytes
-from ridemeter.sources.files import Location, OwnFolder
+from ridemeter.sources.files import Location, draft_folder
 
 GROUP = ("source", "lang", "tokenizer_version")
 
@@ -76,12 +76,9 @@ class TokenRollup:
         if batch:
             moves = moves.unionByName(self.totals(batch - 1), allowMissingColumns=True)
         sums = [F.sum(_count(name)).alias(name) for name in ("n_docs", "n_tokens", "docs_change", "tokens_change")]
-        draft = OwnFolder(self._root, "_draft")
-        try:
+        with draft_folder(self._root) as draft:
             moves.groupBy(*GROUP).agg(*sums).write.mode("append").parquet(draft.path)
-            draft.move_to(self._folder(batch))
-        finally:
-            draft.remove()
+            draft.publish(self._folder(batch))
         return True
 
     def totals(self, batch: int | None = None) -> DataFrame:

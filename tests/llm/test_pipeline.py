@@ -5,15 +5,16 @@ import random
 import zlib
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from ridemeter.llm import corpus, queries
+from ridemeter.llm import corpus, queries, queries_sql
 from ridemeter.sources.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, documents, kept_own_columns, mixed_corpus, prose, with_clashing_columns
-from tests.support import arrow_table, records, values
+from tests.support import arrow_table, assert_same, records, values
 
 
 def write_corpus(folder, rows):
@@ -84,6 +85,23 @@ def test_held_out_quality_of_the_stored_documents(spark, data_dir):
         assert np.mean([predicted == label for quality, predicted in outcomes if quality == label]) > least
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.texts_without_repeated_lines, queries_sql.TEXTS_WITHOUT_REPEATED_LINES),
+        (queries.quality_rule_verdicts, queries_sql.BASE_QUALITY_MEASURES),
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+    ],
+    ids=["lines", "measures", "neighbours"],
+)
+def test_queries_match_their_statements(spark, data_dir, query, statement):
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(statement).to_arrow_table()
+    assert_same(query(spark, data_dir).select(*expected.column_names), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
