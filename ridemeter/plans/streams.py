@@ -72,8 +72,9 @@ def stream_metrics_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_idle_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that one watermark for all log partitions closes, ignoring idle ones, and when it closed each."""
+    trips = load(spark, data_dir, "trip_events").select(*ARRIVAL_ORDER, "region_id", "event_time", *MEASURES)
     job = SharedWatermarkJob(spark, *_folders(spark, "shared-watermark"))
-    backfill(job, cut_by_time(job.prepare(load(spark, data_dir, "trip_events")), "logged_at"))
+    backfill(job, cut_by_time(trips, "logged_at"))
     job.finish()
     return job.result()
 

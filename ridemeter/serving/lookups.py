@@ -30,24 +30,19 @@ def newest_metrics(stored: StoredWindows, region_id: int | None = None, window:
     if window != STORED_WINDOW:
         raise ValueError(f"only the {STORED_WINDOW} window is stored, not {window!r}")
     stored = stored.of_region(region_id)
-    if region_id is not None and stored.newest_date and stored.is_encoded:
-        recent = stored.on_newest_date()
-        stored = stored if recent.writes.isEmpty() else recent
-    if stored.is_encoded:
-        status = (
-            F.when(F.col("value").isNotNull(), HTTPStatus.OK.value)
-            .when(F.col("store_value") != "", HTTPStatus.INTERNAL_SERVER_ERROR.value)
-            .alias("status")
-        )
-        fields = [f"value.{name}" for name in ("window_start", "window_end", *METRICS)]
-        found = stored.newest_writes().select("region_id", status, *fields)
-    else:
-        status, end = F.lit(HTTPStatus.OK.value).alias("status"), add_seconds("window_start", MINUTE)
-        found = stored.newest_entries().select("region_id", status, "window_start", end.alias("window_end"), *METRICS)
-    first, last = (1, MAX_REGION) if region_id is None else (region_id, region_id)
-    regions = found.sparkSession.range(first, last + 1, numPartitions=1).toDF("region_id")
-    answers = regions.join(F.broadcast(found.where(F.col("region_id").between(first, last))), "region_id", "left")
-    return answers.fillna(HTTPStatus.NOT_FOUND.value, ["status"])
+    if region_id is None or stored.newest_date is None:
+        found = _without_deleted(stored)
+    elif (found := _without_deleted(stored.on_newest_date())).writes.isEmpty():
+        found = _without_deleted(stored)
+    is_broken = F.col("store_value") != "" if stored.is_encoded else F.lit(False)
+    status = (
+        F.when(F.col("value").isNotNull(), HTTPStatus.OK.value)
+        .when(is_broken, HTTPStatus.INTERNAL_SERVER_ERROR.value)
+        .otherwise(HTTPStatus.NOT_FOUND.value)
+    )
+    regions = range(1, MAX_REGION + 1) if region_id is None else range(region_id, region_id + 1)
+    fields = [f"value.{name}" for name in ("window_start", "window_end", *METRICS)]
+    return found.newest_writes(regions).select("region_id", status.alias("status"), *fields)
 
 
 def top_regions(
@@ -150,6 +145,11 @@ def check_ranked(metrics: Sequence[str]) -> None:
         raise ValueError(f"cannot rank by {list(metrics)}; choose from {', '.join(RANKED_METRICS)}")
 
 
+def _without_deleted(stored: StoredWindows) -> StoredWindows:
+    """A typed table may have deleted a window, which is then absent rather than broken."""
+    return stored if stored.is_encoded else StoredWindows(stored.entries())
+
+
 def _current_minute(stored: StoredWindows, as_of: datetime | None) -> int:
     """In epoch seconds. Without any entry, any time will do."""
     return (stored.newest_start() or 0) if as_of is None else int(as_of.timestamp() // MINUTE) * MINUTE

@@ -41,14 +41,13 @@ class StoredWindows:
     def open(cls, spark: SparkSession, path: str) -> "StoredWindows":
         """The windows in a write log, a store, or any typed table of minute metrics that a job wrote."""
         folder = current_folder(spark, path)
-        names = folder.names_after("")
-        if names and all(name.startswith(("_", ".")) for name in names):
+        if folder.is_empty_folder():
             return cls.of_log(no_rows(spark, SCHEMAS["store_writes"]))
         rows = spark.read.parquet(folder.path)
         if "region_id" not in rows.columns:
             return cls.of_log(rows)
-        dates = [name.removeprefix(f"{EVENT_DATE}=") for name in names if name.startswith(f"{EVENT_DATE}=")]
-        return cls(rows.where("region_id is not null"), max((day for day in dates if day[0].isdigit()), default=None))
+        dates = [name for name in folder.names_after(f"{EVENT_DATE}=") if name[0].isdigit()]
+        return cls(rows.where("region_id is not null"), max(dates, default=None))
 
     @property
     def is_encoded(self) -> bool:
@@ -81,9 +80,12 @@ class StoredWindows:
         """``region_id``, ``window_start`` and the metrics of every entry."""
         return _as_entries(self._decoded(last_per_key(self._narrow(), WINDOW_KEY, self._write_order())))
 
-    def newest_writes(self) -> DataFrame:
-        """The last write of each region's newest window, readable or not, with its decoded ``value``."""
-        return self._decoded(last_per_key(self._narrow(), ["region_id"], ["window_start", *self._write_order()]))
+    def newest_writes(self, regions: range) -> DataFrame:
+        """For each region, the last write of its newest window with its decoded ``value``; nulls without one."""
+        blanks = self.writes.sparkSession.range(regions.start, regions.stop, numPartitions=1).toDF("region_id")
+        wanted = self._narrow().where(F.col("region_id").between(regions[0], regions[-1]))
+        candidates = wanted.unionByName(blanks, allowMissingColumns=True)
+        return self._decoded(last_per_key(candidates, ["region_id"], ["window_start", *self._write_order()]))
 
     def newest_entries(self) -> DataFrame:
         """Each region's newest entry, however old."""

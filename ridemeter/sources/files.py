@@ -36,6 +36,11 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def is_empty_folder(self) -> bool:
+        """Whether this is a folder in which Spark sees nothing, not even a schema."""
+        is_folder = self._fs.isDirectory(self._hadoop_path)
+        return is_folder and all(name.startswith(("_", ".")) for name in self.names_after(""))
+
     def size(self) -> int:
         """The bytes in this file."""
         return self._fs.getFileStatus(self._hadoop_path).getLen()

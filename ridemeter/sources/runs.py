@@ -61,7 +61,7 @@ class Runs:
         run = self.newest()
         with draft_folder(self._root) as draft:
             self._save(rows, draft, layout)
-            if run < 0 or self._digest(draft, rows.schema) != self._digest(self.folder(run), rows.schema):
+            if run < 0 or self._digest(draft) != self._digest(self.folder(run)):
                 run += 1
                 self._publish(draft, run)
         return self._scan(self.folder(run), rows.schema).select(*rows.columns)
@@ -89,9 +89,11 @@ class Runs:
     def _scan(self, folder: Location, schema: StructType | str | None) -> DataFrame:
         return self._spark.read.load(folder.path, self._format, schema, **self._options)
 
-    def _digest(self, folder: Location, schema: StructType) -> Row:
+    def _digest(self, folder: Location) -> Row | None:
+        if folder.is_empty_folder():
+            return None
         row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}))
-        return self._scan(folder, schema).agg(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first()
+        return self._scan(folder, None).agg(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first()
 
     def _publish(self, draft: OwnFolder, run: int) -> None:
         self._own.append(draft.publish(self.folder(run)))

@@ -114,7 +114,9 @@ class KafkaTopic:
         "kafka.linger.ms": "10",
     }
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, value: str = "payload", wave_size: int = WAVE_SIZE):
+    def __init__(
+        self, spark: SparkSession, servers: str, name: str, value: str = "payload", wave_size: int = WAVE_SIZE
+    ):
         self.spark = spark
         self._wave_size = wave_size
         self._value = value

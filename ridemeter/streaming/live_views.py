@@ -93,6 +93,7 @@ class RegionLatestJob(StreamJob):
         known = before.unionByName(rows.select(*before.columns))
         # There are at most 101 region keys, which bounds the broadcast.
         newest = F.broadcast(known.groupBy("region_id").agg(F.max("window_start").alias("window_start")))
-        self._partials.write_numbered(windows.merge_partials(known.join(newest, list(windows.WINDOW_KEY))), batch.number)
+        kept = windows.merge_partials(known.join(newest, list(windows.WINDOW_KEY)))
+        self._partials.write_numbered(kept, batch.number)
         with self.output.next_run() as folder:
             windows.metrics_of_partials(self._partials.read(batch.number)).write.parquet(folder.path, mode="append")

@@ -5,15 +5,12 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ridemeter.serving.store import MetricsStore
 from ridemeter.sources.files import Location, read_parquet, write_once
-from ridemeter.sources.keyed import KeyedTable
-from ridemeter.sources.runs import Runs
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +31,12 @@ class BatchId(NamedTuple):
     number: int
 
 
+class Output(Protocol):
+    """Wherever a job keeps its result."""
+
+    def read(self) -> DataFrame: ...
+
+
 class AppendedTable:
     """Parquet to which each micro-batch adds a partition of its own, once."""
 
@@ -58,7 +61,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, output: AppendedTable | KeyedTable | MetricsStore | Runs, state: str):
+    def __init__(self, output: Output, state: str):
         self.output = output
         self.state = state
 

@@ -14,7 +14,9 @@ from ridemeter.sources.runs import Runs
 from ridemeter.sources.scratch import materialized
 from ridemeter.streaming.runtime import BatchId, StreamJob
 
-_SCHEMA = f"region_id bigint, window_start timestamp, window_end timestamp, closed_at timestamp, {windows.METRICS_SCHEMA}"
+_SCHEMA = (
+    f"region_id bigint, window_start timestamp, window_end timestamp, closed_at timestamp, {windows.METRICS_SCHEMA}"
+)
 _ARRIVALS_SCHEMA = (
     f"{windows.PARTIALS_SCHEMA}, log_partition bigint, tick timestamp, event_time timestamp, logged_at timestamp"
 )
@@ -62,7 +64,7 @@ class SharedWatermarkJob(StreamJob):
             )
 
     def finish(self) -> None:
-        """Let the running tick count too, because the input has ended. If more input comes, call this again after it."""
+        """Let the running tick count too, because the input has ended. If more comes, call this again after it."""
         arrivals = self._carried.read()
         closed = self._metrics(self._with_closing_tick(arrivals, self._timetable(arrivals)))
         self.output.upsert(closed, instead_of=self.output.read(arrivals.select(*WINDOW_KEY).dropna()))

@@ -113,7 +113,7 @@ def forecast_errors(spark, counts):
     """The summed errors of the model and of the naive guess, given hourly counts of which hours 0 to 23 are tested."""
     rows = frame(spark, "region_id bigint, hour bigint, trips bigint", [(*key, n) for key, n in counts.items() if n])
     compared = records(demand.beside_actuals(demand.forecast_day(rows, 0), rows))
-    return [sum(abs(row[f"{guess}_trips"] - row["actual_trips"]) for row in compared) for guess in ("forecast", "naive")]
+    return [sum(abs(row[f"{way}_trips"] - row["actual_trips"]) for row in compared) for way in ("forecast", "naive")]
 
 
 @pytest.mark.parametrize("days", [1, 2, 30])

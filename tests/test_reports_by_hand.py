@@ -202,7 +202,12 @@ def test_the_region_audit_tells_mirrored_from_clamped(report):
     trips = [trip(region_id=region) for region in (100, -100, 101, -101, None)]
     assert_same(
         report(quality.region_key_audit, trip_events=in_log(trips)),
-        [(-1, "missing", 1, 0, 1), (100, "clamped", 2, 2, 0.5), (100, "kept", 1, 1, 0.25), (100, "mirrored", 1, 1, 0.25)],
+        [
+            (-1, "missing", 1, 0, 1),
+            (100, "clamped", 2, 2, 0.5),
+            (100, "kept", 1, 1, 0.25),
+            (100, "mirrored", 1, 1, 0.25),
+        ],
     )
 
 

@@ -214,8 +214,8 @@ def test_requests_see_the_store_as_it_stood_together_and_one_by_one(spark, tmp_p
         (3_600, "/metrics/timeline/1", {"region_id": 1}, [(1, START, 1), (1, at(60), 7)]),
         (3_600.000001, "/metrics/timeline/1", {"region_id": 1}, [(1, at(60), 7)]),
     ]
-    refused = ["/metrics/regions/top?metric=Avg_fare&window=2m", "/metrics/timeline/1?hours=12345"]
-    rows = [(n, at(second), url, None) for n, (second, url, *_) in enumerate([*calls, *[(500, url) for url in refused]])]
+    refused = [(500, "/metrics/regions/top?metric=Avg_fare&window=2m"), (500, "/metrics/timeline/1?hours=12345")]
+    rows = [(n, at(second), url, None) for n, (second, url, *_) in enumerate(calls + refused)]
     history, refusals = f"{tmp_path}/history", f"{tmp_path}/refusals"
     answers = records(request_serving.serve_requests(frame(spark, "api_requests", rows * 2), writes, history, refusals))
 

@@ -69,6 +69,8 @@ def test_a_run_replaces_the_one_before_unless_it_fails_or_changes_nothing(spark,
     output.write(frame(spark, SCHEMA, [(MONDAY, None, 1), (None, 2, 2)]), LAYOUT)
     assert values(output.read(), "id") == [(None,), (2,)]
     assert values(spark.read.parquet(str(tmp_path)), "run") == [(0,), (0,), (1,), (1,)]
+    output.write(output.read().drop("amount"), LAYOUT)
+    assert "amount" not in output.read().columns
 
 
 def test_a_writer_removes_only_old_runs_of_its_own(spark, tmp_path, monkeypatch):

@@ -26,7 +26,8 @@ def payload(**changes):
 
 @pytest.fixture(scope="module")
 def feeds(spark):
-    lines = [",".join(TRIP_FIELDS), *[f"{name},1,2026-03-09 08:00:00,10,600,5" for name in ("everywhere", "undated", "")]]
+    lines = [",".join(TRIP_FIELDS)]
+    lines += [f"{name},1,2026-03-09 08:00:00,10,600,5" for name in ("everywhere", "undated", "")]
     submitted = {"trip_id": SUBMITTED_ID, "event_time": "2026-03-09T09:00:00.1234569+01:00"}
     upload = ("twice", [trip(trip_id="everywhere"), trip(trip_id="undated", event_time=NEXT_DAY)])
     rows = {
