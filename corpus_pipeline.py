@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on everything that the stage before it kept.
-All but the last return the columns that they were given. An empty table passes through all stages.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+whole texts, however long, takes a row with a null id like any other, and passes an empty table on.
 """
 
 from contextlib import ExitStack
@@ -21,20 +22,29 @@ from ridemeter.sources.scratch import materialize, materialized
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose language can't be told with confidence, such as null texts and those without letters."""
+    """Drop the documents whose language can't be told with confidence, such as null texts and those without letters.
+
+    A null ``lang`` only keeps a document out of the training. Repeated rows all stay or all go.
+    """
     judged = identify_language(_wrapped(docs), corpus.language_model(docs))
     return judged.where(~F.col("rejected")).select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that don't look like the trusted ones in ``labels``, and those without a word."""
+    """Drop the documents that don't look like the trusted ones in ``labels``, null texts and those without a word.
+
+    If fewer than two documents are trusted, all others stay. Repeated rows all stay or all go.
+    """
     training = describe(docs.where(~corpus.is_held_out()))
     model = corpus.quality_model(training, corpus.read_table(spark, data_dir, "labels"))
     return score_quality(_wrapped(docs), model).where("predicted = 1").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages that occurred earlier, and correct ``n_chars``. A document that loses all its words goes."""
+    """Remove passages that occurred at a smaller id, and correct ``n_chars``. A document that loses all its words goes.
+
+    Null and empty texts stay as they are. Rows that share both id and text don't count against each other.
+    """
     untouched = F.col("n_lines_removed") == 0
     cleaned = remove_repeated_lines(_wrapped(docs)).where(untouched | has_word(F.col("text")))
     document = F.col("document").withField("text", F.col("text"))
@@ -44,12 +54,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows.
+
+    Null texts and those without a word form one group. Null ids come last, and a hash of the text breaks ties.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every piece of every document, with its packed ``ids``, their checksum, and its place in a training sequence."""
+    """Every piece of every document, with its packed ``ids``, their checksum, and its place in a training sequence.
+
+    A null or empty text is just the closing id. Repeated rows are each packed, and other columns are ignored.
+    """
     pieces = cut_pieces(docs, corpus.word_tokenizer(), corpus.END_OF_DOCUMENT_ID)
     return place_pieces(pieces).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"

@@ -3,7 +3,7 @@
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _CONTENT_LINES = r"""
     SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY line_no) AS place
-    FROM (SELECT doc_id, line_no, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines)
+    FROM (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines)
     WHERE bare <> ''"""
 
 TEXTS_WITHOUT_REPEATED_LINES = f"""

@@ -35,8 +35,8 @@ class _Encoder:
         # A task has one core, so the library must not start threads for all of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = tokenizers.Tokenizer.from_buffer(vocabulary)
-        suffix = getattr(self._library.model, "end_of_word_suffix", None)
-        self._word_ends = {number for token, number in self._library.get_vocab().items() if token.endswith(suffix or ())}
+        suffix = getattr(self._library.model, "end_of_word_suffix", None) or ()
+        self._word_ends = {number for token, number in self._library.get_vocab().items() if token.endswith(suffix)}
         self.pieces = PieceCache(self._encode_pieces)
 
     def has_independent_words(self) -> bool:
@@ -59,7 +59,8 @@ class _Encoder:
 
         Every word has at least one end. A group with more ends than words can't be cut, and is left out.
         """
-        groups, encoded = [words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)], {}
+        groups = [words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)]
+        encoded = {}
         for group, ids in zip(groups, self._ids(list(map(" ".join, groups))), strict=True):
             ends = [ID_BYTES * count for count, number in enumerate(ids, start=1) if number in self._word_ends]
             if len(ends) == len(group):

@@ -58,6 +58,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(piece["ids_crc32"] == zlib.crc32(piece["ids"]) for piece in pieces)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("quality_classifier", [None, 3, 3, 4]),
+        ("line_dedup", [None, None, 1, 2, 3, 3, 4]),
+        ("simhash_near_dedup", [None, 1, 3, 4]),
+        ("packing", [None, None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, expected):
+    rng = random.Random(18)
+    repeated = {"doc_id": 3, "text": prose(rng, "north", 100), "lang": "north"}
+    rows = [{}, {"doc_id": 1, "text": ""}, {"doc_id": 2, "lang": "north"}, repeated, repeated]
+    rows += [{"text": prose(rng, "north", 100)}, {"doc_id": 4, "text": prose(rng, "north", 100_000), "lang": "north"}]
+    docs = with_clashing_columns(documents(spark, rows))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, rows))
+    assert values(result.where("start = 0") if name == "packing" else result, "doc_id") == list(zip(expected))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
 

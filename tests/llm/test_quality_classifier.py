@@ -43,6 +43,12 @@ def test_it_finds_the_share_of_good_text_and_rejects_junk_that_nobody_labelled(s
     assert accuracy(spark, model) >= 0.98
 
 
+@pytest.mark.parametrize("original", [0, 1], ids=["junk", "good"])
+def test_a_third_of_the_rows_may_be_unlabelled_copies_of_one_text(spark, labels, original):
+    copies = [ROWS[original] | {"doc_id": 10_000 + n} for n in range(len(ROWS) // 2)]
+    assert accuracy(spark, corpus.quality_model(describe(documents(spark, ROWS + copies)), labels)) >= 0.98
+
+
 def test_a_small_sample_of_each_table_is_enough(spark):
     described = describe(documents(spark, ROWS))
     assert accuracy(spark, fit_quality_model(described.where("doc_id % 5 = 1"), described, sample_size=150)) >= 0.95

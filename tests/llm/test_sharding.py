@@ -31,7 +31,8 @@ def test_impossible_tables_are_refused(shards, table_size):
 
 def test_every_row_goes_to_the_owner_of_its_slot(spark):
     texts = [*ODD_TEXTS, "long " * 300_000, *({"doc_id": doc_id} for doc_id in (3, 3, None, None, -(2**63)))]
-    placed = records(assign_shards(with_clashing_columns(documents(spark, texts)), [4, 9, 30], table_size=307), "doc_id")
+    docs = with_clashing_columns(documents(spark, texts))
+    placed = records(assign_shards(docs, [4, 9, 30], table_size=307), "doc_id")
     table = fill_table([4, 9, 30], 307)
     assert len(placed) == len(texts) and placed[-1] == placed[-2]
     assert all(row["shard_id"] == table[row["slot"]] and kept_own_columns(row, "slot", "shard_id") for row in placed)

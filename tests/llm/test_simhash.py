@@ -47,7 +47,9 @@ def test_every_cut_must_catch_a_pair_within_the_distance():
     assert [(s.width, s.radius) for s in cheapest_segments(10**10, 4)] == [(32, 2), (32, 1)]
 
 
-@pytest.mark.parametrize(("distance", "segments", "block_size"), [(4, 3, 16), (4, 2, 200), (4, 3, 9_999), (1, None, 64)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "block_size"), [(4, 3, 16), (4, 2, 200), (4, 3, 9_999), (1, None, 64)]
+)
 def test_links_connect_just_what_all_pairs_would(spark, distance, segments, block_size):
     rng = random.Random(block_size)
     chain = [-1]

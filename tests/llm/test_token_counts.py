@@ -71,7 +71,8 @@ def test_totals_follow_random_changes_however_often_a_batch_is_delivered(spark,
 
 
 def test_failed_missing_and_empty_batches_change_nothing(spark, tmp_path):
-    rollup, rows = TokenRollup(spark, f"{tmp_path}/new"), frame(spark, COUNTED, [("a", "x", "v1", 5), ("a", "x", "v1", None)])
+    rollup = TokenRollup(spark, f"{tmp_path}/new")
+    rows = frame(spark, COUNTED, [("a", "x", "v1", 5), ("a", "x", "v1", None)])
     assert values(rollup.totals()) == []
     rollup.commit(inserts(rows.limit(0)), 0)
     rollup.commit(inserts(rows), 1)
