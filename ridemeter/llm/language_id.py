@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 SAMPLE_SIZE = 8_000
 MAX_LANGUAGES = 256
 PASSAGE_CHARS = 400
+# A language is accepted if it is twice as likely as all others together.
+LEAST_SCORE = 2 / 3
 
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 20
@@ -36,6 +38,9 @@ _LEAST_STEPS = 4_000
 _SHORTEST_EXCERPT = 6
 _CALIBRATION_SHARE = 5
 _CALIBRATION_EXCERPTS = 2_000
+_SHARPNESSES = np.geomspace(0.01, 4, 30).tolist()
+_GROWTHS = (0.0, 0.25, 0.5, 0.75, 1.0)
+_MISLABELLED_SHARES = (0.001, 0.01, 0.03, 0.1, 0.3)
 
 
 class Verdict(NamedTuple):
@@ -89,15 +94,14 @@ def fit_language_model(
     sample_size: int = SAMPLE_SIZE,
     passage_chars: int = PASSAGE_CHARS,
     max_languages: int = MAX_LANGUAGES,
-    max_error: float = 0.01,
+    least_score: float = LEAST_SCORE,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``.
 
     Training sees one passage of ``passage_chars`` characters, from anywhere in the text, of at most
     ``sample_size`` documents, drawn evenly from all languages. More than ``max_languages`` of those
     are an error. Rows with a null ``lang`` or without a letter are ignored, and copies count once.
-    The rejection threshold is the lowest at which no more than ``max_error`` of the accepted
-    calibration excerpts are wrong.
+    The model rejects a text whose calibrated probability is below ``least_score``.
     """
     passages = _sample_passages(docs, sample_size, passage_chars, max_languages)
     languages = tuple(sorted(passages))
@@ -108,7 +112,7 @@ def fit_language_model(
         training += [_Example(number, text) for text in passages[language][held_back:]]
     random = np.random.default_rng(0)
     model = _train(languages, training, random)
-    return _calibrate(model, calibration, max_error, random) if calibration else model
+    return replace(_calibrate(model, calibration, random), least_score=least_score) if calibration else model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -170,34 +174,25 @@ def _train(languages: tuple[str, ...], examples: Sequence[_Example], random: np.
     return LanguageModel(languages, rows, embeddings, weights)
 
 
-def _calibrate(
-    model: LanguageModel, examples: Sequence[_Example], max_error: float, random: np.random.Generator
-) -> LanguageModel:
-    """Choose the temperature by likelihood, and the two thresholds, on unseen excerpts of all lengths."""
+def _calibrate(model: LanguageModel, examples: Sequence[_Example], random: np.random.Generator) -> LanguageModel:
+    """Choose the temperature by likelihood, and the least familiar share, on unseen excerpts of all lengths.
+
+    Some excerpts aren't in their document's language, such as quotes and boilerplate. Their share is
+    fitted too; otherwise the model would learn to doubt every text, however plain.
+    """
     chosen = [examples[number] for number in random.integers(len(examples), size=_CALIBRATION_EXCERPTS)]
     truth = np.array([example.language for example in chosen])
     evidence = [model.evidence(_excerpt(example.text, random)) for example in chosen]
     logits, subwords, familiar_shares = map(np.array, zip(*evidence, strict=True))
 
-    def probabilities(sharpness: float, growth: float) -> np.ndarray:
-        return _softmax(logits * sharpness * subwords[:, None] ** growth)
-
     def surprise(setting: tuple[float, float]) -> float:
-        return -np.log(probabilities(*setting)[np.arange(len(truth)), truth] + 1e-4).sum()
-
-    sharpness, growth = min(product(np.geomspace(0.01, 4, 30).tolist(), (0.0, 0.25, 0.5, 0.75, 1.0)), key=surprise)
-    scores = probabilities(sharpness, growth).max(axis=1)
-    surest_first = np.argsort(-scores, kind="stable")
-    # The expected errors are counted, because mislabelled rows would look like errors at any threshold.
-    error_rates = np.cumsum(1 - scores[surest_first]) / np.arange(1, len(scores) + 1)
-    unsafe = scores[surest_first][error_rates > max_error]
-    return replace(
-        model,
-        sharpness=sharpness,
-        growth=growth,
-        least_score=float(unsafe.max(initial=0.5)),
-        least_familiar_share=float(np.quantile(familiar_shares, 0.01)) / 2,
-    )
+        sharpness, growth = setting
+        right = _softmax(logits * sharpness * subwords[:, None] ** growth)[np.arange(len(truth)), truth]
+        return min(-np.log((1 - share) * right + share / len(model.languages)).sum() for share in _MISLABELLED_SHARES)
+
+    sharpness, growth = min(product(_SHARPNESSES, _GROWTHS), key=surprise)
+    least_familiar_share = float(np.quantile(familiar_shares, 0.01)) / 2
+    return replace(model, sharpness=sharpness, growth=growth, least_familiar_share=least_familiar_share)
 
 
 def _excerpt(text: str, random: np.random.Generator) -> str:

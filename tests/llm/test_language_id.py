@@ -47,6 +47,14 @@ def test_scores_are_honest_where_two_languages_cannot_be_told_apart(spark):
     assert np.mean([verdict.rejected for verdict in verdicts]) > 0.9
 
 
+def test_foreign_boilerplate_in_the_training_texts_gets_no_plain_text_rejected(spark):
+    rng = random.Random(19)
+    noisy = [row | {"text": f"{row['text']}\n{prose(rng, 'north', 40)}"} for row in mixed_corpus(1_000)]
+    model = fit_language_model(documents(spark, noisy))
+    judged = records(identify_language(documents(spark, mixed_corpus(300, seed=1)), model))
+    assert all(row["lang_pred"] == row["lang"] and row["score"] > 0.9 and not row["rejected"] for row in judged)
+
+
 def test_a_rare_language_gets_its_share_of_a_small_sample(spark):
     rng = random.Random(9)
     rows = [{"doc_id": 0, "lang": "north", "text": prose(rng, "north", 30)}] * 1_000
