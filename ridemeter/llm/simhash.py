@@ -65,9 +65,9 @@ def drop_near_duplicates(
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     _, leaders = _group(docs, shingle_words, max_distance)
     wanted = leaders.where("leads").select(F.col("leader").alias(key))
-    # Each task drops its own repeats of a row before the one shuffle that the window and the join share.
-    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    unique = docs.withColumn(key, document_key()).withColumn(copy, place).where(F.col(copy) == 1)
+    # Each task drops its own repeats of a row first. With keys of the very same type, the join shares that shuffle.
+    keyed = docs.withColumn(key, document_key().cast(wanted.schema[key].dataType))
+    unique = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
     return unique.join(wanted.hint("shuffle_hash"), key).drop(key, copy)
 
 

@@ -10,7 +10,7 @@ import xxhash
 from ridemeter.llm.components import component_roots
 from ridemeter.llm.multi_index import cheapest_segments, cut_segments, spanning_links
 from ridemeter.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import ODD_TEXTS, documents, kept_own_columns, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, kept_own_columns, plan_of, prose, with_clashing_columns
 from tests.support import frame, records, values
 
 
@@ -99,5 +99,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert values(near_duplicate_groups(docs), "component_id") == [(None,)] * 2 + [(3,)] * 6
 
 
+def test_the_texts_are_shuffled_once_and_without_their_repeats(spark, capsys):
+    plan = plan_of(drop_near_duplicates(documents(spark, ["a", "b"])), capsys)
+    assert plan.count("hashpartitioning(") == 2 and "1, Partial" in plan
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
