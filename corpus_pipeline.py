@@ -46,7 +46,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null and empty texts stay as they are. Rows that share both id and text don't count against each other.
     """
     untouched = F.col("n_lines_removed") == 0
-    cleaned = remove_repeated_lines(_wrapped(docs)).where(untouched | has_word(F.col("text")))
+    # The text goes through the shuffle only once, outside of the document.
+    wrapped = _wrapped(docs).withColumn("document", F.col("document").withField("text", F.lit("")))
+    cleaned = remove_repeated_lines(wrapped).where(untouched | has_word(F.col("text")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.when(untouched, document["n_chars"]).otherwise(F.length("text")))
