@@ -21,6 +21,9 @@ from ridemeter.sources.files import Location
 from ridemeter.sources.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Unicode has no letters or digits beyond its first four planes.
 _CODE_POINTS = 0x40000
@@ -48,17 +51,25 @@ def map_bytes(
 ) -> Column:
     """Apply ``work`` to a text or binary column, about ``slice_bytes`` of whole values at a time. Null is empty.
 
-    Spark sizes Arrow batches by rows, so cutting them by bytes keeps long texts from piling up as Python objects.
+    Slices keep long texts from piling up as Python objects. An Arrow batch is held several times
+    over, in the executor and in its worker, so its size is set to ``BATCH_BYTES`` unless the session sets one.
     """
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            slice_of_row = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // slice_bytes
+            sizes = pc.binary_length(batch).to_numpy()
+            slice_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // slice_bytes
             for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_of_row)) + 1, len(batch)]):
                 yield pa.array(work(as_bytes(batch[start:end])), arrow_type)
+        # The worker outlives the task, and the next task may need its memory in another form.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return in_slices(F.coalesce(values.cast("binary"), F.lit(b"")))
 
