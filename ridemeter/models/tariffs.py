@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions.times import MINUTE, utc_date
 from ridemeter.ingest.validation import valid_trips
+from ridemeter.sources.scratch import materialize
 
 LEAST_TRIPS = 30
 # Above this squared correlation, the effects of distance and time can't be told apart.
 MAX_COLLINEARITY = 0.9999
+# A fare that is off its own day's tariff by more than this factor says nothing about pricing.
+OUTLIER_FACTOR = 2
 
 _INPUTS = ("km", "minutes")
 _VARIABLES = (*_INPUTS, "fare")
@@ -31,14 +34,14 @@ _MOMENTS = {
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
     """The least-squares tariff of each region that has enough trips, and varied ones."""
-    return _solve(_moments(trips)).selectExpr(
+    return _solve(_moments(valid_trips(trips))).selectExpr(
         "region_id", "trips as trip_count", "base_fare", "per_km", "per_minute", "rmse"
     )
 
 
 def with_expected_fare(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add the ``expected_fare`` under the region's tariff; null without one. There are at most 100 tariffs."""
-    expected = _price(F.lit(1), F.col("distance"), F.col("duration") / MINUTE).alias("expected_fare")
+    expected = _trip_price().alias("expected_fare")
     return trips.join(F.broadcast(tariffs), "region_id", "left").select(*trips.columns, expected)
 
 
@@ -46,10 +49,15 @@ def drift_by_day(trips: DataFrame) -> DataFrame:
     """Per region and UTC date: what valid trips were charged, against the tariff fitted on all earlier days.
 
     No day affects its own ``charge_ratio`` or an earlier one, so a rise of 30% reads 1.3 on its
-    first day. Days whose past is too short for a tariff give no row.
+    first day. Outliers are left out of all figures. Days whose past is too short for a tariff give no row.
     """
+    dated = valid_trips(trips).withColumn("event_date", utc_date("event_time"))
+    own = _solve(_moments(dated, "event_date")).select("region_id", "event_date", "base_fare", "per_km", "per_minute")
+    is_usual = F.col("fare").between(_trip_price() / OUTLIER_FACTOR, _trip_price() * OUTLIER_FACTOR)
+    usual = dated.join(materialize(own), ["region_id", "event_date"], "left").where(F.coalesce(is_usual, F.lit(True)))
+
     earlier = Window.partitionBy("region_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = _moments(trips, utc_date("event_time").alias("event_date")).select(
+    days = _moments(usual, "event_date").select(
         "region_id",
         "event_date",
         F.struct("trips", *_VARIABLES).alias("day"),
@@ -66,8 +74,8 @@ def drift_by_day(trips: DataFrame) -> DataFrame:
     )
 
 
-def _moments(trips: DataFrame, *further_keys: Column) -> DataFrame:
-    measured = valid_trips(trips).withColumns({"km": F.col("distance"), "minutes": F.col("duration") / MINUTE})
+def _moments(trips: DataFrame, *further_keys: str) -> DataFrame:
+    measured = trips.withColumns({"km": F.col("distance"), "minutes": F.col("duration") / MINUTE})
     moments = [combine(F.expr(value)).alias(name) for name, (value, combine) in _MOMENTS.items()]
     return measured.groupBy("region_id", *further_keys).agg(*moments)
 
@@ -89,3 +97,7 @@ def _solve(moments: DataFrame) -> DataFrame:
 
 def _price(trips: Column, km: Column, minutes: Column) -> Column:
     return F.col("base_fare") * trips + F.col("per_km") * km + F.col("per_minute") * minutes
+
+
+def _trip_price() -> Column:
+    return _price(F.lit(1), F.col("distance"), F.col("duration") / MINUTE)

@@ -32,6 +32,11 @@ def test_tariffs_equal_least_squares_and_drift_uses_only_earlier_days(spark, dat
         if count >= 30:
             solution, squared_error, *_ = np.linalg.lstsq(own[:, :3], own[:, 3])
             expected.append((region_id, count, *solution, np.sqrt(squared_error[0] / count)))
+        for date in set(dates):
+            if len(same_day := own[dates == date]) >= 30:
+                due = own[:, :3] @ np.linalg.lstsq(same_day[:, :3], same_day[:, 3])[0]
+                kept = (dates != date) | ((due / 2 <= own[:, 3]) & (own[:, 3] <= due * 2))
+                own, dates = own[kept], dates[kept]
         for date in set(dates):
             if len(earlier := own[dates < date]) >= 30:
                 *inputs, revenue = own[dates == date].sum(axis=0)
