@@ -15,7 +15,7 @@ from ridemeter.sources.files import no_rows
 from ridemeter.sources.keyed import STORED_AT
 from ridemeter.sources.layout import EVENT_DATE
 from ridemeter.sources.runs import current_folder
-from ridemeter.sources.scratch import materialize
+from ridemeter.sources.scratch import materialize_few
 
 # A search for the newest entry decodes this many writes first, and all the others only if none of those will do.
 FIRST_LOOK = 32
@@ -94,7 +94,7 @@ class StoredWindows:
         last = leading.withColumn("looked_at", F.max("place").over(Window.partitionBy("region_id")))
         decoded = self._decoded(last_per_key(last, WINDOW_KEY, self._write_order()))
         ranked = decoded.select(*WINDOW_KEY, "looked_at", "value", F.col("value").isNotNull().alias("readable"))
-        best = materialize(last_per_key(ranked, ["region_id"], ["readable", "window_start"]))
+        best = materialize_few(last_per_key(ranked, ["region_id"], ["readable", "window_start"]))
         unsettled = best.where(~F.col("readable") & (F.col("looked_at") == FIRST_LOOK))
         if unsettled.isEmpty():
             return _as_entries(best)

@@ -39,6 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def materialize_few(rows: DataFrame, most_in_plan: int = 10_000) -> DataFrame:
+    """Like :func:`materialize` for what is nearly always a few rows: up to ``most_in_plan`` need no files."""
+    first = rows.limit(most_in_plan + 1).toArrow()
+    return rows.sparkSession.createDataFrame(first, rows.schema) if len(first) <= most_in_plan else materialize(rows)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
     """Make an empty shared folder that lasts only for the block."""

@@ -11,6 +11,7 @@ from ridemeter.metrics.lateness import ALLOWED_LATENESS
 from ridemeter.metrics.windows import keyed_trips, summarize, with_window_end
 from ridemeter.operators.evaluation import on_all_cores
 from ridemeter.serving.store import MetricsStore, encode_windows
+from ridemeter.sources.files import Location
 from ridemeter.sources.topics import Topic, open_topic
 from ridemeter.streaming.runtime import BatchId, StreamJob, await_all, start_query
 
@@ -63,6 +64,8 @@ def run_trip_metrics(
     They keep separate checkpoints, so a slow dead-letter output never holds back the metrics.
     """
     messages = waiting_messages(open_topic(spark, source)) if every is None else open_topic(spark, source).read_stream()
+    # Until the first window closes, lookups then find an empty store instead of none.
+    Location(spark, store).make_folder()
     target = MetricsStore(spark, store)
     queries = [WindowMetricsJob(target, f"{state}/windows").start(messages, every)]
     try:

@@ -38,6 +38,11 @@ def test_from_generated_files_to_lookups(run, tmp_path):
     assert [row["status"] for row in run("lookup", store, "--region", 5)] == [404]
 
 
+def test_files_without_trips_leave_an_empty_store(run, tmp_path):
+    (tmp_path / "trips.csv").write_text("trip_id,region_id,event_time,fare,duration,distance\n")
+    assert run("csv-to-serving", tmp_path / "trips.csv", tmp_path / "work") == []
+
+
 SESSIONS = [
     "export-trips {trip_events} {w}/csv; bulk-publish {w}/csv {w}/t {w}/r --limit 9; rebuild-metrics {w}/t {out} {w}/x",
     "publish-trips {trip_events} {w}/topic; stream-metrics {w}/topic {out} {w}/letters {w}/state",

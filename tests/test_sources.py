@@ -134,3 +134,9 @@ def test_scratch_space_follows_the_session(spark):
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(session("yarn", None))
     assert scratch.scratch_folder(spark, "test").startswith(scratch.shared_folder(spark))
+
+
+@pytest.mark.parametrize("size", [0, 3, 4])
+def test_only_more_than_a_few_rows_are_stored_in_files(spark, size):
+    kept = scratch.materialize_few(spark.range(size), most_in_plan=3)
+    assert kept.count() == size and bool(kept.inputFiles()) == (size > 3)
