@@ -5,7 +5,7 @@ shard and answers one block, and the shards' winners are merged for each query.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ SHARD_SIZE = 8_192
 BLOCK_SIZE = 2_048
 
 _IMPACT_BITS = 6
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4_096
 # A proof is attempted once this share of the vectors' length is unread, and accepted once it leaves so many times k.
 _UNREAD_SHARE = 1 / 8
@@ -87,32 +87,40 @@ class ImpactIndex:
         dropped_bits = max(0, int(np.abs(vectors).max(initial=0)).bit_length() - _IMPACT_BITS)
         self._impacts = np.sign(vectors) * (np.abs(vectors) >> dropped_bits << dropped_bits)
         self._lengths = np.linalg.norm(vectors, axis=1)
-        self._levels = [
-            (list(segments), self._unread_below(level))
-            for level, segments in groupby(self._segments(), key=lambda segment: abs(segment[0]))
-        ]
+        by_level = groupby(self._segments(), lambda segment: abs(segment[0]))
+        self._levels = [(level, list(segments)) for level, segments in by_level]
+        # The levels after which a proof is attempted, each with what is then unread.
+        self._proof_points = dict(
+            takewhile(
+                lambda point: point[1].sum() <= _UNREAD_SHARE * self._lengths.sum(),
+                ((level, self._unread_below(level)) for level, _ in reversed(self._levels)),
+            )
+        )
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
         """The exact best ``k`` of each query, in arrays of three rows: query ids, candidate ids and scores.
 
         Segments are added to the accumulators by descending impact, a score at a time. A query stops
         when it is proven that all but a few candidates can't be among its best, and those few are
-        scored exactly.
+        scored exactly. Accumulators are the narrowest integers that no score can overflow.
         """
-        sums = np.where(self._ids[:, None] == query_ids, np.float32(-np.inf), np.float32(0))
-        unread = self._lengths
-        for segments, unread in self._levels:
-            weights = np.ascontiguousarray(queries.T, np.float32)
+        greatest = self._lengths.max() * np.linalg.norm(queries, axis=1).max()
+        kind = next((kind for kind in (np.int16, np.int32) if 0 < greatest < np.iinfo(kind).max - 1), np.int64)
+        sums = np.zeros((len(self._ids), len(query_ids)), kind)
+        for level, segments in self._levels:
+            gains = np.ascontiguousarray(level * queries.T, kind)
             for impact, dimension, rows in segments:
-                sums[rows] += impact * weights[dimension]
-            if unread.sum() <= _UNREAD_SHARE * self._lengths.sum():
-                possible = self._possible_members(sums, unread, queries, k)
-                done = possible.sum(axis=1) <= _POSSIBLE_PER_RESULT * k
+                reached = sums.take(rows, axis=0)
+                sums[rows] = (np.add if impact > 0 else np.subtract)(reached, gains[dimension], out=reached)
+            if level in self._proof_points:
+                possible = self._possible_members(sums, self._proof_points[level], query_ids, queries, k)
+                done = np.count_nonzero(possible, axis=1) <= _POSSIBLE_PER_RESULT * k
                 yield self._rescore(possible[done], query_ids[done], queries[done], k)
                 if done.all():
                     return
                 sums, query_ids, queries = sums.compress(~done, axis=1), query_ids[~done], queries[~done]
-        yield self._rescore(self._possible_members(sums, unread, queries, k), query_ids, queries, k)
+        possible = self._possible_members(sums, self._unread_below(0), query_ids, queries, k)
+        yield self._rescore(possible, query_ids, queries, k)
 
     def _segments(self) -> Iterator[tuple[int, int, np.ndarray]]:
         dimensions, rows = np.nonzero(self._impacts.T)
@@ -126,17 +134,23 @@ class ImpactIndex:
         """The length of what each vector still lacks when all impacts down to ``level`` are added."""
         return np.linalg.norm(self._vectors - self._impacts * (np.abs(self._impacts) >= level), axis=1)
 
-    def _possible_members(self, sums: np.ndarray, unread: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """For each query, the rows whose upper bound reaches the k-th best lower bound.
+    def _possible_members(
+        self, sums: np.ndarray, unread: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> np.ndarray:
+        """For each query, the other rows whose upper bound reaches the k-th best lower bound.
 
         By Cauchy-Schwarz, the unread part adds no more than its length times the query's. The
-        margin also covers the worst rounding in the single-precision accumulators.
+        margin also covers the worst rounding in the bounds themselves.
         """
-        rounding = 4 * (self.dimensions + 4) * np.finfo(np.float32).eps * self._lengths
-        margin = np.outer(np.float32(np.linalg.norm(queries, axis=1)), np.float32(unread + rounding))
-        sums, place = np.ascontiguousarray(sums.T), max(len(self._ids) - k, 0)
-        to_beat = np.partition(sums - margin, place, axis=1)[:, [place]]
-        return (sums + margin >= to_beat) & np.isfinite(sums)
+        real = np.result_type(sums.dtype, np.float32).type
+        rounding = 4 * (self.dimensions + 4) * np.finfo(real).eps * self._lengths
+        margin = np.outer(real(np.linalg.norm(queries, axis=1)), real(unread + rounding))
+        is_other, place = query_ids[:, None] != self._ids, max(len(self._ids) - k, 0)
+        scores = np.ascontiguousarray(sums.T, real)
+        scores[~is_other] = -np.inf
+        lower = scores - margin
+        lower.partition(place, axis=1)
+        return (np.add(scores, margin, out=margin) >= lower[:, [place]]) & is_other
 
     def _rescore(self, possible: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         asking, rows = np.nonzero(possible)
