@@ -10,9 +10,10 @@ import base64
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import repeat
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,36 +22,36 @@ from tokenizers.pre_tokenizers import Split
 
 from ridemeter.llm.columns import attach
 from ridemeter.llm.rank_queue import RankQueue
-from ridemeter.llm.tokenizing import ID_BYTES, LONGEST_CACHED_PIECE, Tokenizer, pack_ids, trim_cache
+from ridemeter.llm.tokenizing import ENCODED_AT_ONCE, ID_BYTES, PieceCache, Tokenizer, joined, pack_ids
 from ridemeter.llm.workers import as_text, code_points, map_bytes, unicode_categories
 
 # Cuts text into pre-tokens: contractions, then letters, digits or signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
+# In place of a rank or an id.
+_NONE = -1
+_MERGED_TOGETHER = 4_096
 
 
 @dataclass(frozen=True)
 class BytePairTokenizer(Tokenizer):
-    """A rank file, with a base64 token and its rank on each line, and a ``pattern`` without capturing groups.
+    """A rank file, with a base64 token and its rank on each line, for the pre-tokens of ``SPLIT_PATTERN``.
 
     It has no special tokens: their strings are ordinary text.
     """
 
-    pattern: str = SPLIT_PATTERN
-
     def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
-        ids_of = _codec(self.vocabulary).__getitem__
-        return [b"".join(map(ids_of, _pre_tokens(as_text(text), self.pattern))) for text in texts]
+        return _codec(self.vocabulary).pieces.encode_all(texts)
 
     def decode_all(self, encoded: Sequence[bytes]) -> list[bytes]:
         """The bytes that each list of packed ids stands for."""
-        return list(map(_codec(self.vocabulary).decode, encoded))
+        return _codec(self.vocabulary).decode_all(encoded)
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``ids``, the packed ids of each whole ``text``. A null or empty text has none."""
-    return docs.withColumn("ids", map_bytes(F.col("text"), tokenizer.encode_all, "binary"))
+    return docs.withColumn("ids", map_bytes(F.col("text"), tokenizer.encode_all, "binary", ENCODED_AT_ONCE))
 
 
 def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -69,24 +70,26 @@ def encode_and_decode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFram
         encoded = tokenizer.encode_all(texts)
         return list(zip(encoded, tokenizer.decode_all(encoded), strict=True))
 
-    return attach(docs, map_bytes(F.col("text"), round_trips, "struct<ids binary, decoded binary>"))
+    return attach(docs, map_bytes(F.col("text"), round_trips, "struct<ids binary, decoded binary>", ENCODED_AT_ONCE))
 
 
-def _pre_tokens(text: str, pattern: str) -> list[str]:
-    """All matches of ``pattern``.
+def _pre_tokens(piece: bytes) -> list[bytes]:
+    """All matches of ``SPLIT_PATTERN``. Most pieces are one plain word.
 
     The ``regex`` module is the fastest engine, but it knows letters that are newer than the Unicode
-    version of the tokenizer libraries. So a text with very new characters goes to their engine.
+    version of the tokenizer libraries. So a piece with very new characters goes to their engine.
     """
-    fast, compatible = _engines(pattern)
-    if text.isascii() or not _is_unassigned().take(code_points(text), mode="clip").any():
-        return fast.findall(text, concurrent=False)
-    return [match for match, _ in compatible.pre_tokenize_str(text)]
+    if piece.removeprefix(b" ").isalpha():
+        return [piece]
+    text, (fast, compatible) = as_text(piece), _engines()
+    if text.isascii() or text.isprintable() or not _is_unassigned().take(code_points(text), mode="clip").any():
+        return list(map(str.encode, fast.findall(text, concurrent=False)))
+    return [match.encode() for match, _ in compatible.pre_tokenize_str(text)]
 
 
 @cache
-def _engines(pattern: str) -> tuple[regex.Pattern, Split]:
-    return regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
+def _engines() -> tuple[regex.Pattern, Split]:
+    return regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "removed", invert=True)
 
 
 @cache
@@ -94,39 +97,59 @@ def _is_unassigned() -> np.ndarray:
     return unicode_categories() == "Cn"
 
 
-class _Codec(dict):
-    """Maps any pre-token to its packed ids, and holds those that it met lately."""
+class _Codec:
+    """A vocabulary as a worker uses it. No pre-token reaches across the border between two cached pieces."""
 
     def __init__(self, rank_file: bytes):
         lines = (line.rpartition(b" ") for line in rank_file.splitlines() if line)
         self._ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
-        self._tokens = {rank: token for token, rank in self._ranks.items()}
-        self._byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
-        self._queue = RankQueue(max(self._tokens) + 1)
-
-    def __missing__(self, pre_token: str) -> bytes:
-        piece = pre_token.encode()
-        ids = pack_ids([self._ranks[piece]] if piece in self._ranks else self._merge(piece))
-        if len(piece) <= LONGEST_CACHED_PIECE:
-            trim_cache(self)
-            self[pre_token] = ids
-        return ids
+        tokens = {rank: token for token, rank in self._ranks.items()}
+        # The last entry stands for all ids beyond the vocabulary.
+        by_id = [tokens.get(rank, _UNKNOWN_TOKEN) for rank in range(max(tokens) + 2)]
+        self._tokens = pa.array(by_id, pa.large_binary())
+        singles = [bytes([byte]) for byte in range(256)]
+        self._byte_ids = np.array([self._ranks[single] for single in singles])
+        self._byte_pair_ranks = np.array([[self._ranks.get(a + b, _NONE) for b in singles] for a in singles])
+        self._queue = RankQueue(len(self._tokens))
+        self.pieces = PieceCache(self._encode_pieces)
 
-    def decode(self, packed: bytes) -> bytes:
-        ids = np.frombuffer(packed, "<u4", len(packed) // ID_BYTES).tolist()
-        return b"".join(map(self._tokens.get, ids, repeat(_UNKNOWN_TOKEN)))
-
-    def _merge(self, piece: bytes) -> list[int]:
+    def decode_all(self, encoded: Sequence[bytes]) -> list[bytes]:
+        whole = [packed[: len(packed) - len(packed) % ID_BYTES] for packed in encoded]
+        ids = np.minimum(np.frombuffer(b"".join(whole), "<u4"), len(self._tokens) - 1)
+        return joined(self._tokens.take(ids), np.cumsum([0, *map(len, whole)]) // ID_BYTES)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        split = list(map(_pre_tokens, pieces))
+        distinct = dict.fromkeys(chain.from_iterable(split))
+        ids_of = {token: pack_ids([self._ranks[token]]) for token in distinct if token in self._ranks}
+        unknown = [pre_token for pre_token in distinct if pre_token not in ids_of]
+        for first in range(0, len(unknown), _MERGED_TOGETHER):
+            batch = unknown[first : first + _MERGED_TOGETHER]
+            ids_of.update(zip(batch, self._encode_together(batch), strict=True))
+        return [b"".join(map(ids_of.__getitem__, pre_tokens)) for pre_tokens in split]
+
+    def _encode_together(self, pre_tokens: list[bytes]) -> list[bytes]:
+        """Lay pre-tokens end to end and queue all their pairs of bytes, so that they share the queue's work."""
+        content, borders = b"".join(pre_tokens), np.cumsum([0, *map(len, pre_tokens)])
+        single = np.frombuffer(content, np.uint8)
+        is_border = np.zeros(len(content) + 1, bool)
+        is_border[borders] = True
+        pair_ranks = np.where(is_border[1:], _NONE, self._byte_pair_ranks[single, np.roll(single, -1)])
+        by_rank = np.argsort(pair_ranks, kind="stable")
+        ranks, firsts = np.unique(pair_ranks[by_rank], return_index=True)
+        for rank, positions in zip(ranks.tolist(), np.split(by_rank, firsts[1:]), strict=True):
+            if rank != _NONE:
+                self._queue.fill(rank, positions.tolist())
+
+        ids = np.array(self._merge(content, self._byte_ids[single].tolist(), pair_ranks.tolist(), is_border.tolist()))
+        starts = np.flatnonzero(ids != _NONE)
+        packed = ids[starts].astype("<u4").tobytes()
+        return [packed[first:end] for first, end in pairwise((np.searchsorted(starts, borders) * ID_BYTES).tolist())]
+
+    def _merge(self, content: bytes, ids: list[int], pair_ranks: list[int], is_border: list[bool]) -> list[int]:
         """Merge the lowest-ranked pair, leftmost first, until none is left. A token is named by its first byte."""
-        size, rank_of, push = len(piece), self._ranks.get, self._queue.push
-        ids = [self._byte_ids[byte] for byte in piece]
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        pair_ranks = [None] * size
-        for start in range(size - 1):
-            pair_ranks[start] = rank = rank_of(piece[start : start + 2])
-            if rank is not None:
-                push(rank, start)
-
+        rank_of, push = self._ranks.get, self._queue.push
+        following, preceding = list(range(1, len(content) + 1)), list(range(-1, len(content)))
         for merged, start in self._queue.drain():
             if pair_ranks[start] != merged:
                 continue
@@ -134,16 +157,16 @@ class _Codec(dict):
             following[start] = end = following[absorbed]
             preceding[end] = start
             ids[start] = merged
-            ids[absorbed] = pair_ranks[absorbed] = None
-            pair_ranks[start] = rank = rank_of(piece[start : following[end]]) if end < size else None
-            if rank is not None:
+            ids[absorbed] = pair_ranks[absorbed] = _NONE
+            pair_ranks[start] = rank = _NONE if is_border[end] else rank_of(content[start : following[end]], _NONE)
+            if rank != _NONE:
                 push(rank, start)
-            if start:
+            if not is_border[start]:
                 before = preceding[start]
-                pair_ranks[before] = rank = rank_of(piece[before:end])
-                if rank is not None:
+                pair_ranks[before] = rank = rank_of(content[before:end], _NONE)
+                if rank != _NONE:
                     push(rank, before)
-        return [token for token in ids if token is not None]
+        return ids
 
 
 _codec = lru_cache(maxsize=2)(_Codec)

@@ -19,28 +19,37 @@ class RankQueue:
         self._buckets: list[list[int]] = [[] for _ in range(rank_count)]
         self._leaves = [0] * leaf_count
         self._root = 0
+        # Falls below the rank that is being drained if a lower one is pushed meanwhile.
+        self._least = 0
         self._rank_bits = [1 << bit for bit in reversed(range(_LEAF_BITS))] * leaf_count
         self._leaf_bits = [1 << bit for bit in reversed(range(leaf_count))]
 
     def push(self, rank: int, position: int) -> None:
         bucket = self._buckets[rank]
         if not bucket:
-            leaf = rank // _LEAF_BITS
-            self._leaves[leaf] |= self._rank_bits[rank]
-            self._root |= self._leaf_bits[leaf]
+            self._mark(rank)
         heappush(bucket, position)
 
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Put ascending ``positions``, at least one, into an empty bucket."""
+        self._buckets[rank] = positions
+        self._mark(rank)
+
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out ``(rank, position)``, always the least, until none is left. Pushing meanwhile is allowed."""
-        buckets, leaves, rank_bits, leaf_count = self._buckets, self._leaves, self._rank_bits, len(self._leaves)
         while self._root:
-            leaf = leaf_count - self._root.bit_length()
-            bits = leaves[leaf]
-            rank = (leaf + 1) * _LEAF_BITS - bits.bit_length()
-            bucket = buckets[rank]
-            position = heappop(bucket)
+            leaf = len(self._leaves) - self._root.bit_length()
+            self._least = rank = (leaf + 1) * _LEAF_BITS - self._leaves[leaf].bit_length()
+            bucket = self._buckets[rank]
+            while bucket and self._least == rank:
+                yield rank, heappop(bucket)
             if not bucket:
-                leaves[leaf] = bits = bits ^ rank_bits[rank]
-                if not bits:
+                self._leaves[leaf] ^= self._rank_bits[rank]
+                if not self._leaves[leaf]:
                     self._root ^= self._leaf_bits[leaf]
-            yield rank, position
+
+    def _mark(self, rank: int) -> None:
+        leaf = rank // _LEAF_BITS
+        self._leaves[leaf] |= self._rank_bits[rank]
+        self._root |= self._leaf_bits[leaf]
+        self._least = min(self._least, rank)

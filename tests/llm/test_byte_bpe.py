@@ -5,13 +5,13 @@ import heapq
 import random
 import time
 
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridemeter.llm import byte_bpe, corpus
+from ridemeter.llm.byte_bpe import SPLIT_PATTERN
 from ridemeter.llm.rank_queue import RankQueue
 from ridemeter.llm.tokenizing import pack_ids, trim_cache
 from tests.llm.corpora import ODD_TEXTS, documents, kept_own_columns, unpacked, with_clashing_columns
@@ -22,7 +22,7 @@ TOKENIZER = corpus.byte_tokenizer()
 
 def library_encoder(tokenizer):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizer.vocabulary.splitlines())}
-    return tiktoken.Encoding("test", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 LIBRARY = library_encoder(TOKENIZER)
@@ -50,10 +50,11 @@ def test_the_queue_gives_the_least_entry_even_after_a_lower_rank_is_pushed():
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.text() | st.text("ab 's\n\t1é"))
-def test_any_text_gets_the_librarys_ids_and_comes_back(text):
-    assert ids_of(text) == LIBRARY(text)
-    assert TOKENIZER.decode_all([pack_ids(ids_of(text))]) == [text.encode()]
+@given(st.lists(st.text() | st.text("ab 's\n\t1é.!") | st.text("a \x1c\x85\xa0\u1680\u2003\u3000…"), max_size=4))
+def test_any_texts_get_the_librarys_ids_and_come_back(texts):
+    encoded = TOKENIZER.encode_all([text.encode() for text in texts])
+    assert list(map(unpacked, encoded)) == list(map(LIBRARY, texts))
+    assert TOKENIZER.decode_all(encoded) == [text.encode() for text in texts]
 
 
 def test_merges_go_by_rank_and_then_from_the_left_in_any_vocabulary():
