@@ -148,7 +148,13 @@ def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
         _word_counts(hashes, F.col("common"), rules.common_words).alias("word_counts"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
+    uncommon = (F.col("n_words") - total(F.col("word_counts"))).cast("int")
+    return measured.withColumns(
+        {
+            "word_counts": F.array_prepend("word_counts", uncommon),
+            "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
+        }
+    )
 
 
 def _norms(measured: DataFrame, rules: Rules) -> tuple[DataFrame, Column]:
@@ -218,7 +224,6 @@ def _class_counts(text: Column, classes: list[str]) -> Column:
 
 
 def _word_counts(word_hashes: Column, common: Column, bins: int) -> Column:
-    """The number of uncommon words, and then that of each common one."""
+    """How often each common word occurs."""
     size = F.size(word_hashes)
-    each = F.array(*(size - F.size(F.array_remove(word_hashes, F.xxhash64(F.get(common, n)))) for n in range(bins)))
-    return F.array_prepend(each, (size - total(each)).cast("int"))
+    return F.array(*(size - F.size(F.array_remove(word_hashes, F.xxhash64(F.get(common, n)))) for n in range(bins)))
