@@ -2,8 +2,11 @@
 
 Two base rules reject texts that are too short or too repetitive. Of every text, two histograms are
 taken: its character classes, and its language's most common words against all other words. A
-language's norm is the median share of each bin over all its documents, which junk doesn't shift.
-A document is kept if both histograms are close to the norm by Jensen-Shannon distance.
+document is kept if both are close to its language's norm by Jensen-Shannon distance.
+
+The norm is the median share of each bin over all the language's documents, which junk doesn't
+shift. It is taken among documents of similar length first, and then across the lengths, so that
+even a majority of copies of one text has only one vote.
 """
 
 import math
@@ -19,6 +22,7 @@ from ridemeter.sources.scratch import materialize
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
+_LENGTH_CLASSES_PER_DOUBLING = 4
 
 # A character belongs to the first class that matches it, and a last class holds all the others.
 CHARACTER_CLASSES = {
@@ -159,19 +163,25 @@ def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
 
 def _norms(measured: DataFrame, rules: Rules) -> tuple[DataFrame, Column]:
     """Each language's ``class_norm`` and ``word_norm``, and the class norm of the whole corpus."""
+    bins = {"class": len(CHARACTER_CLASSES) + 1, "word": rules.common_words + 1}
 
-    def medians(counts: str, bins: int) -> Column:
+    def median_shares(kind: str) -> Column:
         # Rounded shares take at most 2,001 values, which bounds the state of an exact median.
-        shares = (F.round(F.try_divide(F.col(counts)[n] * 2_000.0, F.col(f"{counts}_total"))) for n in range(bins))
-        return F.when(F.count("*") >= rules.min_norm_documents, F.array(*map(F.median, shares)))
-
-    typical = measured.where(~F.col("base_failed") & (F.col("n_words") >= rules.min_words_compared)).withColumns(
-        {f"{counts}_total": total(F.col(counts)) for counts in ("class_counts", "word_counts")}
+        scaled = (F.try_divide(F.col(f"{kind}_counts")[n] * 2_000.0, F.col(f"{kind}_total")) for n in range(bins[kind]))
+        return F.array(*(F.median(F.round(share)) for share in scaled)).alias(f"{kind}_norm")
+
+    def norm(kind: str) -> Column:
+        medians = F.array(*(F.median(F.col(f"{kind}_norm")[n]) for n in range(bins[kind])))
+        return F.when(F.sum("documents") >= rules.min_norm_documents, medians).alias(f"{kind}_norm")
+
+    by_length = materialize(
+        measured.where(~F.col("base_failed") & (F.col("n_words") >= rules.min_words_compared))
+        .withColumns({f"{kind}_total": total(F.col(f"{kind}_counts")) for kind in bins})
+        .groupBy("lang", F.floor(F.log2("n_words") * _LENGTH_CLASSES_PER_DOUBLING).alias("length_class"))
+        .agg(F.count("*").alias("documents"), *map(median_shares, bins))
     )
-    class_norm = medians("class_counts", len(CHARACTER_CLASSES) + 1).alias("class_norm")
-    word_norm = medians("word_counts", rules.common_words + 1).alias("word_norm")
-    by_language = materialize(typical.groupBy("lang").agg(class_norm, word_norm))
-    return by_language, F.lit(typical.agg(class_norm).first()[0]).cast("array<double>")
+    by_language = materialize(by_length.groupBy("lang").agg(*map(norm, bins)))
+    return by_language, F.lit(by_length.agg(norm("class")).first()[0]).cast("array<double>")
 
 
 def _surplus(items: Column) -> Column:

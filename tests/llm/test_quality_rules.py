@@ -68,6 +68,13 @@ def test_divergent_texts_go_and_guards_spare_what_cannot_be_judged(spark):
     ]
 
 
+def test_a_majority_of_near_copies_does_not_become_the_norm(spark):
+    rows, spam = mixed_corpus(300), junk(random.Random(6), "north", 150, kind=0)
+    copies = [{"doc_id": 1_000 + n, "lang": "north", "text": f"{spam} {n}"} for n in range(150)]
+    verdicts = records(apply_quality_rules(documents(spark, rows + copies)), "doc_id")
+    assert [row["kept"] for row in verdicts] == [row["quality"] == 1 for row in rows] + [False] * 150
+
+
 def test_distances_by_hand(spark):
     pairs = [([1, 3], [10, 30]), ([5, 0], [0, 2]), ([1, 0, 0], [1, 1, 0]), ([0, 0], [1, 1]), ([1, 1], None)]
     rows = frame(spark, "n int, p array<int>, q array<int>", [(n, *pair) for n, pair in enumerate(pairs)])
