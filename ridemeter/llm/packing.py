@@ -4,11 +4,13 @@ Only a document longer than the window is cut. The pieces' lengths are counted,
 turns that histogram into places, and the n-th piece of each length takes the n-th place for it.
 """
 
+import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from math import isqrt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.llm.columns import attach
@@ -20,9 +22,7 @@ from ridemeter.sources.scratch import materialize
 
 WINDOW = 4_096
 
-# Pieces of one length are numbered in at least so many shares, and in more if a share would exceed this size.
-_LEAST_SHARES = 64
-_PIECES_PER_SHARE = 50_000
+_TOKENS_PER_SHARE = 1 << 22
 
 _PLACE_COLUMNS = ("length", "first_piece", "end_piece", "copies", "first_sequence", "first_offset")
 
@@ -75,12 +75,11 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces don't have a length of 1 to {window}")
     places = spark.createDataFrame(_places(plan_patterns(histogram, window)))
 
-    shares = max(_LEAST_SHARES, max(histogram.values(), default=0) // _PIECES_PER_SHARE)
     numbered = with_preceding(
         pieces.select(length, F.xxhash64("doc_id", "start").alias("draw"), F.struct("*").alias("piece")),
         keys=["length"],
         order=["draw"],
-        block=F.pmod("draw", shares),
+        block=F.pmod("draw", _shares_by_length(histogram, window)[length]),
         aggregates={"earlier": (F.sum, F.lit(1))},
     ).withColumn("earlier", F.coalesce("earlier", F.lit(0)))
     placed = numbered.join(F.broadcast(places), "length").where("earlier >= first_piece AND earlier < end_piece")
@@ -108,6 +107,17 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
     )
 
 
+def _shares_by_length(histogram: Mapping[int, int], window: int) -> Column:
+    """In how many shares the pieces of each length are numbered.
+
+    The root of their count keeps both a share and the list of shares short, and no share is to hold
+    more tokens than a task can sort in memory.
+    """
+    counts = [histogram.get(length, 1) for length in range(window + 1)]
+    shares = [max(4 * isqrt(count), count * length // _TOKENS_PER_SHARE) for length, count in enumerate(counts)]
+    return F.from_json(F.lit(json.dumps(shares)), "array<long>")
+
+
 def _places(patterns: Iterable[Pattern]) -> pa.Table:
     """A row for each run of each pattern, telling which of the pieces of its length fill it.
 
