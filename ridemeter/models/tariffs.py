@@ -16,7 +16,7 @@ from ridemeter.sources.scratch import materialize
 LEAST_TRIPS = 30
 # Above this squared correlation, the effects of distance and time can't be told apart.
 MAX_COLLINEARITY = 0.9999
-# A fare that is off its own day's tariff by more than this factor says nothing about pricing.
+# A fare that is off its own day's tariff by more than this factor doesn't shape the tariff of later days.
 OUTLIER_FACTOR = 2
 
 _INPUTS = ("km", "minutes")
@@ -49,28 +49,38 @@ def drift_by_day(trips: DataFrame) -> DataFrame:
     """Per region and UTC date: what valid trips were charged, against the tariff fitted on all earlier days.
 
     No day affects its own ``charge_ratio`` or an earlier one, so a rise of 30% reads 1.3 on its
-    first day. Outliers are left out of all figures. Days whose past is too short for a tariff give no row.
+    first day. Every valid trip counts in its day's figures. The ``outlier_count`` trips that are far off
+    their own day's tariff are only left out of the fit for later days, and only if the other trips
+    determine a tariff. Days whose whole past determines none give no row.
     """
+    keys, prices = ["region_id", "event_date"], ["base_fare", "per_km", "per_minute"]
     dated = valid_trips(trips).withColumn("event_date", utc_date("event_time"))
-    own = _solve(_moments(dated, "event_date")).select("region_id", "event_date", "base_fare", "per_km", "per_minute")
+    own = _solve(_moments(dated, "event_date")).select(*keys, *prices)
     is_usual = F.col("fare").between(_trip_price() / OUTLIER_FACTOR, _trip_price() * OUTLIER_FACTOR)
-    usual = dated.join(materialize(own), ["region_id", "event_date"], "left").where(F.coalesce(is_usual, F.lit(True)))
-
-    earlier = Window.partitionBy("region_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = _moments(usual, "event_date").select(
-        "region_id",
-        "event_date",
-        F.struct("trips", *_VARIABLES).alias("day"),
-        *[combine(name).over(earlier).alias(name) for name, (_, combine) in _MOMENTS.items()],
+    judged = dated.join(materialize(own), keys, "left").withColumn("is_usual", F.coalesce(is_usual, F.lit(True)))
+    parts = materialize(_moments(judged, "event_date", "is_usual"))
+
+    def earlier_tariff(fitted: Column, alias: str) -> DataFrame:
+        earlier = Window.partitionBy("region_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+        daily = [combine(F.when(fitted, F.col(name))).alias(name) for name, (_, combine) in _MOMENTS.items()]
+        past = [combine(name).over(earlier).alias(name) for name, (_, combine) in _MOMENTS.items()]
+        solved = _solve(parts.groupBy(*keys).agg(*daily).select(*keys, *past))
+        return solved.select(*keys, F.struct(*prices).alias(alias))
+
+    days = parts.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in ("trips", *_VARIABLES)],
+        F.expr("sum(if(is_usual, 0, trips))").alias("outlier_count"),
     )
-    expected = _price(F.col("day.trips"), F.col("day.km"), F.col("day.minutes"))
-    return _solve(days).select(
-        "region_id",
-        "event_date",
-        F.col("day.trips").alias("trip_count"),
-        F.col("day.fare").alias("revenue"),
+    fits = earlier_tariff(F.col("is_usual"), "trimmed").join(earlier_tariff(F.lit(True), "whole"), keys, "full")
+    tariffs = fits.select(*keys, F.coalesce("trimmed", "whole").alias("tariff")).select(*keys, "tariff.*")
+    expected = _price(F.col("trips"), F.col("km"), F.col("minutes"))
+    return days.join(tariffs, keys).select(
+        *keys,
+        F.col("trips").alias("trip_count"),
+        F.col("fare").alias("revenue"),
         expected.alias("expected_revenue"),
-        F.try_divide("day.fare", expected).alias("charge_ratio"),
+        F.try_divide("fare", expected).alias("charge_ratio"),
+        "outlier_count",
     )
 
 

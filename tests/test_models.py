@@ -32,16 +32,17 @@ def test_tariffs_equal_least_squares_and_drift_uses_only_earlier_days(spark, dat
         if count >= 30:
             solution, squared_error, *_ = np.linalg.lstsq(own[:, :3], own[:, 3])
             expected.append((region_id, count, *solution, np.sqrt(squared_error[0] / count)))
+        usual = np.full(count, True)
         for date in set(dates):
             if len(same_day := own[dates == date]) >= 30:
                 due = own[:, :3] @ np.linalg.lstsq(same_day[:, :3], same_day[:, 3])[0]
-                kept = (dates != date) | ((due / 2 <= own[:, 3]) & (own[:, 3] <= due * 2))
-                own, dates = own[kept], dates[kept]
+                usual &= (dates != date) | ((due / 2 <= own[:, 3]) & (own[:, 3] <= due * 2))
         for date in set(dates):
             if len(earlier := own[dates < date]) >= 30:
+                fitted = trimmed if len(trimmed := own[usual & (dates < date)]) >= 30 else earlier
                 *inputs, revenue = own[dates == date].sum(axis=0)
-                due = np.linalg.lstsq(earlier[:, :3], earlier[:, 3])[0] @ inputs
-                drift.append((region_id, date, inputs[0], revenue, due, revenue / due))
+                due = np.linalg.lstsq(fitted[:, :3], fitted[:, 3])[0] @ inputs
+                drift.append((region_id, date, inputs[0], revenue, due, revenue / due, int(sum(~usual[dates == date]))))
     assert_same(analytics.fare_model(spark, data_dir), expected)
     assert_same(analytics.tariff_drift(spark, data_dir), drift)
 
@@ -56,6 +57,29 @@ def test_a_price_rise_shows_in_full_on_its_own_day_only(spark, tmp_path):
     assert ratios == pytest.approx([1.0, 1.0, 1.3])
 
 
+def day_of_trips(day, factors):
+    """Trips that are charged these multiples of one tariff."""
+    return [
+        trip(event_time=at(86_400 * day + n), distance=km, duration=60 * minutes, fare=(3 + 2 * km + minutes) * factor)
+        for n, factor in enumerate(factors)
+        for km, minutes in [(1.0 + n % 10, 1 + n % 10 % 3)]
+    ]
+
+
+def test_a_steep_rise_over_part_of_a_day_counts_in_full_but_does_not_shape_the_tariff(spark):
+    days = [day_of_trips(0, [1] * 100), day_of_trips(1, [1] * 90 + [4] * 10), day_of_trips(2, [1] * 100)]
+    drift = tariffs.drift_by_day(frame(spark, "trip_events", in_log(row for day in days for row in day)))
+    due = sum(row["fare"] for row in days[0])
+    assert_same(drift.drop("region_id", "event_date"), [(100, 1.3 * due, due, 1.3, 10), (100, due, due, 1.0, 0)])
+
+
+def test_a_huge_fare_in_a_small_region_costs_no_trip_and_no_day(spark):
+    trips = [*day_of_trips(0, [1] * 30), *day_of_trips(1, [1] * 30)]
+    trips[4]["fare"] = trips[34]["fare"] = 1_000.0
+    drift = tariffs.drift_by_day(frame(spark, "trip_events", in_log(trips)))
+    assert_same(drift.select("trip_count", "revenue"), [(30, sum(row["fare"] for row in trips[30:]))])
+
+
 def test_only_regions_with_independent_inputs_get_a_tariff(spark):
     trips = [trip(distance=1.0 + n, duration=60 * (1 + n % 7), fare=6.0 + 2 * n + n % 7) for n in range(30)]
     trips += [trip(region_id=2, distance=1.0 + n, duration=60 * (1 + n)) for n in range(30)]
