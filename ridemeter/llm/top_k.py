@@ -1,7 +1,8 @@
 """Exact top-k search by integer inner product, with an impact-ordered index (Anh and Moffat, 2006).
 
 Candidates are hashed into shards and queries into blocks, both of bounded size. A task indexes one
-shard and answers one block, and the shards' winners are merged for each query.
+shard and answers one block, and the shards' winners are merged for each query. Vectors too long
+for the index's accumulators are scored beside it, in integers of any size.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.columns import total
 from ridemeter.llm.workers import ship_library
 from ridemeter.operators.ordering import first_rows
 from ridemeter.sources.scratch import materialize
@@ -27,18 +27,27 @@ _PAIRS_AT_ONCE = 4_096
 # A proof is attempted once this share of the vectors' length is unread, and accepted once it leaves so many times k.
 _UNREAD_SHARE = 1 / 8
 _POSSIBLE_PER_RESULT = 16
+# Between vectors up to this length, no partial sum can overflow a long.
+_LONGEST_INDEXED = 2.0**31
+_WINNERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_OVERFLOW = "the score of vectors %d and %d does not fit in a long"
 
 
 def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
+    """``vec_id`` and the ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
 
-    A row takes no part if its id or its embedding is null, if a component is null or not finite,
-    or if the vector is longer than 2^31, so that its scores might not fit in a long.
+    These integers are held in doubles, as they may exceed a long. A row takes no part if its id or
+    its embedding is null, or if a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = total(F.transform(scaled, lambda component: component * component))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length <= 2.0**62))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def floor(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        # Spark's floor saturates at the ends of a long. From 2^52 up, every double is whole.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < np.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", floor).alias("vector"))
 
 
 def top_k(
@@ -47,36 +56,37 @@ def top_k(
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs come from :func:`quantise`; other columns are ignored. A query never finds its own
-    id, and ties go to the smaller id. Rows that share an id count once, with their least vector. A
-    shorter vector is continued with zeros. Without queries or candidates there are no rows.
+    id, and ties go to the smaller id. Every row counts, and queries that share an id share one ranking.
+    A shorter vector is continued with zeros. Without queries or candidates there are no rows. It is
+    an error if a score that belongs in the result does not fit in a long.
     """
     if k < 1:
         raise ValueError(f"k must be positive, but is {k}")
+    # Identical rows tie, so no more than k of them can be in a ranking.
+    copies = F.explode(F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))).alias("vector")
     queries, candidates = (
-        materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))) for rows in (queries, candidates)
+        materialize(rows.groupBy("vec_id", "vector").count().select("vec_id", copies)) for rows in (queries, candidates)
     )
     blocks, shards = queries.count() // block_size + 1, candidates.count() // shard_size + 1
 
     def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+        return F.pmod(F.xxhash64("vec_id", "vector"), count).cast("int")
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(block) and len(shard):
-            index = ImpactIndex(shard["vec_id"].to_numpy(), _matrix(shard["vector"]))
-            for part in block.to_batches(_QUERIES_AT_ONCE):
-                found.extend(index.search(part["vec_id"].to_numpy(), _matrix(part["vector"], index.dimensions), k))
-        return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+        found = _search_shard(block, shard, k) if len(block) and len(shard) else ()
+        return pa.concat_tables([_WINNERS.empty_table(), *found]).combine_chunks()
 
     ship_library(queries.sparkSession)
     asked = queries.withColumn("block", own(blocks)).withColumn("shard", every(shards)).groupBy("shard", "block")
     indexed = candidates.withColumn("shard", own(shards)).withColumn("block", every(blocks)).groupBy("shard", "block")
     winners = asked.cogroup(indexed).applyInArrow(search, "query_id long, vec_id long, score long")
-    ranked = first_rows(winners.withColumn("loss", -F.col("score")), ["query_id"], ["loss", "vec_id"], k, "rank")
-    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    ordered = winners.withColumns({"too_low": F.isnull("score"), "loss": F.bitwise_not("score")})
+    ranked = first_rows(ordered, ["query_id"], ["too_low", "loss", "vec_id"], k, "rank")
+    score = F.coalesce("score", F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id")))
+    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", score.alias("score"))
 
 
 class ImpactIndex:
@@ -163,9 +173,52 @@ class ImpactIndex:
         return np.stack([query_ids[asking[best]], self._ids[rows[best]], scores[best]])
 
 
+def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.Table]:
+    """Tables that hold each query's best ``k`` of the shard. The index answers where neither vector is long."""
+    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
+    indexed = _is_short(vectors)
+    index = ImpactIndex(ids[indexed], vectors[indexed].astype(np.int64)) if indexed.any() else None
+    for part in block.to_batches(_QUERIES_AT_ONCE):
+        query_ids, queries = part["vec_id"].to_numpy(), _matrix(part["vector"], vectors.shape[1])
+        short = _is_short(queries)
+        if index and short.any():
+            for found in index.search(query_ids[short], queries[short].astype(np.int64), k):
+                yield pa.table(list(found), schema=_WINNERS)
+        for asking, rows in ((short, ~indexed), (~short, np.full(len(ids), True))):
+            if asking.any() and rows.any():
+                yield _search_long(query_ids[asking], queries[asking], ids[rows], vectors[rows], k)
+
+
+@np.errstate(over="ignore")
+def _is_short(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors, axis=1) <= _LONGEST_INDEXED
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _search_long(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
+    """The exact best ``k`` at any magnitude: doubles rule out what they can prove, and Python's integers decide.
+
+    A score above a long's range leads its ranking, so it fails at once. One below is null, as it
+    may yet lose to other candidates.
+    """
+    whole, sizes, limits = np.frompyfunc(int, 1, 1), np.abs(vectors), np.iinfo(np.int64)
+    rounding, place = 4 * (vectors.shape[1] + 4) * np.finfo(float).eps, max(len(ids) - k, 0)
+    found = []
+    for query_id, query in zip(query_ids.tolist(), queries, strict=True):
+        rough, margin, is_other = vectors @ query, rounding * (sizes @ np.abs(query)), ids != query_id
+        lower = np.where(is_other & np.isfinite(rough - margin), rough - margin, -np.inf)
+        possible = is_other & ~(rough + margin < np.partition(lower, place)[place])
+        losses = -(whole(vectors[possible]) @ whole(query))
+        for loss, vec_id in sorted(zip(losses, ids[possible].tolist(), strict=True))[:k]:
+            if -loss > limits.max:
+                raise OverflowError(_OVERFLOW % (query_id, vec_id))
+            found.append({"query_id": query_id, "vec_id": vec_id, "score": -loss if -loss >= limits.min else None})
+    return pa.Table.from_pylist(found, _WINNERS)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
     """Vectors as rows, continued with zeros to the longest, or made exactly ``dimensions`` wide."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), dimensions or 0)), np.int64)
+    matrix = np.zeros((len(lengths), max(lengths.max(), dimensions or 0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix[:, :dimensions]

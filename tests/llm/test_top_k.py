@@ -2,9 +2,11 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
+from ridemeter.llm.queries_sql import NEAREST_EMBEDDINGS
 from ridemeter.llm.top_k import ImpactIndex, quantise, top_k
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, values
@@ -12,15 +14,19 @@ from tests.support import frame, values
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
 
-def by_all_pairs(vectors, query_ids, k):
-    found = []
+def by_all_pairs(vectors, query_ids, k, further_rows=()):
+    found, rows = [], [*vectors.items(), *further_rows]
     for query_id in query_ids:
-        scores = {n: sum(a * b for a, b in zip(vectors[query_id], v, strict=False)) for n, v in vectors.items()}
-        best = sorted(set(vectors) - {query_id}, key=lambda n, scores=scores: (-scores[n], n))[:k]
-        found += [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, start=1)]
+        pairs = [(query, n, v) for own, query in rows if own == query_id for n, v in rows if n != query_id]
+        best = sorted((-sum(a * b for a, b in zip(query, v, strict=False)), n) for query, n, v in pairs)[:k]
+        found += [(query_id, rank, n, -loss) for rank, (loss, n) in enumerate(best, start=1)]
     return sorted(found)
 
 
+def floored(embeddings):
+    return {n: [math.floor(64 * x) for x in vector] for n, vector in embeddings.items()}
+
+
 @pytest.mark.parametrize("spread", [0.0, 0.6, 8, 3_000, 1e8])
 def test_the_index_is_exact_at_any_magnitude_and_with_many_ties(spread):
     rng = np.random.default_rng(12)
@@ -49,11 +55,37 @@ def test_shards_and_blocks_do_not_change_the_result(spark):
 
 def test_odd_vectors(spark):
     usable = {0: [0.5, -0.001], -20: [0.5], 2: [], 3: [0.0, 0.0], 4: [-1.0, 1.0, 9.0], 5: [2.0**24, 0.0]}
-    rows = [*usable.items(), (4, [-1.0, 1.0, 9.0]), (3, [1.0, 1.0]), (None, [1.0, 1.0]), (6, None)]
-    rows += [(n, [1.0, odd]) for n, odd in enumerate([None, math.nan, math.inf, -math.inf, 3e38], start=7)]
+    repeated = {4: [-1.0, 1.0, 9.0], 3: [1.0, 1.0]}
+    rows = [*usable.items(), *repeated.items(), (None, [1.0, 1.0]), (6, None)]
+    rows += [(n, [1.0, odd]) for n, odd in enumerate([None, math.nan, math.inf, -math.inf], start=7)]
     vectors = quantise(with_clashing_columns(frame(spark, EMBEDDINGS, rows)))
-    floors = {n: [math.floor(64 * x) for x in vector] for n, vector in usable.items()}
-    assert values(top_k(with_clashing_columns(vectors), vectors, 20)) == by_all_pairs(floors, floors, 20)
+    expected = by_all_pairs(floored(usable), usable, 20, floored(repeated).items())
+    assert values(top_k(with_clashing_columns(vectors), vectors, 20)) == expected
+
+
+@pytest.mark.parametrize("shard_size", [1, 100])
+def test_long_vectors_ask_and_are_found_with_exact_scores(spark, shard_size):
+    embeddings = {0: [1.0, 1.0, 0.02], 1: [0.5, 0.5, 0.5], 2: [2.0**50, 0.0, 0.05], 3: [0.0, 2.0**26, -1.0]}
+    # Beyond a long: two components that cancel out, and scores so low that they are in no ranking.
+    embeddings |= {4: [-(2.0**100), -(2.0**100)], 5: [0.0, 0.0, 0.5, 2.0**90, -(2.0**90)]}
+    embeddings |= {6: [0.0, 0.0, 9.0, 1.0, 1.0]}
+    vectors = quantise(frame(spark, EMBEDDINGS, embeddings.items()))
+    assert values(top_k(vectors, vectors, 2, shard_size)) == by_all_pairs(floored(embeddings), embeddings, 2)
+
+
+@pytest.mark.parametrize("huge", [3e38, -3e38, 2.0**51])
+def test_a_result_beyond_a_long_is_an_error(spark, huge):
+    vectors = quantise(frame(spark, EMBEDDINGS, [(0, [0.0, 1.0]), (1, [1.0, huge])]))
+    with pytest.raises(Exception, match="does not fit in a long"):
+        top_k(vectors, vectors, 20).collect()
+
+
+def test_rows_that_share_an_id_all_count_as_in_sql(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 2.0]), (1, [0.0, 0.0]), (1, [5.0, 5.0]), (20, [-1.0, 1.0])]
+    embeddings = frame(spark, EMBEDDINGS, rows + [(2, [1.0, 1.0])] * 30)
+    expected = duckdb.connect().register("embeddings", embeddings.toArrow()).sql(NEAREST_EMBEDDINGS).fetchall()
+    vectors = quantise(embeddings)
+    assert values(top_k(vectors.where("vec_id % 20 = 0"), vectors, 20, shard_size=8)) == sorted(expected)
 
 
 def test_nothing_to_find(spark):
