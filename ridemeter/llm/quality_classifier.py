@@ -10,9 +10,10 @@ Features describe the shape of a whole text, so one model serves all languages.
 logistic in how far each feature lies above or below its usual range in the trusted documents.
 """
 
-from collections.abc import Callable
+import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,15 @@ _STEPS = 300
 _LEARNING_RATE = 0.05
 _LEAST_WEIGHT_DECAY = 1e-3
 _SCORE_BINS = 1_000
+# With the least decay, an error of this size in the gradient moves a weight by 0.01.
+_SLOPE_TOLERANCE = 1e-5
+_MOST_PASSES = 50
+# Sums over rows count in whole units of 1 / _UNITS. Those of this many rows are exact in a double.
+_UNITS = 2.0**32
+_ROWS_AT_ONCE = 4_096
+
+# From weights to a mean loss and its gradient.
+_Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -83,9 +93,10 @@ def describe(docs: DataFrame) -> DataFrame:
 def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, sample_size: int = SAMPLE_SIZE) -> QualityModel:
     """Learn from two tables of ``doc_id`` and ``features``, which are read several times.
 
-    The weights are fitted on at most ``sample_size`` rows of each, and the prior is estimated from
-    all unlabelled rows. Those may include the trusted ones. With fewer than two trusted rows, or no
-    unlabelled ones, nothing speaks against any text, and the model scores them all 1.
+    At most ``sample_size`` trusted rows are used. All unlabelled rows count, in the weights and in
+    the prior; a sample of them only gives the fit its start. They may include the trusted ones. With
+    fewer than two trusted rows, or no unlabelled ones, nothing speaks against any text, and the model
+    scores them all 1.
     """
     positives, mixture = _sample(trusted, sample_size), _sample(unlabelled, sample_size)
     if len(positives) < 2 or not len(mixture):
@@ -94,7 +105,7 @@ def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, sample_size: in
     low, centre, high = np.quantile(positives, [0.1, 0.5, 0.9], axis=0)
     untrained = QualityModel(centre, np.maximum(_USUAL_RANGES * (high - low), _LEAST_SPREAD), np.empty(0), 1.0)
     prior = _estimate_prior(untrained, positives, mixture, unlabelled)
-    weights = _minimise_risk(untrained.inputs(positives), untrained.inputs(mixture), prior)
+    weights = _minimise_risk(untrained, positives, mixture, unlabelled, prior)
     return replace(untrained, weights=weights, prior=prior)
 
 
@@ -144,12 +155,12 @@ def _estimate_prior(
 
     One half of the trusted sample trains the ranking, and the other half is counted.
     """
-    trusted_inputs, mixture_inputs = untrained.inputs(positives[::2]), untrained.inputs(mixture)
+    trusted = untrained.inputs(positives[::2])
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return (_logistic(trusted_inputs, weights, 1)[1] + _logistic(mixture_inputs, weights, -1)[1]) / 2
+    def gradient(as_bad: _Loss, weights: np.ndarray) -> np.ndarray:
+        return (_logistic(trusted, weights, 1)[1] + as_bad(weights)[1]) / 2
 
-    ranker = replace(untrained, weights=_descend(gradient, len(positives)))
+    ranker = replace(untrained, weights=_fit(gradient, len(positives), untrained, mixture, unlabelled))
     score_bin = F.floor(_score_of_features(unlabelled, ranker) * (_SCORE_BINS - 1))
     mixture_counts = np.zeros(_SCORE_BINS)
     for number, count in unlabelled.select(score_bin.alias("bin")).groupBy("bin").count().collect():
@@ -162,15 +173,84 @@ def _estimate_prior(
     return float(min(mixture_above[best] / trusted_above[best], 1.0))
 
 
-def _minimise_risk(trusted: np.ndarray, mixture: np.ndarray, prior: float) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
+def _minimise_risk(
+    untrained: QualityModel, positives: np.ndarray, mixture: np.ndarray, unlabelled: DataFrame, prior: float
+) -> np.ndarray:
+    trusted = untrained.inputs(positives)
+
+    def gradient(as_bad: _Loss, weights: np.ndarray) -> np.ndarray:
         _, good_slope = _logistic(trusted, weights, 1)
         trusted_loss, trusted_slope = _logistic(trusted, weights, -1)
-        mixture_loss, mixture_slope = _logistic(mixture, weights, -1)
+        mixture_loss, mixture_slope = as_bad(weights)
         bad_slope = mixture_slope - prior * trusted_slope
         return prior * good_slope + bad_slope if mixture_loss >= prior * trusted_loss else -bad_slope
 
-    return _descend(gradient, len(trusted))
+    return _fit(gradient, len(positives), untrained, mixture, unlabelled)
+
+
+def _fit(
+    gradient: Callable[[_Loss, np.ndarray], np.ndarray],
+    trusted_rows: int,
+    untrained: QualityModel,
+    mixture: np.ndarray,
+    unlabelled: DataFrame,
+) -> np.ndarray:
+    """Descend a ``gradient`` that depends on the loss of calling all unlabelled rows bad.
+
+    The sample ``mixture`` gives the start. Then each pass sums that loss over all rows, and the descent
+    goes on along its second-order expansion, within a reach that halves when a weight turns back.
+    It ends when a pass confirms the gradient on which the descent came to rest.
+    """
+    sampled = partial(_logistic, untrained.inputs(mixture), label=-1)
+    weights = _descend(partial(gradient, sampled), trusted_rows, np.zeros(2 * len(FEATURES) + 1))
+    summed = _expand_loss(unlabelled, replace(untrained, weights=weights))
+    move, reach = np.zeros_like(weights), np.ones_like(weights)
+    for _ in range(_MOST_PASSES):
+        last_move, move = move, _descend(partial(gradient, summed), trusted_rows, weights, reach) - weights
+        if (overshot := -move * np.sign(last_move) > reach / 2).any():
+            reach = np.where(overshot, reach / 2, reach)
+            move = _descend(partial(gradient, summed), trusted_rows, weights, reach) - weights
+        weights = weights + move
+        assumed, summed = summed, _expand_loss(unlabelled, replace(untrained, weights=weights))
+        at_rest = not np.isclose(np.abs(move), reach).any()
+        if at_rest and np.abs(summed(weights)[1] - assumed(weights)[1]).max() <= _SLOPE_TOLERANCE:
+            return weights
+    warnings.warn(f"the quality model has not settled after {_MOST_PASSES} passes", RuntimeWarning, stacklevel=2)
+    return weights
+
+
+def _expand_loss(unlabelled: DataFrame, model: QualityModel) -> _Loss:
+    """The mean loss of calling all rows bad, to second order around the model's weights.
+
+    Tasks add up integers, so that the order and the partitioning of the rows have no effect.
+    """
+    size = len(model.weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 + size + size**2, object)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                inputs = model.inputs(_matrix(batch["features"].slice(start, _ROWS_AT_ONCE)))
+                logits = (inputs * model.weights).sum(axis=1, keepdims=True)
+                good = _sigmoid(logits)
+                loss = np.rint(_UNITS * np.logaddexp(0, logits)).sum()
+                slope = np.rint(_UNITS * good * inputs).sum(axis=0)
+                roots = np.rint(np.sqrt(_UNITS * good * (1 - good)) * inputs)
+                terms = np.hstack([_UNITS * len(inputs), loss, slope, (roots.T @ roots).ravel()])
+                sums += terms.astype(np.int64).astype(object)
+        yield pa.record_batch({"term": np.arange(len(sums)), "units": pa.array(sums.tolist(), pa.decimal128(38))})
+
+    ship_library(unlabelled.sparkSession)
+    by_task = unlabelled.select("features").mapInArrow(add_up, "term long, units decimal(38, 0)")
+    totals = np.array([float(units) for _, units in sorted(by_task.groupBy("term").agg(F.sum("units")).collect())])
+    (loss,), slope, curvature = np.split(totals[1:] / totals[0], [1, 1 + size])
+
+    def expansion(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        move = weights - model.weights
+        bend = curvature.reshape(size, size) @ move
+        return loss + (slope + bend / 2) @ move, slope + bend
+
+    return expansion
 
 
 def _logistic(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
@@ -179,15 +259,24 @@ def _logistic(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[floa
     return -np.log(np.maximum(1 - wrong, 1e-12)).mean(), -label * (wrong @ inputs) / len(inputs)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], trusted_rows: int) -> np.ndarray:
-    """Adam from zero with a falling rate. All weights but the constant's decay, the more so with few trusted rows."""
+def _descend(
+    gradient: Callable[[np.ndarray], np.ndarray],
+    trusted_rows: int,
+    start: np.ndarray,
+    reach: np.ndarray | float = np.inf,
+) -> np.ndarray:
+    """Adam with a falling rate, within ``reach`` of ``start``.
+
+    All weights but the constant's decay, the more so with few trusted rows.
+    """
     decay = max(1 / trusted_rows, _LEAST_WEIGHT_DECAY)
-    weights, momentum, energy = np.zeros((3, 2 * len(FEATURES) + 1))
+    weights, (momentum, energy) = start, np.zeros((2, len(start)))
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + decay * np.append(0, weights[1:])
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * direction
+        weights = np.clip(weights, start - reach, start + reach)
     return weights
 
 

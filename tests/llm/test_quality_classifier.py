@@ -13,6 +13,7 @@ from ridemeter.llm.quality_classifier import (
     score_quality,
     text_features,
 )
+from ridemeter.llm.sampling import uniform_draw
 from tests.llm.corpora import ODD_TEXTS, documents, kept_own_columns, mixed_corpus, with_clashing_columns
 from tests.support import assert_same, frame, records, values
 
@@ -54,6 +55,19 @@ def test_a_small_sample_of_each_table_is_enough(spark):
     assert accuracy(spark, fit_quality_model(described.where("doc_id % 5 = 1"), described, sample_size=150)) >= 0.95
 
 
+@pytest.mark.filterwarnings("error:the quality model has not settled")
+def test_junk_that_the_sample_misses_is_learned_as_from_all_rows(spark):
+    described = describe(documents(spark, ROWS))
+    trusted, is_junk = described.where("doc_id % 5 = 1"), F.col("doc_id") % 5 == 0
+    # A sample of 300 takes only draws below a third.
+    unlabelled = described.where(~is_junk | (uniform_draw("doc_id", "features") > 1 / 3))
+    sampled, whole = (fit_quality_model(trusted, unlabelled, size) for size in (300, len(ROWS)))
+    assert accuracy(spark, sampled) >= 0.98
+    assert sampled.prior == pytest.approx(whole.prior, abs=0.01)
+    assert sampled.weights == pytest.approx(whole.weights, abs=0.1)
+    assert np.array_equal(fit_quality_model(trusted, unlabelled.repartition(3), 300).weights, sampled.weights)
+
+
 def test_held_out_labels_and_partitioning_do_not_change_the_model(spark, labels, model):
     docs = documents(spark, ROWS).repartition(7)
     lies = docs.where(corpus.is_held_out()).select("doc_id", F.lit(1).alias("quality"))
