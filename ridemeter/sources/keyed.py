@@ -46,7 +46,9 @@ class KeyedTable:
         writes = self._writes(matching)
         if where is not None:
             writes = writes.where(where)
-        last = writes.groupBy(*self._key).agg(F.max_by(F.struct(DELETED, *self._values), STORED_AT).alias("last"))
+        # A key has few versions, so combining them before the shuffle would sort whole files for nothing.
+        versions = writes.repartition(*self._key).groupBy(*self._key)
+        last = versions.agg(F.max_by(F.struct(DELETED, *self._values), STORED_AT).alias("last"))
         return last.where(~F.col("last")[DELETED]).select(*self._key, "last.*").select(*self._schema.names)
 
     def upsert(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:

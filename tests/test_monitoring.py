@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,18 @@ def test_no_reading_outside_its_range_changes_a_tick(spark, jump):
     assert values(rates.where(F.col("tick") == at(30)), "increase_5m", "increase_1m") == [(2.3, 2.3)]
 
 
+@pytest.mark.parametrize("source", [series.gauge_values, series.counter_rates])
+@pytest.mark.parametrize("instances", [400, 1_600])
+def test_more_samples_make_more_tasks_instead_of_larger_ones(spark, monkeypatch, source, instances):
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 200)
+    seconds = range(0, 75, 15)
+    rows = [sample("c", t, float(t), instance=f"api-{no}.invalid") for no in range(instances) for t in seconds]
+    points = source(frame(spark, "metric_samples", rows)).withColumn("task", F.spark_partition_id())
+    series_per_task = Counter(task for task, _ in set(values(points, "task", "instance")))
+    assert series_per_task.total() == instances
+    assert max(series_per_task.values()) * len(seconds) <= 2 * series.SAMPLES_PER_TASK
+
+
 def test_rule_settings_apply_and_a_rerun_doubles_nothing(spark, tmp_path):
     lag = [sample(catalog.TRIP_TOPIC_LAG.metric, t, v, labels={"topic": "events"}) for t, v in ((0, 900.0), (70, 0.0))]
     samples = frame(spark, "metric_samples", lag)

@@ -11,7 +11,10 @@ from ridemeter.metrics.windows import window_metrics
 from ridemeter.operators.ordering import first_rows
 from ridemeter.plans import analytics, monitoring, serving, windows
 from ridemeter.sources.feeds import load
+from ridemeter.sources.keyed import KeyedTable
+from ridemeter.sources.layout import Layout
 from ridemeter.sources.scratch import materialize
+from tests.support import START, frame
 
 
 @pytest.fixture
@@ -52,6 +55,13 @@ def test_ordered_work_is_split_into_blocks_without_pairing_rows(spark, data_dir,
     assert "Join" not in text and "CartesianProduct" not in text
 
 
+def test_a_keyed_table_is_sorted_only_after_its_one_shuffle(spark, tmp_path, explain):
+    schema = "time timestamp, name string, amount double"
+    table = KeyedTable(spark, str(tmp_path), schema, ["time", "name"], Layout("time", ["name"]))
+    table.upsert(frame(spark, schema, [(START, "a", 1.0)]))
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)$", explain(table.read()), re.MULTILINE) == ["Exchange", "Sort"]
+
+
 def test_csv_lines_are_not_shuffled_to_meet_their_headers(spark, data_dir, explain):
     lines = load(spark, data_dir, "trip_csv_lines")
     headers = materialize(csv_lines.file_headers(lines))
