@@ -43,6 +43,7 @@ STATEMENTS = {
     monitoring.target_health: monitoring_sql.TARGET_HEALTH,
     monitoring.checkpoint_failure_rate: monitoring_sql.CHECKPOINT_FAILURES,
     monitoring.alert_rules_job: monitoring_sql.ALERT_HISTORY,
+    monitoring.telemetry_downsample: monitoring_sql.SAMPLE_SUMMARIES,
 }
 
 
@@ -89,6 +90,36 @@ def test_rule_settings_apply_and_a_rerun_doubles_nothing(spark, tmp_path):
         jobs.record_alerts(samples, str(tmp_path), {"Typo": 1})
 
 
+def test_downsampling_shares_one_long_series_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 200)
+    samples = frame(spark, "metric_samples", [sample("g", 60 * minute, 1.0) for minute in range(8_000)])
+    tasks = series.downsample(samples).groupBy(F.spark_partition_id()).agg(F.sum("reading_count").alias("size"))
+    sizes = [size for (size,) in values(tasks, "size")]
+    assert sum(sizes) == 8_000
+    assert max(sizes) <= 2 * series.SAMPLES_PER_TASK
+
+
+def test_downsampling_keeps_null_keys_and_counts_each_instant_once(spark):
+    rows = [
+        sample("g", 0, 1.0, labels=[("a", "1"), ("b", None)]),
+        sample("g", 0, 5.0, labels=[("b", None), ("a", "1")]),
+        sample("g", 299.999999, 3.0, labels={"a": "1", "b": None}),
+        *[sample("g", 300, value) for value in (2.0, math.nan, math.inf, None)],
+        sample("g", 300, 4.0, labels=None),
+        sample(None, 0, 6.0, job=None),
+        sample("g", 0, 7.0, sampled_at=None),
+    ]
+    summaries = series.downsample(frame(spark, "metric_samples", rows * 2)).drop("cluster_name", "instance")
+    assert values(summaries) == [
+        (None, None, "", START, 1, 6.0, 6.0, 6.0, 6.0),
+        ("g", "trip-api", None, at(300), 1, 4.0, 4.0, 4.0, 4.0),
+        ("g", "trip-api", "", None, 1, 7.0, 7.0, 7.0, None),
+        ("g", "trip-api", "", at(300), 1, 2.0, 2.0, 2.0, 2.0),
+        ("g", "trip-api", "a=1,b=", START, 2, 3.0, 5.0, 4.0, 3.0),
+    ]
+    assert values(series.downsample(frame(spark, "metric_samples", []))) == []
+
+
 def test_archiving_again_doubles_nothing(spark, tmp_path):
     jobs.archive_samples(frame(spark, "metric_samples", [sample("g", 0, 1.0), sample("g", 300, 2.0)]), str(tmp_path))
     later = frame(spark, "metric_samples", [sample("g", 300, 2.0), sample("g", 310, 4.0)])

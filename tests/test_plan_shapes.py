@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridemeter.ingest import csv_lines
 from ridemeter.ingest.messages import accepted_trips
 from ridemeter.metrics.windows import window_metrics
+from ridemeter.monitoring.series import downsample
 from ridemeter.operators.ordering import first_rows
 from ridemeter.plans import analytics, monitoring, serving, windows
 from ridemeter.sources.feeds import load
@@ -34,6 +35,10 @@ def test_window_metrics_read_five_columns_and_combine_before_their_one_shuffle(s
     assert plan.count("hashpartitioning(") == 1
 
 
+def test_downsampling_shuffles_samples_once(spark, data_dir, explain):
+    assert explain(downsample(load(spark, data_dir, "metric_samples"))).count("hashpartitioning(") == 1
+
+
 def test_filters_on_parsed_messages_do_not_parse_again(spark, data_dir, explain):
     plan = explain(window_metrics(accepted_trips(load(spark, data_dir, "trip_messages"))).where(F.col("region_id") > 1))
     assert plan.count("from_json(") == 1
