window_rollups: stop shuffling five-minute partials once per size

Symptom: Rolling up 0.03 GB of trips wrote and read 87 MB of shuffle.
Evidence: Every five-minute partial was repeated for all three window sizes before the second shuffle, which carried 2.95M rows (66 MB) for 1.12M trips.
Fix: Gather the partials by region and hour and repeat them only after that shuffle; days get their own, far fewer partials from a second scan of five columns.
Effect: at 1 GB of input CPU 256 -> 269 s, shuffle 0.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.25 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 103 MB; at 6 GB of input CPU 681 -> 648 s, shuffle 4.13 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.52 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 370 -> 235 MB; with hot keys, at 1 GB of input CPU 249 -> 292 s, shuffle 0.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.25 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 103 MB.

@@ -10,6 +10,7 @@ stops growing however busy a region gets.
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -74,22 +75,16 @@ def window_metrics(trips: DataFrame, seconds: int = MINUTE) -> DataFrame:
 
 
 def window_rollups(trips: DataFrame, sizes: Sequence[str] = ("5m", "1h", "1d")) -> DataFrame:
-    """Metrics up to p99 for several window sizes. Trips are reduced once, to partials that all sizes share."""
+    """Metrics up to p99 for several window sizes.
+
+    Sizes up to an hour share their partials. Days get their own from a second scan, because those
+    are far fewer, and one task would otherwise sort the short windows of a region's whole day.
+    """
     lengths = {size: window_seconds(size) for size in sizes}
-    windows = [
-        F.struct(
-            F.lit(size).alias("window_size"),
-            floor_time("window_start", seconds).alias("window_start"),
-            F.lit(seconds).alias("seconds"),
-        )
-        for size, seconds in lengths.items()
-    ]
-    finest = merge_partials(to_partials(keyed_trips(trips), math.gcd(*lengths.values())))
-    spread = finest.select("region_id", "duration", "trips", "fare", "distance", F.inline(F.array(*windows)))
-    rollups = summarize_partials(spread, [*WINDOW_KEY, "seconds", "window_size"], {**PERCENTILES, "p99_duration": 99})
-    return rollups.withColumn("window_end", add_seconds("window_start", F.col("seconds"))).select(
-        "window_size", *WINDOW_COLUMNS, "p99_duration"
-    )
+    short = {size: seconds for size, seconds in lengths.items() if seconds <= HOUR}
+    long = {size: seconds for size, seconds in lengths.items() if seconds > HOUR}
+    keyed = keyed_trips(trips)
+    return reduce(DataFrame.unionByName, [_nested_rollups(keyed, nested) for nested in (short, long) if nested])
 
 
 def to_partials(keyed: DataFrame, seconds: int = MINUTE) -> DataFrame:
@@ -122,6 +117,29 @@ def with_window_end(summary: DataFrame, seconds: int) -> DataFrame:
     return summary.withColumn("window_end", add_seconds("window_start", seconds)).select(*WINDOW_COLUMNS)
 
 
+def _nested_rollups(keyed: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """Partials are gathered by the ``span`` that holds all of their windows, and only then repeated for each size."""
+    windows = [
+        F.struct(
+            F.lit(size).alias("window_size"),
+            floor_time("window_start", seconds).alias("window_start"),
+            F.lit(seconds).alias("seconds"),
+        )
+        for size, seconds in lengths.items()
+    ]
+    finest = merge_partials(to_partials(keyed, math.gcd(*lengths.values())))
+    span = floor_time("window_start", math.lcm(*lengths.values()))
+    # Without a number, Spark would merge these tasks by their size before the repetition.
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gathered = finest.withColumn("span", span).repartition(tasks, "region_id", "span")
+    spread = gathered.select("region_id", "span", "duration", "trips", "fare", "distance", F.inline(F.array(*windows)))
+    keys = [*WINDOW_KEY, "seconds", "window_size", "span"]
+    rollups = summarize_partials(spread, keys, {**PERCENTILES, "p99_duration": 99})
+    return rollups.withColumn("window_end", add_seconds("window_start", F.col("seconds"))).select(
+        "window_size", *WINDOW_COLUMNS, "p99_duration"
+    )
+
+
 def _totals(trips: Column, seconds: Column) -> list[Column]:
     return [
         trips.alias("trip_count"),

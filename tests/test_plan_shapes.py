@@ -35,6 +35,16 @@ def test_window_metrics_read_five_columns_and_combine_before_their_one_shuffle(s
     assert plan.count("hashpartitioning(") == 1
 
 
+def test_rollups_combine_first_and_repeat_partials_only_after_their_last_shuffle(spark, data_dir, explain):
+    plan = explain(windows.window_rollups(spark, data_dir))
+    steps = re.findall(r"^\(\d+\) (Scan|HashAggregate|Exchange|Generate)\b", plan, re.MULTILINE)
+    branches = " ".join(steps).split("Scan ")[1:]
+    assert branches
+    for branch in branches:
+        assert branch.startswith("HashAggregate Exchange")
+        assert branch.rindex("Exchange") < branch.index("Generate")
+
+
 def test_downsampling_shuffles_samples_once(spark, data_dir, explain):
     assert explain(downsample(load(spark, data_dir, "metric_samples"))).count("hashpartitioning(") == 1
 

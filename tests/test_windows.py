@@ -50,6 +50,28 @@ def test_percentiles_are_nearest_rank_directly_and_from_merged_partials(spark):
     assert_same(windows.metrics_of_partials(windows.merge_partials(first.union(second))), direct)
 
 
+@pytest.mark.parametrize("sizes", [("5m", "1h", "1d"), ("15m", "1m"), ("1d",)])
+def test_each_size_of_a_rollup_equals_its_own_window_metrics(spark, sizes):
+    rng = random.Random(6)
+    trips = [
+        trip(
+            region_id=rng.choice([1, -1, 500, None]),
+            event_time=rng.choice([None, at(-0.000001), at(rng.randrange(7_200)), at(rng.randrange(57_000, 58_000))]),
+            fare=rng.choice([7.25, 12.5, math.nan, None]),
+            duration=rng.choice([None, 600, rng.randint(-5, 900)]),
+        )
+        for _ in range(600)
+    ]
+    rows = events(spark, [*trips, *trips[::3], {"event_time": at(10**6)}])
+    expected = [
+        (size, *metrics)
+        for size in sizes
+        for metrics in values(windows.window_metrics(rows, windows.window_seconds(size)))
+    ]
+    assert_same(windows.window_rollups(rows, sizes).drop("p99_duration"), expected)
+    assert values(windows.window_rollups(events(spark, []), sizes)) == []
+
+
 def test_a_late_trip_is_dropped_only_if_its_minute_has_closed(spark):
     times = [390.0009, 90.0001, 89.9999, 60, 59.9, None]
     trips = [trip(event_time=None if time is None else at(time), log_offset=n * 10**6) for n, time in enumerate(times)]
